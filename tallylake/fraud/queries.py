@@ -38,7 +38,7 @@ def unflagged_blocked_transfers(spark: SparkSession, data_dir: str) -> DataFrame
 def late_label_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored transaction after all late verdicts were merged in."""
     lake = Lake.scratch(spark)
-    lake[labels.LABELED].replace(labels.unlabeled(silver_transactions(spark, data_dir)))
+    labels.track_transactions(silver_transactions(spark, data_dir), lake)
     labels.merge_labels(load(spark, data_dir, "label_updates"), lake)
     return labels.restated_outcomes(lake[labels.LABELED].read())
 

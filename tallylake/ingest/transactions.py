@@ -176,6 +176,11 @@ def _report(files: DataFrame, read_files: DataFrame, stored_manifests: DataFrame
     )
 
 
+def unusable_files(report: DataFrame) -> DataFrame:
+    """The rows of a load's report that call for a new export: files that are broken or have no data rows."""
+    return report.where((F.col("status") == "broken") | (F.col("total_rows") == 0))
+
+
 def manifests(lake: Lake) -> DataFrame:
     """One row per loaded file: its name, when it was loaded, and its rows in all and per day."""
     lake[MANIFESTS].recover()

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tallylake.functions.money import total
 from tallylake.ingest.rates import load_rates
-from tallylake.ingest.transactions import load_files
+from tallylake.ingest.transactions import load_files, unusable_files
 from tallylake.operations import alerts, history
 from tallylake.plans.build import bronze_sources, build_tables
 from tallylake.quality.suites import gold_checks, silver_checks
@@ -106,7 +106,7 @@ class DailyRun:
         if not landing.listed:
             raise StepFailed(f"No files have landed in {', '.join(landing.paths)}")
         report = stage(load_files(landing, self._lake, self._settings), "report")
-        unusable = report.where((F.col("status") == "broken") | (F.col("total_rows") == 0))
+        unusable = unusable_files(report)
         if named := unusable.orderBy("file_name").take(_PROBLEMS_NAMED):
             problems = [f"{file.file_name}: {file.reason or 'no data rows'}" for file in named]
             raise StepFailed("\n".join([f"{unusable.count()} unusable files", *problems]))

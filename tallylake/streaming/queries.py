@@ -18,8 +18,8 @@ from tallylake.warehouse.tables import FX_RATES
 def stream_fact_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact table after all raw transactions have streamed in."""
     lake = Lake.scratch(spark)
-    fx_rates = lake[FX_RATES].replace(silver_fx_rates(spark, data_dir))
-    job = partial(transactions.append_facts, fx_rates=fx_rates, lake=lake, settings=DEVELOPMENT)
+    lake[FX_RATES].replace(silver_fx_rates(spark, data_dir))
+    job = partial(transactions.append_facts, lake=lake, settings=DEVELOPMENT)
     replay(spark, data_dir, {"raw_transactions": F.col("ingested_at")}, job)
     return lake[transactions.LIVE_FACT].read()
 
@@ -35,8 +35,8 @@ def stream_rule_performance(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_card_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean card table: each payment once, masked, converted and marked if it is invalid."""
     lake = Lake.scratch(spark)
-    fx_rates = lake[FX_RATES].replace(silver_fx_rates(spark, data_dir))
-    job = partial(cards.store_payments, fx_rates=fx_rates, lake=lake, settings=DEVELOPMENT)
+    lake[FX_RATES].replace(silver_fx_rates(spark, data_dir))
+    job = partial(cards.store_payments, lake=lake, settings=DEVELOPMENT)
     replay(spark, data_dir, {"card_payments": F.col("published_at")}, job)
     return lake[cards.CLEAN_PAYMENTS].read()
 

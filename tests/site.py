@@ -1,0 +1,46 @@
+"""A small installation that the tests operate through the command line."""
+
+import json
+
+from pyspark.sql import functions as F
+
+from tallylake.cli import main
+from tallylake.operations.history import RUN_LOG, WHOLE_RUN
+from tallylake.sources.lake import Lake
+from tests.support import HEADER, tuples
+
+
+class Site:
+    """A landing folder, a type list, a rate response and a lake root, all made up for the test."""
+
+    def __init__(self, spark, folder, env="dev"):
+        self.folder = folder
+        self.lake = Lake(spark, f"{folder}/lakes/{env}", env)
+        self.lake_options = ["--root", f"{folder}/lakes", "--env", env]
+        (folder / "landing").mkdir()
+        (folder / "types.csv").write_text("txn_type,direction,can_be_fraud,description\nPAYMENT,out,true,Paid\n")
+
+    def land(self, name, *lines):
+        (self.folder / "landing" / name).write_text("\n".join([HEADER, *lines]))
+
+    def land_rates(self):
+        rates = dict.fromkeys(["2024-12-31", "2025-01-03"], {"USD": 1.5, "GBP": 0.8})
+        response = {
+            "response_id": 1,
+            "fetched_at": "2025-01-04T00:00:00Z",
+            "start_date": "2024-12-23",
+            "end_date": "2025-01-03",
+            "http_status": 200,
+            "payload": json.dumps({"base": "EUR", "rates": rates}),
+        }
+        (self.folder / "rates.jsonl").write_text(json.dumps(response))
+
+    def command(self, *arguments):
+        return main([*map(str, arguments), *self.lake_options])
+
+    def run(self):
+        inputs = {"--landing": "landing", "--rate-responses": "rates.jsonl", "--txn-types": "types.csv"}
+        return self.command("daily-run", *(f"{option}={self.folder / name}" for option, name in inputs.items()))
+
+    def log(self, *columns):
+        return tuples(self.lake[RUN_LOG].read().orderBy("finished_at", F.col("step") == WHOLE_RUN), *columns)
