@@ -35,6 +35,7 @@ from tallylake.sources.csv_exports import write_csv
 from tallylake.sources.inputs import read_as
 from tallylake.sources.lake import Lake
 from tallylake.sources.landing import Landing
+from tallylake.sources.scratch import tidy_scratch
 from tallylake.streaming.feeds import drain, read_feed
 from tallylake.streaming.jobs import JOBS
 from tallylake.warehouse.silver import UnreadableNumber
@@ -225,7 +226,9 @@ def main(argv: Sequence[str] | None = None) -> int:
     # The salt is a literal in query plans, which Spark writes to its logs.
     spark = start_session(options={"spark.sql.redaction.string.regex": re.escape(salt)} if salt else None)
     try:
-        return 0 if args.command(Commands(spark, args, Settings(salt) if salt else DEVELOPMENT)) else 1
+        with tidy_scratch(spark):
+            succeeded = args.command(Commands(spark, args, Settings(salt) if salt else DEVELOPMENT))
     except (AnalysisException, IncompleteLoad, PermissionError, UnreadableNumber) as error:
         logger.error("%s", error)
         return 1
+    return 0 if succeeded else 1

@@ -38,7 +38,7 @@ def merge_changes(changes: DataFrame, lake: Lake, settings: Settings) -> None:
     """
     latest = latest_per_key(masked_changes(changes, settings), ["customer_key"], _CHANGE_ORDER)
     bucket = F.pmod(F.xxhash64("customer_key"), F.lit(settings.customer_buckets))
-    lake[CUSTOMERS].upsert(latest.withColumn("bucket", bucket), ["customer_key"], newest_by=_CHANGE_ORDER)
+    lake[CUSTOMERS].merge(latest.withColumn("bucket", bucket), ["customer_key"], newest_by=_CHANGE_ORDER)
 
 
 def current_customers(lake: Lake) -> DataFrame:

@@ -62,13 +62,13 @@ def train(transactions: DataFrame, days: DateRange, model_version: str, lake: La
     """
     labeled = transactions.where(moves_money_out() & days.holds() & F.col("is_fraud").isNotNull())
     examples = stage(labeled.select(F.col("is_fraud").cast("double").alias("label"), _feature_vector()), "examples")
-    record = {"model_version": model_version, "cut_off": 1.0}
+    record = {"model_path": None, "cut_off": 1.0}
     if examples.select("label").distinct().count() == 2:
         model = LogisticRegression(regParam=0.001, tol=1e-4).fit(examples)
-        record["model_path"] = f"{lake.root}/models/{model_version}-{uuid.uuid4().hex}"
+        record["model_path"] = f"{lake.root}/models/{uuid.uuid4().hex}"
         record["cut_off"] = _best_cut_off(_with_score(examples, model))
         model.save(record["model_path"])
-    lake[MODELS].replace_partitions(from_records(lake.spark, [record], MODELS.columns), clustered=True)
+    lake[MODELS].replace_partition(model_version, from_records(lake.spark, [record], MODELS.columns))
 
 
 def score(transactions: DataFrame, days: DateRange, model_version: str, lake: Lake) -> DataFrame:
@@ -77,23 +77,17 @@ def score(transactions: DataFrame, days: DateRange, model_version: str, lake: La
     They replace that version's earlier scores. How the model does beside the upstream rule on these
     days goes to `CHALLENGER_REPORT`.
     """
-    this_version = F.col("model_version") == model_version
-    saved = lake[MODELS].read().where(this_version).first()
+    saved = lake[MODELS].read_partitions([model_version]).first()
     if saved is None:
         raise LookupError(f"No model has been trained as version {model_version!r}")
     rows = transactions.where(moves_money_out() & days.holds()).select("*", _feature_vector())
     model = LogisticRegressionModel.load(saved.model_path) if saved.model_path else None
     scored = _with_score(rows, model).withColumns(
-        {
-            "is_predicted": F.col("fraud_score") >= saved.cut_off,
-            "model_version": F.lit(model_version),
-            "predicted_at": F.current_timestamp(),
-        }
+        {"is_predicted": F.col("fraud_score") >= saved.cut_off, "predicted_at": F.current_timestamp()}
     )
-    lake[SCORES].replace_partitions(scored, clustered=True)
-    stored = lake[SCORES].read().where(this_version)
+    stored = lake[SCORES].replace_partition(model_version, scored)
     report = backtest(stored, {"current": F.col("is_flagged"), "model": F.col("is_predicted")}, {"scored": days})
-    lake[CHALLENGER_REPORT].replace_partitions(report.withColumn("model_version", F.lit(model_version)), clustered=True)
+    lake[CHALLENGER_REPORT].replace_partition(model_version, report)
     return stored
 
 

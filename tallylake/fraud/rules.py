@@ -44,11 +44,8 @@ def account_emptied(threshold: int = 100_000) -> Column:
 
 def store_predictions(transactions: DataFrame, fires: Column, rule_version: str, lake: Lake) -> DataFrame:
     """Apply a rule to every transaction and return its stored predictions. Other versions' are kept."""
-    predictions = transactions.withColumns(
-        {"rule_version": F.lit(rule_version), "is_predicted": fires, "predicted_at": F.current_timestamp()}
-    )
-    lake[PREDICTIONS].replace_partitions(predictions, clustered=True)
-    return lake[PREDICTIONS].read().where(F.col("rule_version") == rule_version)
+    predictions = transactions.withColumns({"is_predicted": fires, "predicted_at": F.current_timestamp()})
+    return lake[PREDICTIONS].replace_partition(rule_version, predictions)
 
 
 def backtest(

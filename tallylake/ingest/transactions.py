@@ -15,28 +15,28 @@ from tallylake.functions.dates import step_date
 from tallylake.functions.money import or_zero
 from tallylake.functions.parsing import whole_number
 from tallylake.operators.ranking import earliest_per_key
+from tallylake.operators.reshape import union_all
 from tallylake.operators.skew import skew_join
 from tallylake.settings import Settings
-from tallylake.sources.inputs import SCHEMAS, SOURCE_COLUMNS
+from tallylake.sources.inputs import SCHEMAS, SOURCE_COLUMNS, from_records
 from tallylake.sources.lake import Lake, TableSpec
 from tallylake.sources.landing import Landing, header_defect
 from tallylake.sources.scratch import stage
 
+_MANIFEST_COLUMNS = f"{SCHEMAS['load_manifests']}, day_rows array<struct<event_date date, row_count bigint>>"
+_ATTEMPT_COLUMNS = f"{_MANIFEST_COLUMNS}, path string, defect string"
+_MANIFEST_BUCKETS = 4
+
 # With a folder per file inside each day, a reload replaces that file's rows and no others.
 BRONZE = TableSpec(
     "bronze.transactions",
     f"{SCHEMAS['raw_transactions']}, event_date date",
     partition_by=("event_date", "source_sha256"),
 )
-MANIFESTS = TableSpec(
-    "bronze.load_manifests",
-    f"{SCHEMAS['load_manifests']}, day_rows array<struct<event_date date, row_count bigint>>, bucket int",
-    partition_by=("bucket",),
-)
+MANIFESTS = TableSpec("bronze.load_manifests", f"{_MANIFEST_COLUMNS}, bucket int", partition_by=("bucket",))
 REJECTED_FILES = TableSpec(
-    "bronze.rejected_files", "file_name string, source_sha256 string, defect string, ingested_at timestamp"
+    "bronze.rejected_files", "source_sha256 string, source_file string, defect string, ingested_at timestamp"
 )
-_MANIFEST_BUCKETS = 4
 
 
 class IncompleteLoad(RuntimeError):
@@ -56,42 +56,95 @@ class ParsedFiles:
     rows: DataFrame
 
 
+def load_files(
+    landing: Landing, lake: Lake, settings: Settings, force: bool = False, loaded_at: datetime | None = None
+) -> DataFrame:
+    """Load the files whose content is new to the lake, or all of them with `force`, and report on each.
+
+    The report has one row per file. Its `status` is `broken` (with the `reason`), `skipped` (a copy, or
+    loaded before), `empty` or `loaded`. The remaining columns are those of the stored manifest. A broken
+    file loads nothing and is noted once in `REJECTED_FILES`.
+    """
+    attempts = write_rows(landing, lake, settings, force, loaded_at)
+    written, broken = attempts.where(F.col("defect").isNull()), attempts.where(F.col("defect").isNotNull())
+    _verify_stored_rows(landing, written, lake)
+    bucket = F.pmod(F.xxhash64("source_sha256"), F.lit(_MANIFEST_BUCKETS))
+    lake[MANIFESTS].upsert(written.withColumn("bucket", bucket), ["source_sha256"])
+    if not broken.isEmpty():
+        lake[REJECTED_FILES].append(broken.join(lake[REJECTED_FILES].read(), "source_sha256", "left_anti"))
+    return _report(landing, written, lake)
+
+
+def write_rows(
+    landing: Landing, lake: Lake, settings: Settings, force: bool = False, loaded_at: datetime | None = None
+) -> DataFrame:
+    """The first half of a load: store the rows. Returns a manifest or a defect for each file that was read."""
+    pending = earliest_per_key(landing.files, ["source_sha256"], ["landed_at", "file_name", "path"])
+    if not force:
+        pending = pending.join(union_all([manifests(lake), lake[REJECTED_FILES].read()]), "source_sha256", "left_anti")
+    pending = stage(pending, "files")
+    if pending.isEmpty():
+        return from_records(lake.spark, [], _ATTEMPT_COLUMNS)
+
+    parsed = parse_files(landing.only(pending), settings)
+    lineage = {"source_file": F.col("file_name"), "ingested_at": F.lit(loaded_at or datetime.now(UTC))}
+    attempts = stage(parsed.files.withColumns(lineage), "files")
+    lake[BRONZE].replace_partitions(parsed.rows.withColumns(lineage), clustered=True)
+    return attempts
+
+
 def parse_files(landing: Landing, settings: Settings) -> ParsedFiles:
     """Validate every file as a whole and number its rows in file order.
 
     A file is broken if its header lacks a source column, if a row has more or fewer fields than the
     header, or if a step is no whole number.
 
-    The rows are never shuffled. Lines are counted per split, the counts are summed up within each file,
-    and every line adds its own position in its split.
+    No file is ever sorted or gathered in one task. Lines are counted per split, the counts are summed
+    up within each file, and every line adds its own position in its split.
     """
     day = step_date(whole_number(F.col("step")), settings.anchor)
     lines = stage(landing.lines().withColumn("event_date", day), "lines")
     tallies = lines.groupBy("path", "split", "event_date", "defect").agg(
         F.count("*").alias("line_count"), F.min("position").alias("first"), F.max("position").alias("last")
     )
-    in_file = Window.partitionBy("path")
+    in_file, in_split = Window.partitionBy("path"), Window.partitionBy("path", "split")
     lines_before = F.sum("line_count").over(in_file.orderBy("split").rangeBetween(Window.unboundedPreceding, -1))
-    # The header is line 0. Read as data it has a defect of its own, so it takes two to break a file.
     bad_lines = F.sum(F.when(F.col("defect").isNotNull(), F.col("line_count"))).over(in_file)
-    numbering = {
-        "shift": or_zero(lines_before) - F.min("first").over(Window.partitionBy("path", "split")),
-        "is_sound": bad_lines == 1,
-    }
-    usable = landing.files.where(header_defect().isNull())
-    tallies = stage(tallies.withColumns(numbering).join(usable, "path", "left_semi"), "tallies")
+    # The header is line 0. Read as data it has a defect of its own, so it takes two to break a file.
+    numbering = {"shift": or_zero(lines_before) - F.min("first").over(in_split), "is_sound": bad_lines == 1}
+    tallies = stage(tallies.withColumns(numbering), "tallies")
 
     sound_splits = tallies.where("is_sound").select("path", "split", "shift").distinct()
     rows = lines.where(F.col("defect").isNull()).join(sound_splits, ["path", "split"])
-    rows = rows.select(
-        "path",
-        "source_sha256",
-        (F.col("position") + F.col("shift")).alias("source_row"),
-        *SOURCE_COLUMNS.values(),
-        F.col("file_name").alias("source_file"),
-        "event_date",
-    )
-    return ParsedFiles(_describe_files(landing.files, tallies), rows)
+    numbered = rows.withColumn("source_row", F.col("position") + F.col("shift"))
+    return ParsedFiles(_describe_files(landing.files, tallies), numbered.drop("split", "position", "shift", "defect"))
+
+
+def unusable_files(report: DataFrame) -> DataFrame:
+    """The rows of a load's report that call for a new export: files that are broken or have no data rows."""
+    return report.where((F.col("status") == "broken") | (F.col("total_rows") == 0))
+
+
+def manifests(lake: Lake) -> DataFrame:
+    """One row per loaded file: its name, when it was loaded, and its rows in all and per day."""
+    lake[MANIFESTS].recover()
+    return lake[MANIFESTS].read().drop("bucket")
+
+
+def loaded_rows(lake: Lake) -> DataFrame:
+    """The bronze rows of all files whose load has finished."""
+    stored = lake[BRONZE].read()
+    unfinished = stored.select("source_sha256").distinct().join(manifests(lake), "source_sha256", "left_anti")
+    unfinished = stage(unfinished, "files")
+    if count := unfinished.count():
+        return skew_join(stored, unfinished, ["source_sha256"], ["source_row"], "left_anti", table_rows=count)
+    return stored
+
+
+def with_stored_rows(load_manifests: DataFrame, raw: DataFrame) -> DataFrame:
+    """Add to each manifest `stored_rows`, the number of raw rows that carry its digest."""
+    stored = raw.groupBy("source_sha256").agg(F.count("*").alias("stored_rows"))
+    return load_manifests.join(stored, "source_sha256", "left").withColumn("stored_rows", or_zero("stored_rows"))
 
 
 def _describe_files(files: DataFrame, tallies: DataFrame) -> DataFrame:
@@ -102,69 +155,40 @@ def _describe_files(files: DataFrame, tallies: DataFrame) -> DataFrame:
     )
     day_rows = F.when(F.col("row_count") > 0, F.struct("event_date", "row_count"))
     per_file = per_day.groupBy("path").agg(
-        F.sum("row_count").alias("total_rows"),
+        or_zero(F.sum("row_count")).alias("total_rows"),
         F.sort_array(F.collect_list(day_rows)).alias("day_rows"),
         F.max("bad_row").alias("bad_row"),
     )
-    row_defect = F.concat(F.lit("row "), F.col("bad_row.row").cast("string"), F.lit(": "), F.col("bad_row.defect"))
-    described = files.join(per_file, "path", "left")
-    return described.withColumns(
-        {"defect": F.coalesce(header_defect(), row_defect), "total_rows": or_zero("total_rows")}
-    ).drop("bad_row")
-
-
-def load_files(
-    landing: Landing, lake: Lake, settings: Settings, force: bool = False, loaded_at: datetime | None = None
-) -> DataFrame:
-    """Load the files that have no manifest yet, or all of them with `force`, and report on each.
-
-    The report has one row per file. Its `status` is `broken` (with the `reason`), `skipped` (a copy, or
-    loaded before), `empty` or `loaded`. The remaining columns are those of the stored manifest. A broken
-    file loads nothing and is noted once in `REJECTED_FILES`.
-    """
-    return publish(landing, write_rows(landing, lake, settings, force, loaded_at), lake)
-
-
-def write_rows(
-    landing: Landing, lake: Lake, settings: Settings, force: bool = False, loaded_at: datetime | None = None
-) -> DataFrame:
-    """The first half of a load: store the rows, and return the files that were read for `publish`."""
-    pending = earliest_per_key(landing.files, ["source_sha256"], ["landed_at", "file_name", "path"])
-    if not force:
-        pending = pending.join(manifests(lake), "source_sha256", "left_anti")
-    parsed = parse_files(landing.only(stage(pending, "files")), settings)
-    ingested_at = F.lit(loaded_at or datetime.now(UTC))
-    lake[BRONZE].replace_partitions(parsed.rows.withColumn("ingested_at", ingested_at), clustered=True)
-    return stage(parsed.files.withColumn("ingested_at", ingested_at), "files")
-
-
-def publish(landing: Landing, read_files: DataFrame, lake: Lake) -> DataFrame:
-    """The second half of a load: count what is stored for every landed file, then write the manifests."""
-    new = read_files.where(F.col("defect").isNull()).withColumnRenamed("file_name", "source_file")
-    landed_before = landing.files.select("source_sha256").subtract(new.select("source_sha256"))
-    old = manifests(lake).join(landed_before, "source_sha256", "left_semi")
-    counted = with_stored_rows(new.unionByName(old, allowMissingColumns=True), lake[BRONZE].read())
+    row_defect = F.concat(F.lit("row "), F.col("bad_row.row").cast("string"), F.lit(": "), "bad_row.defect")
+    # Not even the header line was scanned. Such a file must not pass for an empty one.
+    unseen = F.raise_error(F.concat("file_name", F.lit(" has changed or gone since it was listed")))
+    defect = F.coalesce(header_defect(), row_defect, F.when(F.col("total_rows").isNull(), unseen))
+    return files.join(per_file, "path", "left").withColumn("defect", defect).drop("bad_row")
+
+
+def _verify_stored_rows(landing: Landing, written: DataFrame, lake: Lake) -> None:
+    """Count the stored rows of every landed file, also of those loaded earlier, in just the days they cover."""
+    earlier = manifests(lake).join(landing.files, "source_sha256", "left_semi")
+    expected = union_all([written, earlier])
+    days = lake[BRONZE].partitions_of(expected.select(F.inline("day_rows")))
+    counted = with_stored_rows(expected, lake[BRONZE].read_partitions(days))
     if wrong := counted.where(F.col("stored_rows") != F.col("total_rows")).first():
         raise IncompleteLoad(
             f"{wrong.source_file} has {wrong.total_rows} rows but bronze holds {wrong.stored_rows}; reload it by force"
         )
-    bucket = F.pmod(F.xxhash64("source_sha256"), F.lit(_MANIFEST_BUCKETS))
-    lake[MANIFESTS].upsert(new.withColumn("bucket", bucket), ["source_sha256"])
-    broken = read_files.where(F.col("defect").isNotNull())
-    lake[REJECTED_FILES].append(broken.join(lake[REJECTED_FILES].read(), "source_sha256", "left_anti"))
-    return _report(landing.files, read_files, manifests(lake))
 
 
-def _report(files: DataFrame, read_files: DataFrame, stored_manifests: DataFrame) -> DataFrame:
-    attempts = read_files.select("source_sha256", F.col("path").alias("read_path"), F.col("defect").alias("reason"))
+def _report(landing: Landing, written: DataFrame, lake: Lake) -> DataFrame:
+    rejections = lake[REJECTED_FILES].read().select("source_sha256", F.col("defect").alias("reason"))
+    known = union_all([manifests(lake), rejections])
+    files = landing.files.join(written.select("path", F.lit(True).alias("was_written")), "path", "left")
     status = (
         F.when(F.col("reason").isNotNull(), "broken")
-        .when(~F.col("path").eqNullSafe(F.col("read_path")), "skipped")
+        .when(F.col("was_written").isNull(), "skipped")
         .when(F.col("total_rows") == 0, "empty")
         .otherwise("loaded")
     )
-    outcomes = attempts.join(stored_manifests, "source_sha256", "full")
-    return skew_join(files, outcomes, ["source_sha256"], ["path"]).select(
+    return skew_join(files, known, ["source_sha256"], ["path"]).select(
         "file_name",
         "source_sha256",
         status.alias("status"),
@@ -174,29 +198,3 @@ def _report(files: DataFrame, read_files: DataFrame, stored_manifests: DataFrame
         "total_rows",
         "day_rows",
     )
-
-
-def unusable_files(report: DataFrame) -> DataFrame:
-    """The rows of a load's report that call for a new export: files that are broken or have no data rows."""
-    return report.where((F.col("status") == "broken") | (F.col("total_rows") == 0))
-
-
-def manifests(lake: Lake) -> DataFrame:
-    """One row per loaded file: its name, when it was loaded, and its rows in all and per day."""
-    lake[MANIFESTS].recover()
-    return lake[MANIFESTS].read().drop("bucket")
-
-
-def loaded_rows(lake: Lake) -> DataFrame:
-    """The bronze rows of all files whose load has finished."""
-    stored = lake[BRONZE].read()
-    unfinished = stored.select("source_sha256").distinct().join(manifests(lake), "source_sha256", "left_anti")
-    if unfinished.isEmpty():
-        return stored
-    return skew_join(stored, stage(unfinished, "files"), ["source_sha256"], ["source_row"], "left_anti")
-
-
-def with_stored_rows(load_manifests: DataFrame, raw: DataFrame) -> DataFrame:
-    """Add to each manifest `stored_rows`, the number of raw rows that carry its digest."""
-    stored = raw.groupBy("source_sha256").agg(F.count("*").alias("stored_rows"))
-    return load_manifests.join(stored, "source_sha256", "left").withColumn("stored_rows", or_zero("stored_rows"))

@@ -53,14 +53,27 @@ def append_to_log(rows: DataFrame, lake: Lake) -> None:
     lake[RUN_LOG].append(rows)
 
 
-def close_runs(log: DataFrame, lake: Lake) -> DataFrame:
-    """Append a run row for every run in `log` that has none, and return these rows.
+def close_runs(lake: Lake) -> DataFrame:
+    """Append a run row for every run in the stored log that has none, and return these rows.
+
+    A run that is still going has none either, so call this only while no job is running.
+    """
+    log = lake[RUN_LOG].read()
+    runs = log.groupBy("run_id").agg(F.some(F.col("step") == WHOLE_RUN).alias("is_closed"))
+    open_runs = stage(runs.where(~F.col("is_closed")), "runs")
+    closing = stage(closing_rows(log.distinct().join(open_runs, "run_id", "left_semi")), "closing")
+    append_to_log(closing, lake)
+    return closing
+
+
+def closing_rows(steps: DataFrame) -> DataFrame:
+    """The run row that sums up each run's steps.
 
     A run has succeeded only if it got as far as the build and no step failed. So a run that was killed
     between two good steps is closed as failed.
     """
     last_step = F.max_by(F.struct("step", *JOB, "error_message"), F.struct("started_at", "step"))
-    runs = log.groupBy("run_id").agg(
+    runs = steps.groupBy("run_id").agg(
         last_step.alias("last"),
         F.collect_set("step").alias("steps"),
         F.every(succeeded()).alias("no_failure"),
@@ -69,7 +82,7 @@ def close_runs(log: DataFrame, lake: Lake) -> DataFrame:
     )
     is_complete = F.col("no_failure") & F.array_contains("steps", BUILD_MODELS)
     message = F.when(is_complete, F.format_string("%d steps", F.size("steps")))
-    closing = runs.where(~F.array_contains("steps", WHOLE_RUN)).select(
+    return runs.select(
         "run_id",
         "last.job_name",
         "last.env",
@@ -83,9 +96,6 @@ def close_runs(log: DataFrame, lake: Lake) -> DataFrame:
         message.otherwise(F.concat(F.lit("stopped at "), "last.step")).alias("message"),
         "last.error_message",
     )
-    closing = stage(closing, "closing")
-    append_to_log(closing, lake)
-    return closing
 
 
 def recent_runs(log: DataFrame, limit: int = RECENT_RUNS, with_steps: bool = False) -> DataFrame:

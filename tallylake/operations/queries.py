@@ -12,8 +12,8 @@ from tallylake.warehouse.queries import silver_transactions
 def run_log_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the run log, close the runs that were killed, and read the added run rows back."""
     lake = Lake.scratch(spark)
-    history.append_to_log(load(spark, data_dir, "run_log").distinct(), lake)
-    closed = history.close_runs(lake[history.RUN_LOG].read(), lake)
+    history.append_to_log(load(spark, data_dir, "run_log"), lake)
+    closed = history.close_runs(lake)
     stored_runs = lake[history.RUN_LOG].read().where(F.col("step") == history.WHOLE_RUN)
     return stored_runs.join(closed, "run_id", "left_semi").drop("step", "rows_in", "rows_out")
 

@@ -13,6 +13,7 @@ from tallylake.session import shuffle_tasks
 MIN_HOT_ROWS_SETTING = "spark.tallylake.minHotRows"
 _MIN_HOT_ROWS = 10_000
 _BUCKETS_PER_TASK = 32
+MAX_BROADCAST_ROWS = 100_000
 SALT = "_salt"
 
 
@@ -82,14 +83,24 @@ class HotKeys:
 
 
 def skew_join(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    spread_by: Sequence[str],
+    how: str = "inner",
+    table_rows: int | None = None,
 ) -> DataFrame:
     """Join rows whose keys may be hot to a table that has one row per key.
 
     Only hot keys are salted, so the table grows by a few percent at most. Both sides need the same
     names and types for the keys. `how` may be any inner or left join. `spread_by` names columns in
     which the rows of one key differ.
+
+    A caller that has counted the table, and whose rows are short, passes `table_rows`. If they are few,
+    the table is broadcast and nothing needs measuring.
     """
+    if table_rows is not None and table_rows <= MAX_BROADCAST_ROWS:
+        return rows.join(F.broadcast(table), list(keys), how)
     return HotKeys.measure(rows, keys).join(rows, table, keys, spread_by, how)
 
 

@@ -73,7 +73,8 @@ class DailyRun:
         }
         succeeded = all(self._attempt(name, step) for name, step in steps.items())
         step_rows = from_records(self._lake.spark, self._log_rows, history.RUN_LOG.columns)
-        run_row = history.close_runs(step_rows, self._lake)
+        run_row = stage(history.closing_rows(step_rows), "closing")
+        history.append_to_log(run_row, self._lake)
         alerts.store(alerts.run_alerts(step_rows.unionByName(run_row), self._check_results()), self._lake)
         return succeeded
 

@@ -86,8 +86,7 @@ def evaluate(checks: Sequence[Check], tables: Mapping[TableSpec, DataFrame]) ->
 
 def run_gate(gate: str, checks: Sequence[Check], tables: Mapping[TableSpec, DataFrame], lake: Lake) -> Verdict:
     """Evaluate every check, also after one has failed, and store the results and the verdict."""
-    lake[GATE_RESULTS].replace_partitions(evaluate(checks, tables).withColumn("gate", F.lit(gate)))
-    results = lake[GATE_RESULTS].read_partitions([gate]).drop("gate")
+    results = lake[GATE_RESULTS].replace_partition(gate, evaluate(checks, tables)).drop("gate")
     counts = Counter(row.status for row in results.select("status").collect())
     verdict = Verdict(results, counts)
     summary = {
@@ -97,7 +96,7 @@ def run_gate(gate: str, checks: Sequence[Check], tables: Mapping[TableSpec, Data
         "failed": counts["fail"],
         "is_blocked": verdict.is_blocked,
     }
-    lake[GATE_VERDICTS].replace_partitions(from_records(lake.spark, [summary], GATE_VERDICTS.columns), clustered=True)
+    lake[GATE_VERDICTS].replace_partition(gate, from_records(lake.spark, [summary], GATE_VERDICTS.columns))
     logger.log(logging.WARNING if verdict.is_blocked else logging.INFO, "Quality gate: %s", summary)
     return verdict
 

@@ -24,9 +24,23 @@ _DEFAULTS = {
 def start_session(
     app_name: str = "tallylake", master: str | None = None, options: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Start or join a session. Cluster size and shuffle width are left to `spark-submit`."""
+    """Start or join a session. On a cluster, its size and the shuffle width are left to `spark-submit`."""
     builder = SparkSession.builder.appName(app_name).config(map={**_DEFAULTS, **(options or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    if spark.sparkContext.master.startswith("local"):
+        _fit_to_one_machine(spark)
+    return spark
+
+
+def _fit_to_one_machine(spark: SparkSession) -> None:
+    cores = str(spark.sparkContext.defaultParallelism)
+    fitted = {
+        "spark.sql.shuffle.partitions": cores,
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": cores,
+        "spark.sql.sources.ignoreDataLocality": "true",
+    }
+    for name, value in fitted.items():
+        spark.conf.set(name, spark.conf.get(name, None) or value)
 
 
 def shuffle_tasks(spark: SparkSession) -> int:

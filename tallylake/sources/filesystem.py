@@ -13,7 +13,7 @@ class Location:
     @property
     def uri(self) -> str:
         """The absolute, percent-encoded address, including its scheme."""
-        return self._filesystem.makeQualified(self._path).toUri().toASCIIString()
+        return self._filesystem.makeQualified(self._path).toUri().toString()
 
     def exists(self) -> bool:
         """Whether a file or folder is there."""
@@ -31,6 +31,10 @@ class Location:
         """Make an empty file here."""
         self._filesystem.create(self._path).close()
 
+    def remove(self) -> None:
+        """Remove the file or folder, if it is there. This is for scratch space that this run has made."""
+        self._filesystem.delete(self._path, True)
+
     def rename_to(self, name: str) -> None:
         """Give the file another name in its folder."""
         if not self._filesystem.rename(self._path, self._path.getParent().suffix(f"/{name}")):

@@ -4,7 +4,8 @@ Every table has one writer at a time. Spark's commit protocol makes all writes s
 executors, and every write but `append` can simply be repeated after the whole application has died.
 """
 
-from collections.abc import Sequence
+import re
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -48,7 +49,7 @@ class Table:
         self.spec = spec
         self.path = path
         self.schema = StructType.fromDDL(spec.columns)
-        self._merged_path = f"{path}/_upsert/merged"
+        self._merged_path = f"{path}/_merge/partitions"
 
     def exists(self) -> bool:
         """Whether the table has been written."""
@@ -58,7 +59,7 @@ class Table:
         """All rows, with the columns in their declared order."""
         return self._scan([self.path] if self.exists() else [])
 
-    def read_partitions(self, values: Sequence) -> DataFrame:
+    def read_partitions(self, values: Iterable) -> DataFrame:
         """The rows of some days or buckets. The other folders are not even listed."""
         return self._scan(self._stored_folders(values))
 
@@ -78,6 +79,13 @@ class Table:
         """Replace the partitions in which the rows fall and leave the others alone."""
         self._writer(rows, clustered).mode("overwrite").option("partitionOverwriteMode", "dynamic").save()
 
+    def replace_partition(self, value: object, rows: DataFrame) -> DataFrame:
+        """Replace one named partition, even by no rows, and return it as stored. The rows need not have its column."""
+        column = self.spec.partition_by[0]
+        content = rows.withColumn(column, F.lit(value)).to(self.schema).drop(column)
+        content.write.mode("overwrite").parquet(f"{self.path}/{self._folder_name(value)}", compression="zstd")
+        return self.read_partitions([value])
+
     def append(self, rows: DataFrame) -> None:
         """Add rows in new files."""
         self._writer(rows, clustered=False).mode("append").save()
@@ -92,36 +100,51 @@ class Table:
             self.append(_without(rows.to(self.schema).distinct(), self.read_partitions(touched), keys))
         return touched
 
-    def upsert(self, rows: DataFrame, keys: Sequence[str], newest_by: Sequence[str] = ()) -> list:
-        """Insert or replace rows by key, and return the partitions that were rewritten.
+    def upsert(self, rows: DataFrame, keys: Sequence[str]) -> list:
+        """Insert or replace rows by key, and return the partitions of all rows offered.
+
+        This suits batches that are mostly new or mostly unchanged. Rows whose keys are all new are just
+        appended. Otherwise, those that differ from what is stored go to `merge`.
+        """
+        self.recover()
+        touched = self.partitions_of(rows)
+        if touched:
+            rows, stored = rows.to(self.schema), self.read_partitions(touched)
+            if rows.join(stored, list(keys), "left_semi").isEmpty():
+                self.append(rows)
+            else:
+                self.merge(_without(rows, stored, self.schema.names), keys)
+        return touched
+
+    def merge(self, changes: DataFrame, keys: Sequence[str], newest_by: Sequence[str] = ()) -> None:
+        """Rewrite the partitions in which the changes fall, with the changes in place of their old rows.
 
-        The rows must be unique by key, and a key must never change its partition. With `newest_by`,
-        a stored row stays unless the offered one sorts after it by these columns.
+        The changes must be unique by key, and a key must neither be null nor change its partition. With
+        `newest_by`, a stored row stays unless the change sorts after it by these columns.
 
         The merged partitions are saved in full before any stored one is touched. Should the
         application die while they are swapped in, `recover` finishes the swap.
         """
         self.recover()
-        rows = rows.to(self.schema).persist()
+        changes = changes.to(self.schema).persist()
         try:
-            touched = self.partitions_of(rows)
+            touched = self.partitions_of(changes)
             if folders := self._stored_folders(touched):
                 stored = self._scan(folders)
                 if newest_by:
-                    merged = latest_per_key(stored.unionByName(rows), keys, newest_by)
+                    merged = latest_per_key(stored.unionByName(changes), keys, newest_by)
                 else:
-                    merged = _without(stored, rows, keys).unionByName(rows)
+                    merged = _without(stored, changes, keys).unionByName(changes)
                 merged.write.mode("overwrite").parquet(self._merged_path)
                 self._pending_mark().touch()
             elif touched:
-                self.replace_partitions(rows)
+                self.replace_partitions(changes)
         finally:
-            rows.unpersist()
+            changes.unpersist()
         self.recover()
-        return touched
 
     def recover(self) -> None:
-        """Swap in the merged partitions of the last `upsert`, if that is still to be done."""
+        """Swap in the merged partitions of the last `merge`, if that is still to be done."""
         mark = self._pending_mark()
         if mark.exists():
             self.replace_partitions(self.spark.read.schema(self.schema).parquet(self._merged_path))
@@ -130,10 +153,15 @@ class Table:
     def _pending_mark(self) -> Location:
         return Location(self.spark, f"{self._merged_path}/_PENDING")
 
-    def _stored_folders(self, values: Sequence) -> list[str]:
-        root, column = Location(self.spark, self.path), self.spec.partition_by[0]
-        names = [f"{column}={_NULL_PARTITION if value is None else value}" for value in values]
-        return [f"{self.path}/{name}" for name in names if root.holds(name)]
+    def _stored_folders(self, values: Iterable) -> list[str]:
+        root = Location(self.spark, self.path)
+        return [f"{self.path}/{name}" for name in map(self._folder_name, values) if root.holds(name)]
+
+    def _folder_name(self, value: object) -> str:
+        text = _NULL_PARTITION if value is None else str(value)
+        if not re.fullmatch(r"[A-Za-z0-9_.-]+", text):
+            raise ValueError(f"{text!r} cannot name a partition of {self.spec.name}")
+        return f"{self.spec.partition_by[0]}={text}"
 
     def _scan(self, folders: Sequence[str]) -> DataFrame:
         if not folders:

@@ -1,14 +1,17 @@
 """CSV files that wait to be loaded: what they are, and what is in them.
 
 Files of one delivery differ in column order and some are damaged. Spark's CSV source binds columns by
-position and cannot tell an empty field from a missing one, so the lines are scanned as text, which
+position and cannot tell an empty field from a missing one. So the lines are scanned as text, which
 splits large files over many tasks just the same, and each file is bound by its own header.
+
+The format: UTF-8 with an optional byte order mark, LF or CRLF, commas, and optional double quotes that
+are doubled inside and hold no line break. Empty lines are not rows.
 """
 
 import hashlib
 import io
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from urllib.parse import quote
 
@@ -16,7 +19,8 @@ import pyarrow as pa
 from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import StructType
 
 from tallylake.functions.parsing import csv_fields, unquote, whole_number
 from tallylake.operators.skew import skew_join
@@ -25,9 +29,8 @@ from tallylake.sources.filesystem import Location
 from tallylake.sources.inputs import SOURCE_COLUMNS, from_records
 from tallylake.sources.scratch import stage
 
-# A file is described by well under 1 kB, so this many of them can safely be broadcast.
-_MAX_BROADCAST_FILES = 100_000
 _MAX_NAMED_FILES = 1_000
+_URI_CHARACTERS = "%/:@+"
 
 
 @dataclass(frozen=True)
@@ -36,7 +39,8 @@ class Landing:
 
     Attributes:
         paths: The files, folders or patterns to scan.
-        files: One row per file: `path`, `file_name`, `landed_at`, `source_sha256` and its `header` line.
+        files: One row per file: `path`, `file_name`, `landed_at`, `size`, `source_sha256`, and `header`,
+            the array of its column names.
         listed: How many files the paths match. `files` never has more rows than this.
     """
 
@@ -48,132 +52,125 @@ class Landing:
     def at(cls, spark: SparkSession, paths: Sequence[str]) -> "Landing":
         """List and fingerprint the files at some paths. A file landed when it was last modified."""
         listing = spark.read.text(list(paths), recursiveFileLookup=True).inputFiles()
-        # The listing writes `file:///x` where a scan's metadata column has `file:/x`.
-        found = from_records(spark, [{"path": uri.replace(":///", ":/", 1)} for uri in listing], "path string")
-        tasks = max(1, min(len(listing), shuffle_tasks(spark)))
-        return cls(list(paths), stage(_fingerprint(found.repartition(tasks)), "files"), len(listing))
+        found = from_records(spark, [{"path": _as_scanned(uri)} for uri in listing], "path string")
+        spread = found.repartition(max(1, min(len(listing), shuffle_tasks(spark))))
+        return cls(list(paths), _fingerprint(spread), len(listing))
 
     @classmethod
     def unpack(cls, inbox: DataFrame, folder: str) -> "Landing":
-        """Write a table that holds one whole file per row (`file_name`, `landed_at`, `csv_text`) to a folder.
+        """Write a table with one whole file per row (`file_name`, `landed_at`, `csv_text`) to a new folder.
 
         Not every name is legal on every file system, and object stores set modification times
         themselves. So the files get neutral names, and the table's other columns are kept in `files`.
         """
-        spark = inbox.sparkSession
-        Location(spark, folder).make_folder()
-        stored_name = F.concat(F.sha2("file_name", 256), F.lit(".csv"))
-        target = F.concat(F.lit(f"{Location(spark, folder).uri}/"), stored_name)
-        _write_files(inbox.select(_arrow_uri(target).alias("uri"), F.col("csv_text").cast("binary").alias("content")))
-        landing = cls.at(spark, [folder])
-        stored = landing.files.drop("landed_at").withColumnRenamed("file_name", "stored_name")
-        described = inbox.drop("csv_text").withColumn("stored_name", stored_name)
-        return landing.only(stage(stored.join(described, "stored_name").drop("stored_name"), "files"))
+        location = Location(inbox.sparkSession, folder)
+        location.make_folder()
+        target = F.concat(F.lit(f"{_as_scanned(location.uri)}/"), F.sha2("file_name", 256), F.lit(".csv"))
+        written = inbox.withColumn("path", _write_file(target, F.col("csv_text").cast("binary")))
+        files = _fingerprint(written.drop("csv_text"))
+        return cls([folder], files, files.count())
 
     def only(self, files: DataFrame) -> "Landing":
         """The same landing, narrowed to some rows of `files`."""
         return replace(self, files=files)
 
     def lines(self) -> DataFrame:
-        """One row per line that is not empty, the header line included.
+        """One row per line that is not empty, in the files that have a usable header, the header included.
 
         Columns: the file's `path`, `file_name` and `source_sha256`; `split`, the byte offset of the
         part that one task scanned; `position`, which counts up by one within a split; `defect`, which
         says why the line is no valid data row, or is null; and the source columns as untouched text.
         Positions depend on how the scan was divided, so stage the result before using them twice.
         """
-        spark = self.files.sparkSession
-        text = spark.read.text(self.paths, lineSep="\n", recursiveFileLookup=True)
-        wanted = [row.path for row in self.files.select("path").take(_MAX_NAMED_FILES + 1)]
-        if len(wanted) <= min(_MAX_NAMED_FILES, self.listed - 1):
-            # A filter on the metadata column keeps the other files from being opened at all.
-            text = text.where(F.col("_metadata.file_path").isin(wanted))
-        line = F.regexp_replace("value", r"\r\z", "")
-        scanned = text.where(~F.col("value").isin("", "\r")).select(
+        filled = self._text().where(~F.col("value").isin("", "\r"))
+        scanned = filled.select(
             F.col("_metadata.file_path").alias("path"),
+            F.col("_metadata.file_size").alias("size"),
             F.col("_metadata.file_block_start").alias("split"),
             F.monotonically_increasing_id().alias("position"),
-            csv_fields(line).alias("fields"),
+            F.regexp_replace("value", r"\r\z", "").alias("line"),
         )
-        layouts = self.files.select(
-            "path",
-            "file_name",
-            "source_sha256",
-            F.size(_header_names()).alias("width"),
-            F.array(*(F.array_position(_header_names(), name) - 1 for name in SOURCE_COLUMNS)).alias("places"),
+        places = F.transform(F.lit(list(SOURCE_COLUMNS)), lambda name: F.array_position("header", name).cast("int") - 1)
+        layouts = self.files.where(header_defect().isNull()).select(
+            "path", "size", "file_name", "source_sha256", F.size("header").alias("width"), places.alias("places")
         )
-        if self.listed <= _MAX_BROADCAST_FILES:
-            bound = scanned.join(F.broadcast(layouts), "path")
-        else:
-            bound = skew_join(scanned, layouts, ["path"], ["split"])
+        bound = skew_join(scanned, layouts, ["path", "size"], ["split"], table_rows=self.listed)
         values = {
-            name: unquote(F.get("fields", F.col("places")[index].cast("int")))
-            for index, name in enumerate(SOURCE_COLUMNS.values())
+            name: unquote(F.get("fields", F.col("places")[index])) for index, name in enumerate(SOURCE_COLUMNS.values())
         }
-        defect = F.when(F.size("fields") != F.col("width"), "the number of fields differs from the header's").when(
-            whole_number(F.col("step")).isNull(), "step is not a whole number"
+        defect = F.coalesce(
+            F.when(F.size("fields") != F.col("width"), "the number of fields differs from the header's"),
+            F.when(whole_number(F.col("step")).isNull(), "step is not a whole number"),
         )
-        return bound.withColumns(values).withColumn("defect", defect).drop("fields", "width", "places")
+        parsed = bound.withColumn("fields", csv_fields(F.col("line"))).withColumns(values).withColumn("defect", defect)
+        return parsed.drop("size", "line", "fields", "width", "places")
+
+    def _text(self) -> DataFrame:
+        """The lines at `paths`. If few of the files are wanted, the others are not even opened."""
+        text = self.files.sparkSession.read.text(self.paths, lineSep="\n", recursiveFileLookup=True)
+        wanted = [row.path for row in self.files.select("path").take(_MAX_NAMED_FILES + 1)]
+        if len(wanted) > _MAX_NAMED_FILES or len(wanted) == self.listed:
+            return text
+        return text.where(F.col("_metadata.file_path").isin(wanted))
 
 
 def header_defect() -> Column:
     """For a row of `Landing.files`: why the file's header is unusable, or null."""
-    missing = F.array_except(F.lit(list(SOURCE_COLUMNS)), _header_names())
-    return F.when(F.col("header") == "", "the file has no header").when(
-        F.size(missing) > 0, F.concat(F.lit("the header lacks "), F.array_join(missing, ", "))
+    missing = F.array_except(F.lit(list(SOURCE_COLUMNS)), "header")
+    return F.coalesce(
+        F.when(F.col("header").isNull(), "the file has no header"),
+        F.when(F.size(missing) > 0, F.concat(F.lit("the header lacks "), F.array_join(missing, ", "))),
     )
 
 
-def _header_names() -> Column:
-    return F.transform(csv_fields(F.col("header")), unquote)
+def _as_scanned(uri: str) -> str:
+    """A listing writes `file:///x` where the metadata column of a scan has `file:/x`."""
+    return uri.replace(":///", ":/", 1)
 
 
-def _arrow_uri(hadoop_uri: Column) -> Column:
-    return F.regexp_replace(hadoop_uri, r"\As3[an]:", "s3:")
+def _for_arrow(uri: Column) -> Column:
+    return F.regexp_replace(uri, r"\As3[an]:", "s3:")
 
 
 def _fingerprint(files: DataFrame) -> DataFrame:
-    """Digest each file as a stream of bytes. Spark's binary source would hold it whole, and stops at 2 GiB."""
-    schema = pa.schema(
-        {
-            "path": pa.string(),
-            "file_name": pa.string(),
-            "landed_at": pa.timestamp("us", "UTC"),
-            "source_sha256": pa.string(),
-            "header": pa.string(),
-        }
-    )
+    """Read the file at each `path`, and add those columns of `Landing.files` that are still missing.
 
-    def describe(path: str, uri: str) -> dict:
-        filesystem, name = FileSystem.from_uri(quote(uri, safe="%/:@+"))
+    The bytes are digested as a stream. Spark's binary source would hold a file whole, and stops at 2 GiB.
+    """
+
+    def describe(uri: str) -> dict:
+        filesystem, name = FileSystem.from_uri(quote(uri, _URI_CHARACTERS))
+        info = filesystem.get_file_info(name)
         with filesystem.open_input_stream(name, compression=None) as stream:
             digest = hashlib.file_digest(stream, "sha256").hexdigest()
         with filesystem.open_input_stream(name) as stream:
             text = io.TextIOWrapper(stream, encoding="utf-8-sig", errors="replace", newline="\n")
-            header = next(filter(None, (line.removesuffix("\n").removesuffix("\r") for line in text)), "")
-        info = filesystem.get_file_info(name)
-        return dict(zip(schema.names, (path, info.base_name, info.mtime, digest, header)))
+            header = next(filter(None, (line.removesuffix("\n").removesuffix("\r") for line in text)), None)
+        return dict(file_name=info.base_name, landed_at=info.mtime, size=info.size, source_sha256=digest, header=header)
 
-    def describe_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield pa.RecordBatch.from_pylist([describe(**file) for file in batch.to_pylist()], schema)
+    schema = StructType.fromDDL("file_name string, landed_at timestamp, size long, source_sha256 string, header string")
+    arrow_type = to_arrow_type(schema)
 
-    return files.select("path", _arrow_uri(F.col("path")).alias("uri")).mapInArrow(
-        describe_all, from_arrow_schema(schema)
-    )
+    @F.arrow_udf(schema)
+    def describe_all(uris: pa.Array) -> pa.Array:
+        return pa.array([describe(uri) for uri in uris.to_pylist()], arrow_type)
+
+    found = files.withColumn("found", describe_all.asNondeterministic()(_for_arrow(F.col("path"))))
+    described = found.select(*files.columns, *(f"found.{name}" for name in schema.names if name not in files.columns))
+    return stage(described.withColumn("header", F.transform(csv_fields(F.col("header")), unquote)), "files")
 
 
-def _write_files(files: DataFrame) -> None:
-    """Write `content` to `uri` byte for byte. A file appears only once whole, so a task can be run again."""
+def _write_file(path: Column, content: Column) -> Column:
+    """Write bytes exactly as they are and give the path back. A file appears only once it is whole."""
 
-    def write_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for uri, content in zip(batch["uri"], batch["content"]):
-                filesystem, name = FileSystem.from_uri(uri.as_py())
-                hidden = f"{name.rpartition('/')[0]}/.{uuid.uuid4().hex}"
-                with filesystem.open_output_stream(hidden) as stream:
-                    stream.write(content.as_buffer())
-                filesystem.move(hidden, name)
-            yield batch.select(["uri"])
+    @F.arrow_udf("string")
+    def write_all(paths: pa.Array, uris: pa.Array, contents: pa.Array) -> pa.Array:
+        for uri, data in zip(uris.to_pylist(), contents):
+            filesystem, name = FileSystem.from_uri(quote(uri, _URI_CHARACTERS))
+            hidden = f"{name.rpartition('/')[0]}/.{uuid.uuid4().hex}"
+            with filesystem.open_output_stream(hidden) as stream:
+                stream.write(data.as_buffer())
+            filesystem.move(hidden, name)
+        return paths
 
-    files.mapInArrow(write_all, "uri string").write.format("noop").mode("append").save()
+    return write_all.asNondeterministic()(path, _for_arrow(path), content)

@@ -1,19 +1,26 @@
 """Scratch space for intermediate results, in the shared folder that `spark.checkpoint.dir` names.
 
-Results that a job has returned may still read from here, so nothing is removed. Give the folder an
-expiry rule, and protect it like the bronze layer: it can hold real customer IDs.
+It can hold real customer IDs, so protect that folder like the bronze layer.
 """
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallylake.sources.filesystem import Location
+
+_own_folders: list[str] = []
+
 
 def new_folder(spark: SparkSession, label: str) -> str:
     """A path that nothing else uses and that every executor can reach."""
-    return f"{_shared_root(spark).rstrip('/')}/tallylake-{label}-{uuid.uuid4().hex}"
+    folder = f"{_shared_root(spark).rstrip('/')}/tallylake-{label}-{uuid.uuid4().hex}"
+    _own_folders.append(folder)
+    return folder
 
 
 def stage(rows: DataFrame, label: str) -> DataFrame:
@@ -28,6 +35,20 @@ def stage(rows: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+@contextmanager
+def tidy_scratch(spark: SparkSession) -> Iterator[None]:
+    """When the block ends, remove the folders that `new_folder` made up inside it, and nothing else.
+
+    A job's result may still read from scratch space, so write or show it inside the block.
+    """
+    made_before = len(_own_folders)
+    try:
+        yield
+    finally:
+        while len(_own_folders) > made_before:
+            Location(spark, _own_folders.pop()).remove()
+
+
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()

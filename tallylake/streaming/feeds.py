@@ -51,11 +51,17 @@ def replay(
     `arrivals` names the inputs that `job` takes, each with the instant at which a row arrived. Their
     common time span is delivered in equal parts, and the job is started anew for each part.
     """
-    histories = {name: load(spark, data_dir, name).withColumn("_arrived", F.unix_seconds(at)) for name, at in arrivals.items()}
-    folders = {name: new_folder(spark, name) for name in arrivals}
-    first, last = union_all(rows.select("_arrived") for rows in histories.values()).agg(F.min("_arrived"), F.max("_arrived")).first()
-    delivery = or_zero(F.floor((F.col("_arrived") - (first or 0)) * deliveries / ((last or 0) - (first or 0) + 1)))
-    for number in range(deliveries):
-        for name, rows in histories.items():
-            rows.where(delivery == number).drop("_arrived").write.mode("append").parquet(folders[name])
-        drain(job(*(read_feed(spark, folder, name) for name, folder in folders.items())))
+    histories = {
+        name: load(spark, data_dir, name).withColumn("_second", F.unix_seconds(arrival))
+        for name, arrival in arrivals.items()
+    }
+    seconds = union_all(rows.select("_second") for rows in histories.values())
+    first, last = seconds.agg(or_zero(F.min("_second")), or_zero(F.max("_second"))).first()
+    delivery = or_zero(F.floor((F.col("_second") - first) * deliveries / (last - first + 1)))
+
+    root = new_folder(spark, "deliveries")
+    for name, rows in histories.items():
+        rows.withColumn("delivery", delivery).drop("_second").write.partitionBy("delivery").parquet(f"{root}/{name}")
+    for count in range(1, deliveries + 1):
+        delivered = "{" + ",".join(map(str, range(count))) + "}"
+        drain(job(*(read_feed(spark, f"{root}/{name}/delivery={delivered}", name) for name in arrivals)))

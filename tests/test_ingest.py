@@ -22,8 +22,8 @@ from tallylake.ingest.transactions import (
     manifests,
     write_rows,
 )
+from tallylake.operators import skew
 from tallylake.settings import DEVELOPMENT
-from tallylake.sources import landing as landing_module
 from tallylake.sources.inputs import SOURCE_COLUMNS
 from tallylake.sources.landing import Landing
 from tests.support import (
@@ -79,7 +79,7 @@ def test_bronze_holds_every_value_of_every_sound_file_untouched(request, spark,
 
 
 def test_rows_are_numbered_in_file_order_when_many_tasks_share_a_file(lake, tmp_path, as_on_a_cluster, monkeypatch):
-    monkeypatch.setattr(landing_module, "_MAX_BROADCAST_FILES", 0)
+    monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", 0)
     lines = [csv_line(amount=str(number), step=str(number % 50)) + "\r\n" * (number % 3) for number in range(1, 3_001)]
     text = "\n" * 9_000 + "\r\n".join([HEADER, *lines])
     with spark_settings(lake.spark, {"spark.sql.files.maxPartitionBytes": "8192"}):
@@ -120,7 +120,7 @@ def test_broken_files_load_nothing_and_are_reported_once_with_their_reason(lake,
     landing = land(lake, tmp_path / "in", files)
     for _ in range(2):
         assert_same_rows(load_files(landing, lake, DEVELOPMENT).select("file_name", "reason"), reasons)
-    assert_same_rows(lake[REJECTED_FILES].read().select("file_name", "defect"), reasons)
+    assert_same_rows(lake[REJECTED_FILES].read().select("source_file", "defect"), reasons)
     assert lake[BRONZE].read().isEmpty() and manifests(lake).isEmpty()
 
 
@@ -155,6 +155,14 @@ def test_lost_rows_are_noticed_and_a_forced_reload_restores_them(lake, tmp_path)
     assert loaded_rows(lake).count() == 3
 
 
+def test_a_file_that_is_still_being_written_is_not_loaded_under_its_old_digest(lake, tmp_path):
+    landing = land(lake, tmp_path / "in", {"a.csv": SAME_DAY})
+    (tmp_path / "in" / "a.csv").write_text(TWO_DAYS)
+    with pytest.raises(Exception, match="a.csv has changed or gone"):
+        load_files(landing, lake, DEVELOPMENT)
+    assert not lake[BRONZE].exists() and manifests(lake).isEmpty()
+
+
 def responses(spark, rates):
     response = {
         "response_id": 1,

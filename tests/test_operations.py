@@ -40,9 +40,9 @@ def test_an_alert_is_stored_once(spark, small_dir, lake):
 def test_closing_runs_only_appends_and_finds_nothing_the_second_time(lake):
     history.append_to_log(log_rows(lake.spark, {"step": "fx_rates_to_bronze"}), lake)
     before = data_files(lake[history.RUN_LOG])
-    closed = history.close_runs(lake[history.RUN_LOG].read(), lake)
+    closed = history.close_runs(lake)
     assert tuples(closed, "status", "duration_s", "message") == [("failed", 3600.0, "stopped at fx_rates_to_bronze")]
-    assert history.close_runs(lake[history.RUN_LOG].read(), lake).isEmpty()
+    assert history.close_runs(lake).isEmpty()
     assert lake[history.RUN_LOG].read().count() == 2 and before < data_files(lake[history.RUN_LOG])
 
 

@@ -40,13 +40,31 @@ def test_upsert_rewrites_only_the_touched_days(lake):
     assert [name.split("/")[0] for name in before & data_files(table)] == [f"day={MONDAY}"]
 
 
-def test_upsert_can_keep_the_newer_row(lake):
-    lake[NOTES].upsert(notes(lake, (1, MONDAY, 5), (2, MONDAY, 5)), ["id"], newest_by=["version"])
-    lake[NOTES].upsert(notes(lake, (1, MONDAY, 4), (2, MONDAY, 6)), ["id"], newest_by=["version"])
+def test_upsert_rewrites_nothing_for_new_or_unchanged_rows(lake):
+    table = lake[NOTES]
+    table.upsert(notes(lake, (1, MONDAY, None)), ["id"])
+    first = data_files(table)
+    table.upsert(notes(lake, (2, MONDAY, 1)), ["id"])
+    second = data_files(table)
+    table.upsert(notes(lake, (1, MONDAY, None), (2, MONDAY, 1)), ["id"])
+    assert first < second == data_files(table)
+
+
+def test_a_named_partition_can_be_emptied_but_not_escaped(lake):
+    lake[NOTES].replace(notes(lake, (1, MONDAY, 1), (2, TUESDAY, 1)))
+    assert lake[NOTES].replace_partition(MONDAY, notes(lake)).isEmpty()
+    with pytest.raises(ValueError):
+        lake[NOTES].read_partitions(["../other"])
+    assert_same_rows(lake[NOTES].read(), [(2, TUESDAY, 1)])
+
+
+def test_merge_can_keep_the_newer_row(lake):
+    lake[NOTES].merge(notes(lake, (1, MONDAY, 5), (2, MONDAY, 5)), ["id"], newest_by=["version"])
+    lake[NOTES].merge(notes(lake, (1, MONDAY, 4), (2, MONDAY, 6)), ["id"], newest_by=["version"])
     assert_same_rows(lake[NOTES].read(), [(1, MONDAY, 5), (2, MONDAY, 6)])
 
 
-def test_an_upsert_that_dies_while_swapping_a_day_loses_nothing(lake, monkeypatch):
+def test_a_merge_that_dies_while_swapping_a_day_loses_nothing(lake, monkeypatch):
     def die_with_the_day_emptied(table, _rows, clustered=False):
         notes(lake).drop("day").write.mode("overwrite").parquet(f"{table.path}/day={MONDAY}")
         raise OSError("made-up crash")
@@ -54,10 +72,10 @@ def test_an_upsert_that_dies_while_swapping_a_day_loses_nothing(lake, monkeypatc
     lake[NOTES].upsert(notes(lake, (1, MONDAY, 1)), ["id"])
     with monkeypatch.context() as patch, pytest.raises(OSError):
         patch.setattr(Table, "replace_partitions", die_with_the_day_emptied)
-        lake[NOTES].upsert(notes(lake, (2, MONDAY, 1)), ["id"])
+        lake[NOTES].merge(notes(lake, (2, MONDAY, 1)), ["id"])
     assert lake[NOTES].read().isEmpty()
 
-    lake[NOTES].upsert(notes(lake, (2, MONDAY, 1)), ["id"])
+    lake[NOTES].merge(notes(lake, (2, MONDAY, 1)), ["id"])
     assert_same_rows(lake[NOTES].read(), [(1, MONDAY, 1), (2, MONDAY, 1)])
 
 
