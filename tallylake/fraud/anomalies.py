@@ -45,9 +45,9 @@ def anomaly_scores(transactions: DataFrame) -> DataFrame:
         histogram = histograms.where(F.col("trait") == name).select("peers", "bin", "rarity")
         binned = binned.join(F.broadcast(histogram.toDF("peers", name, f"{name}_rarity")), ["peers", name], "left")
 
-    rarities = {name: F.col(f"{name}_rarity") for name in names}
-    rarest = F.greatest(*(F.struct(value.alias("rarity"), F.lit(name).alias("trait")) for name, value in rarities.items()))
-    return binned.select(*shown, sum(rarities.values()).alias("anomaly_score"), rarest["trait"].alias("main_reason"))
+    score = sum(F.col(f"{name}_rarity") for name in names)
+    reasons = [F.struct(F.col(f"{name}_rarity").alias("rarity"), F.lit(name).alias("trait")) for name in names]
+    return binned.select(*shown, score.alias("anomaly_score"), F.greatest(*reasons)["trait"].alias("main_reason"))
 
 
 def most_unusual(transactions: DataFrame, per_day: int = 100) -> DataFrame:

@@ -20,7 +20,7 @@ PREDICTIONS = TableSpec(
     partition_by=("rule_version",),
 )
 
-# Rules are designed on the early days and judged on later ones, which they have never seen.
+# Rules are designed on the early days and tested on later ones, which they have never seen.
 PERIODS = {
     "design": DateRange(date(2025, 1, 1), date(2025, 1, 20)),
     "evaluation": DateRange(date(2025, 1, 21), date(2025, 1, 31)),
@@ -52,10 +52,10 @@ def backtest(
     transactions: DataFrame, rules: Mapping[str, Column], periods: Mapping[str, DateRange] = PERIODS
 ) -> DataFrame:
     """How each named rule would have done in each period, all from one scan. Other days are `other`."""
-    verdicts = [F.struct(F.lit(name).alias("rule_name"), is_true(fires).alias("fired")) for name, fires in rules.items()]
-    judged = transactions.select(_period(periods), "is_fraud", "amount_eur", F.inline(F.array(*verdicts)))
+    verdicts = [F.struct(F.lit(name).alias("rule_name"), is_true(rule).alias("fired")) for name, rule in rules.items()]
+    outcomes = transactions.select(_period(periods), "is_fraud", "amount_eur", F.inline(F.array(*verdicts)))
     return (
-        judged.groupBy("period", "rule_name")
+        outcomes.groupBy("period", "rule_name")
         .agg(
             *outcome_counts(F.col("is_fraud"), F.col("fired")),
             total("amount_eur", where=F.col("is_fraud") & ~F.col("fired")).alias("missed_eur"),

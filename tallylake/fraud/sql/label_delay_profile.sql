@@ -1,5 +1,5 @@
 -- uses: silver_transactions, final_verdicts
-with judged as (
+with decided as (
     select
         amount_eur,
         verdict is distinct from is_fraud as overturns,
@@ -13,5 +13,5 @@ select
     count(*) filter (overturns) as overturned,
     cast(coalesce(sum(amount_eur) filter (overturns), 0) as decimal(28, 2)) as overturned_eur,
     count(*) filter (days_late > 60) as after_day_was_final
-from judged
+from decided
 group by weeks_late

@@ -18,7 +18,7 @@ from tallylake.operators.ranking import earliest_per_key
 from tallylake.operators.reshape import union_all
 from tallylake.operators.skew import skew_join
 from tallylake.settings import Settings
-from tallylake.sources.inputs import SCHEMAS, SOURCE_COLUMNS, from_records
+from tallylake.sources.inputs import SCHEMAS, from_records
 from tallylake.sources.lake import Lake, TableSpec
 from tallylake.sources.landing import Landing, header_defect
 from tallylake.sources.scratch import stage

@@ -64,7 +64,7 @@ def late_loads(log: DataFrame, env: str = "prod", deadline: timedelta = timedelt
 
 
 def volume_anomalies(transactions: DataFrame, days: int = 7, low: float = 0.5, high: float = 2.0) -> DataFrame:
-    """Judge each day's count against the median of the `days` before: `low`, `high`, `normal` or `unknown`.
+    """Compare each day's count with the median of the `days` before: `low`, `high`, `normal` or `unknown`.
 
     A day without transactions counts as 0. The median keeps one freak day from shifting the next week.
     """
@@ -79,8 +79,8 @@ def volume_anomalies(transactions: DataFrame, days: int = 7, low: float = 0.5, h
         .when(count > normal * high, "high")
         .otherwise("normal")
     )
-    judged = calendar.withColumn("normal_count", trailing_median("txn_count", [], "event_date", days))
-    return judged.withColumn("verdict", verdict)
+    compared = calendar.withColumn("normal_count", trailing_median("txn_count", [], "event_date", days))
+    return compared.withColumn("verdict", verdict)
 
 
 def freshness(transactions: DataFrame) -> DataFrame:

@@ -56,7 +56,7 @@ def late_load_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def volume_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each day's transaction count, judged against the week before."""
+    """Each day's transaction count, compared with the week before."""
     return monitors.volume_anomalies(silver_transactions(spark, data_dir))
 
 

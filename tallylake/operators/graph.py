@@ -4,6 +4,7 @@ Edges have the columns `src` and `dst`, which hold non-empty text. Hubs are salt
 progress is written to scratch space so that plans stay short and a lost executor costs little.
 """
 
+import itertools
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
@@ -12,7 +13,8 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallylake.operators.skew import SALT, HotKeys
+from tallylake.operators.ranking import latest_per_key
+from tallylake.operators.skew import SALT, HotKeys, skew_join
 from tallylake.session import shuffle_tasks
 from tallylake.sources.scratch import new_folder, stage
 
@@ -36,7 +38,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     while hubs.row_count // 2 > leftover:
         leaders = stage(_choose_leaders(remaining, seed=len(passes)), "leaders")
         passes.append((leaders, hubs))
-        remaining = stage(_contract(remaining, leaders, hubs), "edges")
+        remaining = stage(_merge_followers(remaining, leaders, hubs), "edges")
         hubs = HotKeys.measure(_both_ways(remaining), ["src"])
 
     labels = _label_leftover(remaining)
@@ -64,7 +66,7 @@ def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
     return best.select(F.col("src").alias("node"), F.least("best", ticket("src"))["node"].alias("leader"))
 
 
-def _contract(edges: DataFrame, leaders: DataFrame, hubs: HotKeys) -> DataFrame:
+def _merge_followers(edges: DataFrame, leaders: DataFrame, hubs: HotKeys) -> DataFrame:
     for end in ("src", "dst"):
         edges = hubs.join(edges, leaders.toDF(end, f"{end}_leader"), [end], ["src", "dst"], "inner")
     return _undirected(edges.select(F.col("src_leader").alias("src"), F.col("dst_leader").alias("dst")))
@@ -92,37 +94,61 @@ def _label_leftover(edges: DataFrame) -> DataFrame:
     return stage(edges.coalesce(1).mapInArrow(label, "node string, component string"), "labels")
 
 
-def earliest_arrivals(edges: DataFrame, starts: DataFrame) -> DataFrame:
+def earliest_arrivals(edges: DataFrame, starts: DataFrame, plain_passes: int = 12) -> DataFrame:
     """Follow paths on which `time` never goes back, beginning with the edges in `starts`.
 
     Returns each reached `node` with the earliest `time` and the fewest `hops` of any path to it.
 
-    The search is breadth first. A node is visited again only when a longer path reaches it earlier than
-    all shorter ones, because only then can it use edges that it could not use before. So the search ends
-    by itself, also on cycles, after as many passes as the longest such path has edges.
+    The search is breadth first. A node is visited again only by a path that is earlier or shorter than
+    each one before, so the search ends by itself, also on cycles. If it is still going after
+    `plain_passes`, it also takes shortcuts whose length doubles with every pass. They change no result,
+    but a chain of n edges then needs about log n passes instead of n.
     """
     spark = edges.sparkSession
-    folder = new_folder(spark, "arrivals")
-    frontier = _first_arrivals(starts)
-    schema = frontier.withColumn("hops", F.lit(0)).schema
-    hops = 1
-    with _adjacency(edges.select("src", "dst", "time").distinct()) as edges_from:
-        while True:
-            frontier.write.parquet(f"{folder}/hops={hops}")
-            visits = spark.read.schema(schema).parquet(folder)
-            frontier = visits.where(F.col("hops") == hops)
+    folder = new_folder(spark, "visits")
+    links = edges.select("src", "dst", F.col("time").alias("departs"), F.col("time").alias("arrives")).distinct()
+    links = stage(links.withColumn("length", F.lit(1)), "links")
+    arrivals = _earliest(starts.select(F.col("dst").alias("src"), F.lit(1).alias("hops"), "time"))
+    shortcuts = _doubling_shortcuts(links)
+    with _adjacency(links) as links_from:
+        for number in itertools.count(1):
+            numbered = arrivals.withColumn("pass_no", F.lit(number))
+            numbered.write.mode("append").parquet(folder)
+            visits = spark.read.schema(numbered.schema).parquet(folder)
+            frontier = visits.where(F.col("pass_no") == number)
             if frontier.isEmpty():
-                return visits.groupBy("node").agg(F.min("time").alias("time"), F.min("hops").alias("hops"))
-            onward = edges_from(frontier.select(F.col("node").alias("src"), F.col("time").alias("arrived")))
-            offers = _first_arrivals(onward.where(F.col("time") >= F.col("arrived")))
-            known = visits.select(F.col("node").alias("known_node"), F.col("time").alias("known_time"))
-            no_earlier = (F.col("node") == F.col("known_node")) & (F.col("time") >= F.col("known_time"))
-            frontier = offers.join(known, no_earlier, "left_anti")
-            hops += 1
+                return visits.groupBy("src").agg(F.min("time"), F.min("hops")).toDF("node", "time", "hops")
+            trips = links_from(frontier)
+            if number > plain_passes:
+                trips = trips.unionByName(visits.join(next(shortcuts), "src"))
+            arrivals = _improvements(trips, visits)
 
 
-def _first_arrivals(edges: DataFrame) -> DataFrame:
-    return edges.groupBy(F.col("dst").alias("node")).agg(F.min("time").alias("time"))
+def _earliest(arrivals: DataFrame) -> DataFrame:
+    return arrivals.groupBy("src", "hops").agg(F.min("time").alias("time"))
+
+
+def _improvements(trips: DataFrame, visits: DataFrame) -> DataFrame:
+    """Where visits lead along their links, unless a known visit got there as early and in as few hops."""
+    taken = trips.where(F.col("departs") >= F.col("time"))
+    offers = _earliest(taken.select("dst", F.col("hops") + F.col("length"), "arrives").toDF("src", "hops", "time"))
+    known = visits.select("src", "hops", "time").toDF("node", "known_hops", "known_time")
+    as_good = [F.col("node") == F.col("src"), *(F.col(f"known_{name}") <= F.col(name) for name in ("hops", "time"))]
+    return offers.join(known, as_good, "left_anti")
+
+
+def _doubling_shortcuts(links: DataFrame) -> Iterator[DataFrame]:
+    """Paths of 2, 4, 8 and more links, and again from 2 when none is left. No node starts more than one."""
+    one_per_node = stage(latest_per_key(links, ["src"], ["departs", "dst"]), "links")
+    paths = one_per_node
+    while True:
+        second_legs = paths.select(F.col("src").alias("dst"), F.struct(*paths.columns).alias("then"))
+        connected = skew_join(paths, second_legs, ["dst"], ["src"]).where(F.col("then.departs") >= F.col("arrives"))
+        doubled = connected.select("src", "then.dst", "departs", "then.arrives", (F.col("length") * 2).alias("length"))
+        paths = stage(doubled, "shortcuts")
+        yield paths
+        if paths.isEmpty():
+            paths = one_per_node
 
 
 def personalised_page_rank(edges: DataFrame, nodes: DataFrame, damping: float, steps: int) -> DataFrame:
@@ -144,7 +170,7 @@ def personalised_page_rank(edges: DataFrame, nodes: DataFrame, damping: float, s
     restarts = _spread(from_seeds).toDF("dst", "share").withColumn("src", restart)
 
     scores = edges.sparkSession.range(1).select(restart.alias("src"), F.lit(1.0).alias("score"))
-    with _adjacency(moves.unionByName(restarts)) as edges_from:
+    with _adjacency(stage(moves.unionByName(restarts), "moves")) as edges_from:
         for step in range(1, steps + 1):
             scores = _spread(edges_from(scores))
             if step % _STEPS_BETWEEN_STAGES == 0 or step == steps:
@@ -161,11 +187,10 @@ def _spread(scored_edges: DataFrame) -> DataFrame:
 
 @contextmanager
 def _adjacency(edges: DataFrame) -> Iterator[Callable[[DataFrame], DataFrame]]:
-    """Yield a function that joins rows, unique by `src`, to the edges that leave them.
+    """Yield a function that joins rows, a few at most for each `src`, to the staged edges that leave them.
 
     The edges are shuffled and sorted once and then cached, so each call moves only the rows given.
     """
-    edges = stage(edges, "edges")
     hubs = HotKeys.measure(edges, ["src"])
     keys = ["src", SALT] if hubs else ["src"]
     if hubs:

@@ -89,10 +89,10 @@ def tiers(settings: Settings, strict: bool = False) -> list[list[Model]]:
     ]
 
 
-def sources_in(spark: SparkSession, data_dir: str) -> Tables:
-    """The sources of a build, from a folder of input tables."""
+def sources_in(spark: SparkSession, data_dir: str, only: Collection[TableSpec] | None = None) -> Tables:
+    """The sources of a build, or `only` some of them, from a folder of input tables."""
     names = {BRONZE: "raw_transactions", BRONZE_RATES: "raw_rates", TYPE_LIST_INPUT: "txn_types"}
-    return {table: load(spark, data_dir, name) for table, name in names.items()}
+    return {table: load(spark, data_dir, names[table]) for table in only or names}
 
 
 def bronze_sources(lake: Lake, type_list: DataFrame) -> Tables:

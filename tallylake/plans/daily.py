@@ -111,7 +111,8 @@ class DailyRun:
         if named := unusable.orderBy("file_name").take(_PROBLEMS_NAMED):
             problems = [f"{file.file_name}: {file.reason or 'no data rows'}" for file in named]
             raise StepFailed("\n".join([f"{unusable.count()} unusable files", *problems]))
-        files, rows = report.select("source_sha256", "total_rows").distinct().agg(F.count("*"), total("total_rows")).first()
+        contents = report.select("source_sha256", "total_rows").distinct()
+        files, rows = contents.agg(F.count("*"), total("total_rows")).first()
         return {"rows_in": rows, "rows_out": rows, "message": f"{files} files with {rows} rows are in bronze"}
 
     def _load_rates(self) -> dict:

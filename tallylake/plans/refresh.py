@@ -15,7 +15,9 @@ CURRENT_DAILY_BY_TYPE = TableSpec(
 )
 
 
-def refresh_days(raw_batch: DataFrame, fx_rates: DataFrame, lake: Lake, settings: Settings, batch_no: int) -> list[date]:
+def refresh_days(
+    raw_batch: DataFrame, fx_rates: DataFrame, lake: Lake, settings: Settings, batch_no: int
+) -> list[date]:
     """Upsert newly loaded rows into the fact table, and recompute the report for the days they fall on.
 
     Late rows so join the earlier rows of their day, while all other days are neither read nor written.

@@ -81,7 +81,8 @@ def heavy_receivers(transactions: DataFrame, share: Decimal, error: Decimal) ->
     tracked = F.lit(math.ceil(_OVERCOUNT_FACTOR / error))
     receivers = transactions.select("receiver_key").withColumn("tasks", _merge_group())
     sketches = receivers.where(F.col("receiver_key").isNotNull()).groupBy("tasks").agg(
-        F.count("*").alias("rows"), F.call_function("approx_top_k_accumulate", F.col("receiver_key"), tracked).alias("sketch")
+        F.count("*").alias("rows"),
+        F.call_function("approx_top_k_accumulate", F.col("receiver_key"), tracked).alias("sketch"),
     )
     # Grouping by a constant gives no row for no input, where combining nothing would be an error.
     merged = sketches.groupBy(F.lit("all")).agg(
@@ -101,4 +102,5 @@ def _merge_group() -> Column:
 
 
 def _merged_accounts() -> list[Column]:
-    return [F.sum("txn_count").alias("txn_count"), *(F.hll_union_agg(side).alias(side) for side in ("senders", "receivers"))]
+    sketches = [F.hll_union_agg(side).alias(side) for side in ("senders", "receivers")]
+    return [F.sum("txn_count").alias("txn_count"), *sketches]

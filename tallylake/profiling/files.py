@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallylake.functions.money import or_zero
-from tallylake.ingest.transactions import parse_files
+from tallylake.ingest.transactions import ParsedFiles, parse_files
 from tallylake.operators.reshape import any_of
 from tallylake.operators.skew import skew_join
-from tallylake.profiling.profiles import all_profiles, typed_columns
+from tallylake.profiling.profiles import all_profiles, typed_columns, typed_source
 from tallylake.session import run_together
 from tallylake.settings import Settings
 from tallylake.sources.landing import Landing
@@ -23,25 +23,34 @@ def profile_files(landing: Landing, target: str, settings: Settings) -> DataFram
     are then null. Every profile of the accepted files together is written to a new folder under `target`.
     """
     parsed = parse_files(landing, settings)
-    readings = parsed.rows.withColumn("typed", F.struct(*(value.alias(name) for name, value in typed_columns().items())))
-    is_unreadable = any_of((F.col(name) != "") & F.col("typed")[name].isNull() for name in typed_columns())
-    rows = stage(readings.select("path", "source_row", "typed.*", is_unreadable.alias("is_unreadable")), "typed")
-
-    per_file = rows.groupBy("path").agg(
-        F.count_if("is_unreadable").alias("unreadable_rows"),
-        F.min("step").alias("first_step"),
-        F.max("step").alias("last_step"),
-        F.sum("amount").alias("total_amount"),
-        F.count_if(F.col("amount").isNull()).alias("null_amounts"),
-        F.count_if(F.col("isfraud") == 1).alias("fraud_rows"),
+    files = stage(_figures_per_file(parsed), "files")
+    accepted = files.where("accepted").select("path")
+    rows = skew_join(parsed.rows, accepted, ["path"], ["source_row"], "left_semi", table_rows=landing.listed)
+    source = stage(typed_source(rows), "source")
+
+    def write(name: str) -> None:
+        all_profiles(settings)[name](source).write.parquet(f"{target}/{name}")
+
+    run_together(source.sparkSession, [partial(write, name) for name in all_profiles(settings)])
+    return files.drop("path")
+
+
+def _figures_per_file(parsed: ParsedFiles) -> DataFrame:
+    typed = F.struct(*(value.alias(name) for name, value in typed_columns().items()))
+    is_unreadable = any_of((F.col(name) != "") & F.isnull(f"typed.{name}") for name in typed_columns())
+    per_file = (
+        parsed.rows.withColumn("typed", typed)
+        .groupBy("path")
+        .agg(
+            F.count_if(is_unreadable).alias("unreadable_rows"),
+            F.min("typed.step").alias("first_step"),
+            F.max("typed.step").alias("last_step"),
+            F.sum("typed.amount").alias("total_amount"),
+            F.count_if(F.isnull("typed.amount")).alias("null_amounts"),
+            F.count_if(F.col("typed.isfraud") == 1).alias("fraud_rows"),
+        )
     )
     accepted = F.col("defect").isNull() & (or_zero("unreadable_rows") == 0)
-    files = stage(parsed.files.join(per_file, "path", "left").withColumn("accepted", accepted), "files")
-
-    source = skew_join(rows, files.where("accepted").select("path"), ["path"], ["source_row"], "left_semi")
-    writes = [partial(profile(source).write.parquet, f"{target}/{name}") for name, profile in all_profiles(settings).items()]
-    run_together(rows.sparkSession, writes)
-
     figures = {
         "row_count": F.col("total_rows"),
         "first_step": F.col("first_step"),
@@ -50,4 +59,5 @@ def profile_files(landing: Landing, target: str, settings: Settings) -> DataFram
         "null_amounts": or_zero("null_amounts"),
         "fraud_rows": or_zero("fraud_rows"),
     }
-    return files.select("file_name", "accepted", *(F.when(F.col("accepted"), value).alias(name) for name, value in figures.items()))
+    shown = [F.when(accepted, value).alias(name) for name, value in figures.items()]
+    return parsed.files.join(per_file, "path", "left").select("path", "file_name", accepted.alias("accepted"), *shown)

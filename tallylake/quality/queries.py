@@ -3,11 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallylake.ingest.rates import BRONZE_RATES
+from tallylake.ingest.transactions import BRONZE
 from tallylake.operations.alerts import raise_finding
 from tallylake.operators.reshape import rows_matching, stack
 from tallylake.plans import build
 from tallylake.quality import checks, suites
-from tallylake.quality.gates import run_gate
+from tallylake.quality.gates import Check, run_gate
 from tallylake.quality.reconcile import layer_totals
 from tallylake.settings import CARD_STATUSES, DEVELOPMENT, TXN_TYPES
 from tallylake.sources.inputs import load
@@ -19,12 +21,13 @@ from tallylake.warehouse.queries import silver_fx_rates, silver_transactions
 
 def silver_quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The result of every silver check. A `fail` keeps the gold tables from being built."""
-    return _gate("silver", suites.silver_checks(DEVELOPMENT), spark, data_dir).drop("table_name")
+    sources = build.sources_in(spark, data_dir, only=[BRONZE, BRONZE_RATES])
+    return _gate("silver", suites.silver_checks(DEVELOPMENT), sources, Lake.scratch(spark)).drop("table_name")
 
 
 def gold_quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The result of every gold check. A `fail` keeps the reports from being published."""
-    return _gate("gold", suites.gold_checks(), spark, data_dir)
+    return _gate("gold", suites.gold_checks(), build.sources_in(spark, data_dir), Lake.scratch(spark))
 
 
 def check_readable_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,15 +116,14 @@ def check_load_complete(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reconcile_layers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts and totals of every stored layer from raw to the reports. A disagreement raises a critical alert."""
-    lake = Lake.scratch(spark)
-    stored = build.build_tables(build.sources_in(spark, data_dir), lake, DEVELOPMENT, only=suites.LAYER_NAMES).tables
+    lake, sources = Lake.scratch(spark), build.sources_in(spark, data_dir, only=[BRONZE, BRONZE_RATES])
+    stored = build.build_tables(sources, lake, DEVELOPMENT, only=suites.LAYER_NAMES).tables
     totals = stage(layer_totals({name: stored[table] for table, name in suites.LAYER_NAMES.items()}), "totals")
     if broken := [row.layer for row in totals.where(~F.col("agrees")).collect()]:
         raise_finding(lake, "layer_reconciliation", f"Totals differ in {', '.join(broken)}")
     return totals
 
 
-def _gate(gate: str, gate_checks: list, spark: SparkSession, data_dir: str) -> DataFrame:
+def _gate(gate: str, gate_checks: list[Check], sources: build.Tables, lake: Lake) -> DataFrame:
     wanted = {table for check in gate_checks for table in check.reads}
-    tables = build.preview_tables(build.sources_in(spark, data_dir), DEVELOPMENT, wanted)
-    return run_gate(gate, gate_checks, tables, Lake.scratch(spark)).results
+    return run_gate(gate, gate_checks, build.preview_tables(sources, DEVELOPMENT, wanted), lake).results

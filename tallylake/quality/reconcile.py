@@ -49,8 +49,8 @@ def layer_totals(layers: Mapping[str, DataFrame]) -> DataFrame:
     measures = _measures()
 
     def figures(layer: str) -> Column:
-        values = measures[layer]
-        return F.struct(*(values.get(name, F.lit(None)).cast(kind).alias(name) for name, kind in _MEASURE_TYPES.items()))
+        values = dict.fromkeys(_MEASURE_TYPES, F.lit(None)) | measures[layer]
+        return F.struct(*(values[name].cast(kind).alias(name) for name, kind in _MEASURE_TYPES.items()))
 
     def agrees(layer: str) -> Column:
         source = _BUILT_FROM[layer] if _BUILT_FROM.get(layer) in layers else layer

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallylake.functions.dates import ALL_DAYS, DateRange
+from tallylake.functions.parsing import MONEY
 from tallylake.operators.reshape import stack
 from tallylake.reports import access, finance, forecast, risk
 from tallylake.settings import DEVELOPMENT
@@ -30,12 +31,13 @@ def risk_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fraud_rate_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fraud rate by count and by value, for the types in which fraud can occur."""
-    return risk.fraud_rate_by_type(warehouse.agg_daily_by_type(spark, data_dir), warehouse.dim_txn_type(spark, data_dir))
+    report = gold.daily_by_type(_without_usd(spark, data_dir))
+    return risk.fraud_rate_by_type(report, warehouse.dim_txn_type(spark, data_dir))
 
 
 def daily_fraud_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily fraud count and value lost in millions, in date order."""
-    return risk.fraud_trend(warehouse.agg_daily_fraud(spark, data_dir))
+    return risk.fraud_trend(gold.daily_fraud(_without_usd(spark, data_dir)))
 
 
 def review_dates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,8 +91,8 @@ def role_based_access(spark: SparkSession, data_dir: str) -> DataFrame:
     Risk gets transactions with real IDs, engineering the same with masked keys, and Finance only
     totals per day and type.
     """
-    lake = Lake.scratch(spark)
-    access.publish_role_views(warehouse.fact_transactions(spark, data_dir), warehouse.customer_map(spark, data_dir), lake)
+    lake, fact = Lake.scratch(spark), warehouse.fact_transactions(spark, data_dir)
+    access.publish_role_views(fact, warehouse.customer_map(spark, data_dir), lake)
     shown = {
         access.RISK: {"sender_customer_id": "sender", "receiver_id": "receiver"},
         access.ENGINEERING: {"sender_key": "sender", "receiver_key": "receiver"},
@@ -104,3 +106,8 @@ def role_based_access(spark: SparkSession, data_dir: str) -> DataFrame:
     return stack(served, "role").select(
         "role", "event_date", "txn_type", "txn_id", "sender", "receiver", txn_count, "amount_eur", "amount_usd"
     )
+
+
+def _without_usd(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Input for a daily report of which only counts and EUR are read, so that no rates are needed."""
+    return warehouse.silver_transactions(spark, data_dir).withColumn("amount_usd", F.lit(None).cast(MONEY))

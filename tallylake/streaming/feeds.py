@@ -22,7 +22,9 @@ def read_feed(spark: SparkSession, folder: str, name: str, max_batch_bytes: int
     return spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", max_batch_bytes).parquet(folder)
 
 
-def for_each_batch(stream: DataFrame, name: str, lake: Lake, apply: Callable[[DataFrame, int], None]) -> DataStreamWriter:
+def for_each_batch(
+    stream: DataFrame, name: str, lake: Lake, apply: Callable[[DataFrame, int], None]
+) -> DataStreamWriter:
     """A writer that hands each batch to `apply` and saves its progress in the lake.
 
     After a restart the last batch may come again, so `apply` must be safe to repeat.

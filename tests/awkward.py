@@ -99,11 +99,12 @@ def landing_files():
     plain = "\n".join([HEADER, csv_line(), csv_line(), csv_line(step="25", amount="1.25E3"), ""])
     reordered = "\n".join(",".join([*reversed(line.split(",")), "memo"]) for line in (HEADER, csv_line(step="49")))
     quoted = ",".join(f'"{name}"' for name in HEADER.split(","))
+    marked = "\ufeff" + "\r\n".join([HEADER, "", csv_line(step="+24"), csv_line(step=" 2 ")])
     texts = {
         ("plain.csv", "prod", "01-05"): plain,
         ("a copy (1) 100%.csv", "prod", "01-05"): plain,
         ("_late copy.gz", "ci", "01-25"): plain,
-        ("marked: ü[1].csv", "prod", "01-20"): f"﻿{HEADER}\r\n\r\n{csv_line(step='+24')}\r\n{csv_line(step=' 2 ')}",
+        ("marked: ü[1].csv", "prod", "01-20"): marked,
         ("reordered.csv", "prod", "01-21"): reordered,
         ("quoted.csv", "ci", "01-06"): "\n\n" + quoted + "\n" + csv_line(step='"3"', nameorig='"C""1,"', namedest='""'),
         ("odd values.csv", "ci", "01-22"): "\n".join([HEADER, csv_line(step="0", amount="", txn_type=" é\\ ")]),
@@ -111,7 +112,7 @@ def landing_files():
         ("header only.csv", "dev", "01-07"): HEADER,
         ("header only again.csv", "dev", "01-08"): HEADER,
         ("no bytes.csv", "dev", "01-08"): "",
-        ("blank.csv", "dev", "01-08"): "﻿\n\r\n",
+        ("blank.csv", "dev", "01-08"): "\ufeff\n\r\n",
         ("cut off.csv", "dev", "01-09"): plain + "4,PAYM",
         ("cut off again.csv", "dev", "01-23"): plain + "4,PAYM",
         ("too wide.csv", "dev", "01-09"): plain + csv_line() + ",",
@@ -176,16 +177,18 @@ def run_log(dice):
     rows = []
     for number in range(150):
         job, env = [("a", "prod"), ("a", "dev"), ("b", "prod"), ("B", "prod"), ("c", "Prod")][dice.hot(5)]
-        start = at("2025-01-01") + timedelta(days=dice.randrange(6 if job == "b" else 14), minutes=dice.choice([440, 1435]))
+        day = dice.randrange(6 if job == "b" else 14)
+        start = at("2025-01-01") + timedelta(days=day, minutes=dice.choice([440, 1435]))
         steps = ["transactions_to_bronze", "fx_rates_to_bronze", "model_build"][: dice.choice([0, 1, 2, 3, 3, 3])]
         for step in steps + dice.mostly(["pipeline"], [[]]):
+            failure_share = 0.7 if step == "pipeline" else 0.2
             rows.append(
                 {
                     "run_id": f"run-{number}",
                     "job_name": job,
                     "env": env,
                     "step": step,
-                    "status": dice.mostly("success", ["failed", "failed", "Success"], 0.7 if step == "pipeline" else 0.2),
+                    "status": dice.mostly("success", ["failed", "failed", "Success"], failure_share),
                     "started_at": start + timedelta(seconds=dice.randrange(2)),
                     "finished_at": start + timedelta(seconds=dice.choice([2.5, 600, 600.000001])),
                     "duration_s": dice.choice([None, 0.25, 0.15, 2.449999, 1e-7, -0.35]),
@@ -231,6 +234,7 @@ def card_payments(dice):
     for number in range(300):
         seconds_from_midnight = dice.choice([-600, -301, -300, -1e-6, 0, 299, 300, 3_600])
         paid_at = at("2025-01-30") + timedelta(days=dice.hot(4), seconds=seconds_from_midnight)
+        status = dice.mostly("approved", ["declined", "declined", "Approved", "", None], 0.3)
         payments.append(
             {
                 "payment_id": number,
@@ -239,7 +243,7 @@ def card_payments(dice):
                 "customer_id": dice.mostly(f"C{dice.hot(3)}", ODD_IDS),
                 "merchant_id": dice.mostly(f"M{dice.hot(5)}", ODD_IDS),
                 "amount_eur": dice.mostly(Decimal(dice.randrange(-500, 5_000)) / 100, [None]),
-                "status": dice.mostly("approved", ["declined", "declined", "Approved", "", None], 0.3) if number else "approved",
+                "status": status if number else "approved",
             }
         )
     return payments
@@ -263,8 +267,13 @@ def settlement_lines(dice, payments):
 
 def customer_changes(dice):
     def row_after():
-        tracked = {"segment": dice.mostly("retail", [None, "", "Retail"]), "risk_tier": dice.mostly("low", [None, "high"])}
-        return dice.mostly(tracked | {"country": dice.mostly(None, ["IE"]), "email": f"{dice.random()}@example.com"}, [None])
+        fields = {
+            "segment": dice.mostly("retail", [None, "", "Retail"]),
+            "country": dice.mostly(None, ["IE"]),
+            "risk_tier": dice.mostly("low", [None, "high"]),
+            "email": f"{dice.random()}@example.com",
+        }
+        return dice.mostly(fields, [None])
 
     return [
         {

@@ -4,17 +4,21 @@ import os
 
 import pytest
 
-from tallylake.operators.skew import MIN_HOT_ROWS_SETTING
 from tallylake.session import start_session
 from tallylake.sources.inputs import SCHEMAS
 from tallylake.sources.lake import Lake
 from tests import awkward
-from tests.support import spark_settings, write_inputs
+from tests.support import AS_ON_A_CLUSTER, FAR_FROM_UTC, spark_settings, write_inputs
 
 
 @pytest.fixture(scope="session")
 def spark():
-    options = {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "4g"}
+    options = {
+        "spark.sql.shuffle.partitions": "8",
+        "spark.driver.memory": "4g",
+        # Jobs this short end before the JVM's slower, optimising compiler would pay off.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+    }
     session = start_session("tallylake-tests", "local[*]", options)
     session.sparkContext.setLogLevel("OFF")
     return session
@@ -47,12 +51,11 @@ def lake(spark, tmp_path):
 
 @pytest.fixture
 def as_on_a_cluster(spark):
-    """Make small data take the paths of large data: keys count as hot early, and no join is broadcast unasked."""
-    with spark_settings(spark, {MIN_HOT_ROWS_SETTING: "3", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+    with spark_settings(spark, AS_ON_A_CLUSTER):
         yield
 
 
 @pytest.fixture
 def far_from_utc(spark):
-    with spark_settings(spark, {"spark.sql.session.timeZone": "America/St_Johns"}):
+    with spark_settings(spark, FAR_FROM_UTC):
         yield

@@ -13,10 +13,15 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tallylake.definitions import statement
+from tallylake.operators.skew import MIN_HOT_ROWS_SETTING
 from tallylake.settings import DEVELOPMENT
 from tallylake.sources.inputs import SCHEMAS, SOURCE_COLUMNS, from_records, input_path
 from tallylake.warehouse import silver
 
+# These make small data take the paths of large data: keys count as hot early, and no join is broadcast unasked.
+AS_ON_A_CLUSTER = {MIN_HOT_ROWS_SETTING: "3", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+FAR_FROM_UTC = {"spark.sql.session.timeZone": "America/St_Johns"}
+
 HEADER = ",".join(SOURCE_COLUMNS)
 PLAIN_TRANSACTION = {
     "step": "1",
@@ -70,7 +75,8 @@ def silver_rows(spark, *changes):
 
 
 def raw_rate_rows(spark, json_by_date):
-    return input_rows(spark, "raw_rates", [{"rate_date": day, "rates_json": text} for day, text in json_by_date.items()])
+    records = [{"rate_date": day, "rates_json": text} for day, text in json_by_date.items()]
+    return input_rows(spark, "raw_rates", records)
 
 
 def write_parquet(path, name, records):
@@ -137,8 +143,8 @@ def values(rows, column):
 def assert_same_rows(actual, expected):
     """Compare in any order. Floats may differ in their last bits; everything else must be equal."""
     if isinstance(expected, pa.Table):
-        assert actual.columns == expected.column_names
-    actual, expected = (sorted(rows if isinstance(rows, list) else tuples(rows), key=_sort_key) for rows in (actual, expected))
+        assert actual.schema.names == expected.schema.names
+    actual, expected = _sorted(actual), _sorted(expected)
     for found, wanted in zip(actual, expected):
         assert len(found) == len(wanted) and all(map(_same_value, found, wanted)), f"{found} != {wanted}"
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
@@ -148,8 +154,9 @@ def _in_utc(value):
     return value.astimezone(UTC) if isinstance(value, datetime) and value.tzinfo else value
 
 
-def _sort_key(row):
-    return [(value is None, value) for value in row]
+def _sorted(rows):
+    rows = rows if isinstance(rows, list) else tuples(rows)
+    return sorted(rows, key=lambda row: [(value is None, value) for value in row])
 
 
 def _same_value(found, wanted):

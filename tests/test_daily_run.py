@@ -68,8 +68,9 @@ def test_bad_data_leaves_the_reports_of_the_last_good_run(site):
     site.land("negative.csv", csv_line(amount="-1"))
     assert site.run() == 1
     skipped = site.lake[CHECK_RESULTS].read().where("status = 'skipped' and unique_id like 'model%'")
-    dependants = [tables.DIM_DATE, tables.FACT, tables.DAILY_BY_TYPE, tables.DAILY_FRAUD, tables.RULE_PERFORMANCE]
-    assert set(values(skipped, "unique_id")) == {f"model.tallylake.{table.name}" for table in [*dependants, tables.SUSPICIOUS]}
+    reports = [tables.DAILY_BY_TYPE, tables.DAILY_FRAUD, tables.RULE_PERFORMANCE, tables.SUSPICIOUS]
+    dependants = [tables.DIM_DATE, tables.FACT, *reports]
+    assert set(values(skipped, "unique_id")) == {f"model.tallylake.{table.name}" for table in dependants}
     assert "amount_not_negative" in site.log("error_message")[-1][0]
 
     site.land("unreadable.csv", csv_line(oldbalancedest=""))
@@ -102,27 +103,30 @@ def test_production_needs_its_own_salt(spark, tmp_path, monkeypatch):
 
 
 def test_each_environment_runs_on_its_own_files(spark, small_dir):
-    log = {(env, step): rest for env, step, *rest in tuples(queries.daily_run(spark, small_dir).drop("run_id", "duration_s"))}
+    entries = tuples(queries.daily_run(spark, small_dir), "env", "step", "status", "rows_out")
+    log = {(env, step): rest for env, step, *rest in entries}
     rows_per_file = dict(tuples(select_from(small_dir, "ingest_file_manifests", "source_sha256, total_rows")))
     landed = tuples(select_from(small_dir, "landed_files", "distinct env, source_sha256"))
     prod_rows = sum(rows_per_file[digest] for env, digest in landed if env == "prod")
     rate_dates = [day for (day,) in tuples(select_from(small_dir, "ingest_rate_responses", "rate_date"))]
 
-    january_dates = sum(day <= date(2025, 1, 31) for day in rate_dates)
-    assert [log["prod", step] for step in STEPS] == [["success", rows] for rows in (prod_rows, january_dates, None, None)]
+    rows_out = [prod_rows, sum(day <= date(2025, 1, 31) for day in rate_dates), None, None]
+    assert [log["prod", step] for step in STEPS] == [["success", rows] for rows in rows_out]
     assert {step: rest for (env, step), rest in log.items() if env == "dev"} == {
         STEPS[0]: ["failed", None],
         "pipeline": ["failed", None],
     }
 
 
-def test_a_refresh_rewrites_only_the_days_of_its_batch(lake):
+def test_a_refresh_writes_only_the_days_of_its_batch(lake):
     fx_rates = silver.fx_rates(raw_rate_rows(lake.spark, {"2025-01-01": '{"USD": 2}'}), DEVELOPMENT)
     raw = raw_rows(lake.spark, {}, {"step": "25"}, {"step": "26"})
     refresh_days(raw.where("source_row < 3"), fx_rates, lake, DEVELOPMENT, 1)
-    before = {table: data_files(lake[table]) for table in (tables.FACT, CURRENT_DAILY_BY_TYPE)}
+    fact_files, report_files = data_files(lake[tables.FACT]), data_files(lake[CURRENT_DAILY_BY_TYPE])
 
     assert refresh_days(raw.where("source_row = 3"), fx_rates, lake, DEVELOPMENT, 2) == [date(2025, 1, 2)]
     assert_same_rows(lake[CURRENT_DAILY_BY_TYPE].read().select("txn_count", "refreshed_by"), [(1, 1), (2, 2)])
-    for table, files in before.items():
-        assert files & data_files(lake[table]) == {name for name in files if "2025-01-01" in name}
+    assert fact_files < data_files(lake[tables.FACT])
+    assert all("2025-01-02" in name for name in data_files(lake[tables.FACT]) - fact_files)
+    kept = report_files & data_files(lake[CURRENT_DAILY_BY_TYPE])
+    assert kept == {name for name in report_files if "2025-01-01" in name}

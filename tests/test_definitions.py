@@ -1,27 +1,40 @@
-"""Every query that has a SQL definition must return exactly what DuckDB computes from it."""
+"""Every query that has a SQL definition must return exactly what DuckDB computes from it.
+
+Each runs on the delivered tables, on empty tables, and on the awkward tables. For those, the session
+is set up like a cluster in a far-off time zone, so that the code for hot keys is what gets compared.
+"""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from tallylake.catalog import all_queries
 from tallylake.definitions import sql_for
-from tests.support import assert_same_rows, run_sql
+from tests.support import AS_ON_A_CLUSTER, FAR_FROM_UTC, assert_same_rows, run_sql
 
 DEFINED = {name: query for name, query in all_queries().items() if sql_for(query)}
-each_defined_query = pytest.mark.parametrize("query", DEFINED.values(), ids=DEFINED)
 
 
-@each_defined_query
-def test_on_delivered_tables(spark, small_dir, query):
-    assert_same_rows(query(spark, small_dir), run_sql(small_dir, sql_for(query)))
+@pytest.fixture(scope="module")
+def results(request, spark):
+    """The selected cases, started ahead on several threads because tiny jobs leave most cores idle."""
+    unusual = spark.newSession()
+    for name, value in (AS_ON_A_CLUSTER | FAR_FROM_UTC).items():
+        unusual.conf.set(name, value)
 
+    def run(name, folder, data_dir):
+        return DEFINED[name](unusual if folder == "awkward_dir" else spark, data_dir).toArrow()
 
-@each_defined_query
-def test_on_awkward_tables_with_hot_keys(spark, awkward_dir, as_on_a_cluster, far_from_utc, query):
-    expected = run_sql(awkward_dir, sql_for(query))
-    assert expected.num_rows > 0, "two empty results would prove nothing"
-    assert_same_rows(query(spark, awkward_dir), expected)
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    cases = [(params["name"], params["folder"]) for params in selected]
+    pool = ThreadPoolExecutor(4)
+    yield {(name, folder): pool.submit(run, name, folder, request.getfixturevalue(folder)) for name, folder in cases}
+    pool.shutdown(cancel_futures=True)
 
 
-@each_defined_query
-def test_on_empty_tables(spark, empty_dir, query):
-    assert_same_rows(query(spark, empty_dir), run_sql(empty_dir, sql_for(query)))
+@pytest.mark.parametrize("folder", ["small_dir", "awkward_dir", "empty_dir"])
+@pytest.mark.parametrize("name", DEFINED)
+def test_query_equals_its_definition(request, results, name, folder):
+    expected = run_sql(request.getfixturevalue(folder), sql_for(DEFINED[name]))
+    assert expected.num_rows > 0 or folder != "awkward_dir", "two empty results would prove nothing"
+    assert_same_rows(results[name, folder].result(), expected)

@@ -17,7 +17,8 @@ EARLY, LATER = DateRange(end=date(2025, 1, 20)), DateRange(start=date(2025, 1, 2
 def area_under_roc(labeled_scores):
     honest = sorted(score for is_fraud, score in labeled_scores if is_fraud is False)
     fraud = [score for is_fraud, score in labeled_scores if is_fraud]
-    return sum(bisect_left(honest, score) + bisect_right(honest, score) for score in fraud) / (2 * len(honest) * len(fraud))
+    wins = sum((bisect_left(honest, score) + bisect_right(honest, score)) / 2 for score in fraud)
+    return wins / (len(honest) * len(fraud))
 
 
 @pytest.mark.parametrize("folder", ["small_dir", "awkward_dir", "empty_dir"])
@@ -33,12 +34,13 @@ def test_a_rerun_replaces_its_own_rule_version_only(lake):
     rows = silver_rows(lake.spark, {"txn_type": "TRANSFER", "amount": "500", "newbalanceorig": "0"})
     for version, threshold in [("v1", 100), ("v2", 100), ("v2", 500)]:
         rules.store_predictions(rows, rules.account_emptied(threshold), version, lake)
-    assert_same_rows(lake[rules.PREDICTIONS].read().select("rule_version", "is_predicted"), [("v1", True), ("v2", False)])
+    stored = lake[rules.PREDICTIONS].read().select("rule_version", "is_predicted")
+    assert_same_rows(stored, [("v1", True), ("v2", False)])
 
 
 def test_an_older_label_never_overwrites_a_newer_one(lake):
     def merge(label_id, day, is_fraud):
-        label = {"label_id": label_id, "source_sha256": "f1", "source_row": 1, "is_fraud": is_fraud, "labeled_at": at(day)}
+        label = dict(label_id=label_id, source_sha256="f1", source_row=1, is_fraud=is_fraud, labeled_at=at(day))
         labels.merge_labels(input_rows(lake.spark, "label_updates", [label]), lake)
 
     labels.track_transactions(silver_rows(lake.spark, {}, {"step": "25"}), lake)
@@ -88,7 +90,7 @@ def test_planted_oddities_rank_first_with_their_reason(spark):
     usual = {"step": "13", "amount": "10", "oldbalanceorg": "9000", "newbalanceorig": "8990"}
     odd = [usual | {"step": "3"}, usual | {"step": "37", "amount": "8000", "newbalanceorig": "1000"}]
     top = anomalies.most_unusual(silver_rows(spark, *[usual, usual | {"step": "37"}] * 30, *odd), per_day=1)
-    assert_same_rows(top.select("event_date", "main_reason"), [(date(2025, 1, 1), "hour"), (date(2025, 1, 2), "amount")])
+    assert values(top.orderBy("event_date"), "main_reason") == ["hour", "amount"]
 
 
 def test_odd_rows_get_a_finite_anomaly_score(spark, awkward_dir):

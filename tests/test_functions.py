@@ -86,7 +86,8 @@ def test_csv_lines_split_back_into_what_was_written(spark, rows, quoting):
     text = io.StringIO()
     csv.writer(text, quoting=quoting).writerows(rows)
     lines = [(line,) for line in text.getvalue().splitlines()]
-    assert evaluate(spark, lambda line: F.transform(parsing.csv_fields(line), parsing.unquote), ["string"], lines) == rows
+    fields = evaluate(spark, lambda line: F.transform(parsing.csv_fields(line), parsing.unquote), ["string"], lines)
+    assert fields == rows
 
 
 def test_a_very_long_quoted_field_is_read_whole(spark):
@@ -106,22 +107,26 @@ def test_conversion_rounds_half_away_from_zero_and_gives_null_on_overflow(spark)
 @given(pairs=st.lists(st.tuples(st.integers(-(10**24), 10**24), st.integers(-(10**24), 10**24)), min_size=30))
 def test_ratios_are_rounded_once_and_exactly(spark, pairs):
     near_ties = [(201, 2_000_000), (4_999_999_999, 10**16), (-1, 2_000_000), (1, 0)]
-    rows = [(Decimal(top).scaleb(-2), Decimal(bottom).scaleb(-2)) for top, bottom in pairs + near_ties]
+    cents = pairs + near_ties
+    rows = [(Decimal(top).scaleb(-2), Decimal(bottom).scaleb(-2)) for top, bottom in cents]
     found = evaluate(spark, lambda top, bottom: money.rounded_ratio(top, bottom, 4, 100), [money.MONEY_TOTAL] * 2, rows)
-    assert found == [round_half_away(Fraction(100 * top, bottom), 4) if bottom else None for top, bottom in pairs + near_ties]
+    assert found == [round_half_away(Fraction(100 * top, bottom), 4) if bottom else None for top, bottom in cents]
 
 
 def test_step_date_follows_step_time_for_any_anchor(spark, far_from_utc):
     anchor, steps = datetime(2025, 3, 8, 22, 30), [(step,) for step in range(-50, 50)]
     times = evaluate(spark, lambda step: dates.step_time(step, anchor), ["int"], steps)
     assert times[51] == anchor and times[55] == datetime(2025, 3, 9, 2, 30)
-    assert evaluate(spark, lambda step: dates.step_date(step, anchor), ["int"], steps) == [time.date() for time in times]
+    days = evaluate(spark, lambda step: dates.step_date(step, anchor), ["int"], steps)
+    assert days == [time.date() for time in times]
 
 
 def test_days_are_utc_days_in_any_session_time_zone(spark, far_from_utc):
     instants = [(at("2025-01-01T23:59:59.999999"),), (at("2025-01-02"),), (at("1969-12-31T23:59:59.5"),)]
     assert evaluate(spark, dates.utc_date, ["timestamp"], instants) == [instant.date() for (instant,) in instants]
-    assert evaluate(spark, dates.utc_instant, ["timestamp_ntz"], [(datetime(2025, 3, 9, 2, 30),)]) == [at("2025-03-09T02:30")]
+    skipped_by_summer_time = datetime(2025, 3, 9, 2, 30)
+    converted = evaluate(spark, dates.utc_instant, ["timestamp_ntz"], [(skipped_by_summer_time,)])
+    assert converted == [at("2025-03-09T02:30")]
 
 
 def test_masking_keeps_null_apart_from_empty_text(spark):

@@ -58,7 +58,8 @@ def expected_bronze(landed_files):
     rows, seen = [], set()
     for file in sorted(landed_files, key=lambda file: (file["landed_at"], file["file_name"])):
         digest = sha256(file["csv_text"])
-        header, *lines = [line for line in csv.reader(io.StringIO(file["csv_text"].lstrip("﻿"))) if line] or [[]]
+        reader = csv.reader(io.StringIO(file["csv_text"].removeprefix("\ufeff")))
+        header, *lines = [line for line in reader if line] or [[]]
         if digest in seen or not set(header) >= set(SOURCE_COLUMNS) or any(len(line) != len(header) for line in lines):
             continue
         seen.add(digest)

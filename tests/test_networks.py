@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallylake.definitions import statement
 from tallylake.fraud import networks, queries
-from tallylake.operators.graph import connected_components
+from tallylake.operators.graph import connected_components, earliest_arrivals
 from tests.support import assert_same_rows, raw_rows, run_sql, tuples
 
 TRANSFERS = """-- uses: typed_source
@@ -39,19 +39,34 @@ def test_networks_equal_merged_sets(spark, data_dir, transfers):
     assert_same_rows(queries.transfer_networks(spark, data_dir), expected)
 
 
-def test_the_money_trail_equals_a_search_over_all_transfers(spark, data_dir, transfers):
-    usable = [(src, dst, step, fraud) for src, dst, step, _, fraud, flagged in transfers if step is not None and not flagged]
-    reached, level, hops = defaultdict(list), [transfer for transfer in usable if transfer[3]], 1
+def search_trails(moves, stolen):
+    """Take (sender, receiver, step) moves level by level, and give each reached account's two minima."""
+    reached, level, hops = defaultdict(list), set(stolen), 1
     while level:
-        for _, receiver, step, _ in level:
+        for _, receiver, step in level:
             reached[receiver].append((step, hops))
-        usable = [transfer for transfer in usable if transfer not in level]
-        level = [later for later in usable if any(later[0] == last[1] and later[2] >= last[2] for last in level)]
+        moves = set(moves) - level
+        level = {later for later in moves if any(later[0] == last[1] and later[2] >= last[2] for last in level)}
         hops += 1
-    expected = [(account, *map(min, zip(*arrivals))) for account, arrivals in reached.items()]
+    return [(account, *map(min, zip(*arrivals))) for account, arrivals in reached.items()]
+
+
+def test_the_money_trail_equals_a_search_over_all_transfers(spark, data_dir, transfers):
+    usable = [row for row in transfers if row[2] is not None and not row[5]]
+    expected = search_trails([row[:3] for row in usable], [row[:3] for row in usable if row[4]])
     assert_same_rows(queries.fraud_money_trail(spark, data_dir), expected)
 
 
+def test_shortcuts_cover_a_long_trail_without_changing_it(spark, as_on_a_cluster):
+    chain = [(f"A{number}", f"A{number + 1}", number // 3 + 1) for number in range(300)]
+    bypass, too_early, way_back = ("A9", "A20", 3), ("A300", "B", 99), ("A300", "A2", 100)
+    into_a_hub = [(f"C{number}", "A5", 1) for number in range(150)]
+    moves = [*chain, bypass, too_early, way_back, *into_a_hub]
+    edges = spark.createDataFrame(moves, "src string, dst string, time int")
+    found = earliest_arrivals(edges, edges.where("src = 'A0'"), plain_passes=0)
+    assert_same_rows(found, search_trails(moves, chain[:1]))
+
+
 def test_risk_scores_equal_twenty_plain_updates(spark, data_dir, transfers):
     paid = [(src, dst, float(amount), is_fraud) for src, dst, _, amount, is_fraud, _ in transfers if (amount or 0) > 0]
     accounts = {account for transfer in paid for account in transfer[:2]}
@@ -79,7 +94,12 @@ def test_chains_of_thousands_of_accounts_are_followed_to_their_ends(spark):
 
 
 def test_a_longer_trail_that_arrives_earlier_opens_more_transfers(spark):
-    moves = [("V", "B", 9, "1"), ("V", "A", 1, "1"), ("A", "B", 2, "0"), ("B", "C", 2, "0"), ("C", "A", 2, "0"), ("C", "D", 1, "0")]
-    fields = ("nameorig", "namedest", "step", "isfraud")
-    raw = raw_rows(spark, *({"txn_type": "TRANSFER", **dict(zip(fields, map(str, move)))} for move in moves))
-    assert_same_rows(networks.money_trail(networks.transfers(raw)), [("A", 1, 1), ("B", 2, 1), ("C", 2, 3)])
+    stolen, onward = [("V", "B", 9), ("V", "A", 1)], [("A", "B", 2), ("B", "C", 2), ("C", "A", 2), ("C", "D", 1)]
+    edges = spark.createDataFrame(stolen + onward, "src string, dst string, time int")
+    assert_same_rows(earliest_arrivals(edges, edges.where("src = 'V'")), [("A", 1, 1), ("B", 2, 1), ("C", 2, 3)])
+
+
+def test_without_fraud_every_account_is_a_suspect(spark):
+    raw = raw_rows(spark, {"txn_type": "TRANSFER", "nameorig": "A", "namedest": "B"})
+    ranked = networks.risk_rank(networks.transfers(raw), damping=0.5, steps=1)
+    assert_same_rows(ranked, [("A", True, 0.375), ("B", True, 0.625)])

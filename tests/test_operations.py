@@ -55,7 +55,8 @@ def test_nothing_is_logged_if_a_required_value_is_missing(lake):
 def test_recent_runs_can_include_steps_and_any_run_can_be_asked_for(spark):
     log = log_rows(spark, {}, {"step": "model_build"}, {"run_id": "r2"})
     assert values(history.recent_runs(log, limit=1), "run_id") == ["r2"]
-    assert tuples(history.recent_runs(log, 2, with_steps=True), "run_id", "step") == [("r2", "pipeline"), ("r1", "model_build")]
+    latest_rows = history.recent_runs(log, limit=2, with_steps=True)
+    assert tuples(latest_rows, "run_id", "step") == [("r2", "pipeline"), ("r1", "model_build")]
     assert history.run_steps(log).isEmpty()
     assert values(history.run_steps(log, "r1"), "step") == ["model_build"]
 
@@ -69,5 +70,5 @@ def test_the_deadline_is_a_parameter_and_itself_on_time(spark):
 def test_window_and_thresholds_of_the_volume_monitor_are_parameters(spark):
     counts = [4, 4, 5, 7, 0, 1]
     rows = silver_rows(spark, *({"step": str(day * 24 + 1)} for day, count in enumerate(counts) for _ in range(count)))
-    judged = monitors.volume_anomalies(rows, days=1, low=1.0, high=1.25).orderBy("event_date")
-    assert values(judged, "verdict") == ["unknown", "normal", "normal", "high", "low", "high"]
+    days = monitors.volume_anomalies(rows, days=1, low=1.0, high=1.25).orderBy("event_date")
+    assert values(days, "verdict") == ["unknown", "normal", "normal", "high", "low", "high"]

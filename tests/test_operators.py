@@ -19,9 +19,7 @@ from tests.support import assert_same_rows, spark_settings, tuples, values
 def records():
     dice = Dice(2)
     keys = [None, *range(1, 200)]
-    return [
-        {"key": keys[dice.hot(200)], "id": number, "value": dice.mostly(None, range(9), 0.05)} for number in range(1_500)
-    ]
+    return [{"key": keys[dice.hot(200)], "id": row, "value": dice.mostly(None, range(9), 0.05)} for row in range(1_500)]
 
 
 @pytest.fixture
@@ -88,7 +86,8 @@ def test_ordered_groups_see_across_slices(request, rows, records, sliced):
         before = [other["value"] for other in group if other["id"] < row["id"]]
         after = [other["value"] for other in group if other["id"] > row["id"]]
         places[row["key"]] += 1
-        expected.append((*row.values(), sum(before), [None, *before][-1], sum(after), [*after, None][0], places[row["key"]]))
+        previous, following = before[-1] if before else None, after[0] if after else None
+        expected.append((*row.values(), sum(before), previous, sum(after), following, places[row["key"]]))
     assert_same_rows(found, expected)
 
 
@@ -96,7 +95,8 @@ def test_as_of_join_includes_the_start_and_excludes_the_end(spark, as_on_a_clust
     periods = [("a", 2, 4), ("a", 4, 5), ("a", 7, None), ("b", 0, 1), (None, 0, None)]
     versions = spark.createDataFrame(periods, "key string, valid_from int, valid_to int")
     events = [(key, time, copy) for key in ("a", "b", "c", None) for time in (None, *range(9)) for copy in range(3)]
-    joined = as_of_join(spark.createDataFrame(events, "key string, time int, copy int"), versions, "key", "time", ["copy"])
+    event_rows = spark.createDataFrame(events, "key string, time int, copy int")
+    joined = as_of_join(event_rows, versions, "key", "time", ["copy"])
 
     def start_of_version(key, time):
         own = [] if key is None or time is None else [period for period in periods if period[0] == key]
@@ -114,7 +114,8 @@ def test_top_per_key_cuts_before_the_shuffle(rows, capsys):
 def test_fill_days_marks_repeats_and_can_run_on(spark):
     daily = spark.createDataFrame([(date(2025, 1, 1), 5), (date(2025, 1, 3), 6)], "day date, value int")
     filled = fill_days(daily, [], "day", through=F.lit(date(2025, 1, 4)))
-    assert [(day.day, *rest) for day, *rest in tuples(filled)] == [(1, 5, False), (2, 5, True), (3, 6, False), (4, 6, True)]
+    days = [(day.day, value, is_gap) for day, value, is_gap in tuples(filled)]
+    assert days == [(1, 5, False), (2, 5, True), (3, 6, False), (4, 6, True)]
 
 
 def test_trailing_median_needs_a_full_window_and_takes_the_lower_middle(spark):

@@ -90,11 +90,13 @@ def test_estimates_of_whole_tables(request, spark, folder):
     check_quantiles(tuples(queries.approx_amount_quantiles(spark, data_dir)), silver("txn_type, amount_eur"))
     check_heavy_receivers(tuples(queries.approx_heavy_receivers(spark, data_dir)), silver("receiver_key"))
     overall = queries.approx_distinct_accounts(spark, data_dir).where(F.col("grain") == "all")
-    assert tuples(overall, "period_start", "txn_count") == [row for row in silver("min(event_date), count(event_date)") if row[1]]
+    expected = [(first_day, count) for first_day, count in silver("min(event_date), count(event_date)") if count]
+    assert tuples(overall, "period_start", "txn_count") == expected
 
 
 def test_an_extract_loads_like_any_source_file(lake, tmp_path):
-    raw = raw_rows(lake.spark, {"step": "25"}, {"step": " 24", "nameorig": ' C"1,\\'}, {"amount": None}, {"amount": None})
+    first_day = [{"step": " 24", "nameorig": ' C"1,\\'}, {"amount": None}, {"amount": None}]
+    raw = raw_rows(lake.spark, {"step": "25"}, *first_day)
     exported = extracts.export_as_source(extracts.first_hours(raw), str(tmp_path / "extract"))
     load_files(Landing.at(lake.spark, [str(tmp_path / "extract")]), lake, DEVELOPMENT)
     expected = tuples(raw.where("source_row > 1").fillna(""), *SOURCE_COLUMNS.values())

@@ -31,8 +31,9 @@ def clean(spark):
 
 def spoiled(rows, **wrong_values):
     """The rows twice over, a copy with wrong values, and a copy with nothing but nulls."""
-    wrong = rows.withColumns({name: F.lit(value).cast(rows.schema[name].dataType) for name, value in wrong_values.items()})
-    nulls = rows.withColumns({field.name: F.lit(None).cast(field.dataType) for field in rows.schema})
+    types = dict(rows.dtypes)
+    wrong = rows.withColumns({name: F.lit(value).cast(types[name]) for name, value in wrong_values.items()})
+    nulls = rows.withColumns({name: F.lit(None).cast(types[name]) for name in types})
     return rows.union(rows).union(wrong).union(nulls)
 
 
@@ -57,7 +58,8 @@ def test_a_warning_leaves_the_gate_open_and_a_failure_closes_it(clean, lake):
     verdict = run_gate("silver", silver_checks(DEVELOPMENT), clean | {tables.TRANSACTIONS: flagged}, lake)
     assert verdict.status_counts == {"pass": 21, "warn": 1} and not verdict.is_blocked
 
-    assert run_gate("silver", silver_checks(DEVELOPMENT), clean | {tables.TRANSACTIONS: flagged.limit(1)}, lake).is_blocked
+    one_row_lost = clean | {tables.TRANSACTIONS: flagged.limit(1)}
+    assert run_gate("silver", silver_checks(DEVELOPMENT), one_row_lost, lake).is_blocked
     assert tuples(lake[GATE_VERDICTS].read()) == [("silver", 20, 1, 1, True)]
     assert lake[GATE_RESULTS].read().count() == 22
 

@@ -53,7 +53,8 @@ def test_the_forecast_ignores_freak_days_and_everything_after_training(spark):
     usual = [{"txn_type": "CASH_OUT", "step": str(day * 24 + 13), "amount": "50"} for day in range(20)]
     payday = [usual[13] | {"amount": "9e9"}] * 30
     future = [{"txn_type": "CASH_OUT", "step": str(20 * 24 + 1), "amount": "1e12"}] * 30
-    rows = tuples(forecast.forecast_cash_outs(silver_rows(spark, *usual, *payday, *future), TRAINING, date(2025, 1, 31)))
+    cash_outs = silver_rows(spark, *usual, *payday, *future)
+    rows = tuples(forecast.forecast_cash_outs(cash_outs, TRAINING, date(2025, 1, 31)))
     assert {(hour.hour == 12, predicted) for hour, _, predicted in rows} == {(True, 50.0), (False, 0.0)}
 
 
@@ -71,7 +72,9 @@ def test_each_role_is_served_the_same_totals_in_its_own_detail(spark, awkward_di
     raw = read_input(awkward_dir, "raw_transactions")
     senders = {sha256(f"{row['source_sha256']}:{row['source_row']}"): row["nameorig"] for row in raw}
     masked_parties = select_from(awkward_dir, "fact_transactions", "txn_id, sender_key, receiver_key")
-    seen = {role: tuples(served.where(F.col("role") == role), "txn_id", "sender", "receiver") for role in access.ROLE_VIEWS}
+    seen = {
+        role: tuples(served.where(F.col("role") == role), "txn_id", "sender", "receiver") for role in access.ROLE_VIEWS
+    }
     assert {txn_id: sender for txn_id, sender, _ in seen["risk"]} == senders
     assert set(seen["engineering"]) == set(tuples(masked_parties))
     assert set(seen["finance"]) == {(None, None, None)}
@@ -79,7 +82,12 @@ def test_each_role_is_served_the_same_totals_in_its_own_detail(spark, awkward_di
 
 @pytest.mark.parametrize(
     "role, table",
-    [("finance", tables.FACT), ("engineering", tables.CUSTOMER_MAP), ("engineering", BRONZE), ("guest", tables.DIM_DATE)],
+    [
+        ("finance", tables.FACT),
+        ("engineering", tables.CUSTOMER_MAP),
+        ("engineering", BRONZE),
+        ("guest", tables.DIM_DATE),
+    ],
 )
 def test_what_has_not_been_granted_is_refused(lake, role, table):
     with pytest.raises(PermissionError):
