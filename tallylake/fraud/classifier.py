@@ -98,7 +98,8 @@ def _feature_vector() -> Column:
 def _with_score(rows: DataFrame, model: LogisticRegressionModel | None) -> DataFrame:
     if model is None:
         return rows.withColumn("fraud_score", F.lit(0.0))
-    return model.transform(rows).withColumn("fraud_score", vector_to_array("probability")[1])
+    # The last bits of the weights depend on the order in which tasks finished; the scores should not.
+    return model.transform(rows).withColumn("fraud_score", F.round(vector_to_array("probability")[1], 6))
 
 
 def _best_cut_off(scored: DataFrame) -> float:

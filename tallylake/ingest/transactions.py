@@ -8,7 +8,7 @@ readers ignore them and the next load replaces them.
 from dataclasses import dataclass
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallylake.functions.dates import step_date
@@ -102,8 +102,7 @@ def parse_files(landing: Landing, settings: Settings) -> ParsedFiles:
     No file is ever sorted or gathered in one task. Lines are counted per split, the counts are summed
     up within each file, and every line adds its own position in its split.
     """
-    day = step_date(whole_number(F.col("step")), settings.anchor)
-    lines = stage(landing.lines().withColumn("event_date", day), "lines")
+    lines = stage(landing.lines().withColumn("event_date", raw_event_date(settings)), "lines")
     tallies = lines.groupBy("path", "split", "event_date", "defect").agg(
         F.count("*").alias("line_count"), F.min("position").alias("first"), F.max("position").alias("last")
     )
@@ -120,6 +119,11 @@ def parse_files(landing: Landing, settings: Settings) -> ParsedFiles:
     return ParsedFiles(_describe_files(landing.files, tallies), numbered.drop("split", "position", "shift", "defect"))
 
 
+def raw_event_date(settings: Settings) -> Column:
+    """The day of a raw row, from its `step` text."""
+    return step_date(whole_number(F.col("step")), settings.anchor)
+
+
 def unusable_files(report: DataFrame) -> DataFrame:
     """The rows of a load's report that call for a new export: files that are broken or have no data rows."""
     return report.where((F.col("status") == "broken") | (F.col("total_rows") == 0))

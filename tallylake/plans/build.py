@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallylake.functions.money import MONEY_TOTAL
 from tallylake.ingest.rates import BRONZE_RATES
-from tallylake.ingest.transactions import BRONZE, loaded_rows
+from tallylake.ingest.transactions import BRONZE, loaded_rows, raw_event_date
 from tallylake.operators.reshape import stack
 from tallylake.quality.gates import Check, evaluate
 from tallylake.session import run_together
@@ -118,9 +118,10 @@ def build_tables(
     doubtful, waiting = set(), list(checks)
 
     def write(model: Model) -> DataFrame:
-        # Rows that come from a table split by day are already grouped the way they will be stored.
-        by_day = "event_date" in build.tables[model.inputs[0]].columns
-        return lake[model.table].replace(model.rows(build.tables), clustered=by_day)
+        inputs = build.tables
+        if model.table == tables.TRANSACTIONS:
+            inputs = inputs | {BRONZE: _grouped_by_day(inputs[BRONZE], settings)}
+        return lake[model.table].replace(model.rows(inputs), clustered=True)
 
     for tier in _needed_for(only, tiers(settings, strict)):
         trusted = build.tables.keys() - doubtful
@@ -152,8 +153,8 @@ def preview_tables(sources: Tables, settings: Settings, wanted: Collection[Table
     available = dict(sources)
 
     def compute(model: Model) -> DataFrame:
-        is_large = model.table in (tables.TRANSACTIONS, tables.FACT, tables.CUSTOMER_MAP)
-        return model.rows(available) if is_large else stage(model.rows(available), model.table.short_name)
+        rows = model.rows(available)
+        return rows if model.table in tables.LARGE_TABLES else stage(rows, model.table.short_name)
 
     for tier in _needed_for(wanted, tiers(settings)):
         computed = run_together(sources[BRONZE].sparkSession, [partial(compute, model) for model in tier])
@@ -171,6 +172,16 @@ def inventory(lake: Lake, settings: Settings) -> DataFrame:
     return stack({model.table.name: figures(model.table) for tier in tiers(settings) for model in tier}, "table_name")
 
 
+def _grouped_by_day(raw: DataFrame, settings: Settings) -> DataFrame:
+    """Raw rows with few days in each task, so that silver and the fact are written without a shuffle.
+
+    Bronze is stored that way. Rows from elsewhere are shuffled now, before hashing triples their size.
+    """
+    if "event_date" in raw.columns:
+        return raw
+    return raw.withColumn("event_date", raw_event_date(settings)).hint("rebalance", "event_date")
+
+
 def _needed_for(wanted: Collection[TableSpec] | None, all_tiers: list[list[Model]]) -> list[list[Model]]:
     if wanted is None:
         return all_tiers

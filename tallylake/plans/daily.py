@@ -82,6 +82,7 @@ class DailyRun:
         started_at = datetime.now(UTC)
         try:
             outcome = {"status": "success", **step()}
+            logger.info("%s finished %s: %s", self.run_id, name, outcome["message"])
         except Exception as error:
             outcome = {"status": "failed", "error_message": f"{type(error).__name__}: {error}"}
             logger.error("%s failed at %s: %s", self.run_id, name, outcome["error_message"])
@@ -113,7 +114,7 @@ class DailyRun:
             raise StepFailed("\n".join([f"{unusable.count()} unusable files", *problems]))
         contents = report.select("source_sha256", "total_rows").distinct()
         files, rows = contents.agg(F.count("*"), total("total_rows")).first()
-        return {"rows_in": rows, "rows_out": rows, "message": f"{files} files with {rows} rows are in bronze"}
+        return {"rows_in": rows, "rows_out": rows, "message": f"{rows} rows of {files} file(s) are in bronze"}
 
     def _load_rates(self) -> dict:
         responses = read_as(self._lake.spark, self._inputs.rate_responses, "rate_responses")

@@ -11,9 +11,10 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallylake.functions.dates import step_date, week_start
+from tallylake.functions.dates import week_start
 from tallylake.functions.identity import account_type
-from tallylake.functions.parsing import MONEY, empty_as_null, whole_number
+from tallylake.functions.parsing import MONEY, empty_as_null
+from tallylake.ingest.transactions import raw_event_date
 from tallylake.operators.reshape import stack
 from tallylake.settings import Settings
 from tallylake.sources.lake import TableSpec
@@ -33,7 +34,7 @@ _OVERCOUNT_FACTOR = Decimal("3.5")
 
 def daily_account_sketches(raw: DataFrame, settings: Settings) -> DataFrame:
     """Per day: the exact number of transactions, and a sketch each of its senders and its receivers."""
-    day = step_date(whole_number(F.col("step")), settings.anchor).alias("event_date")
+    day = raw_event_date(settings).alias("event_date")
     partial = raw.withColumn("tasks", _merge_group()).groupBy(day, "tasks")
     sketches = partial.agg(
         F.count("*").alias("txn_count"),

@@ -11,15 +11,16 @@ from tallylake.functions.parsing import whole_number
 from tallylake.operators.ranking import top_per_key
 from tallylake.operators.reshape import stack
 from tallylake.sources.csv_exports import export_csv
-from tallylake.sources.inputs import SOURCE_COLUMNS
-
-LINEAGE = ["source_sha256", "source_row"]
+from tallylake.sources.inputs import LINEAGE, SOURCE_COLUMNS
+from tallylake.sources.scratch import stage
 
 
 def export_as_source(raw: DataFrame, folder: str) -> DataFrame:
     """Write raw rows as files that the loader accepts, in their original order, and read them back."""
     fields = [F.coalesce(name, F.lit("")).alias(header) for header, name in SOURCE_COLUMNS.items()]
-    return export_csv(raw.orderBy(*LINEAGE).select(*fields), folder).toDF(*SOURCE_COLUMNS.values())
+    # Sorting reads its input twice, which should be the extract and not the history it was cut from.
+    in_order = stage(raw, "extract").orderBy(*LINEAGE)
+    return export_csv(in_order.select(*fields), folder).toDF(*SOURCE_COLUMNS.values())
 
 
 def first_hours(raw: DataFrame, hours: int = 24) -> DataFrame:

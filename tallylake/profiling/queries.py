@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallylake.profiling import estimates, extracts, profiles
 from tallylake.profiling.files import profile_files
 from tallylake.settings import DEVELOPMENT
-from tallylake.sources.inputs import load
+from tallylake.sources.inputs import LINEAGE, load
 from tallylake.sources.lake import Lake
 from tallylake.sources.landing import Landing
 from tallylake.sources.scratch import new_folder, stage
@@ -102,7 +102,7 @@ def dev_day_extract(spark: SparkSession, data_dir: str) -> DataFrame:
 def stratified_test_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """A small repeatable sample that covers every day and type. Its raw rows are also exported as CSV."""
     sample = stage(extracts.stratified_sample(silver_transactions(spark, data_dir)), "sample")
-    raw_rows = load(spark, data_dir, "raw_transactions").join(sample, extracts.LINEAGE, "left_semi")
+    raw_rows = load(spark, data_dir, "raw_transactions").join(sample, LINEAGE, "left_semi")
     extracts.export_as_source(raw_rows, new_folder(spark, "sample"))
     return sample
 

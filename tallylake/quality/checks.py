@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 
 from tallylake.ingest.transactions import with_stored_rows
 from tallylake.operators.reshape import rows_matching
+from tallylake.operators.skew import MAX_BROADCAST_ROWS
 from tallylake.settings import Settings
+from tallylake.sources.scratch import stage
 
 Number = int | Decimal
 
@@ -23,6 +25,22 @@ def repeated_values(rows: DataFrame, column: str) -> DataFrame:
     return _as_text(_value_counts(rows, column).where(F.col("row_count") > 1))
 
 
+def possibly_repeated(rows: DataFrame, column: str) -> DataFrame:
+    """Narrow rows down for `repeated_values`, when the column holds long keys that should all differ.
+
+    Only an 8-byte hash of each key is shuffled. Equal keys have equal hashes, so no repeat is missed,
+    and the exact check that follows clears the rows whose hashes merely collide.
+    """
+    key_hash = F.xxhash64(column)
+    shared = stage(rows.groupBy(key_hash.alias("shared_hash")).count().where(F.col("count") > 1), "hashes")
+    count = shared.count()
+    if count == 0:
+        return rows.where(F.lit(False))
+    if count > MAX_BROADCAST_ROWS:
+        return rows
+    return rows.join(F.broadcast(shared), key_hash == F.col("shared_hash"), "left_semi")
+
+
 def unaccepted_values(rows: DataFrame, column: str, accepted: Sequence) -> DataFrame:
     """Each `bad_value` outside the accepted list, with its `row_count`. Nulls pass."""
     return _as_text(_value_counts(rows.where(~F.col(column).isin(*accepted)), column))

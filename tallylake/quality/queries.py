@@ -5,16 +5,14 @@ from pyspark.sql import functions as F
 
 from tallylake.ingest.rates import BRONZE_RATES
 from tallylake.ingest.transactions import BRONZE
-from tallylake.operations.alerts import raise_finding
 from tallylake.operators.reshape import rows_matching, stack
 from tallylake.plans import build
 from tallylake.quality import checks, suites
 from tallylake.quality.gates import Check, run_gate
-from tallylake.quality.reconcile import layer_totals
+from tallylake.quality.reconcile import audit_layers
 from tallylake.settings import CARD_STATUSES, DEVELOPMENT, TXN_TYPES
 from tallylake.sources.inputs import load
 from tallylake.sources.lake import Lake
-from tallylake.sources.scratch import stage
 from tallylake.warehouse import silver
 from tallylake.warehouse.queries import silver_fx_rates, silver_transactions
 
@@ -43,7 +41,8 @@ def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
     """Values that repeat in columns which should identify a row."""
-    found = {"silver_transactions.txn_id": checks.repeated_values(silver_transactions(spark, data_dir), "txn_id")}
+    doubtful = checks.possibly_repeated(silver_transactions(spark, data_dir), "txn_id")
+    found = {"silver_transactions.txn_id": checks.repeated_values(doubtful, "txn_id")}
     for table, column in [
         ("load_manifests", "source_file"),
         ("card_payments", "payment_id"),
@@ -118,10 +117,7 @@ def reconcile_layers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts and totals of every stored layer from raw to the reports. A disagreement raises a critical alert."""
     lake, sources = Lake.scratch(spark), build.sources_in(spark, data_dir, only=[BRONZE, BRONZE_RATES])
     stored = build.build_tables(sources, lake, DEVELOPMENT, only=suites.LAYER_NAMES).tables
-    totals = stage(layer_totals({name: stored[table] for table, name in suites.LAYER_NAMES.items()}), "totals")
-    if broken := [row.layer for row in totals.where(~F.col("agrees")).collect()]:
-        raise_finding(lake, "layer_reconciliation", f"Totals differ in {', '.join(broken)}")
-    return totals
+    return audit_layers({name: stored[table] for table, name in suites.LAYER_NAMES.items()}, lake)
 
 
 def _gate(gate: str, gate_checks: list[Check], sources: build.Tables, lake: Lake) -> DataFrame:

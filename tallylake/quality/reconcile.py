@@ -6,7 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallylake.functions.money import MONEY_TOTAL, total
-from tallylake.operators.reshape import stack
+from tallylake.operations.alerts import raise_finding
+from tallylake.operators.reshape import union_all
+from tallylake.sources.lake import Lake
+from tallylake.sources.scratch import stage
 
 _MEASURE_TYPES = {"txn_count": "bigint", "value_eur": MONEY_TOTAL, "value_usd": MONEY_TOTAL, "fraud_count": "bigint"}
 _BUILT_FROM = {
@@ -53,17 +56,27 @@ def layer_totals(layers: Mapping[str, DataFrame]) -> DataFrame:
         return F.struct(*(values[name].cast(kind).alias(name) for name, kind in _MEASURE_TYPES.items()))
 
     def agrees(layer: str) -> Column:
-        source = _BUILT_FROM[layer] if _BUILT_FROM.get(layer) in layers else layer
+        source = _BUILT_FROM.get(layer)
+        if source not in layers:
+            return F.lit(True)
         shared = [name for name in measures[layer] if name in measures[source]]
         own, expected = (F.struct(*(F.col(side)[name].alias(name) for name in shared)) for side in (layer, source))
         return own == expected
 
-    measured = stack({layer: rows.agg(figures(layer).alias(layer)) for layer, rows in layers.items()}, "layer")
+    measured = union_all(rows.agg(figures(layer).alias(layer)) for layer, rows in layers.items())
     side_by_side = measured.agg(*(F.max(layer).alias(layer) for layer in layers))
     verdicts = [F.struct(F.lit(layer).alias("layer"), f"{layer}.*", agrees(layer).alias("agrees")) for layer in layers]
     return side_by_side.select(F.inline(F.array(*verdicts)))
 
 
+def audit_layers(layers: Mapping[str, DataFrame], lake: Lake) -> DataFrame:
+    """Compute `layer_totals` now, and raise a critical alert if any layer disagrees."""
+    totals = stage(layer_totals(layers), "totals")
+    if broken := [row.layer for row in totals.where(~F.col("agrees")).collect()]:
+        raise_finding(lake, "layer_reconciliation", f"Totals differ in {', '.join(broken)}")
+    return totals
+
+
 def report_breaks(daily_by_type: DataFrame, transactions: DataFrame) -> DataFrame:
     """The days and types in which a published daily report is a row or a cent away from the transactions.
 

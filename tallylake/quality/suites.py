@@ -20,6 +20,7 @@ from tallylake.warehouse.tables import (
     DIM_TXN_TYPE,
     FACT,
     FX_RATES,
+    LARGE_TABLES,
     RULE_PERFORMANCE,
     SUSPICIOUS,
     TRANSACTIONS,
@@ -100,7 +101,11 @@ def not_null(table: TableSpec, *columns: str) -> list[Check]:
 
 def unique(table: TableSpec, column: str) -> Check:
     """A check that counts the values which occur more than once."""
-    return Check(table, f"unique.{column}", violations=lambda rows: checks.repeated_values(rows, column))
+
+    def repeats(rows: DataFrame) -> DataFrame:
+        return checks.repeated_values(checks.possibly_repeated(rows, column) if table in LARGE_TABLES else rows, column)
+
+    return Check(table, f"unique.{column}", violations=repeats)
 
 
 def primary_key(table: TableSpec, column: str) -> list[Check]:

@@ -2,6 +2,9 @@
 
 from pyspark.sql import SparkSession
 
+# On hashes and digits, the lowest zstd level is as fast as snappy and gives files of half the size.
+PARQUET_OPTIONS = {"compression": "zstd", "parquet.compression.codec.zstd.level": "1"}
+
 
 class Location:
     """A path as Spark's Hadoop configuration resolves it."""

@@ -22,11 +22,13 @@ SOURCE_COLUMNS = {
     "isFlaggedFraud": "isflaggedfraud",
 }
 MONEY_COLUMNS = ("amount", "oldbalanceorg", "newbalanceorig", "oldbalancedest", "newbalancedest")
-SOURCE_FIELDS = ", ".join(f"{name} string" for name in SOURCE_COLUMNS.values())
+# The columns that identify a raw row.
+LINEAGE = ["source_sha256", "source_row"]
+_SOURCE_FIELDS = ", ".join(f"{name} string" for name in SOURCE_COLUMNS.values())
 
 SCHEMAS = {
     "raw_transactions": f"""
-        source_sha256 string, source_row bigint, {SOURCE_FIELDS},
+        source_sha256 string, source_row bigint, {_SOURCE_FIELDS},
         source_file string, ingested_at timestamp""",
     "load_manifests": "source_sha256 string, source_file string, ingested_at timestamp, total_rows bigint",
     "landing_files": "file_name string, env string, landed_at timestamp, csv_text string",

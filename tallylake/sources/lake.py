@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallylake.operators.ranking import latest_per_key
-from tallylake.sources.filesystem import Location
+from tallylake.sources.filesystem import PARQUET_OPTIONS, Location
 from tallylake.sources.scratch import new_folder
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -83,7 +83,7 @@ class Table:
         """Replace one named partition, even by no rows, and return it as stored. The rows need not have its column."""
         column = self.spec.partition_by[0]
         content = rows.withColumn(column, F.lit(value)).to(self.schema).drop(column)
-        content.write.mode("overwrite").parquet(f"{self.path}/{self._folder_name(value)}", compression="zstd")
+        content.write.options(**PARQUET_OPTIONS).parquet(f"{self.path}/{self._folder_name(value)}", mode="overwrite")
         return self.read_partitions([value])
 
     def append(self, rows: DataFrame) -> None:
@@ -135,7 +135,7 @@ class Table:
                     merged = latest_per_key(stored.unionByName(changes), keys, newest_by)
                 else:
                     merged = _without(stored, changes, keys).unionByName(changes)
-                merged.write.mode("overwrite").parquet(self._merged_path)
+                merged.write.options(**PARQUET_OPTIONS).parquet(self._merged_path, mode="overwrite")
                 self._pending_mark().touch()
             elif touched:
                 self.replace_partitions(changes)
@@ -174,7 +174,7 @@ class Table:
         if self.spec.partition_by and not clustered:
             # Unlike `repartition`, this splits a heavy day over many tasks and merges the light ones.
             rows = rows.hint("rebalance", *self.spec.partition_by)
-        writer = rows.write.format("parquet").options(path=self.path, compression="zstd")
+        writer = rows.write.format("parquet").options(path=self.path, **PARQUET_OPTIONS)
         return writer.partitionBy(*self.spec.partition_by)
 
 

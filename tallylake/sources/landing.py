@@ -82,13 +82,14 @@ class Landing:
         says why the line is no valid data row, or is null; and the source columns as untouched text.
         Positions depend on how the scan was divided, so stage the result before using them twice.
         """
-        filled = self._text().where(~F.col("value").isin("", "\r"))
+        line = F.col("value")
+        filled = self._text().where(~line.isin("", "\r"))
         scanned = filled.select(
             F.col("_metadata.file_path").alias("path"),
             F.col("_metadata.file_size").alias("size"),
             F.col("_metadata.file_block_start").alias("split"),
             F.monotonically_increasing_id().alias("position"),
-            F.regexp_replace("value", r"\r\z", "").alias("line"),
+            F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line).alias("line"),
         )
         places = F.transform(F.lit(list(SOURCE_COLUMNS)), lambda name: F.array_position("header", name).cast("int") - 1)
         layouts = self.files.where(header_defect().isNull()).select(

@@ -11,7 +11,7 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallylake.sources.filesystem import Location
+from tallylake.sources.filesystem import PARQUET_OPTIONS, Location
 
 _own_folders: list[str] = []
 
@@ -31,7 +31,7 @@ def stage(rows: DataFrame, label: str) -> DataFrame:
     """
     spark = rows.sparkSession
     folder = new_folder(spark, label)
-    rows.write.parquet(folder)
+    rows.write.options(**PARQUET_OPTIONS).parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 

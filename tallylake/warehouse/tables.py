@@ -59,3 +59,6 @@ SUSPICIOUS = TableSpec(
     receiver_type string, review_rank bigint""",
     restricted=True,
 )
+
+# These have a row for every transaction or customer. All others are orders of magnitude smaller.
+LARGE_TABLES = (TRANSACTIONS, FACT, CUSTOMER_MAP)

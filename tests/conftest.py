@@ -7,6 +7,7 @@ import pytest
 from tallylake.session import start_session
 from tallylake.sources.inputs import SCHEMAS
 from tallylake.sources.lake import Lake
+from tallylake.sources.scratch import tidy_scratch
 from tests import awkward
 from tests.support import AS_ON_A_CLUSTER, FAR_FROM_UTC, spark_settings, write_inputs
 
@@ -21,7 +22,8 @@ def spark():
     }
     session = start_session("tallylake-tests", "local[*]", options)
     session.sparkContext.setLogLevel("OFF")
-    return session
+    with tidy_scratch(session):
+        yield session
 
 
 @pytest.fixture(scope="session")

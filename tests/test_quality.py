@@ -7,14 +7,16 @@ from pyspark.sql import functions as F
 
 from tallylake.ingest.rates import BRONZE_RATES
 from tallylake.ingest.transactions import BRONZE
+from tallylake.operations.alerts import ALERTS
 from tallylake.plans.build import TYPE_LIST_INPUT, build_tables
+from tallylake.quality import checks
 from tallylake.quality.gates import GATE_RESULTS, GATE_VERDICTS, evaluate, run_gate
-from tallylake.quality.reconcile import layer_totals, report_breaks
+from tallylake.quality.reconcile import audit_layers, report_breaks
 from tallylake.quality.suites import LAYER_NAMES, gold_checks, silver_checks
 from tallylake.settings import DEVELOPMENT
 from tallylake.sources.lake import Lake
 from tallylake.warehouse import tables
-from tests.support import input_rows, raw_rate_rows, raw_rows, tuples, values
+from tests.support import assert_same_rows, input_rows, raw_rate_rows, raw_rows, tuples, values
 
 CENT = Decimal("0.01")
 
@@ -64,11 +66,19 @@ def test_a_warning_leaves_the_gate_open_and_a_failure_closes_it(clean, lake):
     assert lake[GATE_RESULTS].read().count() == 22
 
 
-def test_one_cent_or_an_empty_report_is_a_disagreement(clean):
+def test_one_cent_or_an_empty_report_is_a_critical_disagreement(clean, lake):
     layers = {name: clean[table] for table, name in LAYER_NAMES.items()}
     layers["agg_daily_by_type"] = layers["agg_daily_by_type"].withColumn("txn_value_usd", F.col("txn_value_usd") + CENT)
     layers["agg_daily_fraud"] = layers["agg_daily_fraud"].limit(0)
-    assert values(layer_totals(layers).where("not agrees"), "layer") == ["agg_daily_by_type", "agg_daily_fraud"]
+    assert values(audit_layers(layers, lake).where("not agrees"), "layer") == ["agg_daily_by_type", "agg_daily_fraud"]
+    assert values(lake[ALERTS].read(), "severity") == ["critical"]
+
+
+@pytest.mark.parametrize("broadcast_limit", [0, 10])
+def test_narrowing_down_by_hash_misses_no_repeat(spark, monkeypatch, broadcast_limit):
+    monkeypatch.setattr(checks, "MAX_BROADCAST_ROWS", broadcast_limit)
+    rows = spark.createDataFrame([(key,) for key in ("a", "A", "a", "a", "", "", None, None, "b")], "key string")
+    assert_same_rows(checks.repeated_values(checks.possibly_repeated(rows, "key"), "key"), [("a", 3), ("", 2)])
 
 
 def test_breaks_are_located_by_day_and_type(clean):

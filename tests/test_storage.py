@@ -9,9 +9,10 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from tallylake.sources.csv_exports import export_csv
+from tallylake.sources.filesystem import Location
 from tallylake.sources.inputs import from_records
 from tallylake.sources.lake import Lake, Table, TableSpec
-from tallylake.sources.scratch import new_folder
+from tallylake.sources.scratch import new_folder, stage, tidy_scratch
 from tests.support import assert_same_rows, data_files
 
 NOTES = TableSpec("test.notes", "id int, day date, version int", partition_by=("day",))
@@ -98,9 +99,16 @@ def stand_in_session(master, settings):
     return SimpleNamespace(conf=settings, sparkContext=context)
 
 
-def test_scratch_space_is_in_the_folder_that_the_cluster_names():
-    session = stand_in_session("yarn", {"spark.checkpoint.dir": "hdfs:///shared/"})
-    assert new_folder(session, "rows").startswith("hdfs:///shared/tallylake-")
+def test_scratch_space_is_in_the_folder_that_the_cluster_names(tmp_path):
+    session = stand_in_session("yarn", {"spark.checkpoint.dir": f"{tmp_path}/shared/"})
+    assert new_folder(session, "rows").startswith(f"{tmp_path}/shared/tallylake-")
+
+
+def test_tidying_removes_only_what_was_made_inside_the_block(spark):
+    kept = stage(spark.range(3), "kept")
+    with tidy_scratch(spark):
+        (passing_file,) = stage(spark.range(3, numPartitions=1), "passing").inputFiles()
+    assert kept.count() == 3 and not Location(spark, passing_file).exists()
 
 
 def test_a_cluster_without_a_shared_folder_is_refused():
