@@ -2,17 +2,17 @@
 
 The score is histogram-based (Goldstein and Dengel, 2012). A few traits of each transaction are put in
 coarse bins, and every trait adds the more, the rarer its bin is among transactions of the same type.
+A missing value adds nothing: it is a matter for the quality checks and would only crowd Risk's list.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallylake.functions.money import or_zero
 from tallylake.operators.ranking import top_per_key
 from tallylake.settings import TXN_TYPES
 from tallylake.sources.scratch import stage
 
-_UNKNOWN = -999
-
 
 def traits() -> dict[str, Column]:
     """Each trait as a small whole number. Even the widest, the amount, has fewer than 120 values."""
@@ -27,7 +27,7 @@ def traits() -> dict[str, Column]:
         "receiver_balance": F.when(F.abs(credited) == amount, 0).when(credited == 0, 1).when(credited != 0, 2),
         "receiver_type": (F.col("receiver_type") == "merchant").cast("int"),
     }
-    return {name: F.coalesce(value.cast("int"), F.lit(_UNKNOWN)) for name, value in bins.items()}
+    return {name: value.cast("int") for name, value in bins.items()}
 
 
 def anomaly_scores(transactions: DataFrame) -> DataFrame:
@@ -37,7 +37,7 @@ def anomaly_scores(transactions: DataFrame) -> DataFrame:
     shown = ["txn_id", "event_date", "event_ts", "txn_type", "amount_eur"]
     binned = transactions.select(*shown, peers.alias("peers"), *(value.alias(name) for name, value in traits().items()))
 
-    counts = binned.unpivot("peers", names, "trait", "bin").groupBy("peers", "trait", "bin").count()
+    counts = binned.unpivot("peers", names, "trait", "bin").dropna().groupBy("peers", "trait", "bin").count()
     commonest = F.max("count").over(Window.partitionBy("peers", "trait"))
     histograms = stage(counts.withColumn("rarity", F.ln(commonest / F.col("count"))), "histograms")
     for name in names:
@@ -45,7 +45,7 @@ def anomaly_scores(transactions: DataFrame) -> DataFrame:
         histogram = histograms.where(F.col("trait") == name).select("peers", "bin", "rarity")
         binned = binned.join(F.broadcast(histogram.toDF("peers", name, f"{name}_rarity")), ["peers", name], "left")
 
-    score = sum(F.col(f"{name}_rarity") for name in names)
+    score = sum(or_zero(f"{name}_rarity") for name in names)
     reasons = [F.struct(F.col(f"{name}_rarity").alias("rarity"), F.lit(name).alias("trait")) for name in names]
     return binned.select(*shown, score.alias("anomaly_score"), F.greatest(*reasons)["trait"].alias("main_reason"))
 

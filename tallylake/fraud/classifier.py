@@ -42,13 +42,17 @@ def features() -> dict[str, Column]:
     credited = F.col("receiver_balance_after") - F.col("receiver_balance_before")
     values = {
         "log_amount": F.log1p(F.abs(amount)),
+        "is_whole_thousands": amount % 1_000 == 0,
         "is_transfer": F.col("txn_type") == "TRANSFER",
         "at_night": F.hour("event_ts") < 6,
+        "early_or_late": F.hour("event_ts").isin(6, 7, 22, 23),
+        "share_of_balance": F.when(amount.between(0, before), F.try_divide(amount.cast("double"), before)),
         "takes_whole_balance": amount == before,
         "exceeds_balance": amount > before,
         "starts_empty": before == 0,
         "ends_empty": after == 0,
         "sender_books_differ": F.col("balance_mismatch"),
+        "receiver_starts_empty": F.col("receiver_balance_before") == 0,
         "receiver_books_differ": credited != amount,
     }
     return {name: or_zero(value.cast("double")) for name, value in values.items()}

@@ -86,10 +86,11 @@ def test_anomaly_scores_find_fraud_without_seeing_any_label(spark, medium_dir):
     assert area_under_roc(tuples(scores.join(transactions, "txn_id"), "is_fraud", "anomaly_score")) >= 0.85
 
 
-def test_planted_oddities_rank_first_with_their_reason(spark):
+def test_planted_oddities_rank_first_with_their_reason_and_missing_values_do_not(spark):
     usual = {"step": "13", "amount": "10", "oldbalanceorg": "9000", "newbalanceorig": "8990"}
     odd = [usual | {"step": "3"}, usual | {"step": "37", "amount": "8000", "newbalanceorig": "1000"}]
-    top = anomalies.most_unusual(silver_rows(spark, *[usual, usual | {"step": "37"}] * 30, *odd), per_day=1)
+    rows = silver_rows(spark, *[usual, usual | {"step": "37"}] * 30, *odd, usual | {"amount": None})
+    top = anomalies.most_unusual(rows, per_day=1)
     assert values(top.orderBy("event_date"), "main_reason") == ["hour", "amount"]
 
 
