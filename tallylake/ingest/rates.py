@@ -11,7 +11,6 @@ from tallylake.functions.parsing import iso_date, json_document, json_rate
 from tallylake.operators.ranking import latest_per_key
 from tallylake.settings import Settings
 from tallylake.sources.lake import Lake, TableSpec
-from tallylake.sources.scratch import stage
 
 BRONZE_RATES = TableSpec(
     "bronze.fx_rates",
@@ -54,15 +53,22 @@ def load_rates(
     a loaded date replaces the stored one, and all other dates stay. The end defaults to today.
     """
     table = lake[BRONZE_RATES]
+    table.recover()
     end = end or datetime.now(UTC).date()
     if start is None:
         latest = table.read().agg(F.max("rate_date")).first()[0]
         start = latest + timedelta(days=1) if latest else settings.first_rate_date
     if start > end:
         return []
-    loaded = stage(rates_by_date(responses, DateRange(start, end)), "rates")
-    table.replace_partitions(loaded)
-    return sorted(table.partitions_of(loaded))
+    # Were only some of the dates written, the next load would resume after the latest and miss the others.
+    return sorted(table.swap_in(rates_by_date(responses, DateRange(start, end))))
+
+
+def preview_backfill(raw_rates: DataFrame, responses: DataFrame, days: DateRange) -> DataFrame:
+    """The raw rates as a backfill of some days would leave them, without writing anything."""
+    loaded = rates_by_date(responses, days)
+    stored = raw_rates.withColumn("rate_date", iso_date(F.col("rate_date").cast("string")))
+    return stored.join(loaded, "rate_date", "left_anti").unionByName(loaded)
 
 
 def adopt_rates(raw_rates: DataFrame, lake: Lake) -> None:

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallylake.functions.dates import utc_date, utc_midnight
-from tallylake.operations.history import JOB, WHOLE_RUN, succeeded
+from tallylake.functions.money import total
+from tallylake.operations.history import JOB, LOAD_TRANSACTIONS, WHOLE_RUN, succeeded
 from tallylake.operators.ordered import OrderedGroups
 from tallylake.operators.timeseries import fill_days, trailing_median
 from tallylake.sources.scratch import stage
@@ -63,6 +64,33 @@ def late_loads(log: DataFrame, env: str = "prod", deadline: timedelta = timedelt
     )
 
 
+def daily_digest(log: DataFrame) -> DataFrame:
+    """One line per environment and day in place of a message per run: how the jobs ended and what they loaded.
+
+    A job counts as succeeded if any of its runs that day did. Retries report the same files again, so
+    each job contributes its largest load of the day and not their sum.
+    """
+    day = utc_date(F.col("started_at")).alias("run_date")
+    entries = log.select(*JOB, day, "run_id", "step", "status", "rows_out", "finished_at")
+    is_run, is_load = F.col("step") == WHOLE_RUN, F.col("step") == LOAD_TRANSACTIONS
+    jobs = (
+        entries.distinct()
+        .groupBy(*JOB, "run_date")
+        .agg(
+            F.count_if(is_run & ~succeeded()).alias("failed_runs"),
+            F.min(F.when(is_run & succeeded(), F.col("finished_at"))).alias("ready_at"),
+            F.max(F.when(is_load & succeeded(), F.col("rows_out"))).alias("rows_loaded"),
+        )
+    )
+    return jobs.groupBy("env", "run_date").agg(
+        F.count("*").alias("jobs_started"),
+        F.count("ready_at").alias("jobs_succeeded"),
+        F.sum("failed_runs").alias("failed_runs"),
+        total("rows_loaded").alias("rows_loaded"),
+        F.max("ready_at").alias("last_ready_at"),
+    )
+
+
 def volume_anomalies(transactions: DataFrame, days: int = 7, low: float = 0.5, high: float = 2.0) -> DataFrame:
     """Compare each day's count with the median of the `days` before: `low`, `high`, `normal` or `unknown`.
 

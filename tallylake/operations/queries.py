@@ -55,6 +55,11 @@ def late_load_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitors.late_loads(load(spark, data_dir, "run_log"))
 
 
+def daily_run_digest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One line per environment and day: jobs started and succeeded, failed runs and rows loaded."""
+    return monitors.daily_digest(load(spark, data_dir, "run_log"))
+
+
 def volume_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's transaction count, compared with the week before."""
     return monitors.volume_anomalies(silver_transactions(spark, data_dir))

@@ -6,10 +6,14 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallylake.functions.money import or_zero
+from tallylake.functions.outcomes import is_true
 from tallylake.ingest.transactions import with_stored_rows
+from tallylake.operators.ordered import OrderedGroups
 from tallylake.operators.reshape import rows_matching
-from tallylake.operators.skew import MAX_BROADCAST_ROWS
+from tallylake.operators.skew import MAX_BROADCAST_ROWS, skew_join
 from tallylake.settings import Settings
+from tallylake.sources.inputs import LINEAGE
 from tallylake.sources.scratch import stage
 
 Number = int | Decimal
@@ -100,6 +104,28 @@ def incomplete_loads(manifests: DataFrame, raw: DataFrame) -> DataFrame:
     return counted.select("source_sha256", "source_file", "total_rows", "stored_rows", reason.alias("reason"))
 
 
+def missing_rows(manifests: DataFrame, raw: DataFrame) -> DataFrame:
+    """Which rows of each file are not stored, as unbroken ranges from `first_row` to `last_row`.
+
+    Counting finds the files that lack any row, so only those have to be put in order.
+    """
+    numbers = raw.select(*LINEAGE).where(F.col("source_row") > 0)
+    stored = numbers.groupBy("source_sha256").agg(F.count("*").alias("count"), F.max("source_row").alias("highest"))
+    is_whole = (F.col("count") == F.col("highest")) & (F.col("highest") >= F.col("total_rows"))
+    doubtful = manifests.join(stored, "source_sha256", "left").where(~is_true(is_whole))
+    doubtful = stage(doubtful.select("source_sha256", "source_file", "total_rows"), "files")
+
+    present = skew_join(numbers, doubtful, ["source_sha256"], ["source_row"], table_rows=doubtful.count())
+    # A mark just past each file's end turns a missing tail into a gap like any other.
+    end_marks = doubtful.withColumn("source_row", F.col("total_rows") + 1)
+    marks = stage(present.where(F.col("source_row") <= F.col("total_rows")).unionByName(end_marks), "rows")
+    ordered = OrderedGroups.of(marks, ["source_sha256"], ["source_row"])
+    neighbours = ordered.look_back(nearest={"previous": F.col("source_row")}).rows()
+    first, last = or_zero("previous") + 1, F.col("source_row") - 1
+    gaps = {"first_row": first, "last_row": last, "row_count": last - first + 1}
+    return neighbours.where(first <= last).withColumns(gaps).select("source_sha256", "source_file", *gaps)
+
+
 def _value_counts(rows: DataFrame, column: str) -> DataFrame:
     values = rows.select(F.col(column).alias("bad_value")).where(F.col("bad_value").isNotNull())
     return values.groupBy("bad_value").agg(F.count("*").alias("row_count"))

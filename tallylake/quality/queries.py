@@ -113,6 +113,11 @@ def check_load_complete(spark: SparkSession, data_dir: str) -> DataFrame:
     return checks.incomplete_loads(load(spark, data_dir, "load_manifests"), load(spark, data_dir, "raw_transactions"))
 
 
+def check_missing_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ranges of rows that a file had, by its manifest, but that are not stored."""
+    return checks.missing_rows(load(spark, data_dir, "load_manifests"), load(spark, data_dir, "raw_transactions"))
+
+
 def reconcile_layers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts and totals of every stored layer from raw to the reports. A disagreement raises a critical alert."""
     lake, sources = Lake.scratch(spark), build.sources_in(spark, data_dir, only=[BRONZE, BRONZE_RATES])

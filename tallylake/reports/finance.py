@@ -83,3 +83,30 @@ def currency_totals(transactions: DataFrame, fx_rates: DataFrame, currencies: Se
         )
         .withColumn("month", month_label(F.col("month")))
     )
+
+
+def revision_impact(transactions: DataFrame, stored_rates: DataFrame, revised_rates: DataFrame) -> DataFrame:
+    """What revised exchange rates would do to the published USD totals, on the days whose rate differs.
+
+    Every transaction is converted again, so the difference is the exact one that a rebuild would show.
+    """
+
+    def usd(fx_rates: DataFrame, name: str) -> DataFrame:
+        return fx_rates.where(F.col("quote_currency") == "USD").select("rate_date", "rate").toDF("event_date", name)
+
+    def value_at(rate: str) -> Column:
+        return or_zero(F.sum(convert(F.col("amount_eur"), F.col(rate))))
+
+    both = usd(stored_rates, "stored_rate").join(usd(revised_rates, "revised_rate"), "event_date", "full")
+    # At most one row per calendar day.
+    changed = F.broadcast(both.where(~F.col("stored_rate").eqNullSafe(F.col("revised_rate"))))
+    days = (
+        transactions.join(changed, "event_date")
+        .groupBy("event_date", "stored_rate", "revised_rate")
+        .agg(
+            F.count("*").alias("txn_count"),
+            value_at("stored_rate").alias("stored_usd"),
+            value_at("revised_rate").alias("revised_usd"),
+        )
+    )
+    return days.withColumn("change_usd", (F.col("revised_usd") - F.col("stored_usd")).cast(MONEY_TOTAL))

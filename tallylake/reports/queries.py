@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tallylake.functions.dates import ALL_DAYS, DateRange
 from tallylake.functions.parsing import MONEY
+from tallylake.ingest.rates import preview_backfill
 from tallylake.operators.reshape import stack
 from tallylake.reports import access, finance, forecast, risk
 from tallylake.settings import DEVELOPMENT
@@ -79,6 +80,13 @@ def monthly_currency_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return finance.currency_totals(transactions, fx_rates, DEVELOPMENT.quote_currencies)
 
 
+def rate_revision_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """By how much each day's USD total would change if the newest fetched rates replaced the stored ones."""
+    backfilled = preview_backfill(load(spark, data_dir, "raw_rates"), load(spark, data_dir, "rate_responses"), ALL_DAYS)
+    stored, revised = warehouse.silver_fx_rates(spark, data_dir), silver.fx_rates(backfilled, DEVELOPMENT)
+    return finance.revision_impact(warehouse.silver_transactions(spark, data_dir), stored, revised)
+
+
 def cash_out_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly cash withdrawals for the rest of January 2025, forecast from its first 20 days."""
     training = DateRange(date(2025, 1, 1), date(2025, 1, 20))

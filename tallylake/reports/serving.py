@@ -54,6 +54,7 @@ REPORTS: dict[str, Callable[[Request], DataFrame]] = {
     "recent-runs": lambda ask: history.recent_runs(ask[history.RUN_LOG]),
     "run-steps": lambda ask: history.run_steps(ask[history.RUN_LOG], ask.run_id),
     "build-results": lambda ask: history.build_summaries(ask[history.CHECK_RESULTS]),
+    "daily-digest": lambda ask: monitors.daily_digest(ask[history.RUN_LOG]),
     "incidents": lambda ask: monitors.failure_incidents(ask[history.RUN_LOG]),
     "late-loads": lambda ask: monitors.late_loads(ask[history.RUN_LOG], ask.lake.env),
     "alerts": lambda ask: ask[alerts.ALERTS].drop("month").orderBy("raised_at", ascending=False),

@@ -5,6 +5,7 @@ executors, and every write but `append` can simply be repeated after the whole a
 """
 
 import re
+import secrets
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
@@ -49,7 +50,7 @@ class Table:
         self.spec = spec
         self.path = path
         self.schema = StructType.fromDDL(spec.columns)
-        self._merged_path = f"{path}/_merge/partitions"
+        self._swap_path = f"{path}/_swap/partitions"
 
     def exists(self) -> bool:
         """Whether the table has been written."""
@@ -88,7 +89,9 @@ class Table:
 
     def append(self, rows: DataFrame) -> None:
         """Add rows in new files."""
-        self._writer(rows, clustered=False).mode("append").save()
+        # Hadoop publishes all finished tasks of an attempt number, including those a killed job left behind.
+        attempt = {"mapreduce.job.application.attempt.id": 1 + secrets.randbits(30)}
+        self._writer(rows, clustered=False).options(**attempt).mode("append").save()
 
     def append_new(self, rows: DataFrame, keys: Sequence[str]) -> list:
         """Add the rows whose key is not stored yet, and return the partitions of all rows offered.
@@ -121,9 +124,6 @@ class Table:
 
         The changes must be unique by key, and a key must neither be null nor change its partition. With
         `newest_by`, a stored row stays unless the change sorts after it by these columns.
-
-        The merged partitions are saved in full before any stored one is touched. Should the
-        application die while they are swapped in, `recover` finishes the swap.
         """
         self.recover()
         changes = changes.to(self.schema).persist()
@@ -135,23 +135,40 @@ class Table:
                     merged = latest_per_key(stored.unionByName(changes), keys, newest_by)
                 else:
                     merged = _without(stored, changes, keys).unionByName(changes)
-                merged.write.options(**PARQUET_OPTIONS).parquet(self._merged_path, mode="overwrite")
-                self._pending_mark().touch()
+                self._prepare_swap(merged)
             elif touched:
                 self.replace_partitions(changes)
         finally:
             changes.unpersist()
         self.recover()
 
+    def swap_in(self, rows: DataFrame) -> list:
+        """Like `replace_partitions`, for a job that could not tell afterwards which partitions it got done.
+
+        The rows are saved in full before any stored partition is touched, as they are in `merge`. Should
+        the application then die, `recover` finishes the swap. Returns the partitions that were written.
+        """
+        self.recover()
+        self._prepare_swap(rows)
+        self.recover()
+        return self.partitions_of(self._prepared_rows())
+
     def recover(self) -> None:
-        """Swap in the merged partitions of the last `merge`, if that is still to be done."""
+        """Swap in the partitions that the last `merge` or `swap_in` saved, if that is still to be done."""
         mark = self._pending_mark()
         if mark.exists():
-            self.replace_partitions(self.spark.read.schema(self.schema).parquet(self._merged_path))
+            self.replace_partitions(self._prepared_rows())
             mark.rename_to("_APPLIED")
 
+    def _prepare_swap(self, rows: DataFrame) -> None:
+        rows.to(self.schema).write.options(**PARQUET_OPTIONS).parquet(self._swap_path, mode="overwrite")
+        self._pending_mark().touch()
+
+    def _prepared_rows(self) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(self._swap_path)
+
     def _pending_mark(self) -> Location:
-        return Location(self.spark, f"{self._merged_path}/_PENDING")
+        return Location(self.spark, f"{self._swap_path}/_PENDING")
 
     def _stored_folders(self, values: Iterable) -> list[str]:
         root = Location(self.spark, self.path)

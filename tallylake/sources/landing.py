@@ -50,7 +50,10 @@ class Landing:
 
     @classmethod
     def at(cls, spark: SparkSession, paths: Sequence[str]) -> "Landing":
-        """List and fingerprint the files at some paths. A file landed when it was last modified."""
+        """List and fingerprint the files at some paths. A file landed when it was last modified.
+
+        As everywhere in Spark, names that start with a dot or an underscore are not data and are passed over.
+        """
         listing = spark.read.text(list(paths), recursiveFileLookup=True).inputFiles()
         found = from_records(spark, [{"path": _as_scanned(uri)} for uri in listing], "path string")
         spread = found.repartition(max(1, min(len(listing), shuffle_tasks(spark))))

@@ -25,6 +25,7 @@ from tallylake.ingest.transactions import (
 from tallylake.operators import skew
 from tallylake.settings import DEVELOPMENT
 from tallylake.sources.inputs import SOURCE_COLUMNS
+from tallylake.sources.lake import Table
 from tallylake.sources.landing import Landing
 from tests.support import (
     HEADER,
@@ -181,6 +182,20 @@ def test_rates_are_stored_with_all_currencies_and_sorted_keys(lake):
     assert values(lake[BRONZE_RATES].read(), "rates_json") == ['{"CHF":0.5,"GBP":null,"USD":1.25}']
 
 
+def test_a_rate_load_that_died_after_its_last_date_leaves_no_gap(lake, monkeypatch):
+    def die_after_the_last_date(table, rows):
+        replace_partitions(table, rows.where("rate_date = '2025-01-03'"))
+        raise OSError("made-up crash")
+
+    answers = responses(lake.spark, {"2025-01-02": {"USD": 1}, "2025-01-03": {"USD": 1}})
+    replace_partitions = Table.replace_partitions
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(Table, "replace_partitions", die_after_the_last_date)
+        load_rates(answers, lake, DEVELOPMENT)
+    load_rates(answers, lake, DEVELOPMENT)
+    assert lake[BRONZE_RATES].read().count() == 2
+
+
 def test_a_rate_load_resumes_and_a_backfill_rewrites_only_its_dates(lake):
     days = [date(2024, 12, 22), date(2025, 1, 2), date(2025, 1, 3)]
     old, new = (responses(lake.spark, {str(day): {"USD": rate} for day in days}) for rate in (1, 2))

@@ -88,6 +88,14 @@ def test_append_new_adds_each_key_once_and_rewrites_nothing(lake):
     assert before < data_files(lake[NOTES])
 
 
+def test_what_a_killed_append_left_behind_is_not_published_by_the_next_one(lake):
+    rows = notes(lake, (1, MONDAY, 1))
+    finished_task = f"{lake[NOTES].path}/_temporary/0/task_202501010000_0001_m_000000"
+    rows.write.partitionBy("day").parquet(finished_task)
+    lake[NOTES].append_new(rows, ["id"])
+    assert_same_rows(lake[NOTES].read(), [(1, MONDAY, 1)])
+
+
 def test_restricted_tables_live_under_their_own_root(spark):
     secret = TableSpec("pii.names", "name string", restricted=True)
     assert Lake(spark, "/lake")[secret].path == "/lake/restricted/pii/names"
