@@ -20,8 +20,10 @@ from tallylake.fraud.labels import merge_labels, track_transactions
 from tallylake.functions.dates import DateRange
 from tallylake.ingest.rates import load_rates
 from tallylake.ingest.transactions import IncompleteLoad, load_files, unusable_files
+from tallylake.operations.history import close_runs
 from tallylake.plans.build import bronze_sources, build_tables, inventory
 from tallylake.plans.daily import DailyInputs, DailyRun
+from tallylake.plans.refresh import refresh_days
 from tallylake.profiling.files import profile_files
 from tallylake.quality.suites import gold_checks, silver_checks
 from tallylake.reports.access import ROLE_VIEWS
@@ -39,7 +41,7 @@ from tallylake.sources.scratch import tidy_scratch
 from tallylake.streaming.feeds import drain, read_feed
 from tallylake.streaming.jobs import JOBS
 from tallylake.warehouse.silver import UnreadableNumber
-from tallylake.warehouse.tables import TRANSACTIONS
+from tallylake.warehouse.tables import FX_RATES, TRANSACTIONS
 
 logger = logging.getLogger(__name__)
 
@@ -89,6 +91,18 @@ class Commands:
         self._deliver(inventory(self.lake, self.settings))
         return not failures
 
+    def refresh(self) -> bool:
+        """Bring the fact table and the live daily report up to date with a batch of raw rows."""
+        batch, fx_rates = read_as(self.spark, self.args.path, "raw_transactions"), self.lake[FX_RATES].read()
+        days = refresh_days(batch, fx_rates, self.lake, self.settings, self.args.batch_no)
+        logger.info("%d days were refreshed", len(days))
+        return True
+
+    def close_runs(self) -> bool:
+        """Log the runs that were killed as ended. Use this only while no job is running."""
+        self._deliver(close_runs(self.lake))
+        return True
+
     def merge_labels(self) -> bool:
         """Merge a batch of late fraud verdicts into the stored transactions."""
         track_transactions(self.lake[TRANSACTIONS].read(), self.lake)
@@ -181,6 +195,11 @@ def build_parser() -> ArgumentParser:
     option("--txn-types", required=True, help="the list of transaction types")
     option("--unchecked", action="store_true", help="run no checks, and keep unreadable numbers as null")
 
+    option = command(Commands.refresh, lake)
+    option("path", help="the raw rows")
+    option("--batch-no", required=True, type=int, help="number to note on the refreshed days")
+
+    command(Commands.close_runs, lake, output)
     command(Commands.merge_labels, lake)("path", help="the verdicts")
     command(Commands.merge_customers, lake)("path", help="the changes")
 
@@ -217,8 +236,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     parser = build_parser()
     args = parser.parse_args(argv)
     salt = os.environ.get(SALT_VARIABLE)
-    masks_ids = args.command in (Commands.daily_run, Commands.build, Commands.merge_customers, Commands.stream)
-    if masks_ids and args.env == "prod" and not salt:
+    masking = (Commands.daily_run, Commands.build, Commands.refresh, Commands.merge_customers, Commands.stream)
+    if args.command in masking and args.env == "prod" and not salt:
         parser.error(f"set {SALT_VARIABLE}: the development salt is public and must not mask real customers")
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")

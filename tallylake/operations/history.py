@@ -133,7 +133,8 @@ def run_steps(log: DataFrame, run_id: str | None = None) -> DataFrame:
     """The numbered steps of one run or, by default, of the latest run of every job."""
     if run_id is None:
         runs = log.where(F.col("step") == WHOLE_RUN).select(*JOB, "finished_at", "run_id")
-        steps = step_rows(log).join(latest_per_key(runs, JOB, ["finished_at", "run_id"]), "run_id", "left_semi")
+        latest = stage(latest_per_key(runs, JOB, ["finished_at", "run_id"]), "runs")
+        steps = step_rows(log).join(latest, "run_id", "left_semi")
     else:
         steps = step_rows(log).where(F.col("run_id") == run_id)
     return steps.select(

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallylake.functions.money import MONEY_TOTAL
 from tallylake.ingest.rates import BRONZE_RATES
-from tallylake.ingest.transactions import BRONZE, loaded_rows, raw_event_date
+from tallylake.ingest.transactions import BRONZE, loaded_rows, manifests, raw_event_date
 from tallylake.operators.reshape import stack
 from tallylake.quality.gates import Check, evaluate
 from tallylake.session import run_together
@@ -22,6 +22,7 @@ from tallylake.warehouse import gold, silver, tables
 Tables = Mapping[TableSpec, DataFrame]
 
 TYPE_LIST_INPUT = TableSpec("input.txn_types", SCHEMAS["txn_types"])
+_WELL_FILLED_FOLDER = 100_000
 _EUR_COLUMNS = {
     tables.TRANSACTIONS: "amount_eur",
     tables.FACT: "amount_eur",
@@ -96,8 +97,16 @@ def sources_in(spark: SparkSession, data_dir: str, only: Collection[TableSpec] |
 
 
 def bronze_sources(lake: Lake, type_list: DataFrame) -> Tables:
-    """The sources of a build, from what has been loaded into a lake."""
-    return {BRONZE: loaded_rows(lake), BRONZE_RATES: lake[BRONZE_RATES].read(), TYPE_LIST_INPUT: type_list}
+    """The sources of a build, from what has been loaded into a lake.
+
+    If bronze is made of small files, its split by day is left out. The build then groups the rows anew,
+    and does not pass the many files on to silver and gold.
+    """
+    raw = loaded_rows(lake)
+    rows_per_folder = manifests(lake).select(F.inline("day_rows")).agg(F.avg("row_count")).first()[0]
+    if (rows_per_folder or 0) < _WELL_FILLED_FOLDER:
+        raw = raw.drop("event_date")
+    return {BRONZE: raw, BRONZE_RATES: lake[BRONZE_RATES].read(), TYPE_LIST_INPUT: type_list}
 
 
 def build_tables(
@@ -121,7 +130,7 @@ def build_tables(
         inputs = build.tables
         if model.table == tables.TRANSACTIONS:
             inputs = inputs | {BRONZE: _grouped_by_day(inputs[BRONZE], settings)}
-        return lake[model.table].replace(model.rows(inputs), clustered=True)
+        return lake[model.table].replace(model.rows(inputs), clustered=model.table in tables.LARGE_TABLES)
 
     for tier in _needed_for(only, tiers(settings, strict)):
         trusted = build.tables.keys() - doubtful
@@ -175,7 +184,7 @@ def inventory(lake: Lake, settings: Settings) -> DataFrame:
 def _grouped_by_day(raw: DataFrame, settings: Settings) -> DataFrame:
     """Raw rows with few days in each task, so that silver and the fact are written without a shuffle.
 
-    Bronze is stored that way. Rows from elsewhere are shuffled now, before hashing triples their size.
+    Rows that come with their day are stored that way. Others are shuffled now, before hashes widen them.
     """
     if "event_date" in raw.columns:
         return raw

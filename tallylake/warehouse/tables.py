@@ -57,6 +57,7 @@ SUSPICIOUS = TableSpec(
     """review_date date, event_ts timestamp_ntz, txn_id string, txn_type string, amount_eur decimal(18,2),
     amount_usd decimal(18,2), rule_outcome string, sender_customer_id string, receiver_id string,
     receiver_type string, review_rank bigint""",
+    partition_by=("review_date",),
     restricted=True,
 )
 

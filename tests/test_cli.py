@@ -9,11 +9,13 @@ from tallylake.cli import main
 from tallylake.customers.changes import current_customers
 from tallylake.fraud.labels import LABELED
 from tallylake.operations.alerts import ALERTS
+from tallylake.operations.history import append_to_log
+from tallylake.plans.refresh import CURRENT_DAILY_BY_TYPE
 from tallylake.reports.serving import REPORTS
 from tallylake.settlement.reconcile import BREAKS
 from tallylake.streaming.cards import CLEAN_PAYMENTS
-from tests.site import Site
-from tests.support import at, csv_line, sha256, tuples, values, write_parquet
+from tests.installation import Site
+from tests.support import at, csv_line, input_rows, raw_records, sha256, tuples, values, write_parquet
 
 PAYMENT = {"payment_id": 1, "event_ts": at("2025-01-02"), "amount_eur": Decimal(4), "status": "approved"}
 
@@ -85,6 +87,19 @@ def test_a_stream_catches_up_and_stops(site, tmp_path):
     assert values(site.lake[CLEAN_PAYMENTS].read(), "amount_usd") == [6]
 
 
+def test_a_batch_is_refreshed_and_a_killed_run_is_closed(spark, tmp_path):
+    site = Site(spark, tmp_path)
+    batch = write_parquet(tmp_path / "batch", "raw_transactions", raw_records([{}, {}]))
+    assert site.command("refresh", batch, "--batch-no", 7) == 0
+    assert tuples(site.lake[CURRENT_DAILY_BY_TYPE].read(), "txn_count", "refreshed_by") == [(2, 7)]
+
+    step = dict(run_id="r1", job_name="daily_run", env="dev", step="transactions_to_bronze", status="success")
+    times = dict(started_at=at("2025-01-01T06:00"), finished_at=at("2025-01-01T06:01"))
+    append_to_log(input_rows(spark, "run_log", [step | times]), site.lake)
+    assert site.command("close-runs") == 0
+    assert site.log("status") == [("success",), ("failed",)]
+
+
 def test_profiles_cover_the_accepted_files_together(spark, tmp_path):
     site = Site(spark, tmp_path)
     site.land("a.csv", csv_line(), csv_line(amount="10"))

@@ -8,15 +8,16 @@ from tallylake.cli import SALT_VARIABLE
 from tallylake.ingest.transactions import BRONZE
 from tallylake.operations.alerts import ALERTS
 from tallylake.operations.history import CHECK_RESULTS
-from tallylake.plans import queries
+from tallylake.plans import build, queries
 from tallylake.plans.refresh import CURRENT_DAILY_BY_TYPE, refresh_days
 from tallylake.settings import DEVELOPMENT
 from tallylake.warehouse import silver, tables
-from tests.site import Site
+from tests.installation import Site
 from tests.support import (
     assert_same_rows,
     csv_line,
     data_files,
+    input_rows,
     raw_rate_rows,
     raw_rows,
     select_from,
@@ -118,6 +119,18 @@ def test_each_environment_runs_on_its_own_files(spark, small_dir):
     }
 
 
+@pytest.mark.parametrize("well_filled, silver_files", [(1, 3), (2, 1)])
+def test_small_bronze_files_are_gathered_and_large_ones_are_not_shuffled(site, monkeypatch, well_filled, silver_files):
+    monkeypatch.setattr(build, "_WELL_FILLED_FOLDER", well_filled)
+    for amount in "123":
+        site.land(f"{amount}.csv", csv_line(amount=amount))
+    assert site.command("load-transactions", site.folder / "landing") == 0
+    sources = build.bronze_sources(site.lake, input_rows(site.lake.spark, "txn_types", []))
+    built = build.build_tables(sources, site.lake, DEVELOPMENT, only=[tables.TRANSACTIONS])
+    assert sorted(values(built.tables[tables.TRANSACTIONS], "amount_eur")) == [1, 2, 3]
+    assert len(data_files(site.lake[tables.TRANSACTIONS])) == silver_files
+
+
 def test_a_refresh_writes_only_the_days_of_its_batch(lake):
     fx_rates = silver.fx_rates(raw_rate_rows(lake.spark, {"2025-01-01": '{"USD": 2}'}), DEVELOPMENT)
     raw = raw_rows(lake.spark, {}, {"step": "25"}, {"step": "26"})
