@@ -1,15 +1,18 @@
 -- uses: rule_inputs
-with candidates as (
-    select *, count(*) filter (is_fraud) over (partition by period) as all_fraud
+with amounts as (
+    select period, amount_eur as threshold_eur, count(*) filter (is_fraud) as fraud, count(*) - fraud as honest
     from rule_inputs
-    qualify is_candidate
-)
-select distinct
+    where is_candidate
+    group by period, amount_eur
+),
+totals as (select period, count(*) filter (is_fraud) as all_fraud from rule_inputs group by period)
+select
     period,
-    amount_eur as threshold_eur,
-    count(*) filter (is_fraud) over larger as caught,
-    count(*) filter (is_fraud is not true) over larger as false_alarms,
+    threshold_eur,
+    cast(sum(fraud) over from_the_top - fraud as bigint) as caught,
+    cast(sum(honest) over from_the_top - honest as bigint) as false_alarms,
     100 * caught / nullif(all_fraud, 0) as catch_rate_pct,
     100 * caught / nullif(caught + false_alarms, 0) as precision_pct
-from candidates
-window larger as (partition by period order by amount_eur groups between 1 following and unbounded following)
+from amounts
+join totals using (period)
+window from_the_top as (partition by period order by threshold_eur desc)

@@ -1,12 +1,23 @@
 -- uses: dim_date, dim_txn_type, fact_transactions, agg_daily_fraud, agg_rule_performance
 -- uses: rpt_suspicious_transactions, reconcile_layers
-with key_columns (table_name, column_name, keys) as (
-    select 'dim_date', 'date_key', list(cast(date_key as varchar)) from dim_date
-    union all select 'dim_txn_type', 'txn_type', list(txn_type) from dim_txn_type
-    union all select 'fact_transactions', 'txn_id', list(txn_id) from fact_transactions
-    union all select 'agg_daily_fraud', 'event_date', list(cast(event_date as varchar)) from agg_daily_fraud
-    union all select 'agg_rule_performance', 'week_start', list(cast(week_start as varchar)) from agg_rule_performance
-    union all select 'rpt_suspicious_transactions', 'txn_id', list(txn_id) from rpt_suspicious_transactions
+with key_columns (table_name, column_name) as (
+    values
+        ('dim_date', 'date_key'), ('dim_txn_type', 'txn_type'), ('fact_transactions', 'txn_id'),
+        ('agg_daily_fraud', 'event_date'), ('agg_rule_performance', 'week_start'),
+        ('rpt_suspicious_transactions', 'txn_id')
+),
+key_values (table_name, key_value) as (
+    select 'dim_date', cast(date_key as varchar) from dim_date
+    union all select 'dim_txn_type', txn_type from dim_txn_type
+    union all select 'fact_transactions', txn_id from fact_transactions
+    union all select 'agg_daily_fraud', cast(event_date as varchar) from agg_daily_fraud
+    union all select 'agg_rule_performance', cast(week_start as varchar) from agg_rule_performance
+    union all select 'rpt_suspicious_transactions', txn_id from rpt_suspicious_transactions
+),
+key_counts as (
+    select *
+    from key_columns
+    left join (select *, count(*) as copies from key_values group by all) using (table_name)
 ),
 on_fact as (
     select
@@ -20,10 +31,9 @@ on_fact as (
     from fact_transactions
 ),
 counted (table_name, check_name, found) as (
-    select table_name, 'not_null.' || column_name, len(keys) - list_count(keys) from key_columns
+    select table_name, 'not_null.' || column_name, max(copies) filter (key_value is null) from key_counts group by all
     union all
-    select table_name, 'unique.' || column_name, len(list_filter(map_values(list_histogram(keys)), lambda n: n > 1))
-    from key_columns
+    select table_name, 'unique.' || column_name, count(key_value) filter (copies > 1) from key_counts group by all
     union all
     select 'dim_txn_type', 'accepted.direction', count(distinct direction)
     from dim_txn_type where direction not in ('in', 'out')
