@@ -19,7 +19,7 @@ from tallylake.customers.changes import merge_changes
 from tallylake.fraud.labels import merge_labels, track_transactions
 from tallylake.functions.dates import DateRange
 from tallylake.ingest.rates import load_rates
-from tallylake.ingest.transactions import IncompleteLoad, load_files, unusable_files
+from tallylake.ingest.transactions import IncompleteLoad, load_files, unusable_files, withdraw_file
 from tallylake.operations.history import close_runs
 from tallylake.plans.build import bronze_sources, build_tables, inventory
 from tallylake.plans.daily import DailyInputs, DailyRun
@@ -73,6 +73,12 @@ class Commands:
         self._deliver(report.drop("day_rows").orderBy("file_name"))
         return unusable_files(report).isEmpty()
 
+    def withdraw_file(self) -> bool:
+        """Keep a loaded file out of all later builds. Fails if no such file is loaded."""
+        was_loaded = withdraw_file(self.args.sha256, self.lake)
+        logger.info("The file was withdrawn" if was_loaded else "No loaded file has this digest")
+        return was_loaded
+
     def load_rates(self) -> bool:
         """Load new exchange rates into bronze, or with --start backfill a range of dates."""
         responses = read_as(self.spark, self.args.path, "rate_responses")
@@ -186,6 +192,8 @@ def build_parser() -> ArgumentParser:
     option("paths", nargs="+", help="files, folders or patterns")
     option("--force", action="store_true", help="also reload files that were loaded before")
 
+    command(Commands.withdraw_file, lake)("sha256", help="digest of the file")
+
     option = command(Commands.load_rates, lake)
     option("path", help="landed answers of the rate service")
     option("--start", help="default: the day after the latest stored date", **day)

@@ -119,6 +119,23 @@ def parse_files(landing: Landing, settings: Settings) -> ParsedFiles:
     return ParsedFiles(_describe_files(landing.files, tallies), numbered.drop("split", "position", "shift", "defect"))
 
 
+def withdraw_file(source_sha256: str, lake: Lake) -> bool:
+    """Take a file's manifest away, so that a corrected export can stand in for it. Tells whether it had one.
+
+    Its rows stay in bronze for the record, but no build reads them any more.
+    """
+    table, is_withdrawn = lake[MANIFESTS], F.col("source_sha256") == source_sha256
+    table.recover()
+    buckets = table.partitions_of(table.read().where(is_withdrawn))
+    for bucket in buckets:
+        others = table.read_partitions([bucket]).where(~is_withdrawn)
+        if others.isEmpty():
+            table.replace_partition(bucket, from_records(lake.spark, [], MANIFESTS.columns))
+        else:
+            table.swap_in(others)
+    return bool(buckets)
+
+
 def raw_event_date(settings: Settings) -> Column:
     """The day of a raw row, from its `step` text."""
     return step_date(whole_number(F.col("step")), settings.anchor)

@@ -28,7 +28,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     Uses randomised contraction (Bögeholz, Brand and Todor, 2020). In each pass every node joins the
     member of its neighbourhood that has the smallest hash, and the graph of those leaders is the next
-    pass's input. It shrinks by a constant factor, so a chain of n nodes takes about log n passes.
+    pass's input. It loses a steady share of its nodes, so a chain of n takes about log n passes.
     """
     remaining = stage(_undirected(edges), "edges")
     hubs = HotKeys.measure(_both_ways(remaining), ["src"])

@@ -8,6 +8,7 @@ import pytest
 from tallylake.cli import main
 from tallylake.customers.changes import current_customers
 from tallylake.fraud.labels import LABELED
+from tallylake.ingest import transactions
 from tallylake.operations.alerts import ALERTS
 from tallylake.operations.history import append_to_log
 from tallylake.plans.refresh import CURRENT_DAILY_BY_TYPE
@@ -100,6 +101,20 @@ def test_a_batch_is_refreshed_and_a_killed_run_is_closed(spark, tmp_path):
     assert site.log("status") == [("success",), ("failed",)]
 
 
+def test_a_withdrawn_file_stays_in_bronze_but_is_read_no_more(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(transactions, "_MANIFEST_BUCKETS", 1)
+    site = Site(spark, tmp_path)
+    site.land("a.csv", csv_line(amount="1"))
+    site.land("b.csv", csv_line(amount="2"))
+    first, second = (sha256((tmp_path / "landing" / name).read_text()) for name in ("a.csv", "b.csv"))
+    assert site.command("load-transactions", tmp_path / "landing") == 0
+
+    assert [site.command("withdraw-file", first) for _ in range(2)] == [0, 1]
+    assert values(transactions.loaded_rows(site.lake), "amount") == ["2"]
+    assert site.command("withdraw-file", second) == 0
+    assert transactions.loaded_rows(site.lake).isEmpty() and site.lake[transactions.BRONZE].read().count() == 2
+
+
 def test_profiles_cover_the_accepted_files_together(spark, tmp_path):
     site = Site(spark, tmp_path)
     site.land("a.csv", csv_line(), csv_line(amount="10"))
