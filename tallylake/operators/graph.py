@@ -1,24 +1,22 @@
 """Graph algorithms as repeated joins and aggregations.
 
-Edges have the columns `src` and `dst`, which hold non-empty text. Hubs are salted on every join, and
-progress is written to scratch space so that plans stay short and a lost executor costs little.
+Edges have the columns `src` and `dst`, which hold IDs that are neither null nor empty. Hubs are salted on every
+join, and progress is written to scratch space so that plans stay short and a lost executor costs little.
 """
 
 import itertools
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
-import pyarrow as pa
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallylake.operators.ranking import latest_per_key
-from tallylake.operators.skew import SALT, HotKeys, skew_join
+from tallylake.operators.skew import MAX_BROADCAST_ROWS, SALT, HotKeys, skew_join
 from tallylake.session import shuffle_tasks
 from tallylake.sources.scratch import new_folder, stage
 
-_MAX_EDGES_IN_LAST_PASS = 500_000
 _STEPS_BETWEEN_STAGES = 5
 _RESTART = ""
 
@@ -28,22 +26,19 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     Uses randomised contraction (Bögeholz, Brand and Todor, 2020). In each pass every node joins the
     member of its neighbourhood that has the smallest hash, and the graph of those leaders is the next
-    pass's input. It loses a steady share of its nodes, so a chain of n takes about log n passes.
+    pass's input, until no edge is left. It loses a steady share of its nodes, so a chain of n takes
+    about log n passes.
     """
     remaining = stage(_undirected(edges), "edges")
-    hubs = HotKeys.measure(_both_ways(remaining), ["src"])
-    # The many last passes over a nearly empty graph would cost more to schedule than to run.
-    leftover = min(hubs.row_count // 2 // shuffle_tasks(edges.sparkSession), _MAX_EDGES_IN_LAST_PASS)
     passes = []
-    while hubs.row_count // 2 > leftover:
-        leaders = stage(_choose_leaders(remaining, seed=len(passes)), "leaders")
+    while (hubs := HotKeys.measure(_both_ways(remaining), ["src"])).row_count:
+        leaders = stage(_choose_leaders(remaining, pass_no=len(passes)), "leaders")
         passes.append((leaders, hubs))
         remaining = stage(_merge_followers(remaining, leaders, hubs), "edges")
-        hubs = HotKeys.measure(_both_ways(remaining), ["src"])
 
-    labels = _label_leftover(remaining)
+    labels = remaining.toDF("node", "component")
     for leaders, hubs in reversed(passes):
-        followed = hubs.join(leaders, labels.withColumnRenamed("node", "leader"), ["leader"], ["node"], "left")
+        followed = _look_up(leaders, labels.toDF("leader", "component"), hubs)
         labels = followed.select("node", F.coalesce("component", "leader").alias("component"))
     return labels
 
@@ -58,40 +53,28 @@ def _both_ways(edges: DataFrame) -> DataFrame:
     return edges.select(F.inline(F.array(F.struct("src", "dst"), back)))
 
 
-def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
+def _choose_leaders(edges: DataFrame, pass_no: int) -> DataFrame:
+    """In every second pass no node may lead itself, which merges all spokes of a hub at once."""
+
     def ticket(end: str) -> Column:
-        return F.struct(F.xxhash64(F.lit(seed), end).alias("hash"), F.col(end).alias("node"))
+        return F.struct(F.xxhash64(F.lit(pass_no), end).alias("hash"), F.col(end).alias("node"))
 
-    best = _both_ways(edges).groupBy("src").agg(F.min(ticket("dst")).alias("best"))
-    return best.select(F.col("src").alias("node"), F.least("best", ticket("src"))["node"].alias("leader"))
+    offer = ticket("dst") if pass_no % 2 else F.least(ticket("src"), ticket("dst"))
+    return _both_ways(edges).groupBy("src").agg(F.min(offer)["node"]).toDF("node", "leader")
 
 
 def _merge_followers(edges: DataFrame, leaders: DataFrame, hubs: HotKeys) -> DataFrame:
     for end in ("src", "dst"):
-        edges = hubs.join(edges, leaders.toDF(end, f"{end}_leader"), [end], ["src", "dst"], "inner")
+        edges = _look_up(edges, leaders.toDF(end, f"{end}_leader"), hubs)
     return _undirected(edges.select(F.col("src_leader").alias("src"), F.col("dst_leader").alias("dst")))
 
 
-def _label_leftover(edges: DataFrame) -> DataFrame:
-    """Union-find over the counted remainder, which is no larger than one task's share of the input."""
-
-    def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parents = {}
-
-        def root(node: str) -> str:
-            while parents.setdefault(node, node) != node:
-                parents[node] = parents[parents[node]]
-                node = parents[node]
-            return node
-
-        for batch in batches:
-            for src, dst in zip(batch["src"].to_pylist(), batch["dst"].to_pylist()):
-                parents[root(src)] = root(dst)
-        if nodes := list(parents):
-            yield pa.record_batch({"node": nodes, "component": [root(node) for node in nodes]})
-
-    # Which member names a component depends on row order, so the choice is written down once.
-    return stage(edges.coalesce(1).mapInArrow(label, "node string, component string"), "labels")
+def _look_up(rows: DataFrame, by_node: DataFrame, hubs: HotKeys) -> DataFrame:
+    """Left-join a table whose first column holds nodes, each at most once, of the graph that `hubs` has counted."""
+    key = by_node.columns[:1]
+    if hubs.row_count <= MAX_BROADCAST_ROWS:
+        return rows.join(F.broadcast(by_node), key, "left")
+    return hubs.join(rows, by_node, key, rows.columns, "left")
 
 
 def earliest_arrivals(edges: DataFrame, starts: DataFrame, plain_passes: int = 12) -> DataFrame:
