@@ -1,23 +1,22 @@
-"""The ready-made queries by name. Each is a function of a session and a folder of input tables."""
+"""The ready-made banking queries by name. Each is a function of a session and a folder of input tables."""
 
 import inspect
-import pkgutil
 from collections.abc import Callable
 from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
 
-import tallylake
-
 Query = Callable[[SparkSession, str], DataFrame]
 
+_PACKAGES = "customers fraud ingest operations plans profiling quality reports settlement streaming warehouse".split()
+
 
 def all_queries() -> dict[str, Query]:
-    """The public functions of every package's `queries` module."""
+    """The public functions of each package's `queries` module."""
     found = {}
-    for package in pkgutil.walk_packages(tallylake.__path__, "tallylake."):
-        if package.name.endswith(".queries"):
-            for name, function in inspect.getmembers(import_module(package.name), inspect.isfunction):
-                if function.__module__ == package.name and not name.startswith("_"):
-                    found[name] = function
+    for package in _PACKAGES:
+        module = import_module(f"tallylake.{package}.queries")
+        for name, function in inspect.getmembers(module, inspect.isfunction):
+            if function.__module__ == module.__name__ and not name.startswith("_"):
+                found[name] = function
     return found
