@@ -9,16 +9,18 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallylake.operators.ranking import latest_per_key
+from tallylake.operators.reshape import union_all
 from tallylake.operators.skew import MAX_BROADCAST_ROWS, SALT, HotKeys, skew_join
 from tallylake.session import shuffle_tasks
-from tallylake.sources.scratch import new_folder, stage
+from tallylake.sources.scratch import stage
 
 _STEPS_BETWEEN_STAGES = 5
 _RESTART = ""
+_PATH = ("src", "dst", "departs", "arrives", "length", "landmark", "is_open")
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -77,61 +79,73 @@ def _look_up(rows: DataFrame, by_node: DataFrame, hubs: HotKeys) -> DataFrame:
     return hubs.join(rows, by_node, key, rows.columns, "left")
 
 
-def earliest_arrivals(edges: DataFrame, starts: DataFrame, plain_passes: int = 12) -> DataFrame:
+def earliest_arrivals(edges: DataFrame, starts: DataFrame) -> DataFrame:
     """Follow paths on which `time` never goes back, beginning with the edges in `starts`.
 
     Returns each reached `node` with the earliest `time` and the fewest `hops` of any path to it.
 
-    The search is breadth first. A node is visited again only by a path that is earlier or shorter than
-    each one before, so the search ends by itself, also on cycles. If it is still going after
-    `plain_passes`, it also takes shortcuts whose length doubles with every pass. They change no result,
-    but a chain of n edges then needs about log n passes instead of n.
+    A node keeps only the visits that no other beats in both time and hops. Each pass extends the new visits
+    by every edge, which makes the result exact and ends the search, also on cycles. It also extends all
+    visits by `_shortcuts`, so that a long trail needs far fewer passes than it has hops.
     """
-    spark = edges.sparkSession
-    folder = new_folder(spark, "visits")
-    links = edges.select("src", "dst", F.col("time").alias("departs"), F.col("time").alias("arrives")).distinct()
-    links = stage(links.withColumn("length", F.lit(1)), "links")
-    arrivals = _earliest(starts.select(F.col("dst").alias("src"), F.lit(1).alias("hops"), "time"))
-    shortcuts = _doubling_shortcuts(links)
+    links = edges.where(F.col("src") != F.col("dst")).select("src", "dst", F.col("time").alias("departs")).distinct()
+    links = stage(links.withColumns({"arrives": F.col("departs"), "length": F.lit(1).cast("long")}), "links")
+    first = starts.select(F.col("dst").alias("src"), F.lit(1).cast("long").alias("hops"), "time")
+    visits = stage(_unbeaten(first.withColumn("is_new", F.lit(True))), "visits")
+    shortcuts = _shortcuts(links)
     with _adjacency(links) as links_from:
-        for number in itertools.count(1):
-            numbered = arrivals.withColumn("pass_no", F.lit(number))
-            numbered.write.mode("append").parquet(folder)
-            visits = spark.read.schema(numbered.schema).parquet(folder)
-            frontier = visits.where(F.col("pass_no") == number)
-            if frontier.isEmpty():
-                return visits.groupBy("src").agg(F.min("time"), F.min("hops")).toDF("node", "time", "hops")
-            trips = links_from(frontier)
-            if number > plain_passes:
-                trips = trips.unionByName(visits.join(next(shortcuts), "src"))
-            arrivals = _improvements(trips, visits)
-
-
-def _earliest(arrivals: DataFrame) -> DataFrame:
-    return arrivals.groupBy("src", "hops").agg(F.min("time").alias("time"))
-
-
-def _improvements(trips: DataFrame, visits: DataFrame) -> DataFrame:
-    """Where visits lead along their links, unless a known visit got there as early and in as few hops."""
-    taken = trips.where(F.col("departs") >= F.col("time"))
-    offers = _earliest(taken.select("dst", F.col("hops") + F.col("length"), "arrives").toDF("src", "hops", "time"))
-    known = visits.select("src", "hops", "time").toDF("node", "known_hops", "known_time")
-    as_good = [F.col("node") == F.col("src"), *(F.col(f"known_{name}") <= F.col(name) for name in ("hops", "time"))]
-    return offers.join(known, as_good, "left_anti")
-
-
-def _doubling_shortcuts(links: DataFrame) -> Iterator[DataFrame]:
-    """Paths of 2, 4, 8 and more links, and again from 2 when none is left. No node starts more than one."""
-    one_per_node = stage(latest_per_key(links, ["src"], ["departs", "dst"]), "links")
-    paths = one_per_node
+        while not (frontier := visits.where("is_new")).isEmpty():
+            trips = union_all([links_from(frontier), visits.join(next(shortcuts), "src")])
+            taken = trips.where(F.col("departs") >= F.col("time"))
+            offers = taken.select("dst", F.col("hops") + F.col("length"), "arrives", F.lit(True))
+            visits = stage(_unbeaten(visits.withColumn("is_new", F.lit(False)).union(offers)), "visits")
+    return visits.groupBy("src").agg(F.min("time"), F.min("hops").cast("int")).toDF("node", "time", "hops")
+
+
+def _unbeaten(visits: DataFrame) -> DataFrame:
+    """Each node's visits that are earlier than all with fewer hops. Of two equal ones, the old one stays."""
+    best = visits.groupBy("src", "hops").agg(F.min(F.struct("time", "is_new")).alias("best"))
+    fewer_hops = Window.partitionBy("src").orderBy("hops").rowsBetween(Window.unboundedPreceding, -1)
+    compared = best.withColumn("to_beat", F.min("best.time").over(fewer_hops))
+    unbeaten = compared.where(F.col("to_beat").isNull() | (F.col("best.time") < F.col("to_beat")))
+    return unbeaten.select("src", "hops", "best.*")
+
+
+def _shortcuts(links: DataFrame) -> Iterator[DataFrame]:
+    """Ever longer paths, at most one from each node, found by pointer jumping.
+
+    Every node picks one link that leads on, and paths then double until none can grow. After that they start
+    again from single links, each node now picking the one behind which the longest path was found. A choice
+    that led into a side branch is so corrected.
+    """
+    last_departures = links.groupBy("src").agg(F.max("departs")).toDF("dst", "last_departure")
+    onward = skew_join(links, last_departures, ["dst"], ["src"]).where(F.col("last_departure") >= F.col("arrives"))
+    onward = stage(onward.withColumns({"landmark": F.xxhash64("src"), "is_open": F.lit(True)}), "links")
+    hubs = HotKeys.measure(onward, ["dst"])
+    rated = onward.withColumn("reach", F.lit(0))
     while True:
-        second_legs = paths.select(F.col("src").alias("dst"), F.struct(*paths.columns).alias("then"))
-        connected = skew_join(paths, second_legs, ["dst"], ["src"]).where(F.col("then.departs") >= F.col("arrives"))
-        doubled = connected.select("src", "then.dst", "departs", "then.arrives", (F.col("length") * 2).alias("length"))
-        paths = stage(doubled, "shortcuts")
-        yield paths
-        if paths.isEmpty():
-            paths = one_per_node
+        paths = stage(latest_per_key(rated, ["src"], ["reach", "departs", "dst"]).select(*_PATH), "shortcuts")
+        while (ends := HotKeys.measure(paths.where("is_open"), ["dst"])).row_count:
+            paths = stage(_doubled(paths, ends), "shortcuts")
+            yield paths
+        if not hubs.row_count:
+            yield from itertools.repeat(paths)
+        rated = hubs.join(onward, paths.select("src", "length").toDF("dst", "reach"), ["dst"], ["src"], "left")
+
+
+def _doubled(paths: DataFrame, ends: HotKeys) -> DataFrame:
+    """Continue each open path with the one that starts at its end, or close it.
+
+    A path's `landmark` is the smallest hash of its nodes. Two legs with the same one run in a circle.
+    """
+    second_legs = paths.select(F.col("src").alias("dst"), F.struct(*_PATH).alias("then"))
+    legs = ends.join(paths.where("is_open"), second_legs, ["dst"], ["src"], "left")
+    goes_on = (F.col("then.departs") >= F.col("arrives")) & (F.col("then.landmark") != F.col("landmark"))
+    length = (F.col("length") + F.col("then.length")).alias("length")
+    landmark = F.least("landmark", "then.landmark").alias("landmark")
+    longer = F.struct("src", "then.dst", "departs", "then.arrives", length, landmark, "then.is_open")
+    grown = F.when(goes_on, longer).otherwise(F.struct(*_PATH).withField("is_open", F.lit(False)))
+    return legs.select(grown.alias("path")).select("path.*").unionByName(paths.where(~F.col("is_open")))
 
 
 def personalised_page_rank(edges: DataFrame, nodes: DataFrame, damping: float, steps: int) -> DataFrame:

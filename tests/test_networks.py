@@ -1,5 +1,6 @@
 """The graph jobs against brute force, on chains, cycles, hubs and odd IDs."""
 
+import random
 from collections import Counter, defaultdict
 
 import pytest
@@ -7,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tallylake.definitions import statement
 from tallylake.fraud import networks, queries
+from tallylake.operators import graph
 from tallylake.operators.graph import connected_components, earliest_arrivals
 from tests.support import assert_same_rows, raw_rows, run_sql, tuples
 
@@ -63,10 +65,43 @@ def test_shortcuts_cover_a_long_trail_without_changing_it(spark, as_on_a_cluster
     into_a_hub = [(f"C{number}", "A5", 1) for number in range(150)]
     moves = [*chain, bypass, too_early, way_back, *into_a_hub]
     edges = spark.createDataFrame(moves, "src string, dst string, time int")
-    found = earliest_arrivals(edges, edges.where("src = 'A0'"), plain_passes=0)
+    found = earliest_arrivals(edges, edges.where("src = 'A0'"))
     assert_same_rows(found, search_trails(moves, chain[:1]))
 
 
+def branching_trail(hops, branch_length):
+    """A fraud, and then a chain from each of whose accounts a later transfer leads into a side branch."""
+    moves = [("V", "C0", 1)]
+    for hop in range(hops):
+        branch = [f"C{hop}", *(f"D{hop}.{depth}" for depth in range(branch_length))]
+        moves += [(f"C{hop}", f"C{hop + 1}", hop + 1), *((*pair, hop + 2) for pair in zip(branch, branch[1:]))]
+    return moves
+
+
+def test_dead_ends_and_cycles_within_one_step_do_not_derail_a_trail(spark):
+    moves = [*branching_trail(50, 1), ("X", "X", 5), ("P", "Q", 7), ("Q", "R", 7), ("R", "P", 7)]
+    edges = spark.createDataFrame(moves, "src string, dst string, time int")
+    chain = [("C0", 1, 1), *((f"C{hop}", hop, hop + 1) for hop in range(1, 51))]
+    dead_ends = [(f"D{hop}.0", hop + 2, hop + 2) for hop in range(50)]
+    assert_same_rows(earliest_arrivals(edges, edges.where("src = 'V'")), chain + dead_ends)
+
+
+def test_a_branching_trail_of_a_thousand_hops_takes_few_passes(spark, monkeypatch):
+    passes, unbeaten = [], graph._unbeaten
+    monkeypatch.setattr(graph, "_unbeaten", lambda visits: passes.append(visits) or unbeaten(visits))
+    edges = spark.createDataFrame(branching_trail(1_000, 3), "src string, dst string, time int")
+    found = {node: (time, hops) for node, time, hops in tuples(earliest_arrivals(edges, edges.where("src = 'V'")))}
+    assert (len(found), found["C1000"], found["D999.2"]) == (4_001, (1_000, 1_001), (1_001, 1_003))
+    assert len(passes) < 25
+
+
+def test_a_tangle_of_cycles_equals_the_search(spark):
+    pick = random.Random(5).randrange
+    moves = [("V", "A0", 0), *((f"A{pick(60)}", f"A{pick(60)}", pick(3)) for _ in range(200))]
+    edges = spark.createDataFrame(moves, "src string, dst string, time int")
+    assert_same_rows(earliest_arrivals(edges, edges.where("src = 'V'")), search_trails(moves, moves[:1]))
+
+
 def test_risk_scores_equal_twenty_plain_updates(spark, data_dir, transfers):
     paid = [(src, dst, float(amount), is_fraud) for src, dst, _, amount, is_fraud, _ in transfers if (amount or 0) > 0]
     accounts = {account for transfer in paid for account in transfer[:2]}
