@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallylake.functions.money import or_zero
-from tallylake.operators.ranking import top_per_key
+from tallylake.operators.ordered import OrderedGroups
 from tallylake.settings import TXN_TYPES
 from tallylake.sources.scratch import stage
 
@@ -50,7 +50,8 @@ def anomaly_scores(transactions: DataFrame) -> DataFrame:
     return binned.select(*shown, score.alias("anomaly_score"), F.greatest(*reasons)["trait"].alias("main_reason"))
 
 
-def most_unusual(transactions: DataFrame, per_day: int = 100) -> DataFrame:
-    """Each day's highest scores, numbered in `anomaly_rank` from 1."""
-    highest_first = [F.desc("anomaly_score"), F.desc("amount_eur"), "txn_id"]
-    return top_per_key(anomaly_scores(transactions), ["event_date"], highest_first, per_day, "anomaly_rank")
+def ranked_by_day(transactions: DataFrame) -> DataFrame:
+    """Every transaction's score, and its `anomaly_rank` in its day from 1. Of equal scores, larger amounts lead."""
+    scores = stage(anomaly_scores(transactions), "scores")
+    highest_first = [-F.col("anomaly_score"), F.col("amount_eur").isNull(), -F.col("amount_eur"), "txn_id"]
+    return OrderedGroups.of(scores, ["event_date"], highest_first).numbered("anomaly_rank").rows()

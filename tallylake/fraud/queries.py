@@ -78,8 +78,8 @@ def fraud_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def transaction_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each day's 100 most unusual transactions, found without labels, with the main reason."""
-    return anomalies.most_unusual(silver_transactions(spark, data_dir))
+    """Every transaction ranked within its day by how unusual it is, found without labels, with the main reason."""
+    return anomalies.ranked_by_day(silver_transactions(spark, data_dir))
 
 
 def _transfers(spark: SparkSession, data_dir: str) -> DataFrame:

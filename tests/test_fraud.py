@@ -90,8 +90,9 @@ def test_planted_oddities_rank_first_with_their_reason_and_missing_values_do_not
     usual = {"step": "13", "amount": "10", "oldbalanceorg": "9000", "newbalanceorig": "8990"}
     odd = [usual | {"step": "3"}, usual | {"step": "37", "amount": "8000", "newbalanceorig": "1000"}]
     rows = silver_rows(spark, *[usual, usual | {"step": "37"}] * 30, *odd, usual | {"amount": None})
-    top = anomalies.most_unusual(rows, per_day=1)
-    assert values(top.orderBy("event_date"), "main_reason") == ["hour", "amount"]
+    ranked = anomalies.ranked_by_day(rows).orderBy("event_date", "anomaly_rank")
+    assert values(ranked.where("anomaly_rank = 1"), "main_reason") == ["hour", "amount"]
+    assert values(ranked, "anomaly_rank") == [*range(1, 33), *range(1, 32)]
 
 
 def test_odd_rows_get_a_finite_anomaly_score(spark, awkward_dir):
