@@ -1,6 +1,6 @@
 """Loading the card processor's daily settlement files."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallylake.functions.parsing import money
@@ -22,10 +22,15 @@ def typed_lines(lines: DataFrame) -> DataFrame:
     return typed.drop("amount", "fee")
 
 
+def read_settlement_files(spark: SparkSession, path: str) -> DataFrame:
+    """The typed lines of CSV files. The processor writes one record per line, so a day's file is read in parallel."""
+    return typed_lines(read_csv(spark, path, SCHEMAS["settlement_lines"], line_breaks=False))
+
+
 def load_settlement_files(path: str, lake: Lake) -> DataFrame:
     """Store the lines of CSV files by settlement date, and return the whole table.
 
     A day that is loaded again is replaced, so all files of a day must be loaded together.
     """
-    lake[SETTLEMENT_LINES].replace_partitions(typed_lines(read_csv(lake.spark, path, SCHEMAS["settlement_lines"])))
+    lake[SETTLEMENT_LINES].replace_partitions(read_settlement_files(lake.spark, path))
     return lake[SETTLEMENT_LINES].read()

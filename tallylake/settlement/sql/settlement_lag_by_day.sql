@@ -1,14 +1,23 @@
--- uses: ledger
-with settled as (select payment_id, min(settlement_date) as first_settled from settlement_lines group by all),
-lags as (select *, first_settled - event_date as days from ledger left join settled using (payment_id))
+-- uses: ledger, typed_settlement_lines
+with payments as (
+    select
+        event_date,
+        ledger_eur,
+        ledger_eur - coalesce(sum(amount_eur), 0) as unpaid,
+        sum(amount_eur) filter (settlement_date > event_date + 3) as paid_late,
+        max(settlement_date) - event_date as days
+    from ledger left join typed_settlement_lines using (payment_id)
+    group by payment_id, event_date, ledger_eur
+),
+judged as (select *, (ledger_eur > 0 and unpaid > 0) or (ledger_eur < 0 and unpaid < 0) as is_open from payments)
 select
     event_date,
     count(*) as payment_count,
     cast(coalesce(sum(ledger_eur), 0) as decimal(28, 2)) as ledger_eur,
     count(*) filter (days > 3) as late_count,
-    cast(coalesce(sum(ledger_eur) filter (days > 3), 0) as decimal(28, 2)) as late_eur,
-    count(*) filter (first_settled is null) as open_count,
-    cast(coalesce(sum(ledger_eur) filter (first_settled is null), 0) as decimal(28, 2)) as open_eur,
+    cast(coalesce(sum(paid_late), 0) as decimal(28, 2)) as late_eur,
+    count(*) filter (is_open) as open_count,
+    cast(coalesce(sum(unpaid) filter (is_open), 0) as decimal(28, 2)) as open_eur,
     cast(max(days) as integer) as longest_lag_days
-from lags
+from judged
 group by event_date

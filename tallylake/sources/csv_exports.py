@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-_DIALECT = {"header": True, "escape": '"', "lineSep": "\n", "encoding": "UTF-8"}
+_DIALECT = {"header": True, "escape": '"', "encoding": "UTF-8"}
 # Files that may hold line breaks cannot be split when they are read, so none is allowed to grow large.
 _ROWS_PER_FILE = 1_000_000
 
@@ -17,14 +17,18 @@ def write_csv(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) ->
     Null is an empty field and empty text is `""`. If the rows are sorted, so are the files, by name.
     """
     writer = rows.write.options(**_DIALECT, maxRecordsPerFile=_ROWS_PER_FILE).partitionBy(*partition_by)
-    writer.csv(folder, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
+    writer.csv(folder, lineSep="\n", ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
-    """Read what `write_csv` wrote. A header that does not match the schema, or a malformed row, is an error."""
+def read_csv(spark: SparkSession, path: str, schema: StructType | str, line_breaks: bool = True) -> DataFrame:
+    """Read what `write_csv` wrote. A header that does not match the schema, or a malformed row, is an error.
+
+    If no value holds `line_breaks`, many tasks can share a large file.
+    """
     # An empty field always reads as null. A null marker that cannot occur keeps `""` from doing so too.
     reader = spark.read.schema(schema).options(**_DIALECT, nullValue=uuid.uuid4().hex)
-    return reader.csv(path, multiLine=True, enforceSchema=False, mode="FAILFAST")
+    line_end = "\n" if line_breaks else None
+    return reader.csv(path, multiLine=line_breaks, lineSep=line_end, enforceSchema=False, mode="FAILFAST")
 
 
 def export_csv(rows: DataFrame, folder: str) -> DataFrame:
