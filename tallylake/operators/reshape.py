@@ -1,4 +1,4 @@
-"""Putting several results into one table."""
+"""Putting several results into one table, and picking rows out of one."""
 
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import reduce
@@ -7,6 +7,14 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# In a rollup, the number of original rows that each row stands for.
+ROLLED_UP_ROWS = "rolled_up_rows"
+
+
+def as_rollup(rows: DataFrame) -> DataFrame:
+    """A rollup as it is, or plain rows with each standing for one."""
+    return rows if ROLLED_UP_ROWS in rows.columns else rows.withColumn(ROLLED_UP_ROWS, F.lit(1))
+
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """All rows of all parts, matched by column name. A column that a part lacks is null there."""
@@ -23,6 +31,27 @@ def any_of(conditions: Iterable[Column]) -> Column:
     return reduce(or_, conditions)
 
 
+def is_among(column: str, values: Sequence) -> Column:
+    """Whether a column holds one of the values, of which None may be one. It is never null."""
+    present = [value for value in values if value is not None]
+    return F.when(F.col(column).isNull(), None in values).otherwise(F.col(column).isin(present))
+
+
+def with_keys_in(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose key some row of `others` has. Null keys are equal to each other."""
+    return _join_on_keys(rows, others, keys, "left_semi")
+
+
+def without_keys_in(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose key no row of `others` has. Null keys are equal to each other."""
+    return _join_on_keys(rows, others, keys, "left_anti")
+
+
+def _join_on_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    same_key = [F.col(f"kept.{key}").eqNullSafe(F.col(f"other.{key}")) for key in keys]
+    return rows.alias("kept").join(others.alias("other"), same_key, how)
+
+
 def rows_matching(rows: DataFrame, conditions: Mapping[str, Column], label: str) -> DataFrame:
     """Each row once for every named condition that it meets, found in a single scan."""
     names = F.array(*(F.when(condition, name) for name, condition in conditions.items()))

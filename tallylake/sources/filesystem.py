@@ -26,6 +26,14 @@ class Location:
         """Whether this folder has an entry of that name."""
         return self._filesystem.exists(self._path.suffix(f"/{name}"))
 
+    def names(self) -> list[str]:
+        """The names of this folder's entries. There are none if it does not exist."""
+        return [entry.getPath().getName() for entry in self._filesystem.listStatus(self._path)] if self.exists() else []
+
+    def count_entries(self) -> int:
+        """The number of `names`, without fetching them one by one."""
+        return len(self._filesystem.listStatus(self._path)) if self.exists() else 0
+
     def make_folder(self) -> None:
         """Make a folder here, and any that are missing above it."""
         self._filesystem.mkdirs(self._path)

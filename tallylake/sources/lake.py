@@ -2,22 +2,29 @@
 
 Every table has one writer at a time. Spark's commit protocol makes all writes safe against lost
 executors, and every write but `append` can simply be repeated after the whole application has died.
+Stored rows are never given up before those that replace them have been written in full.
 """
 
 import re
 import secrets
 from collections.abc import Iterable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import partial
+from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallylake.operators.ranking import latest_per_key
+from tallylake.operators.reshape import is_among, with_keys_in, without_keys_in
+from tallylake.session import run_together
 from tallylake.sources.filesystem import PARQUET_OPTIONS, Location
-from tallylake.sources.scratch import new_folder
+from tallylake.sources.scratch import new_folder, stage
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+# Marks beside saved rows, which say what these are still to replace.
+_PARTITIONS_DUE, _TABLE_DUE = "_REPLACE_PARTITIONS", "_REPLACE_TABLE"
 
 
 @dataclass(frozen=True)
@@ -29,12 +36,14 @@ class TableSpec:
         columns: The schema in DDL. Writes are cast to it and reads never infer one.
         partition_by: Columns that become folders.
         restricted: Whether the table shows real customer IDs and lives in the restricted area.
+        versioned: Whether the table belongs to the warehouse, whose builds are published as a whole.
     """
 
     name: str
     columns: str
     partition_by: tuple[str, ...] = ()
     restricted: bool = False
+    versioned: bool = False
 
     @property
     def short_name(self) -> str:
@@ -50,7 +59,7 @@ class Table:
         self.spec = spec
         self.path = path
         self.schema = StructType.fromDDL(spec.columns)
-        self._swap_path = f"{path}/_swap/partitions"
+        self._swap_path = f"{path}.swap"
 
     def exists(self) -> bool:
         """Whether the table has been written."""
@@ -58,6 +67,8 @@ class Table:
 
     def read(self) -> DataFrame:
         """All rows, with the columns in their declared order."""
+        if self._mark(_TABLE_DUE).exists():
+            return self._prepared_rows()
         return self._scan([self.path] if self.exists() else [])
 
     def read_partitions(self, values: Iterable) -> DataFrame:
@@ -68,12 +79,23 @@ class Table:
         """The days or buckets in which rows would be stored: one value for each top-level folder."""
         return [row[0] for row in rows.select(self.spec.partition_by[0]).distinct().collect()]
 
-    def replace(self, rows: DataFrame, clustered: bool = False) -> DataFrame:
-        """Replace the whole table and return it as stored.
+    def replace(self, rows: DataFrame) -> DataFrame:
+        """Replace the whole table and return it as stored. If this dies, readers get all old rows or all new ones."""
+        self.recover()
+        if not self.exists():
+            return self.overwrite(rows)
+        self._prepare_swap(rows, _TABLE_DUE)
+        self.recover()
+        return self.read()
+
+    def overwrite(self, rows: DataFrame, clustered: bool = False) -> DataFrame:
+        """Like `replace` with half the writing, for a table whose present rows nobody needs.
 
         `clustered` says that each task already holds few partitions, so no shuffle is needed.
         """
-        self._writer(rows, clustered).mode("overwrite").option("partitionOverwriteMode", "static").save()
+        if (mark := self._mark(_TABLE_DUE)).exists() or (mark := self._mark(_PARTITIONS_DUE)).exists():
+            mark.rename_to("_ABANDONED")
+        self._write_whole(rows, clustered)
         return self.read()
 
     def replace_partitions(self, rows: DataFrame, clustered: bool = False) -> None:
@@ -82,11 +104,20 @@ class Table:
 
     def replace_partition(self, value: object, rows: DataFrame) -> DataFrame:
         """Replace one named partition, even by no rows, and return it as stored. The rows need not have its column."""
-        column = self.spec.partition_by[0]
-        content = rows.withColumn(column, F.lit(value)).to(self.schema).drop(column)
-        content.write.options(**PARQUET_OPTIONS).parquet(f"{self.path}/{self._folder_name(value)}", mode="overwrite")
+        self.replace_named([value], rows.withColumn(self.spec.partition_by[0], F.lit(value)), clustered=True)
         return self.read_partitions([value])
 
+    def replace_named(self, values: Iterable, rows: DataFrame, clustered: bool = False) -> None:
+        """Replace the named partitions, in which all the rows must fall. Those that get no row are emptied."""
+        before = {folder: Location(self.spark, folder).names() for folder in self._stored_folders(values)}
+        self.replace_partitions(rows, clustered)
+        self._empty([folder for folder, names in before.items() if Location(self.spark, folder).names() == names])
+
+    def erase(self, values: Iterable | None = None) -> None:
+        """Leave no row of some partitions, or of the whole table, in storage; not even in the copy for recovery."""
+        self.recover()
+        self._empty([self._swap_path, *([self.path] if values is None else self._stored_folders(values))])
+
     def append(self, rows: DataFrame) -> None:
         """Add rows in new files."""
         # Hadoop publishes all finished tasks of an attempt number, including those a killed job left behind.
@@ -100,30 +131,34 @@ class Table:
         """
         touched = self.partitions_of(rows)
         if touched:
-            self.append(_without(rows.to(self.schema).distinct(), self.read_partitions(touched), keys))
+            self.append(without_keys_in(rows.to(self.schema).distinct(), self.read_partitions(touched), keys))
         return touched
 
     def upsert(self, rows: DataFrame, keys: Sequence[str]) -> list:
         """Insert or replace rows by key, and return the partitions of all rows offered.
 
-        This suits batches that are mostly new or mostly unchanged. Rows whose keys are all new are just
-        appended. Otherwise, those that differ from what is stored go to `merge`.
+        Only a partition in which a stored key changes is rewritten. Elsewhere new keys are appended, and
+        a batch that changes nothing writes nothing.
         """
         self.recover()
+        rows = stage(rows.to(self.schema), "upsert")
         touched = self.partitions_of(rows)
+        if folders := self._stored_folders(touched):
+            known = stage(with_keys_in(self._scan(folders), rows, keys), "known")
+            changed = self.partitions_of(with_keys_in(known, rows.exceptAll(known), keys))
+            is_rewritten = is_among(self.spec.partition_by[0], changed)
+            if changed:
+                self.merge(rows.where(is_rewritten), keys)
+            rows = without_keys_in(rows.where(~is_rewritten), known, keys)
         if touched:
-            rows, stored = rows.to(self.schema), self.read_partitions(touched)
-            if rows.join(stored, list(keys), "left_semi").isEmpty():
-                self.append(rows)
-            else:
-                self.merge(_without(rows, stored, self.schema.names), keys)
+            self.append(rows)
         return touched
 
     def merge(self, changes: DataFrame, keys: Sequence[str], newest_by: Sequence[str] = ()) -> None:
         """Rewrite the partitions in which the changes fall, with the changes in place of their old rows.
 
-        The changes must be unique by key, and a key must neither be null nor change its partition. With
-        `newest_by`, a stored row stays unless the change sorts after it by these columns.
+        The changes must hold all rows of each of their keys, and a key must not change its partition. With
+        `newest_by`, one row stays for each key: the one that sorts last by these columns, stored or not.
         """
         self.recover()
         changes = changes.to(self.schema).persist()
@@ -134,8 +169,8 @@ class Table:
                 if newest_by:
                     merged = latest_per_key(stored.unionByName(changes), keys, newest_by)
                 else:
-                    merged = _without(stored, changes, keys).unionByName(changes)
-                self._prepare_swap(merged)
+                    merged = without_keys_in(stored, changes, keys).unionByName(changes)
+                self._prepare_swap(merged, _PARTITIONS_DUE)
             elif touched:
                 self.replace_partitions(changes)
         finally:
@@ -149,26 +184,34 @@ class Table:
         the application then die, `recover` finishes the swap. Returns the partitions that were written.
         """
         self.recover()
-        self._prepare_swap(rows)
+        self._prepare_swap(rows, _PARTITIONS_DUE)
         self.recover()
         return self.partitions_of(self._prepared_rows())
 
     def recover(self) -> None:
-        """Swap in the partitions that the last `merge` or `swap_in` saved, if that is still to be done."""
-        mark = self._pending_mark()
-        if mark.exists():
-            self.replace_partitions(self._prepared_rows())
-            mark.rename_to("_APPLIED")
+        """Swap in the rows that the last `replace`, `merge` or `swap_in` saved, if that is still to be done."""
+        for due, write in ((_PARTITIONS_DUE, self.replace_partitions), (_TABLE_DUE, self._write_whole)):
+            if self._mark(due).exists():
+                write(self._prepared_rows())
+                self._mark(due).rename_to("_APPLIED")
 
-    def _prepare_swap(self, rows: DataFrame) -> None:
+    def _prepare_swap(self, rows: DataFrame, due: str) -> None:
         rows.to(self.schema).write.options(**PARQUET_OPTIONS).parquet(self._swap_path, mode="overwrite")
-        self._pending_mark().touch()
+        self._mark(due).touch()
 
     def _prepared_rows(self) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(self._swap_path)
 
-    def _pending_mark(self) -> Location:
-        return Location(self.spark, f"{self._swap_path}/_PENDING")
+    def _mark(self, name: str) -> Location:
+        return Location(self.spark, f"{self._swap_path}/{name}")
+
+    def _write_whole(self, rows: DataFrame, clustered: bool = False, folder: str | None = None) -> None:
+        writer = self._writer(rows, clustered).options(path=folder or self.path, partitionOverwriteMode="static")
+        writer.mode("overwrite").save()
+
+    def _empty(self, folders: Sequence[str]) -> None:
+        stored = [folder for folder in folders if Location(self.spark, folder).exists()]
+        run_together(self.spark, [partial(self._write_whole, self._scan([]), True, folder) for folder in stored])
 
     def _stored_folders(self, values: Iterable) -> list[str]:
         root = Location(self.spark, self.path)
@@ -201,12 +244,17 @@ class Lake:
 
     Restricted tables go under `restricted_root`, by default `root/restricted`, so that the storage
     system can keep them from everyone but Risk.
+
+    Each warehouse table has two folders, which builds use in turn. One is served while the other is written
+    and checked, and creating one marker file then switches all readers over. `build_no` ties a lake to
+    one build; without it, every `lake[spec]` looks up the latest.
     """
 
     spark: SparkSession
     root: str
     env: str = "dev"
     restricted_root: str | None = None
+    build_no: int | None = None
 
     @classmethod
     def scratch(cls, spark: SparkSession, env: str = "dev") -> "Lake":
@@ -215,14 +263,34 @@ class Lake:
 
     def __getitem__(self, spec: TableSpec) -> Table:
         root = (self.restricted_root or f"{self.root}/restricted") if spec.restricted else self.root
-        return Table(self.spark, spec, f"{root}/{spec.name.replace('.', '/')}")
+        side = f"/side_{self.pinned().build_no % 2}" if spec.versioned else ""
+        return Table(self.spark, spec, f"{root}/{spec.name.replace('.', '/')}{side}")
+
+    def pinned(self) -> "Lake":
+        """The lake with the build that is served now, for a reader or a job that uses several of its tables."""
+        if self.build_no is not None:
+            return self
+        return replace(self, build_no=Location(self.spark, self._publications).count_entries())
+
+    def draft(self) -> "Lake":
+        """The lake with the warehouse folders that are not served, for the next build."""
+        return replace(self, build_no=self.pinned().build_no + 1)
+
+    def publish(self, build_id: str) -> None:
+        """Serve this draft from now on."""
+        if self.build_no != replace(self, build_no=None).draft().build_no:
+            raise RuntimeError("Only the draft that follows the served build can be published")
+        Location(self.spark, f"{self._publications}/{self.build_no}-{quote(build_id, safe='')}").touch()
+
+    def served_build(self) -> str | None:
+        """The ID under which the served build was published, if there is one."""
+        markers = dict(name.split("-", 1) for name in Location(self.spark, self._publications).names())
+        return unquote(markers.get(str(self.pinned().build_no), "")) or None
 
     def progress_path(self, stream_name: str) -> str:
         """Where a stream that writes to this lake saves how far it has read."""
         return f"{self.root}/progress/{stream_name}"
 
-
-def _without(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows whose key no row of `others` has. Null keys are equal to each other."""
-    same_key = [F.col(f"kept.{key}").eqNullSafe(F.col(f"other.{key}")) for key in keys]
-    return rows.alias("kept").join(others.alias("other"), same_key, "left_anti")
+    @property
+    def _publications(self) -> str:
+        return f"{self.root}/published"

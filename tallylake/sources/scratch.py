@@ -7,19 +7,20 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallylake.sources.filesystem import PARQUET_OPTIONS, Location
 
-_own_folders: list[str] = []
+_own_folders: ContextVar[list[str]] = ContextVar("own_folders")
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
     """A path that nothing else uses and that every executor can reach."""
     folder = f"{_shared_root(spark).rstrip('/')}/tallylake-{label}-{uuid.uuid4().hex}"
-    _own_folders.append(folder)
+    _own_folders.get([]).append(folder)
     return folder
 
 
@@ -39,14 +40,17 @@ def stage(rows: DataFrame, label: str) -> DataFrame:
 def tidy_scratch(spark: SparkSession) -> Iterator[None]:
     """When the block ends, remove the folders that `new_folder` made up inside it, and nothing else.
 
-    A job's result may still read from scratch space, so write or show it inside the block.
+    A job's result may still read from scratch space, so write or show it inside the block. Jobs that
+    the block starts with `run_together` are part of it; those of other threads are not.
     """
-    made_before = len(_own_folders)
+    made = []
+    outer = _own_folders.set(made)
     try:
         yield
     finally:
-        while len(_own_folders) > made_before:
-            Location(spark, _own_folders.pop()).remove()
+        _own_folders.reset(outer)
+        for folder in made:
+            Location(spark, folder).remove()
 
 
 def _shared_root(spark: SparkSession) -> str:

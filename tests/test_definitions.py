@@ -5,6 +5,7 @@ is set up like a cluster in a far-off time zone, so that the code for hot keys i
 """
 
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 
 import pytest
 
@@ -28,7 +29,7 @@ def results(request, spark):
     selected = [item.callspec.params for item in request.session.items if item.module is request.module]
     cases = [(params["name"], params["folder"]) for params in selected]
     pool = ThreadPoolExecutor(4)
-    yield {(name, folder): pool.submit(run, name, folder, request.getfixturevalue(folder)) for name, folder in cases}
+    yield {case: pool.submit(copy_context().run, run, *case, request.getfixturevalue(case[1])) for case in cases}
     pool.shutdown(cancel_futures=True)
 
 

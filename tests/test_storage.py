@@ -32,6 +32,23 @@ def test_replace_drops_days_that_no_longer_occur(lake):
     assert_same_rows(lake[NOTES].replace(notes(lake, (2, TUESDAY, 1))), [(2, TUESDAY, 1)])
 
 
+def test_a_replacement_that_dies_leaves_all_old_rows_or_all_new_ones(lake, monkeypatch):
+    def die_with_the_table_emptied(table, *_):
+        notes(lake).write.mode("overwrite").parquet(table.path)
+        raise OSError("made-up crash")
+
+    table, failing = lake[NOTES], lake.spark.range(1).selectExpr("int(raise_error('made-up crash')) as id")
+    table.replace(notes(lake, (1, MONDAY, 1)))
+    for write in (table.replace, lambda rows: table.replace_partition(MONDAY, rows)):
+        with pytest.raises(Exception, match="made-up crash"):
+            write(failing)
+        assert_same_rows(table.read(), [(1, MONDAY, 1)])
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(Table, "_write_whole", die_with_the_table_emptied)
+        table.replace(notes(lake, (2, TUESDAY, 1)))
+    assert_same_rows(table.read(), [(2, TUESDAY, 1)])
+
+
 def test_upsert_rewrites_only_the_touched_days(lake):
     table = lake[NOTES]
     table.upsert(notes(lake, (1, MONDAY, 1), (2, None, 1), (3, None, 1)), ["id"])
