@@ -17,7 +17,7 @@ def ingest_transaction_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bronze table after all landed files were loaded: untouched values, traced to file and row."""
     lake = Lake.scratch(spark)
     _load_landed_files(spark, data_dir, lake)
-    return lake[transactions.BRONZE].read()
+    return lake[transactions.BRONZE].read().drop("load_id")
 
 
 def ingest_file_manifests(spark: SparkSession, data_dir: str) -> DataFrame:

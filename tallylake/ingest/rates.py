@@ -64,6 +64,14 @@ def load_rates(
     return sorted(table.swap_in(rates_by_date(responses, DateRange(start, end))))
 
 
+def load_missing_rates(responses: DataFrame, lake: Lake, settings: Settings, end: date | None = None) -> list[date]:
+    """Add every date up to `end`, by default today, that is not stored yet, and return them. No stored date changes."""
+    table = lake[BRONZE_RATES]
+    table.recover()
+    offered = rates_by_date(responses, DateRange(settings.first_rate_date, end or datetime.now(UTC).date()))
+    return sorted(table.upsert(offered.join(table.read(), "rate_date", "left_anti"), ["rate_date"]))
+
+
 def preview_backfill(raw_rates: DataFrame, responses: DataFrame, days: DateRange) -> DataFrame:
     """The raw rates as a backfill of some days would leave them, without writing anything."""
     loaded = rates_by_date(responses, days)

@@ -1,12 +1,14 @@
 """Loading transaction files into bronze.
 
 A file is known by the SHA-256 of its bytes, so a renamed copy is the same file. Its manifest is written
-last and is the only proof that it was loaded. Rows without one are left over from a load that died:
-readers ignore them and the next load replaces them.
+last, names the load that holds its rows, and is the only proof that it was loaded. Rows that no manifest
+points to are left over from a load that died or was repeated by force, and `loaded_rows` ignores them.
 """
 
+import uuid
+from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -15,23 +17,29 @@ from tallylake.functions.dates import step_date
 from tallylake.functions.money import or_zero
 from tallylake.functions.parsing import whole_number
 from tallylake.operators.ranking import earliest_per_key
-from tallylake.operators.reshape import union_all
+from tallylake.operators.reshape import is_among, union_all
 from tallylake.operators.skew import skew_join
 from tallylake.settings import Settings
 from tallylake.sources.inputs import SCHEMAS, from_records
 from tallylake.sources.lake import Lake, TableSpec
-from tallylake.sources.landing import Landing, header_defect
+from tallylake.sources.landing import FILE_VERSION, Landing, header_defect
 from tallylake.sources.scratch import stage
 
-_MANIFEST_COLUMNS = f"{SCHEMAS['load_manifests']}, day_rows array<struct<event_date date, row_count bigint>>"
+_MANIFEST_COLUMNS = f"""{SCHEMAS["load_manifests"]}, load_id string,
+    day_rows array<struct<event_date date, row_count bigint>>"""
 _ATTEMPT_COLUMNS = f"{_MANIFEST_COLUMNS}, path string, defect string"
 _MANIFEST_BUCKETS = 4
+_FILE_IN_LOAD = ["source_sha256", "load_id"]
 
-# With a folder per file inside each day, a reload replaces that file's rows and no others.
+# A load writes one new folder into each day, however many files it has, and touches no stored row.
 BRONZE = TableSpec(
     "bronze.transactions",
-    f"{SCHEMAS['raw_transactions']}, event_date date",
-    partition_by=("event_date", "source_sha256"),
+    f"{SCHEMAS['raw_transactions']}, event_date date, load_id string",
+    partition_by=("event_date", "load_id"),
+)
+LANDED_FILES = TableSpec(
+    "bronze.landed_files",
+    "path string, size bigint, landed_at timestamp, file_name string, source_sha256 string, header array<string>",
 )
 MANIFESTS = TableSpec("bronze.load_manifests", f"{_MANIFEST_COLUMNS}, bucket int", partition_by=("bucket",))
 REJECTED_FILES = TableSpec(
@@ -56,20 +64,27 @@ class ParsedFiles:
     rows: DataFrame
 
 
+def find_landed(paths: Sequence[str], lake: Lake) -> Landing:
+    """The files at some paths. The lake remembers their digests, so only new and changed files are read."""
+    known = lake[LANDED_FILES].read()
+    landing = Landing.at(lake.spark, paths, known)
+    lake[LANDED_FILES].append(landing.files.join(known, FILE_VERSION, "left_anti"))
+    return landing
+
+
 def load_files(
     landing: Landing, lake: Lake, settings: Settings, force: bool = False, loaded_at: datetime | None = None
 ) -> DataFrame:
     """Load the files whose content is new to the lake, or all of them with `force`, and report on each.
 
-    The report has one row per file. Its `status` is `broken` (with the `reason`), `skipped` (a copy, or
-    loaded before), `empty` or `loaded`. The remaining columns are those of the stored manifest. A broken
-    file loads nothing and is noted once in `REJECTED_FILES`.
+    The report has one row per file. Its `status` is `broken` or `passed_over` (with the `reason`), `skipped`
+    (a copy, or loaded before), `empty` or `loaded`. The remaining columns are those of the stored manifest.
+    A broken file loads nothing and is noted once in `REJECTED_FILES`.
     """
     attempts = write_rows(landing, lake, settings, force, loaded_at)
     written, broken = attempts.where(F.col("defect").isNull()), attempts.where(F.col("defect").isNotNull())
-    _verify_stored_rows(landing, written, lake)
-    bucket = F.pmod(F.xxhash64("source_sha256"), F.lit(_MANIFEST_BUCKETS))
-    lake[MANIFESTS].upsert(written.withColumn("bucket", bucket), ["source_sha256"])
+    _verify_stored_rows(written, lake)
+    _store_manifests(written, lake)
     if not broken.isEmpty():
         lake[REJECTED_FILES].append(broken.join(lake[REJECTED_FILES].read(), "source_sha256", "left_anti"))
     return _report(landing, written, lake)
@@ -88,6 +103,7 @@ def write_rows(
 
     parsed = parse_files(landing.only(pending), settings)
     lineage = {"source_file": F.col("file_name"), "ingested_at": F.lit(loaded_at or datetime.now(UTC))}
+    lineage["load_id"] = _new_load_id()
     attempts = stage(parsed.files.withColumns(lineage), "files")
     lake[BRONZE].replace_partitions(parsed.rows.withColumns(lineage), clustered=True)
     return attempts
@@ -119,6 +135,25 @@ def parse_files(landing: Landing, settings: Settings) -> ParsedFiles:
     return ParsedFiles(_describe_files(landing.files, tallies), numbered.drop("split", "position", "shift", "defect"))
 
 
+def adopt_transactions(raw: DataFrame, lake: Lake, settings: Settings) -> None:
+    """Take raw rows that were stored elsewhere into bronze as one load, unchanged, with a manifest for each file."""
+    rows = raw.withColumns({"event_date": raw_event_date(settings), "load_id": _new_load_id()})
+    lake[BRONZE].replace_partitions(rows)
+    named = [F.min(name).alias(name) for name in ("source_file", "ingested_at")]
+    per_day = rows.groupBy(*_FILE_IN_LOAD, "event_date").agg(*named, F.count("*").alias("row_count"))
+    day_rows = F.sort_array(F.collect_list(F.struct("event_date", "row_count"))).alias("day_rows")
+    per_file = per_day.groupBy(*_FILE_IN_LOAD).agg(*named, F.sum("row_count").alias("total_rows"), day_rows)
+    _store_manifests(per_file, lake)
+
+
+def erase_days(days: Sequence[date], lake: Lake) -> None:
+    """Take some days out of bronze, and out of its manifests' `day_rows`. Their files still count as loaded."""
+    remaining = F.filter("day_rows", lambda day: day["event_date"].isNull() | ~day["event_date"].isin(list(days)))
+    shortened = manifests(lake).where(F.size(remaining) < F.size("day_rows")).withColumn("day_rows", remaining)
+    _store_manifests(shortened, lake)
+    lake[BRONZE].erase(days)
+
+
 def withdraw_file(source_sha256: str, lake: Lake) -> bool:
     """Take a file's manifest away, so that a corrected export can stand in for it. Tells whether it had one.
 
@@ -152,14 +187,22 @@ def manifests(lake: Lake) -> DataFrame:
     return lake[MANIFESTS].read().drop("bucket")
 
 
-def loaded_rows(lake: Lake) -> DataFrame:
-    """The bronze rows of all files whose load has finished."""
+def retained_manifests(lake: Lake) -> DataFrame:
+    """The manifests with `total_rows` counting only the days still kept. Files of which none is kept are left out."""
+    kept = manifests(lake).where((_retained_rows() > 0) | (F.col("total_rows") == 0))
+    return kept.withColumn("total_rows", _retained_rows())
+
+
+def loaded_rows(lake: Lake, verify: bool = True) -> DataFrame:
+    """The bronze rows that the manifests point to. With `verify`, missing ones raise `IncompleteLoad`."""
     stored = lake[BRONZE].read()
-    unfinished = stored.select("source_sha256").distinct().join(manifests(lake), "source_sha256", "left_anti")
-    unfinished = stage(unfinished, "files")
-    if count := unfinished.count():
-        return skew_join(stored, unfinished, ["source_sha256"], ["source_row"], "left_anti", table_rows=count)
-    return stored
+    audit = stage(_audit(manifests(lake), stored), "files")
+    if verify:
+        _require_complete(audit)
+    left_over = audit.where(F.col("expected").isNull()).select(*_FILE_IN_LOAD)
+    if count := left_over.count():
+        stored = skew_join(stored, left_over, _FILE_IN_LOAD, ["source_row"], "left_anti", table_rows=count)
+    return stored.drop("load_id")
 
 
 def with_stored_rows(load_manifests: DataFrame, raw: DataFrame) -> DataFrame:
@@ -187,18 +230,40 @@ def _describe_files(files: DataFrame, tallies: DataFrame) -> DataFrame:
     return files.join(per_file, "path", "left").withColumn("defect", defect).drop("bad_row")
 
 
-def _verify_stored_rows(landing: Landing, written: DataFrame, lake: Lake) -> None:
-    """Count the stored rows of every landed file, also of those loaded earlier, in just the days they cover."""
-    earlier = manifests(lake).join(landing.files, "source_sha256", "left_semi")
-    expected = union_all([written, earlier])
-    days = lake[BRONZE].partitions_of(expected.select(F.inline("day_rows")))
-    counted = with_stored_rows(expected, lake[BRONZE].read_partitions(days))
-    if wrong := counted.where(F.col("stored_rows") != F.col("total_rows")).first():
+def _new_load_id() -> Column:
+    return F.lit(f"{datetime.now(UTC):%Y%m%d-%H%M%S}-{uuid.uuid4().hex[:8]}")
+
+
+def _store_manifests(files: DataFrame, lake: Lake) -> None:
+    bucket = F.pmod(F.xxhash64("source_sha256"), F.lit(_MANIFEST_BUCKETS))
+    lake[MANIFESTS].upsert(files.withColumn("bucket", bucket), ["source_sha256"])
+
+
+def _retained_rows() -> Column:
+    return F.aggregate("day_rows", F.lit(0).cast("long"), lambda rows, day: rows + day["row_count"])
+
+
+def _audit(load_manifests: DataFrame, stored: DataFrame) -> DataFrame:
+    """The files and loads whose `stored_rows` are not the `expected` ones. Without a manifest, that is null."""
+    expected = load_manifests.select(*_FILE_IN_LOAD, "source_file", _retained_rows().alias("expected"))
+    counted = expected.join(stored.groupBy(*_FILE_IN_LOAD).count(), _FILE_IN_LOAD, "full")
+    return counted.withColumn("stored_rows", or_zero("count")).where(~F.col("expected").eqNullSafe(or_zero("count")))
+
+
+def _require_complete(audit: DataFrame) -> None:
+    if wrong := audit.where(F.col("expected").isNotNull()).first():
         raise IncompleteLoad(
-            f"{wrong.source_file} has {wrong.total_rows} rows but bronze holds {wrong.stored_rows}; reload it by force"
+            f"{wrong.source_file} has {wrong.expected} rows but bronze holds {wrong.stored_rows}; reload it by force"
         )
 
 
+def _verify_stored_rows(written: DataFrame, lake: Lake) -> None:
+    """Count the rows that one load has stored, in its own folders only."""
+    if folders := written.select("load_id", F.explode("day_rows.event_date")).distinct().collect():
+        loads, days = zip(*folders)
+        _require_complete(_audit(written, lake[BRONZE].read_partitions(days).where(is_among("load_id", loads))))
+
+
 def _report(landing: Landing, written: DataFrame, lake: Lake) -> DataFrame:
     rejections = lake[REJECTED_FILES].read().select("source_sha256", F.col("defect").alias("reason"))
     known = union_all([manifests(lake), rejections])
@@ -209,7 +274,7 @@ def _report(landing: Landing, written: DataFrame, lake: Lake) -> DataFrame:
         .when(F.col("total_rows") == 0, "empty")
         .otherwise("loaded")
     )
-    return skew_join(files, known, ["source_sha256"], ["path"]).select(
+    report = skew_join(files, known, ["source_sha256"], ["path"]).select(
         "file_name",
         "source_sha256",
         status.alias("status"),
@@ -219,3 +284,7 @@ def _report(landing: Landing, written: DataFrame, lake: Lake) -> DataFrame:
         "total_rows",
         "day_rows",
     )
+    if landing.passed_over is None:
+        return report
+    why = {"status": F.lit("passed_over"), "reason": F.lit("the name of the file or of its folder marks it as hidden")}
+    return union_all([report, landing.passed_over.withColumns(why)])

@@ -26,9 +26,11 @@ from tallylake.functions.parsing import csv_fields, unquote, whole_number
 from tallylake.operators.skew import skew_join
 from tallylake.session import shuffle_tasks
 from tallylake.sources.filesystem import Location
-from tallylake.sources.inputs import SOURCE_COLUMNS, from_records
+from tallylake.sources.inputs import SOURCE_COLUMNS
+from tallylake.sources.listing import unshown_files
 from tallylake.sources.scratch import stage
 
+FILE_VERSION = ["path", "size", "landed_at"]
 _MAX_NAMED_FILES = 1_000
 _URI_CHARACTERS = "%/:@+"
 
@@ -42,22 +44,31 @@ class Landing:
         files: One row per file: `path`, `file_name`, `landed_at`, `size`, `source_sha256`, and `header`,
             the array of its column names.
         listed: How many files the paths match. `files` never has more rows than this.
+        passed_over: The `file_name` of each file that Spark would not read, if any were looked for.
     """
 
     paths: Sequence[str]
     files: DataFrame
     listed: int
+    passed_over: DataFrame | None = None
 
     @classmethod
-    def at(cls, spark: SparkSession, paths: Sequence[str]) -> "Landing":
+    def at(cls, spark: SparkSession, paths: Sequence[str], known: DataFrame | None = None) -> "Landing":
         """List and fingerprint the files at some paths. A file landed when it was last modified.
 
+        `known` holds the `files` of earlier listings. One whose `FILE_VERSION` is among them is not read again.
         As everywhere in Spark, names that start with a dot or an underscore are not data and are passed over.
         """
-        listing = spark.read.text(list(paths), recursiveFileLookup=True).inputFiles()
-        found = from_records(spark, [{"path": _as_scanned(uri)} for uri in listing], "path string")
-        spread = found.repartition(max(1, min(len(listing), shuffle_tasks(spark))))
-        return cls(list(paths), _fingerprint(spread), len(listing))
+        listing = spark.read.load(list(paths), format="binaryFile", recursiveFileLookup=True)
+        shown = listing.select("_metadata.file_path", "length", "modificationTime").toDF(*FILE_VERSION)
+        unshown = stage(unshown_files(spark, paths), "files")
+        found = shown.unionByName(unshown.where(~F.col("is_hidden")).select(*FILE_VERSION))
+        if known is None:
+            files = _fingerprint(found)
+        else:
+            files = _fingerprint(found.join(known, FILE_VERSION, "left_anti").repartition(shuffle_tasks(spark), "path"))
+            files = stage(files.unionByName(known.join(found, FILE_VERSION, "left_semi")), "files")
+        return cls(list(paths), files, files.count(), unshown.where("is_hidden").select("file_name"))
 
     @classmethod
     def unpack(cls, inbox: DataFrame, folder: str) -> "Landing":

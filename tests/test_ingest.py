@@ -17,6 +17,7 @@ from tallylake.ingest.transactions import (
     BRONZE,
     REJECTED_FILES,
     IncompleteLoad,
+    find_landed,
     load_files,
     loaded_rows,
     manifests,
@@ -134,8 +135,33 @@ def test_a_reload_skips_and_a_forced_reload_touches_only_its_own_file(lake, tmp_
     assert data_files(lake[BRONZE]) == first
 
     load_files(land(lake, tmp_path / "one", {"a.csv": TWO_DAYS}), lake, DEVELOPMENT, force=True)
-    assert first & data_files(lake[BRONZE]) == {name for name in first if sha256(SAME_DAY) in name}
-    assert loaded_rows(lake).count() == 4 and manifests(lake).count() == 2
+    assert first < data_files(lake[BRONZE]) and manifests(lake).count() == 2
+    assert values(loaded_rows(lake).orderBy("ingested_at"), "source_file") == ["b.csv", "a.csv", "a.csv", "a.csv"]
+
+
+def test_a_load_makes_one_folder_per_day_however_many_files_it_has(lake, tmp_path):
+    files = {f"{number}.csv": f"{TWO_DAYS}\n{csv_line(amount=str(number))}" for number in range(20)}
+    load_files(land(lake, tmp_path / "in", files), lake, DEVELOPMENT)
+    assert len({name.rpartition("/")[0] for name in data_files(lake[BRONZE])}) == 2
+
+
+def test_files_with_hidden_names_are_reported_as_passed_over(lake, tmp_path):
+    files = {"a.csv": SAME_DAY, "_export.csv": TWO_DAYS, ".partial": TWO_DAYS, "_SUCCESS": "", "nothing.txt": ""}
+    report = load_files(land(lake, tmp_path / "in", files), lake, DEVELOPMENT)
+    statuses = {"a.csv": "loaded", "_export.csv": "passed_over", ".partial": "passed_over", "nothing.txt": "broken"}
+    assert dict(tuples(report, "file_name", "status")) == statuses
+    by_pattern = load_files(Landing.at(lake.spark, [f"{tmp_path}/{{in,out}}/*.csv"]), lake, DEVELOPMENT)
+    assert dict(tuples(by_pattern, "file_name", "status")) == {"a.csv": "skipped", "_export.csv": "passed_over"}
+
+
+def test_only_new_and_changed_files_are_digested(lake, tmp_path):
+    def digests(files):
+        land(lake, tmp_path / "in", files)
+        return dict(tuples(find_landed([str(tmp_path / "in")], lake).files, "file_name", "source_sha256"))
+
+    digests({"a.csv": "one", "b.csv": "two"})
+    # The first file keeps its size and time, so its remembered digest shows that it was not read.
+    assert digests({"a.csv": "ONE", "b.csv": "longer"}) == {"a.csv": sha256("one"), "b.csv": sha256("longer")}
 
 
 def test_rows_without_a_manifest_are_invisible_until_their_load_is_repeated(lake, tmp_path):
@@ -152,7 +178,7 @@ def test_lost_rows_are_noticed_and_a_forced_reload_restores_them(lake, tmp_path)
     load_files(landing, lake, DEVELOPMENT)
     lake[BRONZE].replace_partitions(lake[BRONZE].read().where("source_row = 1"))
     with pytest.raises(IncompleteLoad, match="a.csv has 3 rows but bronze holds 2"):
-        load_files(landing, lake, DEVELOPMENT)
+        loaded_rows(lake)
     load_files(landing, lake, DEVELOPMENT, force=True)
     assert loaded_rows(lake).count() == 3
 
