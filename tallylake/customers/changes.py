@@ -1,4 +1,8 @@
-"""The current customer table, kept in step with the change feed. It holds no real ID and no email."""
+"""The current customer table, kept in step with the change feed. It holds no real ID and no email.
+
+Changes fall evenly over the table, so merging any batch would rewrite all of it. They are therefore appended
+to a second table, which readers lay over the first, and merged only once there are many.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -7,6 +11,7 @@ from tallylake.functions.identity import mask_id
 from tallylake.operators.ranking import latest_per_key
 from tallylake.settings import Settings
 from tallylake.sources.lake import Lake, TableSpec
+from tallylake.sources.scratch import stage
 
 TRACKED_FIELDS = ("segment", "country", "risk_tier")
 CUSTOMERS = TableSpec(
@@ -15,7 +20,10 @@ CUSTOMERS = TableSpec(
     changed_at timestamp, is_deleted boolean, bucket int""",
     partition_by=("bucket",),
 )
+RECENT_CHANGES = TableSpec("silver.recent_customer_changes", CUSTOMERS.columns)
 _CHANGE_ORDER = ("changed_at", "last_lsn")
+# Recent changes are merged when they reach this share of the customers, so each costs a few rewritten rows in all.
+_MERGE_FROM_SHARE = 0.25
 
 
 def masked_changes(changes: DataFrame, settings: Settings) -> DataFrame:
@@ -34,16 +42,31 @@ def merge_changes(changes: DataFrame, lake: Lake, settings: Settings) -> None:
     """Apply a batch of inserts, updates and deletes. Batches may come in any order, or twice.
 
     A deleted customer stays behind as an empty marker, so that an older change which arrives late
-    cannot bring them back.
+    cannot bring them back. A batch with nothing newer than what is stored writes nothing.
     """
+    lake[CUSTOMERS].recover()
     latest = latest_per_key(masked_changes(changes, settings), ["customer_key"], _CHANGE_ORDER)
-    bucket = F.pmod(F.xxhash64("customer_key"), F.lit(settings.customer_buckets))
-    lake[CUSTOMERS].merge(latest.withColumn("bucket", bucket), ["customer_key"], newest_by=_CHANGE_ORDER)
+    bucket = F.pmod(F.xxhash64("customer_key"), F.lit(settings.customer_buckets)).cast("int")
+    batch = stage(latest.withColumn("bucket", bucket), "changes")
+    merged, recent = lake[CUSTOMERS].read(), lake[RECENT_CHANGES].read()
+
+    known = merged.unionByName(recent).join(batch, "customer_key", "left_semi")
+    known = known.select(F.col("customer_key").alias("known_key"), F.struct(*_CHANGE_ORDER).alias("known_change"))
+    is_stale = (F.col("customer_key") == F.col("known_key")) & (F.struct(*_CHANGE_ORDER) <= F.col("known_change"))
+    news = stage(batch.join(known, is_stale, "left_anti"), "changes")
+    if not (count := news.count()):
+        return
+    if count + recent.count() < _MERGE_FROM_SHARE * merged.count():
+        lake[RECENT_CHANGES].append(news)
+    else:
+        newest = latest_per_key(recent.unionByName(news), ["customer_key"], _CHANGE_ORDER)
+        lake[CUSTOMERS].merge(newest, ["customer_key"], newest_by=_CHANGE_ORDER)
+        lake[RECENT_CHANGES].erase()
 
 
 def current_customers(lake: Lake) -> DataFrame:
     """The stored customers who have not been deleted."""
-    return lake[CUSTOMERS].read().where(~F.col("is_deleted")).drop("is_deleted", "bucket")
+    return _latest_states(lake).where(~F.col("is_deleted")).drop("is_deleted", "bucket")
 
 
 def merge_outcomes(before: DataFrame, lake: Lake) -> DataFrame:
@@ -56,5 +79,12 @@ def merge_outcomes(before: DataFrame, lake: Lake) -> DataFrame:
         .when(F.col("last_lsn") != F.col("earlier_lsn"), "updated")
         .otherwise("kept")
     )
-    compared = lake[CUSTOMERS].read().join(earlier, "customer_key", "left").where(was_there | is_there)
+    compared = _latest_states(lake).join(earlier, "customer_key", "left").where(was_there | is_there)
     return compared.select("customer_key", outcome.alias("outcome"), *TRACKED_FIELDS, "last_lsn")
+
+
+def _latest_states(lake: Lake) -> DataFrame:
+    merged, recent = lake[CUSTOMERS].read(), lake[RECENT_CHANGES].read()
+    changed = merged.join(recent, "customer_key", "left_semi").unionByName(recent)
+    unchanged = merged.join(recent, "customer_key", "left_anti")
+    return unchanged.unionByName(latest_per_key(changed, ["customer_key"], _CHANGE_ORDER))

@@ -22,7 +22,7 @@ class Settings:
             so that there is a rate to carry into a first day that is a holiday.
         amount_limit: Largest amount in EUR allowed for any type but TRANSFER.
         flag_threshold: The upstream rule blocks transfers strictly above this amount in EUR.
-        customer_buckets: Folders of the customer table. A merge rewrites only those it touches.
+        customer_buckets: Folders of the customer table.
     """
 
     salt: str = field(repr=False)

@@ -14,7 +14,7 @@ from tallylake.functions.money import or_zero
 from tallylake.operators.reshape import union_all
 from tallylake.sources.inputs import SCHEMAS, load
 from tallylake.sources.lake import Lake
-from tallylake.sources.scratch import new_folder
+from tallylake.sources.scratch import new_folder, tidy_scratch
 
 
 def read_feed(spark: SparkSession, folder: str, name: str, max_batch_bytes: int = 256 * 2**30) -> DataFrame:
@@ -27,9 +27,27 @@ def for_each_batch(
 ) -> DataStreamWriter:
     """A writer that hands each batch to `apply` and saves its progress in the lake.
 
-    After a restart the last batch may come again, so `apply` must be safe to repeat.
+    After a restart the last batch may come again, so `apply` must be safe to repeat. The scratch space
+    that it takes is freed after each batch.
     """
-    return stream.writeStream.option("checkpointLocation", lake.progress_path(name)).foreachBatch(apply)
+
+    def apply_tidily(batch: DataFrame, batch_id: int) -> None:
+        with tidy_scratch(lake.spark):
+            apply(batch, batch_id)
+
+    return stream.writeStream.option("checkpointLocation", lake.progress_path(name)).foreachBatch(apply_tidily)
+
+
+def cached(apply: Callable[[DataFrame, int], None]) -> Callable[[DataFrame, int], None]:
+    """Let a function that uses its batch several times read it from the source only once."""
+
+    def apply_cached(batch: DataFrame, batch_id: int) -> None:
+        try:
+            apply(batch.persist(), batch_id)
+        finally:
+            batch.unpersist()
+
+    return apply_cached
 
 
 def drain(writer: DataStreamWriter) -> None:

@@ -21,7 +21,7 @@ def stream_fact_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     lake[FX_RATES].replace(silver_fx_rates(spark, data_dir))
     job = partial(transactions.append_facts, lake=lake, settings=DEVELOPMENT)
     replay(spark, data_dir, {"raw_transactions": F.col("ingested_at")}, job)
-    return lake[transactions.LIVE_FACT].read()
+    return lake[transactions.LIVE_FACT].read().drop("batch_id")
 
 
 def stream_rule_performance(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,14 +5,25 @@ from pathlib import Path
 
 import pytest
 
-from tallylake.customers.changes import CUSTOMERS, current_customers
+from tallylake.customers.changes import CUSTOMERS, RECENT_CHANGES, current_customers, merge_changes
 from tallylake.settings import DEVELOPMENT
+from tallylake.sources.lake import Table
 from tallylake.streaming import cards, settlements, transactions
 from tallylake.streaming.feeds import drain, read_feed
 from tallylake.streaming.jobs import JOBS
 from tallylake.warehouse.queries import silver_fx_rates
 from tallylake.warehouse.tables import FX_RATES
-from tests.support import assert_same_rows, at, data_files, read_input, select_from, tuples, values, write_parquet
+from tests.support import (
+    assert_same_rows,
+    at,
+    data_files,
+    input_rows,
+    read_input,
+    select_from,
+    tuples,
+    values,
+    write_parquet,
+)
 
 RESULTS = {
     "facts": (transactions.LIVE_FACT, "stream_fact_transactions"),
@@ -83,6 +94,28 @@ def test_a_payment_that_is_a_year_late_corrects_its_own_hour_and_no_other_day(la
     assert later_day < data_files(lake[cards.MERCHANT_HOURS])
 
 
+@pytest.mark.parametrize("job_name, recomputed", [("merchant-hours", 1), ("card-velocity", 2), ("settlement-matches", 1)])
+def test_one_late_payment_recomputes_only_its_own_results(lake, monkeypatch, job_name, recomputed):
+    deliver(job_name, lake, card_payments=[payment(number, f"2025-01-01T1{number % 4}:00") for number in range(20)])
+    offered = []
+    monkeypatch.setattr(Table, "upsert", lambda _table, rows, _keys: offered.append(rows.count()))
+    deliver(job_name, lake, card_payments=[payment(20, "2025-01-01T10:01")])
+    assert offered == [recomputed]
+
+
+def test_a_small_batch_of_changes_rewrites_no_customer_and_a_repeated_one_writes_no_file(lake):
+    def merge(lsn, customers):
+        changes = [dict(lsn=lsn, op="u", committed_at=at("2025-01-02"), customer_id=f"C{number}") for number in customers]
+        merge_changes(input_rows(lake.spark, "customer_changes", changes), lake, DEVELOPMENT)
+        return data_files(lake[CUSTOMERS]), data_files(lake[RECENT_CHANGES])
+
+    (merged, _), after_two = merge(1, range(20)), merge(3, range(2))
+    assert after_two[0] == merged and after_two == merge(3, range(2)) == merge(2, range(2))
+    assert sorted(values(current_customers(lake), "last_lsn")) == [1] * 18 + [3] * 2
+    assert not merge(2, range(9))[1]
+    assert sorted(values(current_customers(lake), "last_lsn")) == [1] * 11 + [2] * 7 + [3] * 2
+
+
 def test_an_unsettled_payment_is_stored_until_its_line_arrives(lake):
     line = {"settlement_file": "a.csv", "line_no": 1, "settlement_date": at("2025-01-04").date(), "payment_id": 1}
     deliver("settlement-matches", lake, card_payments=[payment(1, "2025-01-01T10:00")])
