@@ -67,8 +67,8 @@ def late_loads(log: DataFrame, env: str = "prod", deadline: timedelta = timedelt
 def daily_digest(log: DataFrame) -> DataFrame:
     """One line per environment and day in place of a message per run: how the jobs ended and what they loaded.
 
-    A job counts as succeeded if any of its runs that day did. Retries report the same files again, so
-    each job contributes its largest load of the day and not their sum.
+    A job counts as succeeded if any of its runs that day did. Each load logs only the rows that were
+    new to it, so `rows_loaded` counts a file once however often it is landed or retried.
     """
     day = utc_date(F.col("started_at")).alias("run_date")
     entries = log.select(*JOB, day, "run_id", "step", "status", "rows_out", "finished_at")
@@ -79,7 +79,7 @@ def daily_digest(log: DataFrame) -> DataFrame:
         .agg(
             F.count_if(is_run & ~succeeded()).alias("failed_runs"),
             F.min(F.when(is_run & succeeded(), F.col("finished_at"))).alias("ready_at"),
-            F.max(F.when(is_load & succeeded(), F.col("rows_out"))).alias("rows_loaded"),
+            F.sum(F.when(is_load & succeeded(), F.col("rows_out"))).alias("rows_loaded"),
         )
     )
     return jobs.groupBy("env", "run_date").agg(

@@ -1,9 +1,13 @@
 """The views of Operations, computed from a folder of input tables."""
 
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallylake.operations import alerts, history, monitors
+from tallylake.operations.sweep import sweep
+from tallylake.settings import DEVELOPMENT
 from tallylake.sources.inputs import load
 from tallylake.sources.lake import Lake
 from tallylake.warehouse.queries import silver_transactions
@@ -42,7 +46,20 @@ def alert_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """All alerts that follow from the run history, as stored."""
     lake = Lake.scratch(spark)
     alerts.store(alerts.run_alerts(load(spark, data_dir, "run_log"), load(spark, data_dir, "check_results")), lake)
-    return lake[alerts.ALERTS].read().drop("job_name", "env", "raised_at", "month")
+    return lake[alerts.ALERTS].read().drop("job_name", "env", "raised_at", "month", *alerts.FINDING_COLUMNS)
+
+
+def monitoring_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The alerts for late loads, bad loads and unusual volume after a sweep on 20 January 2025 and two at the end."""
+    lake = Lake.scratch(spark, "prod")
+    arrivals = {"run_log": "finished_at", "load_manifests": "ingested_at", "raw_transactions": "ingested_at"}
+    everything = [load(spark, data_dir, name) for name in arrivals]
+    first_sweep = datetime(2025, 1, 20, 8, tzinfo=UTC)
+    known_then = [rows.where(F.col(arrival) < first_sweep) for rows, arrival in zip(everything, arrivals.values())]
+    for sweep_no, inputs in enumerate([known_then, everything, everything], start=1):
+        sweep(*inputs, lake, DEVELOPMENT, sweep_no)
+    stored = lake[alerts.ALERTS].read()
+    return stored.select("kind", "subject", "alert_date", "severity", "reason", "sweep_no", "message", "hint")
 
 
 def failure_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
