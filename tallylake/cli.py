@@ -8,7 +8,7 @@ import os
 import re
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
-from datetime import date
+from datetime import UTC, date, datetime
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -16,18 +16,29 @@ from pyspark.sql import functions as F
 
 from tallylake.catalog import all_queries
 from tallylake.customers.changes import merge_changes
-from tallylake.fraud.labels import merge_labels, track_transactions
 from tallylake.functions.dates import DateRange
-from tallylake.ingest.rates import load_rates
-from tallylake.ingest.transactions import IncompleteLoad, load_files, unusable_files, withdraw_file
-from tallylake.operations.history import close_runs
-from tallylake.plans.build import bronze_sources, build_tables, inventory
+from tallylake.ingest.rates import load_missing_rates, load_rates
+from tallylake.ingest.transactions import (
+    IncompleteLoad,
+    find_landed,
+    load_files,
+    loaded_rows,
+    retained_manifests,
+    unusable_files,
+    withdraw_file,
+)
+from tallylake.operations.history import RUN_LOG, close_runs
+from tallylake.operations.sweep import sweep
+from tallylake.plans.build import bronze_sources, inventory, publish_build
 from tallylake.plans.daily import DailyInputs, DailyRun
-from tallylake.plans.refresh import refresh_days
+from tallylake.plans.refresh import refresh_days, restate_labels
+from tallylake.plans.repair import repair_conversions
+from tallylake.plans.retention import purge_expired
 from tallylake.profiling.files import profile_files
 from tallylake.quality.suites import gold_checks, silver_checks
-from tallylake.reports.access import ROLE_VIEWS
+from tallylake.reports.access import ROLE_VIEWS, sql_as_role
 from tallylake.reports.finance import MEASURES
+from tallylake.reports.restatement import changed_figures, served_figures
 from tallylake.reports.serving import REPORTS, Request
 from tallylake.session import start_session
 from tallylake.settings import DEVELOPMENT, Settings
@@ -37,11 +48,11 @@ from tallylake.sources.csv_exports import write_csv
 from tallylake.sources.inputs import read_as
 from tallylake.sources.lake import Lake
 from tallylake.sources.landing import Landing
-from tallylake.sources.scratch import tidy_scratch
+from tallylake.sources.scratch import stage, tidy_scratch
 from tallylake.streaming.feeds import drain, read_feed
 from tallylake.streaming.jobs import JOBS
 from tallylake.warehouse.silver import UnreadableNumber
-from tallylake.warehouse.tables import FX_RATES, TRANSACTIONS
+from tallylake.warehouse.tables import FX_RATES
 
 logger = logging.getLogger(__name__)
 
@@ -69,7 +80,9 @@ class Commands:
 
     def load_transactions(self) -> bool:
         """Load transaction files into bronze. Fails if any of them is broken or has no rows."""
-        report = load_files(Landing.at(self.spark, self.args.paths), self.lake, self.settings, self.args.force)
+        paths, force = self.args.paths, self.args.force
+        landing = Landing.at(self.spark, paths) if force else find_landed(paths, self.lake)
+        report = load_files(landing, self.lake, self.settings, force)
         self._deliver(report.drop("day_rows").orderBy("file_name"))
         return unusable_files(report).isEmpty()
 
@@ -87,18 +100,19 @@ class Commands:
         return True
 
     def build(self) -> bool:
-        """Rebuild the warehouse from bronze."""
+        """Rebuild the warehouse from bronze, and publish it unless a check fails."""
         guarded = not self.args.unchecked
         checks = silver_checks(self.settings) + gold_checks() if guarded else []
         sources = bronze_sources(self.lake, read_as(self.spark, self.args.txn_types, "txn_types"))
-        failures = build_tables(sources, self.lake, self.settings, checks, strict=guarded).failures
+        build_id = f"build-{datetime.now(UTC):%Y%m%d-%H%M%S}"
+        failures = publish_build(build_id, sources, self.lake, self.settings, checks, strict=guarded).failures
         for result in failures:
             logger.error("%(unique_id)s has %(failures)d failures", result)
-        self._deliver(inventory(self.lake, self.settings))
+        self._deliver(inventory(self.lake))
         return not failures
 
     def refresh(self) -> bool:
-        """Bring the fact table and the live daily report up to date with a batch of raw rows."""
+        """Bring the fact table and its reports up to date with a batch of raw rows."""
         batch, fx_rates = read_as(self.spark, self.args.path, "raw_transactions"), self.lake[FX_RATES].read()
         days = refresh_days(batch, fx_rates, self.lake, self.settings, self.args.batch_no)
         logger.info("%d days were refreshed", len(days))
@@ -110,9 +124,30 @@ class Commands:
         return True
 
     def merge_labels(self) -> bool:
-        """Merge a batch of late fraud verdicts into the stored transactions."""
-        track_transactions(self.lake[TRANSACTIONS].read(), self.lake)
-        merge_labels(read_as(self.spark, self.args.path, "label_updates"), self.lake)
+        """Carry a batch of late fraud verdicts into the served reports, and show the figures that changed."""
+        published = stage(served_figures(self.lake), "figures")
+        restate_labels(read_as(self.spark, self.args.path, "label_updates"), self.lake)
+        self._deliver(changed_figures(published, served_figures(self.lake)).orderBy("report", "period", "item"))
+        return True
+
+    def repair_rates(self) -> bool:
+        """Load the missing exchange rates, and convert again the stored rows whose rate has changed."""
+        load_missing_rates(read_as(self.spark, self.args.path, "rate_responses"), self.lake, self.settings)
+        for table, days in repair_conversions(self.lake, self.settings).items():
+            logger.info("%d days of %s were converted again", len(days), table)
+        return True
+
+    def purge(self) -> bool:
+        """Erase the transactions that are past their retention period from every layer. This cannot be undone."""
+        days = purge_expired(self.lake, self.settings, self.args.as_of, self.args.years)
+        logger.info("%d days were erased", len(days))
+        return True
+
+    def monitor(self) -> bool:
+        """Store an alert for each late load, bad load and day of unusual volume that has none yet."""
+        lake = self.lake
+        watched = lake[RUN_LOG].read(), retained_manifests(lake), loaded_rows(lake, verify=False)
+        sweep(*watched, lake, self.settings, watch_volume=not self.args.no_volume)
         return True
 
     def merge_customers(self) -> bool:
@@ -140,11 +175,16 @@ class Commands:
 
     def report(self) -> bool:
         """Serve a report from the stored tables, if the role may read them."""
-        args = self.args
-        request = Request(self.lake, args.role, DateRange(args.start, args.end), args.day, args.run_id, args.measure)
+        args, days = self.args, DateRange(self.args.start, self.args.end)
+        request = Request(self.lake, args.role, days, args.day, args.run_id, args.measure, args.as_of)
         self._deliver(REPORTS[args.name](request))
         return True
 
+    def sql(self) -> bool:
+        """Run a SQL statement over the tables that a role may read, named like gold_agg_daily_fraud."""
+        self._deliver(sql_as_role(self.args.role, self.lake, self.args.statement, dict(self.args.bind)))
+        return True
+
     def profile(self) -> bool:
         """Profile transaction files without loading them."""
         self._deliver(profile_files(Landing.at(self.spark, self.args.paths), self.args.target, self.settings))
@@ -162,6 +202,17 @@ class Commands:
             rows.show(self.args.show, truncate=False)
 
 
+# The commands that mask customer IDs.
+_MASKING = (
+    Commands.daily_run,
+    Commands.build,
+    Commands.refresh,
+    Commands.purge,
+    Commands.merge_customers,
+    Commands.stream,
+)
+
+
 def build_parser() -> ArgumentParser:
     """The command line."""
     parser = ArgumentParser(prog="tallylake", description=__doc__)
@@ -208,9 +259,15 @@ def build_parser() -> ArgumentParser:
     option("--batch-no", required=True, type=int, help="number to note on the refreshed days")
 
     command(Commands.close_runs, lake, output)
-    command(Commands.merge_labels, lake)("path", help="the verdicts")
+    command(Commands.monitor, lake)("--no-volume", action="store_true", help="raise no alerts for unusual volume")
+    command(Commands.repair_rates, lake)("path", help="landed answers of the rate service")
+    command(Commands.merge_labels, lake, output)("path", help="the verdicts")
     command(Commands.merge_customers, lake)("path", help="the changes")
 
+    option = command(Commands.purge, lake)
+    option("--as-of", required=True, help="day from which the retention period counts back", **day)
+    option("--years", type=int, default=5, help="the retention period")
+
     option = command(Commands.settle, lake, output)
     option("path", help="settlement files")
     option("--payments", required=True, help="the card payments")
@@ -228,6 +285,12 @@ def build_parser() -> ArgumentParser:
     option("--day", help="morning of the review list (default: the newest)", **day)
     option("--run-id", help="run whose steps to show (default: the latest)")
     option("--measure", choices=MEASURES, default=MEASURES[0], help="measure of the daily volume")
+    option("--as-of", default=datetime.now(UTC).date(), help="decides the provisional days (default: today)", **day)
+
+    option = command(Commands.sql, lake, output)
+    option("statement", help="SQL, with markers such as :start for values")
+    option("--role", required=True, choices=ROLE_VIEWS)
+    option("--bind", nargs=2, action="append", default=[], metavar=("NAME", "VALUE"), help="the value of a marker")
 
     option = command(Commands.profile, output)
     option("paths", nargs="+", help="files, folders or patterns")
@@ -244,8 +307,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     parser = build_parser()
     args = parser.parse_args(argv)
     salt = os.environ.get(SALT_VARIABLE)
-    masking = (Commands.daily_run, Commands.build, Commands.refresh, Commands.merge_customers, Commands.stream)
-    if args.command in masking and args.env == "prod" and not salt:
+    if args.command in _MASKING and args.env == "prod" and not salt:
         parser.error(f"set {SALT_VARIABLE}: the development salt is public and must not mask real customers")
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")

@@ -1,4 +1,4 @@
-"""Rebuilding the warehouse from the raw layer, optionally guarded by checks."""
+"""Rebuilding the warehouse from the raw layer, and publishing it once it has passed its checks."""
 
 from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass, field
@@ -7,14 +7,16 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallylake.fraud.labels import LABELED, with_verdicts
 from tallylake.functions.money import MONEY_TOTAL
 from tallylake.ingest.rates import BRONZE_RATES
 from tallylake.ingest.transactions import BRONZE, loaded_rows, manifests, raw_event_date
+from tallylake.operations.history import CHECK_RESULTS
 from tallylake.operators.reshape import stack
 from tallylake.quality.gates import Check, evaluate
 from tallylake.session import run_together
 from tallylake.settings import Settings
-from tallylake.sources.inputs import SCHEMAS, load
+from tallylake.sources.inputs import MONEY_COLUMNS, SCHEMAS, from_records, load
 from tallylake.sources.lake import Lake, TableSpec
 from tallylake.sources.scratch import stage
 from tallylake.warehouse import gold, silver, tables
@@ -66,6 +68,10 @@ class Build:
         """Record how a model or a check ended."""
         self.results.append({"unique_id": f"{kind}.tallylake.{name}", "status": status, "failures": failures})
 
+    def result_rows(self, spark: SparkSession, build_id: str) -> DataFrame:
+        """The results as rows of `CHECK_RESULTS`."""
+        return from_records(spark, [{"run_id": build_id, **result} for result in self.results], CHECK_RESULTS.columns)
+
 
 def tiers(settings: Settings, strict: bool = False) -> list[list[Model]]:
     """All models, in three tiers that each read only the sources and earlier tiers."""
@@ -97,7 +103,7 @@ def sources_in(spark: SparkSession, data_dir: str, only: Collection[TableSpec] |
 
 
 def bronze_sources(lake: Lake, type_list: DataFrame) -> Tables:
-    """The sources of a build, from what has been loaded into a lake.
+    """The sources of a build, from what has been loaded into a lake, including any late fraud verdicts.
 
     If bronze is made of small files, its split by day is left out. The build then groups the rows anew,
     and does not pass the many files on to silver and gold.
@@ -106,7 +112,29 @@ def bronze_sources(lake: Lake, type_list: DataFrame) -> Tables:
     rows_per_folder = manifests(lake).select(F.inline("day_rows")).agg(F.avg("row_count")).first()[0]
     if (rows_per_folder or 0) < _WELL_FILLED_FOLDER:
         raw = raw.drop("event_date")
-    return {BRONZE: raw, BRONZE_RATES: lake[BRONZE_RATES].read(), TYPE_LIST_INPUT: type_list}
+    verdicts = {LABELED: lake[LABELED].read()} if lake[LABELED].exists() else {}
+    return {BRONZE: raw, BRONZE_RATES: lake[BRONZE_RATES].read(), TYPE_LIST_INPUT: type_list, **verdicts}
+
+
+def publish_build(
+    build_id: str,
+    sources: Tables,
+    lake: Lake,
+    settings: Settings,
+    checks: Sequence[Check] = (),
+    strict: bool = False,
+    skip_dependants: bool = True,
+) -> Build:
+    """Build all tables as a draft, store the results of the checks, and serve the draft unless one failed.
+
+    After a failed check or a crash, readers still get the whole of the build that was published before.
+    """
+    draft = lake.draft()
+    build = build_tables(sources, draft, settings, checks, strict, skip_dependants)
+    lake[CHECK_RESULTS].append(build.result_rows(lake.spark, build_id).coalesce(1))
+    if not build.failures:
+        draft.publish(build_id)
+    return build
 
 
 def build_tables(
@@ -115,13 +143,13 @@ def build_tables(
     settings: Settings,
     checks: Sequence[Check] = (),
     strict: bool = False,
+    skip_dependants: bool = True,
     only: Collection[TableSpec] | None = None,
 ) -> Build:
-    """Replace every table in full, or `only` some tables and those they are built from.
+    """Overwrite every table of a lake that is not served, or `only` some tables and those they are built from.
 
-    After each tier, the checks whose tables are all there are evaluated on the stored tables. A failure
-    puts every table that the check read in doubt. Nothing is built from those, so whatever depends on
-    them is skipped and keeps its content from the last good build.
+    After each tier, the checks whose tables are all there are evaluated on the stored tables. A failure puts
+    every table that the check read in doubt, and with `skip_dependants` nothing more is built from those.
     """
     build = Build(dict(sources))
     doubtful, waiting = set(), list(checks)
@@ -130,7 +158,9 @@ def build_tables(
         inputs = build.tables
         if model.table == tables.TRANSACTIONS:
             inputs = inputs | {BRONZE: _grouped_by_day(inputs[BRONZE], settings)}
-        return lake[model.table].replace(model.rows(inputs), clustered=model.table in tables.LARGE_TABLES)
+        if model.table == tables.FACT and LABELED in inputs:
+            return lake[model.table].overwrite(with_verdicts(model.rows(inputs), inputs[LABELED]))
+        return lake[model.table].overwrite(model.rows(inputs), clustered=model.table in tables.LARGE_TABLES)
 
     for tier in _needed_for(only, tiers(settings, strict)):
         trusted = build.tables.keys() - doubtful
@@ -146,7 +176,7 @@ def build_tables(
             for check in due:
                 result = found[check.table.short_name, check.name]
                 build.note("check", f"{check.table.name}.{check.name}", result.status, result.failures)
-                doubtful.update(check.reads if result.status == "fail" else ())
+                doubtful.update(check.reads if skip_dependants and result.status == "fail" else ())
 
     for check in waiting:
         build.note("check", f"{check.table.name}.{check.name}", "skipped")
@@ -154,31 +184,36 @@ def build_tables(
 
 
 def preview_tables(sources: Tables, settings: Settings, wanted: Collection[TableSpec]) -> Tables:
-    """What a build would give for the wanted tables, without publishing anything.
+    """What a build would give for the wanted tables, but without balances, which no check reads.
 
-    Tables with a row per transaction or customer stay plans, which is cheaper than a copy for readers of
-    a few columns. The small tables are computed once.
+    The raw text is parsed once, into a narrow copy. Tables with a row per transaction or customer are plans
+    over that, so their long hashes are never stored. The small tables are computed once.
     """
-    available = dict(sources)
+    no_balances = dict.fromkeys(MONEY_COLUMNS[1:], F.lit(None).cast("string"))
+    typed = stage(silver.with_numbers_read(sources[BRONZE].withColumns(no_balances)), "typed")
+    available = {**sources, BRONZE: typed}
 
     def compute(model: Model) -> DataFrame:
+        if model.table == tables.TRANSACTIONS:
+            return silver.masked_transactions(typed, settings)
         rows = model.rows(available)
         return rows if model.table in tables.LARGE_TABLES else stage(rows, model.table.short_name)
 
     for tier in _needed_for(wanted, tiers(settings)):
         computed = run_together(sources[BRONZE].sparkSession, [partial(compute, model) for model in tier])
         available.update(zip((model.table for model in tier), computed))
-    return available
+    return {**available, **sources}
 
 
-def inventory(lake: Lake, settings: Settings) -> DataFrame:
-    """Row count and, where there is one, EUR total of every stored warehouse table."""
+def inventory(lake: Lake, wanted: Sequence[TableSpec] = tables.ALL_TABLES) -> DataFrame:
+    """Row count and, where there is one, EUR total of some stored tables, all of one build."""
+    lake = lake.pinned()
 
     def figures(table: TableSpec) -> DataFrame:
         total_eur = F.sum(_EUR_COLUMNS[table]) if table in _EUR_COLUMNS else F.lit(None)
         return lake[table].read().agg(F.count("*").alias("row_count"), total_eur.cast(MONEY_TOTAL).alias("total_eur"))
 
-    return stack({model.table.name: figures(model.table) for tier in tiers(settings) for model in tier}, "table_name")
+    return stack({table.name: figures(table) for table in wanted}, "table_name")
 
 
 def _grouped_by_day(raw: DataFrame, settings: Settings) -> DataFrame:

@@ -1,4 +1,4 @@
-"""The daily run: load the landed files, load the rates, then build and check the warehouse.
+"""The daily run: load the landed files, load the rates, then build, check and publish the warehouse.
 
 A run keeps no state of its own. Every step finds in the lake what is already done, so after a failure
 the cure is always the same: fix the cause and run again.
@@ -11,14 +11,13 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import UTC, date, datetime
 
-from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallylake.functions.money import total
 from tallylake.ingest.rates import load_rates
-from tallylake.ingest.transactions import load_files, unusable_files
+from tallylake.ingest.transactions import find_landed, load_files, unusable_files
 from tallylake.operations import alerts, history
-from tallylake.plans.build import bronze_sources, build_tables
+from tallylake.plans.build import Build, bronze_sources, publish_build
 from tallylake.quality.suites import gold_checks, silver_checks
 from tallylake.settings import Settings
 from tallylake.sources.inputs import from_records, read_as
@@ -62,7 +61,7 @@ class DailyRun:
         self._lake = lake
         self._settings = settings
         self._log_rows: list[dict] = []
-        self._check_rows: list[dict] = []
+        self._build = Build({})
 
     def execute(self) -> bool:
         """Run the steps up to the first failure, log each, store the alerts, and tell whether all went well."""
@@ -75,7 +74,8 @@ class DailyRun:
         step_rows = from_records(self._lake.spark, self._log_rows, history.RUN_LOG.columns)
         run_row = stage(history.closing_rows(step_rows), "closing")
         history.append_to_log(run_row, self._lake)
-        alerts.store(alerts.run_alerts(step_rows.unionByName(run_row), self._check_results()), self._lake)
+        check_results = self._build.result_rows(self._lake.spark, self.run_id)
+        alerts.store(alerts.run_alerts(step_rows.unionByName(run_row), check_results), self._lake)
         return succeeded
 
     def _attempt(self, name: str, step: Callable[[], dict]) -> bool:
@@ -98,13 +98,10 @@ class DailyRun:
         self._log_rows.append(row)
         return outcome["status"] == "success"
 
-    def _check_results(self) -> DataFrame:
-        return from_records(self._lake.spark, self._check_rows, history.CHECK_RESULTS.columns)
-
     def _load_transactions(self) -> dict:
         landing = self._inputs.landing
         if not isinstance(landing, Landing):
-            landing = Landing.at(self._lake.spark, landing)
+            landing = find_landed(landing, self._lake)
         if not landing.listed:
             raise StepFailed(f"No files have landed in {', '.join(landing.paths)}")
         report = stage(load_files(landing, self._lake, self._settings), "report")
@@ -112,9 +109,14 @@ class DailyRun:
         if named := unusable.orderBy("file_name").take(_PROBLEMS_NAMED):
             problems = [f"{file.file_name}: {file.reason or 'no data rows'}" for file in named]
             raise StepFailed("\n".join([f"{unusable.count()} unusable files", *problems]))
-        contents = report.select("source_sha256", "total_rows").distinct()
-        files, rows = contents.agg(F.count("*"), total("total_rows")).first()
-        return {"rows_in": rows, "rows_out": rows, "message": f"{rows} rows of {files} file(s) are in bronze"}
+        is_new, is_passed_over = F.col("status") == "loaded", F.col("status") == "passed_over"
+        contents = report.groupBy("source_sha256", "total_rows").agg(
+            F.some(is_new).alias("is_new"), F.count_if(is_passed_over).alias("passed_over")
+        )
+        counts = contents.agg(total("total_rows"), total("total_rows", where=F.col("is_new")), total("passed_over"))
+        landed, new, passed_over = counts.first()
+        message = f"{new} of {landed} landed rows were new, and {passed_over} hidden file(s) were passed over"
+        return {"rows_in": landed, "rows_out": new, "message": message}
 
     def _load_rates(self) -> dict:
         responses = read_as(self._lake.spark, self._inputs.rate_responses, "rate_responses")
@@ -124,9 +126,7 @@ class DailyRun:
     def _build_models(self) -> dict:
         sources = bronze_sources(self._lake, read_as(self._lake.spark, self._inputs.txn_types, "txn_types"))
         checks = silver_checks(self._settings) + gold_checks()
-        build = build_tables(sources, self._lake, self._settings, checks, strict=True)
-        self._check_rows = [{"run_id": self.run_id, **result} for result in build.results]
-        self._lake[history.CHECK_RESULTS].append(self._check_results())
+        build = self._build = publish_build(self.run_id, sources, self._lake, self._settings, checks, strict=True)
         if build.failures:
             problems = [f"{result['unique_id']}: {result['failures']}" for result in build.failures]
             raise StepFailed("\n".join([f"{len(problems)} checks failed", *problems]))

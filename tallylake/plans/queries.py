@@ -5,24 +5,32 @@ from datetime import UTC, date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallylake.ingest.rates import BRONZE_RATES, adopt_rates, load_missing_rates
+from tallylake.ingest.transactions import BRONZE, adopt_transactions, loaded_rows
 from tallylake.operations.history import RUN_LOG
+from tallylake.operators.reshape import is_among, stack
 from tallylake.plans import build
 from tallylake.plans.daily import DailyRun
 from tallylake.plans.environments import read_across, set_up_environments
-from tallylake.plans.refresh import CURRENT_DAILY_BY_TYPE, refresh_days
+from tallylake.plans.refresh import last_refreshes, refresh_days, restate_labels
+from tallylake.plans.repair import repair_conversions
+from tallylake.plans.retention import purge_expired
+from tallylake.reports.restatement import changed_figures, served_figures
 from tallylake.session import run_together
 from tallylake.settings import DEVELOPMENT
 from tallylake.sources.inputs import load
 from tallylake.sources.lake import Lake
+from tallylake.sources.scratch import stage
+from tallylake.streaming.cards import CLEAN_PAYMENTS, clean_payments
 from tallylake.warehouse.queries import silver_fx_rates
-from tallylake.warehouse.tables import FX_RATES
+from tallylake.warehouse.tables import ALL_TABLES, DAILY_BY_TYPE, FACT, FX_RATES, REPORT_TABLES
 
 
 def build_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild all eleven warehouse tables, and report the rows and EUR total that each now holds."""
     lake = Lake.scratch(spark)
-    build.build_tables(build.sources_in(spark, data_dir), lake, DEVELOPMENT)
-    return build.inventory(lake, DEVELOPMENT)
+    build.publish_build("rebuild", build.sources_in(spark, data_dir), lake, DEVELOPMENT)
+    return build.inventory(lake)
 
 
 def daily_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,7 +53,64 @@ def incremental_report_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     late = F.col("ingested_at") >= datetime(2025, 1, 29, tzinfo=UTC)
     for batch_no, loaded_then in [(1, early), (2, ~early & ~late), (3, late), (3, late)]:
         refresh_days(raw.where(loaded_then), fx_rates, lake, DEVELOPMENT, batch_no)
-    report = lake[CURRENT_DAILY_BY_TYPE].read()
+    refreshes = last_refreshes(lake).withColumnRenamed("event_date", "day")
+    report = lake[DAILY_BY_TYPE].read().join(refreshes, F.col("event_date").eqNullSafe(F.col("day")))
     return report.select(
         "event_date", "txn_type", "txn_count", "txn_value_eur", "txn_value_usd", "fraud_count", "refreshed_by"
     )
+
+
+def late_label_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every served figure that late verdicts changed, after they came in two batches and the first once more."""
+    lake = _lake_with_reports(spark, data_dir)
+    published = stage(served_figures(lake), "figures")
+    labels = load(spark, data_dir, "label_updates")
+    early = F.col("labeled_at") < datetime(2025, 2, 15, tzinfo=UTC)
+    for batch in (early, ~early, early):
+        restate_labels(labels.where(batch), lake)
+    return changed_figures(published, served_figures(lake))
+
+
+def late_rate_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every transaction and card payment with its USD amount before and after the missing rates were loaded."""
+    lake = _lake_with_reports(spark, data_dir)
+    adopt_rates(load(spark, data_dir, "raw_rates"), lake)
+    payments = clean_payments(load(spark, data_dir, "card_payments"), lake[FX_RATES].read(), DEVELOPMENT)
+    lake[CLEAN_PAYMENTS].append_new(payments, ["payment_id"])
+
+    def usd_rates() -> set:
+        rates = lake[FX_RATES].read().where(F.col("quote_currency") == "USD")
+        return set(rates.select("rate_date", "rate").dropna().collect())
+
+    def amounts() -> DataFrame:
+        fact = lake[FACT].read().withColumn("record_id", F.col("txn_id"))
+        cards = lake[CLEAN_PAYMENTS].read().withColumn("record_id", F.col("payment_id").cast("string"))
+        shown = ["record_id", "event_date", "amount_eur", "amount_usd"]
+        return stack({"transaction": fact.select(*shown), "card": cards.select(*shown)}, "source")
+
+    first = stage(amounts().select("source", "record_id", F.col("amount_usd").alias("first_amount_usd")), "amounts")
+    first_rates = usd_rates()
+    load_missing_rates(load(spark, data_dir, "rate_responses"), lake, DEVELOPMENT, end=date(2025, 3, 31))
+    repair_conversions(lake, DEVELOPMENT)
+    is_reconverted = is_among("event_date", [day for day, _ in first_rates ^ usd_rates()]).alias("is_reconverted")
+    repaired = amounts().join(first, ["source", "record_id"], "left")
+    return repaired.select(*repaired.columns[:4], "first_amount_usd", "amount_usd", is_reconverted)
+
+
+def retention_purge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The size of every table before and after the days over five years old on 15 January 2030 were erased."""
+    lake, sources = Lake.scratch(spark), build.sources_in(spark, data_dir)
+    adopt_transactions(sources[BRONZE], lake, DEVELOPMENT)
+    build.publish_build("rebuild", {**sources, BRONZE: loaded_rows(lake)}, lake, DEVELOPMENT)
+    layers = (BRONZE, *ALL_TABLES)
+    before = stage(build.inventory(lake, layers).select("table_name", F.col("row_count").alias("rows_before")), "sizes")
+    purge_expired(lake, DEVELOPMENT, as_of=date(2030, 1, 15))
+    return before.join(build.inventory(lake, layers), "table_name")
+
+
+def _lake_with_reports(spark: SparkSession, data_dir: str) -> Lake:
+    lake = Lake.scratch(spark)
+    sources = build.sources_in(spark, data_dir, only=[BRONZE, BRONZE_RATES])
+    build.build_tables(sources, lake.draft(), DEVELOPMENT, only=REPORT_TABLES)
+    lake.draft().publish("reports")
+    return lake

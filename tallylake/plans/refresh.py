@@ -1,31 +1,94 @@
-"""Keeping the fact table and the daily report current between full builds."""
+"""Changing the served fact table between full builds, with all four reports following day by day.
 
-from datetime import date
+Only the days concerned are read and written. Each job can be repeated, and one that dies is finished by
+the next: days are noted as stale before the fact changes, and stay so until their reports are rewritten.
+"""
+
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallylake.fraud import labels
+from tallylake.session import run_together
 from tallylake.settings import Settings
+from tallylake.sources.inputs import from_records
 from tallylake.sources.lake import Lake, TableSpec
+from tallylake.sources.scratch import stage
 from tallylake.warehouse import gold, silver
-from tallylake.warehouse.tables import DAILY_BY_TYPE, FACT
+from tallylake.warehouse.tables import CUSTOMER_MAP, DAILY_BY_TYPE, DAILY_FRAUD, FACT, RULE_PERFORMANCE, SUSPICIOUS
+
+STALE_DAYS = TableSpec("ops.stale_days", "event_date date")
+REFRESHES = TableSpec("ops.refreshes", "event_date date, refreshed_by int")
 
-CURRENT_DAILY_BY_TYPE = TableSpec(
-    "live.agg_daily_by_type", f"{DAILY_BY_TYPE.columns}, refreshed_by int", partition_by=("event_date",)
-)
+Days = Sequence[date | None]
 
 
-def refresh_days(
-    raw_batch: DataFrame, fx_rates: DataFrame, lake: Lake, settings: Settings, batch_no: int
-) -> list[date]:
-    """Upsert newly loaded rows into the fact table, and recompute the report for the days they fall on.
+def refresh_days(raw_batch: DataFrame, fx_rates: DataFrame, lake: Lake, settings: Settings, batch_no: int) -> Days:
+    """Upsert newly loaded rows into the fact table, and return the days that they fall on.
 
-    Late rows so join the earlier rows of their day, while all other days are neither read nor written.
-    Feeding a batch again changes nothing. Returns the days that were refreshed.
+    Late rows join the earlier rows of their day, and feeding a batch again changes no figure.
     """
+    lake = lake.pinned()
     arrived = gold.fact_transactions(silver.transactions(raw_batch, settings), fx_rates)
-    days = lake[FACT].upsert(arrived, ["txn_id"])
-    if days:
-        report = gold.daily_by_type(lake[FACT].read_partitions(days))
-        lake[CURRENT_DAILY_BY_TYPE].replace_partitions(report.withColumn("refreshed_by", F.lit(batch_no)))
+    days = lake[FACT].partitions_of(arrived)
+    with revising(days, lake):
+        lake[CUSTOMER_MAP].append(silver.customer_map(raw_batch, settings).subtract(lake[CUSTOMER_MAP].read()))
+        lake[FACT].upsert(labels.with_verdicts(arrived, lake[labels.LABELED].read()), ["txn_id"])
+    lake[REFRESHES].append(_day_rows(days, lake).withColumn("refreshed_by", F.lit(batch_no)))
     return days
+
+
+def restate_labels(label_batch: DataFrame, lake: Lake) -> Days:
+    """Carry a batch of late fraud verdicts into the fact table, and return the days in which one overturned a row.
+
+    The verdicts are also kept in `labels.LABELED`, so that an older one never wins and a rebuild loses none.
+    """
+    lake = lake.pinned()
+    lake[FACT].recover()
+    named = stage(lake[FACT].read().join(labels.verdicts_by_transaction(label_batch), "txn_id", "left_semi"), "named")
+    labels.track_transactions(named, lake)
+    labels.merge_labels(label_batch, lake)
+    changes = stage(labels.with_verdicts(named, lake[labels.LABELED].read()).subtract(named), "changes")
+    days = lake[FACT].partitions_of(changes)
+    with revising(days, lake):
+        lake[FACT].merge(changes, ["txn_id"])
+    return days
+
+
+def last_refreshes(lake: Lake) -> DataFrame:
+    """Each `event_date` that a batch has touched, and as `refreshed_by` the last one that did."""
+    return lake[REFRESHES].read().groupBy("event_date").agg(F.max("refreshed_by").alias("refreshed_by"))
+
+
+@contextmanager
+def revising(days: Days, lake: Lake) -> Iterator[None]:
+    """A block that changes these days of the fact table. Afterwards, the reports agree with it again."""
+    stale = lake[STALE_DAYS]
+    left_stale = [day for (day,) in stale.read().distinct().collect()]
+    if days:
+        stale.append(_day_rows(days, lake))
+    yield
+    if due := {*days, *left_stale}:
+        _rewrite_reports(list(due), lake)
+        stale.erase()
+
+
+def _rewrite_reports(days: Days, lake: Lake) -> None:
+    fact = lake[FACT].read_partitions(days)
+    weeks = {day - timedelta(days=day.weekday()) for day in days if day}
+    whole_weeks = lake[FACT].read_partitions(week + timedelta(days=weekday) for week in weeks for weekday in range(7))
+    mornings = [day and day + timedelta(days=1) for day in days]
+    rewrites = [
+        lambda: lake[SUSPICIOUS].replace_named(mornings, gold.suspicious_transactions(fact, lake[CUSTOMER_MAP].read())),
+        lambda: lake[DAILY_BY_TYPE].replace_named(days, gold.daily_by_type(fact)),
+        lambda: lake[DAILY_FRAUD].replace_named(days, gold.daily_fraud(fact)),
+        lambda: lake[RULE_PERFORMANCE].replace_named(weeks, gold.rule_performance(whole_weeks)),
+    ]
+    run_together(lake.spark, rewrites)
+
+
+def _day_rows(days: Days, lake: Lake) -> DataFrame:
+    return from_records(lake.spark, [{"event_date": day} for day in days], STALE_DAYS.columns).coalesce(1)

@@ -10,7 +10,7 @@ from tallylake.functions.money import or_zero
 from tallylake.functions.outcomes import is_true
 from tallylake.ingest.transactions import with_stored_rows
 from tallylake.operators.ordered import OrderedGroups
-from tallylake.operators.reshape import rows_matching
+from tallylake.operators.reshape import ROLLED_UP_ROWS, as_rollup, rows_matching
 from tallylake.operators.skew import MAX_BROADCAST_ROWS, skew_join
 from tallylake.settings import Settings
 from tallylake.sources.inputs import LINEAGE
@@ -29,13 +29,13 @@ def repeated_values(rows: DataFrame, column: str) -> DataFrame:
     return _as_text(_value_counts(rows, column).where(F.col("row_count") > 1))
 
 
-def possibly_repeated(rows: DataFrame, column: str) -> DataFrame:
-    """Narrow rows down for `repeated_values`, when the column holds long keys that should all differ.
+def possibly_repeated(rows: DataFrame, *keys: str) -> DataFrame:
+    """Narrow rows down for `repeated_values` or `repeated_keys`, when long keys should nearly all differ.
 
     Only an 8-byte hash of each key is shuffled. Equal keys have equal hashes, so no repeat is missed,
     and the exact check that follows clears the rows whose hashes merely collide.
     """
-    key_hash = F.xxhash64(column)
+    key_hash = F.xxhash64(*keys)
     shared = stage(rows.groupBy(key_hash.alias("shared_hash")).count().where(F.col("count") > 1), "hashes")
     count = shared.count()
     if count == 0:
@@ -127,8 +127,8 @@ def missing_rows(manifests: DataFrame, raw: DataFrame) -> DataFrame:
 
 
 def _value_counts(rows: DataFrame, column: str) -> DataFrame:
-    values = rows.select(F.col(column).alias("bad_value")).where(F.col("bad_value").isNotNull())
-    return values.groupBy("bad_value").agg(F.count("*").alias("row_count"))
+    values = as_rollup(rows).where(F.col(column).isNotNull()).groupBy(F.col(column).alias("bad_value"))
+    return values.agg(F.sum(ROLLED_UP_ROWS).alias("row_count"))
 
 
 def _as_text(value_counts: DataFrame) -> DataFrame:

@@ -9,9 +9,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallylake.functions.money import total
-from tallylake.operators.reshape import union_all
+from tallylake.operators.reshape import ROLLED_UP_ROWS, union_all
 from tallylake.sources.inputs import from_records
 from tallylake.sources.lake import Lake, TableSpec
+from tallylake.sources.scratch import stage
 
 logger = logging.getLogger(__name__)
 
@@ -27,6 +28,15 @@ GATE_VERDICTS = TableSpec(
 )
 
 
+@dataclass(frozen=True)
+class Rollup:
+    """A table reduced to the `sums` of some columns for each value of its `keys`, and a count of its rows."""
+
+    table: TableSpec
+    keys: tuple[str, ...] = ()
+    sums: tuple[str, ...] = ()
+
+
 @dataclass(frozen=True, eq=False)
 class Check:
     """A named expectation about a table. Exactly one of the three ways to count failures is given.
@@ -36,6 +46,7 @@ class Check:
         bad_value: Count the distinct values of this expression, which is null in good rows.
         violations: Count the rows that this function returns for `table` and the `also_reads` tables.
             If they have a column `failures`, it is summed instead.
+        rollups: What `violations` is given in place of a large table. All checks must agree on a table's rollup.
         warn_only: Whether failures leave the gate open.
     """
 
@@ -46,6 +57,7 @@ class Check:
     bad_value: Column | None = None
     violations: Callable[..., DataFrame] | None = None
     also_reads: tuple[TableSpec, ...] = ()
+    rollups: tuple[Rollup, ...] = ()
     warn_only: bool = False
 
     @property
@@ -70,17 +82,23 @@ class Verdict:
 def evaluate(checks: Sequence[Check], tables: Mapping[TableSpec, DataFrame]) -> DataFrame:
     """One row per check with its `failures` and a `status` of pass, warn or fail.
 
-    All row and value checks of a table share one scan of it.
+    All row and value checks of a table share one scan of it, and so do all that are content with its rollup.
     """
-    results, fused = [], defaultdict(list)
-    for check in checks:
+    fused = defaultdict(dict)
+    for index, check in enumerate(checks):
         if check.violations is None:
-            fused[check.table].append(check)
-            continue
-        violations = check.violations(*(tables[table] for table in check.reads))
-        failures = total("failures") if "failures" in violations.columns else F.count("*")
-        results.append(violations.agg(F.array(_result(check, failures)).alias("results")))
-    results += [_evaluate_in_one_scan(group, tables[table]) for table, group in fused.items()]
+            fused[check.table][f"check_{index}"] = check
+    tallies = {table: _tally(tables[table], Rollup(table), named) for table, named in fused.items()}
+    for rollup in {rollup for check in checks for rollup in check.rollups if rollup.table in check.reads}:
+        tallies[rollup.table] = stage(_tally(tables[rollup.table], rollup, fused.get(rollup.table, {})), "tallies")
+
+    results = [_fused_results(tallies[table], named) for table, named in fused.items()]
+    for check in checks:
+        if check.violations is not None:
+            rolled_up = [rollup.table for rollup in check.rollups]
+            violations = check.violations(*((tallies if table in rolled_up else tables)[table] for table in check.reads))
+            failures = total("failures") if "failures" in violations.columns else F.count("*")
+            results.append(violations.agg(F.array(_result(check, failures)).alias("results")))
     return union_all(results).select(F.inline("results"))
 
 
@@ -101,16 +119,17 @@ def run_gate(gate: str, checks: Sequence[Check], tables: Mapping[TableSpec, Data
     return verdict
 
 
-def _evaluate_in_one_scan(checks: Sequence[Check], rows: DataFrame) -> DataFrame:
+def _tally(rows: DataFrame, rollup: Rollup, checks: Mapping[str, Check]) -> DataFrame:
     # Grouping by the bad values counts them without the row copies that several distinct counts need.
-    by_row = {f"check_{index}": check for index, check in enumerate(checks) if check.bad_row is not None}
-    by_value = {f"check_{index}": check for index, check in enumerate(checks) if check.bad_value is not None}
-    tallies = rows.groupBy(*(check.bad_value.alias(name) for name, check in by_value.items())).agg(
-        F.count("*"), *(F.count_if(check.bad_row).alias(name) for name, check in by_row.items())
-    )
-    results = [_result(check, total(name)) for name, check in by_row.items()]
-    results += [_result(check, F.count_distinct(name)) for name, check in by_value.items()]
-    return tallies.agg(F.array(*results).alias("results"))
+    bad_values = [check.bad_value.alias(name) for name, check in checks.items() if check.bad_value is not None]
+    bad_rows = [F.count_if(check.bad_row).alias(name) for name, check in checks.items() if check.bad_row is not None]
+    sums = [F.sum(name).alias(name) for name in rollup.sums]
+    return rows.groupBy(*rollup.keys, *bad_values).agg(F.count("*").alias(ROLLED_UP_ROWS), *sums, *bad_rows)
+
+
+def _fused_results(tallies: DataFrame, checks: Mapping[str, Check]) -> DataFrame:
+    counts = {name: total(name) if check.bad_value is None else F.count_distinct(name) for name, check in checks.items()}
+    return tallies.agg(F.array(*(_result(checks[name], count) for name, count in counts.items())).alias("results"))
 
 
 def _result(check: Check, failures: Column) -> Column:

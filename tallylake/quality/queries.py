@@ -89,11 +89,9 @@ def check_relationships(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_grain(spark: SparkSession, data_dir: str) -> DataFrame:
     """Transactions that share time, parties and amount, and so may have been exported twice."""
-    return checks.repeated_keys(
-        silver_transactions(spark, data_dir),
-        ["event_ts", "sender_key", "receiver_key", "amount_eur"],
-        F.count_distinct("source_sha256").alias("file_count"),
-    )
+    keys = ["event_ts", "sender_key", "receiver_key", "amount_eur"]
+    candidates = checks.possibly_repeated(silver_transactions(spark, data_dir), *keys)
+    return checks.repeated_keys(candidates, keys, F.count_distinct("source_sha256").alias("file_count"))
 
 
 def check_rate_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallylake.functions.money import MONEY_TOTAL, total
 from tallylake.operations.alerts import raise_finding
-from tallylake.operators.reshape import union_all
+from tallylake.operators.reshape import ROLLED_UP_ROWS, as_rollup, union_all
 from tallylake.sources.lake import Lake
 from tallylake.sources.scratch import stage
 
@@ -24,13 +24,13 @@ _BUILT_FROM = {
 def _measures() -> dict[str, dict[str, Column]]:
     """For each layer, the figures that can be read from its own columns."""
     return {
-        "raw_transactions": {"txn_count": F.count("*")},
-        "silver_transactions": {"txn_count": F.count("*"), "value_eur": F.sum("amount_eur")},
+        "raw_transactions": {"txn_count": total(ROLLED_UP_ROWS)},
+        "silver_transactions": {"txn_count": total(ROLLED_UP_ROWS), "value_eur": F.sum("amount_eur")},
         "fact_transactions": {
-            "txn_count": F.count("*"),
+            "txn_count": total(ROLLED_UP_ROWS),
             "value_eur": F.sum("amount_eur"),
             "value_usd": F.sum("amount_usd"),
-            "fraud_count": F.count_if("is_fraud"),
+            "fraud_count": total(ROLLED_UP_ROWS, where=F.col("is_fraud")),
         },
         "agg_daily_by_type": {
             "txn_count": total("txn_count"),
@@ -63,7 +63,7 @@ def layer_totals(layers: Mapping[str, DataFrame]) -> DataFrame:
         own, expected = (F.struct(*(F.col(side)[name].alias(name) for name in shared)) for side in (layer, source))
         return own == expected
 
-    measured = union_all(rows.agg(figures(layer).alias(layer)) for layer, rows in layers.items())
+    measured = union_all(as_rollup(rows).agg(figures(layer).alias(layer)) for layer, rows in layers.items())
     side_by_side = measured.agg(*(F.max(layer).alias(layer) for layer in layers))
     verdicts = [F.struct(F.lit(layer).alias("layer"), f"{layer}.*", agrees(layer).alias("agrees")) for layer in layers]
     return side_by_side.select(F.inline(F.array(*verdicts)))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tallylake.functions.outcomes import RULE_OUTCOMES
 from tallylake.ingest.transactions import BRONZE
 from tallylake.quality import checks
-from tallylake.quality.gates import Check
+from tallylake.quality.gates import Check, Rollup
 from tallylake.quality.reconcile import layer_totals
 from tallylake.settings import TXN_TYPES, Settings
 from tallylake.sources.lake import TableSpec
@@ -44,6 +44,11 @@ LAYER_NAMES = {
     DAILY_FRAUD: "agg_daily_fraud",
     RULE_PERFORMANCE: "agg_rule_performance",
 }
+# One aggregate by day and type serves a large table's checks of relationships, coverage and totals.
+_ROLLUPS = (
+    Rollup(TRANSACTIONS, ("event_date", "txn_type"), ("amount_eur",)),
+    Rollup(FACT, ("event_date", "txn_type", "is_fraud"), ("amount_eur", "amount_usd")),
+)
 
 
 def silver_checks(settings: Settings) -> list[Check]:
@@ -70,6 +75,7 @@ def silver_checks(settings: Settings) -> list[Check]:
             "rate_coverage",
             violations=lambda rates, transactions: checks.days_without_rate(transactions, rates, currencies),
             also_reads=(TRANSACTIONS,),
+            rollups=_ROLLUPS,
         ),
     ]
 
@@ -124,7 +130,8 @@ def relationship(table: TableSpec, column: str, parent: TableSpec, parent_column
     def orphans(children: DataFrame, parents: DataFrame) -> DataFrame:
         return checks.orphan_values(children, column, parents, parent_column).withColumnRenamed("row_count", "failures")
 
-    return Check(table, f"relationship.{column}", violations=orphans, also_reads=(parent,))
+    rollups = tuple(rollup for rollup in _ROLLUPS if rollup.table == table and column in rollup.keys)
+    return Check(table, f"relationship.{column}", violations=orphans, also_reads=(parent,), rollups=rollups)
 
 
 def reconciles(table: TableSpec, name: str, *others: TableSpec) -> Check:
@@ -134,4 +141,4 @@ def reconciles(table: TableSpec, name: str, *others: TableSpec) -> Check:
     def disagreements(*layers: DataFrame) -> DataFrame:
         return layer_totals(dict(zip(layer_names, layers))).where(~F.col("agrees"))
 
-    return Check(table, name, violations=disagreements, also_reads=others)
+    return Check(table, name, violations=disagreements, also_reads=others, rollups=_ROLLUPS)

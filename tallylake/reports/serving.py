@@ -1,16 +1,22 @@
 """The reports by name, served from a lake's stored tables on behalf of a role."""
 
 from collections.abc import Callable
-from dataclasses import dataclass
-from datetime import date
+from dataclasses import dataclass, field
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from tallylake.fraud import labels
 from tallylake.functions.dates import ALL_DAYS, DateRange
 from tallylake.operations import alerts, history, monitors
 from tallylake.reports import finance, risk
 from tallylake.reports.access import read_as_role
+from tallylake.settlement.reconcile import BREAKS
 from tallylake.sources.lake import Lake, TableSpec
+from tallylake.streaming.cards import MERCHANT_HOURS, VELOCITY_ALERTS
+from tallylake.streaming.settlements import SETTLEMENT_MATCHES
+from tallylake.streaming.transactions import LIVE_FACT, LIVE_RULE_PERFORMANCE
 from tallylake.warehouse.tables import (
     DAILY_BY_TYPE,
     DAILY_FRAUD,
@@ -22,9 +28,12 @@ from tallylake.warehouse.tables import (
 )
 
 
-@dataclass(frozen=True)
+@dataclass
 class Request:
-    """Who asks, and for what. Each report uses the choices that apply to it; `request[table]` reads a table."""
+    """Who asks, and for what. Each report uses the choices that apply to it; `request[table]` reads a table.
+
+    All warehouse tables of one request are of one build. `as_of` decides which days count as provisional.
+    """
 
     lake: Lake
     role: str
@@ -32,15 +41,25 @@ class Request:
     review_date: date | None = None
     run_id: str | None = None
     measure: str = "eur_m"
+    as_of: date = field(default_factory=lambda: datetime.now(UTC).date())
+
+    def __post_init__(self) -> None:
+        self.lake = self.lake.pinned()
 
     def __getitem__(self, table: TableSpec) -> DataFrame:
         return read_as_role(self.role, self.lake, table)
 
+    def selected(self, table: TableSpec) -> DataFrame:
+        """A table's rows of the chosen days, in date order."""
+        return self[table].where(self.days.holds()).orderBy("event_date")
+
 
 REPORTS: dict[str, Callable[[Request], DataFrame]] = {
     "risk-kpis": lambda ask: risk.kpis(ask[FACT], {"selected": ask.days}),
     "fraud-by-type": lambda ask: risk.fraud_rate_by_type(ask[DAILY_BY_TYPE], ask[DIM_TXN_TYPE], ask.days),
     "fraud-trend": lambda ask: risk.fraud_trend(ask[DAILY_FRAUD], ask.days),
+    "daily-fraud": lambda ask: ask.selected(DAILY_FRAUD).withColumn("is_provisional", labels.is_provisional(ask.as_of)),
+    "overturned-labels": lambda ask: labels.restated_outcomes(ask.selected(labels.LABELED)).where("is_changed"),
     "rule-trend": lambda ask: ask[RULE_PERFORMANCE].orderBy("week_start"),
     "review-dates": lambda ask: risk.review_dates(ask[SUSPICIOUS]),
     "review-list": lambda ask: risk.review_list(ask[SUSPICIOUS], ask.review_date),
@@ -48,6 +67,12 @@ REPORTS: dict[str, Callable[[Request], DataFrame]] = {
     "daily-volume": lambda ask: finance.daily_volume(ask[DAILY_BY_TYPE], [ask.measure], ask.days),
     "daily-volume-pivot": lambda ask: finance.daily_volume_pivot(ask[DAILY_BY_TYPE], ask.days),
     "monthly-summary": lambda ask: finance.monthly_summary(ask[DAILY_BY_TYPE], ask.days),
+    "settlement-breaks": lambda ask: ask[BREAKS].orderBy(F.abs("gap_eur").desc(), "payment_id"),
+    "live-risk-kpis": lambda ask: risk.kpis(ask[LIVE_FACT], {"selected": ask.days}),
+    "live-rule-trend": lambda ask: ask[LIVE_RULE_PERFORMANCE].orderBy("week_start"),
+    "merchant-hours": lambda ask: ask.selected(MERCHANT_HOURS),
+    "card-bursts": lambda ask: ask.selected(VELOCITY_ALERTS),
+    "unsettled-payments": lambda ask: ask.selected(SETTLEMENT_MATCHES).where(F.col("line_no").isNull()),
     "freshness": lambda ask: monitors.freshness(ask[TRANSACTIONS]),
     "volume-anomalies": lambda ask: monitors.volume_anomalies(ask[FACT]),
     "run-status": lambda ask: history.run_status(ask[history.RUN_LOG]),

@@ -26,10 +26,17 @@ def transactions(raw: DataFrame, settings: Settings, strict: bool = False) -> Da
     """
     if strict:
         _require_readable(raw)
+    return masked_transactions(with_numbers_read(raw), settings)
+
+
+def with_numbers_read(raw: DataFrame) -> DataFrame:
+    """The first half of `transactions`: raw rows whose step, amount and balances are numbers."""
+    return raw.withColumns({"step": whole_number(F.col("step"))} | {name: money(F.col(name)) for name in MONEY_COLUMNS})
+
+
+def masked_transactions(typed: DataFrame, settings: Settings) -> DataFrame:
+    """The second half of `transactions`, which parses nothing."""
     receiver = F.col("namedest")
-    typed = raw.withColumns(
-        {"step": whole_number(F.col("step")), **{name: money(F.col(name)) for name in MONEY_COLUMNS}}
-    )
     balance_change = F.when(F.col("txn_type") == "CASH_IN", F.col("amount")).otherwise(-F.col("amount"))
     return typed.select(
         transaction_id(F.col("source_sha256"), F.col("source_row")).alias("txn_id"),

@@ -1,6 +1,7 @@
 """The commands other than the daily run."""
 
 import csv
+from datetime import date
 from decimal import Decimal
 
 import pytest
@@ -11,10 +12,12 @@ from tallylake.fraud.labels import LABELED
 from tallylake.ingest import transactions
 from tallylake.operations.alerts import ALERTS
 from tallylake.operations.history import append_to_log
-from tallylake.plans.refresh import CURRENT_DAILY_BY_TYPE
+from tallylake.plans.refresh import last_refreshes
+from tallylake.reports.access import sql_as_role
 from tallylake.reports.serving import REPORTS
 from tallylake.settlement.reconcile import BREAKS
 from tallylake.streaming.cards import CLEAN_PAYMENTS
+from tallylake.warehouse.tables import DAILY_BY_TYPE
 from tests.installation import Site
 from tests.support import at, csv_line, input_rows, raw_records, sha256, tuples, values, write_parquet
 
@@ -52,6 +55,15 @@ def test_a_report_can_be_exported_for_a_range_of_days(site, tmp_path):
     assert (row["month"], row["txn_count"], row["txn_value_usd"]) == ("2025-01", "1", "4.88")
 
 
+def test_sql_binds_its_values_and_sees_only_the_roles_tables(site, capsys):
+    statement = "select sum(txn_value_eur) as eur from gold_agg_daily_by_type where event_date >= :start"
+    assert values(sql_as_role("finance", site.lake, statement, {"start": date(2025, 1, 2)}), "eur") == [Decimal("3.25")]
+    assert site.command("sql", statement, "--role", "finance", "--bind", "start", "2025-01-01") == 0
+    assert "13.25" in capsys.readouterr().out
+    counting = ["sql", "select count(*) from gold_fact_transactions", "--role"]
+    assert [site.command(*counting, role) for role in ("engineering", "finance")] == [0, 1]
+
+
 def test_a_missing_input_fails_with_a_message(site, caplog):
     assert site.command("load-rates", site.folder / "nowhere") == 1
     assert "PATH_NOT_FOUND" in caplog.text
@@ -92,7 +104,8 @@ def test_a_batch_is_refreshed_and_a_killed_run_is_closed(spark, tmp_path):
     site = Site(spark, tmp_path)
     batch = write_parquet(tmp_path / "batch", "raw_transactions", raw_records([{}, {}]))
     assert site.command("refresh", batch, "--batch-no", 7) == 0
-    assert tuples(site.lake[CURRENT_DAILY_BY_TYPE].read(), "txn_count", "refreshed_by") == [(2, 7)]
+    assert values(site.lake[DAILY_BY_TYPE].read(), "txn_count") == [2]
+    assert values(last_refreshes(site.lake), "refreshed_by") == [7]
 
     step = dict(run_id="r1", job_name="daily_run", env="dev", step="transactions_to_bronze", status="success")
     times = dict(started_at=at("2025-01-01T06:00"), finished_at=at("2025-01-01T06:01"))

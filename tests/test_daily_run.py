@@ -7,9 +7,10 @@ import pytest
 from tallylake.cli import SALT_VARIABLE
 from tallylake.ingest.transactions import BRONZE
 from tallylake.operations.alerts import ALERTS
-from tallylake.operations.history import CHECK_RESULTS
+from tallylake.operations.history import CHECK_RESULTS, RUN_LOG
+from tallylake.operations.monitors import daily_digest
 from tallylake.plans import build, queries
-from tallylake.plans.refresh import CURRENT_DAILY_BY_TYPE, refresh_days
+from tallylake.plans.refresh import last_refreshes, refresh_days
 from tallylake.settings import DEVELOPMENT
 from tallylake.warehouse import silver, tables
 from tests.installation import Site
@@ -45,8 +46,9 @@ def test_a_run_stops_at_its_first_failure_and_the_next_one_resumes(site):
         (STEPS[0], "success", 2),
         (STEPS[1], "failed", None),
         ("pipeline", "failed", None),
-        *zip(STEPS, ["success"] * 4, [2, 2, None, None]),
+        *zip(STEPS, ["success"] * 4, [0, 2, None, None]),
     ]
+    assert sum(values(daily_digest(site.lake[RUN_LOG].read()), "rows_loaded")) == 2
     assert data_files(site.lake[BRONZE]) == loaded
     assert values(site.lake[tables.DAILY_BY_TYPE].read(), "txn_value_usd") == [15, 15]
     assert site.lake[CHECK_RESULTS].read().count() == 11 + 44
@@ -77,7 +79,7 @@ def test_bad_data_leaves_the_reports_of_the_last_good_run(site):
     site.land("unreadable.csv", csv_line(oldbalancedest=""))
     assert site.run() == 1
     assert "unreadable.csv, row 1: oldbalancedest" in site.log("error_message")[-1][0]
-    assert site.lake[tables.TRANSACTIONS].read().count() == 2
+    assert site.lake[tables.TRANSACTIONS].read().count() == 1
     assert data_files(site.lake[tables.DAILY_BY_TYPE]) == published
 
 
@@ -135,11 +137,12 @@ def test_a_refresh_writes_only_the_days_of_its_batch(lake):
     fx_rates = silver.fx_rates(raw_rate_rows(lake.spark, {"2025-01-01": '{"USD": 2}'}), DEVELOPMENT)
     raw = raw_rows(lake.spark, {}, {"step": "25"}, {"step": "26"})
     refresh_days(raw.where("source_row < 3"), fx_rates, lake, DEVELOPMENT, 1)
-    fact_files, report_files = data_files(lake[tables.FACT]), data_files(lake[CURRENT_DAILY_BY_TYPE])
+    fact_files, report_files = data_files(lake[tables.FACT]), data_files(lake[tables.DAILY_BY_TYPE])
 
     assert refresh_days(raw.where("source_row = 3"), fx_rates, lake, DEVELOPMENT, 2) == [date(2025, 1, 2)]
-    assert_same_rows(lake[CURRENT_DAILY_BY_TYPE].read().select("txn_count", "refreshed_by"), [(1, 1), (2, 2)])
+    report = lake[tables.DAILY_BY_TYPE].read().join(last_refreshes(lake), "event_date")
+    assert_same_rows(report.select("txn_count", "refreshed_by"), [(1, 1), (2, 2)])
     assert fact_files < data_files(lake[tables.FACT])
     assert all("2025-01-02" in name for name in data_files(lake[tables.FACT]) - fact_files)
-    kept = report_files & data_files(lake[CURRENT_DAILY_BY_TYPE])
+    kept = report_files & data_files(lake[tables.DAILY_BY_TYPE])
     assert kept == {name for name in report_files if "2025-01-01" in name}

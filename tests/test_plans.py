@@ -3,6 +3,7 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tallylake.catalog import all_queries
 from tallylake.functions.dates import DateRange
@@ -20,6 +21,23 @@ def plan_of(capsys, as_on_a_cluster):
     return explain
 
 
+@pytest.fixture
+def all_plans(spark, awkward_dir, as_on_a_cluster, monkeypatch):
+    """A function that runs a query, and gives the plan of all that it stages or stores, and of its last step."""
+    plans = []
+
+    def note(rows):
+        plans.append(spark._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted"))
+        return rows
+
+    def run(name):
+        note(all_queries()[name](spark, awkward_dir))
+        return "\n".join(plans)
+
+    monkeypatch.setattr(type(spark.range(0)), "write", property(lambda rows: DataFrameWriter(note(rows))))
+    return run
+
+
 def operators(plan, name):
     return len(re.findall(rf"^\(\d+\) {name}\b", plan, re.MULTILINE))
 
@@ -63,7 +81,18 @@ def test_payments_meet_their_settlement_lines_without_a_join(spark, small_dir, p
         "fraud_by_customer_segment",
         "transaction_anomaly_scores",
         "cash_out_forecast",
+        "transfer_networks",
+        "fraud_money_trail",
     ],
 )
-def test_no_rows_are_paired_with_all_others_or_sent_through_python(spark, awkward_dir, plan_of, name):
-    assert not re.search("Cartesian|NestedLoop|Python|Arrow|Pandas", plan_of(all_queries()[name](spark, awkward_dir)))
+def test_no_rows_are_paired_with_all_others_or_sent_through_python(all_plans, name):
+    assert not re.search("Cartesian|NestedLoop|Python|Arrow|Pandas", all_plans(name))
+
+
+@pytest.mark.parametrize("name", ["silver_quality_gate", "gold_quality_gate"])
+def test_a_gate_parses_the_raw_rows_once(all_plans, name):
+    assert len(re.findall(r"ReadSchema: .*\b(step|amount):string", all_plans(name))) == 1
+
+
+def test_only_candidates_for_repeats_are_grouped_by_their_wide_keys(all_plans):
+    assert re.search(r"BroadcastHashJoin LeftSemi", all_plans("check_grain"))
