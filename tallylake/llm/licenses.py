@@ -4,7 +4,6 @@ import re
 from collections.abc import Iterator, Mapping
 
 import ahocorasick
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
