@@ -23,10 +23,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallylake.llm.count_tree import SetList
-from tallylake.llm.frames import join_ids, one_row_per_id, per_text, readable, slices
+from tallylake.llm.frames import MAX_BROADCAST_IDS, join_ids, one_row_per_id, per_text, readable, slices
 from tallylake.llm.words import Words, distinct_within
 from tallylake.operators.graph import connected_components
-from tallylake.operators.skew import skew_join
+from tallylake.operators.skew import HotKeys, skew_join
 from tallylake.session import shuffle_tasks
 from tallylake.sources.scratch import stage
 
@@ -134,10 +134,7 @@ def _front_blocks(sets: DataFrame, sizes: DataFrame, min_percent: int) -> DataFr
     a block or two rather than in one per shingle. Blocks are ordered rarest first, then widest first. If the
     first shingle that two sets share is in some block, their overlap is at most what each has from there on.
     """
-    postings = sets.select("doc_id", F.explode("shingles").alias("shingle"))
-    holders = postings.groupBy("shingle").agg(F.ceil(F.log2(F.count("*"))), F.min("doc_id")).toDF("shingle", *_BLOCK)
-    shared = skew_join(postings, holders.where(F.col("level") > 0), ["shingle"], ["doc_id"])
-    held = stage(shared.groupBy("doc_id", *_BLOCK).count(), "holdings")
+    held = stage(_shared_shingles(sets).groupBy("doc_id", *_BLOCK).count(), "holdings")
     widths = held.where(F.col("doc_id") == F.col("first_holder")).select(*_BLOCK, F.col("count").alias("width"))
 
     in_order = Window.partitionBy("doc_id").orderBy("level", F.desc("width"), "first_holder")
@@ -149,6 +146,21 @@ def _front_blocks(sets: DataFrame, sizes: DataFrame, min_percent: int) -> DataFr
     return stage(front.select("doc_id", "n_shingles", "copies", "rank", F.xxhash64(*_BLOCK).alias("block")), "entries")
 
 
+def _shared_shingles(sets: DataFrame) -> DataFrame:
+    """A row with the block of each set's every shingle that another set has too.
+
+    A window finds the blocks in one shuffle. Shingles that are too common for one task are counted and joined.
+    """
+    postings = sets.select("doc_id", F.explode("shingles").alias("shingle"))
+    common = HotKeys.measure(postings, ["shingle"])
+    figures = {"holders": F.count("*"), "first_holder": F.min("doc_id")}
+    light, heavy = postings.where(~common.covers(["shingle"])), postings.where(common.covers(["shingle"]))
+    light = light.withColumns({name: figure.over(Window.partitionBy("shingle")) for name, figure in figures.items()})
+    counted = heavy.groupBy("shingle").agg(*(figure.alias(name) for name, figure in figures.items()))
+    described = light.unionByName(common.join(heavy, counted, ["shingle"], ["doc_id"], "inner"))
+    return described.where(F.col("holders") > 1).withColumn("level", F.ceil(F.log2("holders")))
+
+
 def _tiles(entries: DataFrame, sets: DataFrame, min_tile_sets: int) -> DataFrame:
     """Cut each block into tiles, and repeat each set for every `cell`: a pair of its own tile and another.
 
@@ -164,11 +176,13 @@ def _tiles(entries: DataFrame, sets: DataFrame, min_tile_sets: int) -> DataFrame
 
     entries = skew_join(entries, blocks.select("block", tiles.alias("tiles")), ["block"], ["doc_id"])
     before = Window.partitionBy("doc_id").orderBy("rank").rowsBetween(Window.unboundedPreceding, -1)
-    placed = entries.withColumn("earlier_blocks", F.collect_list("block").over(before)).join(sets, "doc_id")
+    entries = stage(entries.withColumn("earlier_blocks", F.collect_list("block").over(before)), "entries")
+    (numbers,) = entries.agg(F.sum(len(entries.columns) + F.size("earlier_blocks"))).first()
+    placed = sets.join(F.broadcast(entries) if (numbers or 0) <= MAX_BROADCAST_IDS else entries, "doc_id")
     placed = placed.withColumn("tile", F.pmod(F.xxhash64("doc_id"), F.col("tiles")))
     repeated = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
     cell = F.least("tile", "other") * F.col("tiles") + F.greatest("tile", "other")
-    return repeated.select("block", cell.alias("cell"), "tile", "other", "doc_id", "copies", "earlier_blocks", "shingles")
+    return repeated.withColumn("cell", cell).drop("n_shingles", "rank", "tiles")
 
 
 def _join_tiles(tiles: DataFrame, min_percent: int) -> DataFrame:
