@@ -21,8 +21,6 @@ from tallylake.operators.ordered import OrderedGroups
 from tallylake.sources.inputs import from_records
 
 PIECE_KEY = ["doc_id", "piece"]
-# The more text is encoded at once, the more of its words are repeats.
-_ENCODE_BYTES = 32 << 20
 _PLACES = "place_length long, first_rank long, pieces long, per_sequence long, first_sequence long, first_offset long"
 
 
@@ -42,9 +40,9 @@ def cut_into_pieces(documents: DataFrame, tokenizer_file: str, max_tokens: int =
         encoder = None
         for batch in batches:
             encoder = encoder or BatchEncoder(definition)
-            for part in slices(batch["text"], _ENCODE_BYTES):
-                ids, bounds = encoder.encode(batch["text"][part])
-                yield _pieces(batch["doc_id"][part], np.insert(ids, bounds[1:], end_id), np.diff(bounds) + 1, max_tokens)
+            parts = list(slices(batch["text"]))
+            for part, ids in zip(parts, encoder.encode([batch["text"][part] for part in parts])):
+                yield _pieces(batch["doc_id"][part], ids, max_tokens, end_id)
 
     texts = one_row_per_id(documents.select(F.col("doc_id").cast("long"), readable()))
     return texts.mapInArrow(cut, "doc_id long, piece int, start long, length long, token_ids binary")
@@ -86,7 +84,9 @@ def assemble_sequences(placed: DataFrame) -> DataFrame:
     )
 
 
-def _pieces(doc_ids: pa.Array, ids: np.ndarray, sizes: np.ndarray, max_tokens: int) -> pa.RecordBatch:
+def _pieces(doc_ids: pa.Array, encoded: pa.ListArray, max_tokens: int, end_id: int) -> pa.RecordBatch:
+    bounds = encoded.offsets.to_numpy().astype(np.int64)
+    ids, sizes = np.insert(encoded.values.to_numpy(), bounds[1:], end_id), np.diff(bounds) + 1
     counts = (sizes - 1) // max_tokens + 1
     owners, piece = np.repeat(np.arange(len(sizes)), counts), ranges(0, counts)
     ends = sizes[owners] - (counts[owners] - 1 - piece) * max_tokens

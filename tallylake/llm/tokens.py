@@ -1,7 +1,8 @@
 """Encoding batches of texts with a `tokenizers` vocabulary, each distinct word only once where that is exact."""
 
-import itertools
 import json
+import string
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -10,7 +11,10 @@ from tokenizers import Tokenizer
 
 from tallylake.llm.words import SPACE, bounds_of
 
-_WORDS_PER_CALL = 256
+_PARTS_PER_CALL = 256
+_STOPS = ".,;:!?\n"
+_IS_STOP = np.isin(np.arange(256), list(_STOPS.encode()))
+_IS_LETTER = np.isin(np.arange(256), list(string.ascii_letters.encode()))
 # The first bytes of the white-space characters outside ASCII.
 _WIDE_SPACE_LEADS = [0xC2, 0xE1, 0xE2, 0xE3]
 
@@ -18,8 +22,8 @@ _WIDE_SPACE_LEADS = [0xC2, 0xE1, 0xE2, 0xE3]
 class BatchEncoder:
     """Gives the same ids as `Tokenizer.encode(text, add_special_tokens=False)`, without truncation or padding.
 
-    A byte-level tokenizer never merges across the start of a word, that is, a space before a character that is
-    no white space. Texts can therefore be cut there, and the ids of the parts be looked up and laid end to end.
+    A byte-level tokenizer never merges across the space that starts a word, nor a letter with a stop after it.
+    Texts can therefore be cut at these places, and the ids of the parts be looked up and laid end to end.
     Any other kind of tokenizer is given the whole texts.
     """
 
@@ -27,58 +31,74 @@ class BatchEncoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        settings = json.loads(definition)
-        self._works_by_word = _works_by_word(settings)
-        self._token_bytes = np.zeros(max(self._tokenizer.get_vocab().values()) + 1, np.int64)
-        for token, token_id in self._tokenizer.get_vocab().items():
-            self._token_bytes[token_id] = len(token)
+        settings, vocabulary = json.loads(definition), self._tokenizer.get_vocab()
+        self._works_in_parts = _works_in_parts(settings)
+        self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int32)
+        self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
+        special_leads = [token["content"].encode()[0] for token in settings["added_tokens"]]
         self._starts_word = np.arange(256) > SPACE
-        self._starts_word[_WIDE_SPACE_LEADS + [token["content"].encode()[0] for token in settings["added_tokens"]]] = False
+        self._starts_word[_WIDE_SPACE_LEADS + special_leads] = False
 
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts end to end, and the bounds between the texts."""
-        if not self._works_by_word:
-            return self._encode_each(texts)
-        texts = texts.cast(pa.large_string())
-        offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
-        content = texts.buffers()[2][offsets[0] : offsets[-1]]
-        data, text_bounds = np.frombuffer(content, np.uint8), offsets - offsets[0]
+    def encode(self, batches: Sequence[pa.Array]) -> Iterator[pa.ListArray]:
+        """For each batch, the ids of each of its texts. The more text is given at once, the more words are repeats."""
+        if not self._works_in_parts:
+            yield from map(self._encode_each, batches)
+            return
+        parts, text_bounds = zip(*map(self._cut, batches))
+        coded = pa.chunked_array(parts).dictionary_encode().combine_chunks()
+        known = self._encode_parts(coded.dictionary)
+        for first, bounds in zip(bounds_of(list(map(len, parts))), text_bounds):
+            ids = known.take(coded.indices[first : first + bounds[-1]])
+            yield pa.ListArray.from_arrays(ids.offsets.take(bounds), ids.values)
+
+    def _cut(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+        """The parts of all texts, which are not copied, and the bounds between each text's."""
+        texts = texts.cast(pa.string())
+        _, offsets, content = texts.buffers()
+        offsets = np.frombuffer(offsets, np.int32)[texts.offset : texts.offset + len(texts) + 1]
+        data, text_starts = np.frombuffer(content, np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
+        spaces, stops = np.flatnonzero(data[:-1] == SPACE), 1 + np.flatnonzero(_IS_STOP.take(data[1:]))
         is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[:-2] = (data[:-1] == SPACE) & self._starts_word[data[1:]]
-        is_cut[text_bounds - 1] = False
-        is_cut[text_bounds] = True
-        cuts = np.flatnonzero(is_cut)
-        parts = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), content).dictionary_encode()
-        codes, first_parts = parts.indices.to_numpy(), cuts.searchsorted(text_bounds)
+        is_cut[spaces] = self._starts_word[data[spaces + 1]]
+        is_cut[text_starts - 1] = False
+        is_cut[stops] = _IS_LETTER[data[stops - 1]]
+        is_cut[text_starts] = True
+        cuts = offsets[0] + np.flatnonzero(is_cut).astype(np.int32)
+        return pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), content), cuts.searchsorted(offsets)
 
-        # A text's first part need not start a word, so it must not be encoded behind another.
-        stands_alone = np.zeros(len(parts.dictionary), bool)
-        stands_alone[codes[first_parts[first_parts < len(codes)]]] = True
-        words = self._encode_words(parts.dictionary.filter(~stands_alone))
-        openings = self._encode_each(parts.dictionary.filter(stands_alone))
-        known = pa.concat_arrays([pa.LargeListArray.from_arrays(bounds, ids) for ids, bounds in (words, openings)])
-        encoded = known.take(np.argsort(np.argsort(stands_alone, kind="stable"), kind="stable")).take(codes)
-        return encoded.values.to_numpy(), encoded.offsets.to_numpy()[first_parts]
+    def _encode_parts(self, parts: pa.Array) -> pa.ListArray:
+        """Parts that start a word can share a call. So can those that start with a stop, behind a filler word."""
+        _, offsets, content = parts.buffers()
+        data, starts = np.frombuffer(content or b" ", np.uint8), np.frombuffer(offsets, np.int32)[: len(parts)]
+        is_long = pc.binary_length(parts).to_numpy() > 1
+        starts_word = is_long & (data[starts] == SPACE) & self._starts_word[data[starts + is_long]]
+        starts_stop = _IS_STOP[data[starts]]
+        kinds = [np.flatnonzero(kind) for kind in (starts_word, starts_stop, ~starts_word & ~starts_stop)]
+        words, stops, others = map(parts.take, kinds)
+        filled = self._encode_together(pc.binary_join_element_wise(" a", stops, ""))
+        unfilled = pc.list_slice(filled, len(self._encode_each(pa.array([" a"])).values))
+        encoded = pa.concat_arrays([self._encode_together(words), unfilled, self._encode_each(others)])
+        return encoded.take(np.argsort(np.concatenate(kinds), kind="stable"))
 
-    def _encode_each(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        encodings = (self._tokenizer.encode_batch_fast([text], add_special_tokens=False) for text in texts.to_pylist())
-        ids = [np.array(encoding.ids, np.uint32) for encoding in itertools.chain.from_iterable(encodings)]
-        return np.concatenate([np.zeros(0, np.uint32), *ids]), bounds_of([len(part) for part in ids])
+    def _encode_together(self, parts: pa.Array) -> pa.ListArray:
+        """Encode many parts per call, and tell their ids apart again by the bytes that these stand for."""
+        calls = np.append(np.arange(0, len(parts), _PARTS_PER_CALL), len(parts))
+        ids = self._encode_each(pc.binary_join(pa.ListArray.from_arrays(calls, parts), "")).values
+        token_starts = bounds_of(self._token_bytes[ids.to_numpy()])
+        return pa.ListArray.from_arrays(token_starts.searchsorted(bounds_of(pc.binary_length(parts).to_numpy())), ids)
 
-    def _encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Encode many words per call, and tell their ids apart again by the bytes that these stand for."""
-        calls = np.append(np.arange(0, len(words), _WORDS_PER_CALL), len(words))
-        ids, _ = self._encode_each(pc.binary_join(pa.ListArray.from_arrays(calls, words), pa.scalar("", words.type)))
-        return ids, bounds_of(self._token_bytes[ids]).searchsorted(bounds_of(pc.binary_length(words).to_numpy()))
+    def _encode_each(self, texts: pa.Array) -> pa.ListArray:
+        encodings = (self._tokenizer.encode_batch_fast([text.as_py()], add_special_tokens=False) for text in texts)
+        return pa.array([np.array(encoding.ids, np.uint32) for (encoding,) in encodings], pa.list_(pa.uint32()))
 
 
-def _works_by_word(settings: dict) -> bool:
+def _works_in_parts(settings: dict) -> bool:
     splitter, model = settings.get("pre_tokenizer") or {}, settings["model"]
     is_byte_level = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True)
     alters_text = settings.get("normalizer") or splitter.get("add_prefix_space")
     alters_tokens = any(model.get(name) for name in ("continuing_subword_prefix", "end_of_word_suffix", "unk_token"))
     has_odd_specials = any(
-        token["lstrip"] or token["rstrip"] or " " in token["content"] or not token["content"].isascii()
+        token["lstrip"] or token["rstrip"] or set(token["content"]) & {" ", *_STOPS} or not token["content"].isascii()
         for token in settings["added_tokens"]
     )
     return bool(is_byte_level and not (alters_text or alters_tokens or has_odd_specials))

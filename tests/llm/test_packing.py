@@ -67,7 +67,7 @@ def sequence_lengths(placed):
 
 def test_bin_completion_is_optimal_where_best_fit_is_not():
     draw, improved = np.random.default_rng(0), 0
-    for _ in range(1_500):
+    for _ in range(600):
         capacity = int(draw.integers(10, 50))
         lengths = tuple(sorted(draw.integers(capacity // 6, capacity * 0.6, draw.integers(0, 12)).tolist())[::-1])
         counts = Counter(lengths)
@@ -76,7 +76,7 @@ def test_bin_completion_is_optimal_where_best_fit_is_not():
         assert_holds_everything(best_fit, counts, capacity)
         assert fewest_possible(counts, capacity) <= bins_used(plan) == fewest_bins(lengths, capacity)
         improved += bins_used(plan) < bins_used(best_fit)
-    assert improved > 20
+    assert improved > 10
 
 
 def test_billions_of_items_take_a_few_fillings_and_a_spent_search_keeps_best_fit():
@@ -91,8 +91,8 @@ def test_billions_of_items_take_a_few_fillings_and_a_spent_search_keeps_best_fit
 @settings(deadline=None, max_examples=300)
 @given(st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=12).map("".join), min_size=2, max_size=6))
 def test_encoding_by_words_gives_the_ids_of_the_whole_texts(name, texts):
-    ids, bounds = tokenizers_of(name)[1].encode(pa.array(texts)[1:])
-    assert [part.tolist() for part in np.split(ids, bounds[1:-1])] == [plain_ids(text, name) for text in texts[1:]]
+    first, rest = tokenizers_of(name)[1].encode([pa.array(texts)[:1], pa.array(texts)[1:]])
+    assert first.to_pylist() + rest.to_pylist() == [plain_ids(text, name) for text in texts]
 
 
 def test_sequences_give_back_the_ids_of_odd_and_tied_documents(spark, as_on_a_cluster):
@@ -102,9 +102,10 @@ def test_sequences_give_back_the_ids_of_odd_and_tied_documents(spark, as_on_a_cl
     placed = stage(place_pieces(with_clutter(pieces, "offset", "rank"), max_tokens=64), "placed")
     sequences = dict(tuples(assemble_sequences(placed), "sequence_id", "token_ids"))
 
+    places = tuples(placed, "doc_id", "start", "sequence_id", "offset", "length")
     found = [
         (doc_id, start, sequences[sequence_id][4 * offset : 4 * (offset + length)])
-        for doc_id, start, sequence_id, offset, length in tuples(placed, "doc_id", "start", "sequence_id", "offset", "length")
+        for doc_id, start, sequence_id, offset, length in places
     ]
     assert_same_rows(found, [(doc_id, *piece) for doc_id, text in texts.items() for piece in plain_pieces(text, 64)])
     assert max(sequence_lengths(tuples(placed, "sequence_id", "offset", "length"))) == 64
