@@ -10,17 +10,20 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallylake.llm.bin_completion import Plan, bin_completion
 from tallylake.llm.frames import one_row_per_id, readable, slices
 from tallylake.llm.tokens import BatchEncoder
 from tallylake.llm.words import bounds_of, ranges
-from tallylake.operators.ordered import OrderedGroups
+from tallylake.session import shuffle_tasks
 from tallylake.sources.inputs import from_records
+from tallylake.sources.scratch import stage
 
 PIECE_KEY = ["doc_id", "piece"]
+_LANE = ["length", "lane"]
+_LANES_PER_TASK = 8
 _PLACES = "place_length long, first_rank long, pieces long, per_sequence long, first_sequence long, first_offset long"
 
 
@@ -52,23 +55,32 @@ def place_pieces(pieces: DataFrame, max_tokens: int = 2048) -> DataFrame:
     """Add to each piece its `sequence_id`, from 0, and its `offset` there. Sequences have no gaps.
 
     `doc_id` and `piece` must identify a piece, and its `length` must be from 1 to `max_tokens`. Pieces of equal
-    length are placed in the order of their key, so the result does not depend on partitioning. Other columns
-    pass through, unless an added one takes their name. The pieces are read several times: stage or store them.
+    length take their places in an order that their key decides, so a task that is run again places them alike.
+    Other columns pass through one shuffle, unless an added one takes their name. The lengths are read twice
+    before that, so stage or store the pieces.
     """
-    sizes = pieces.select(*PIECE_KEY, "length")
-    valid = F.when(F.col("length").between(1, max_tokens), F.col("length")).otherwise(0)
-    plan = bin_completion(dict(sizes.groupBy(valid).count().collect()), max_tokens)
-    # A plan's size is bounded by `max_tokens` and the steps of the search, whatever the number of pieces.
-    places = F.broadcast(from_records(pieces.sparkSession, list(_places(plan)), _PLACES))
-    ranked = OrderedGroups.of(sizes, ["length"], PIECE_KEY).numbered("rank").rows()
+    spark, length = pieces.sparkSession, F.col("length")
+    counts = dict(pieces.groupBy(F.when(length.between(1, max_tokens), length).otherwise(0)).count().collect())
+    # These tables are bounded by `max_tokens`, the search's steps and the tasks, whatever the number of pieces.
+    places = from_records(spark, list(_places(bin_completion(counts, max_tokens))), _PLACES)
+    lane_rows = sum(counts.values()) // (_LANES_PER_TASK * shuffle_tasks(spark)) + 1
+    widths = [{"length": size, "lanes": count // lane_rows + 1} for size, count in counts.items()]
+    widths = from_records(spark, widths, "length long, lanes long")
+
+    # A common length, above all the full one, is numbered in several lanes that each start where the last ends.
+    keyed = pieces.select(F.struct("*").alias("row"), *PIECE_KEY, "length").join(F.broadcast(widths), "length")
+    keyed = keyed.withColumn("lane", F.pmod(F.xxhash64(*PIECE_KEY), F.col("lanes")))
+    before = F.sum("count").over(Window.partitionBy("length").orderBy("lane")) - F.col("count")
+    lanes = keyed.groupBy(*_LANE).count().select(*_LANE, before.alias("before"))
+    rank = F.col("before") + F.row_number().over(Window.partitionBy(*_LANE).orderBy(*PIECE_KEY))
+    ranked = keyed.join(F.broadcast(stage(lanes, "lanes")), _LANE).withColumn("rank", rank)
+
     turn = F.col("rank") - F.col("first_rank")
-    is_own = (F.col("length") == F.col("place_length")) & (turn >= 0) & (turn < F.col("pieces"))
-    placed = ranked.join(places, is_own).select(
-        *PIECE_KEY,
-        (F.col("first_sequence") + F.call_function("div", turn, "per_sequence")).alias("sequence_id"),
-        (F.col("first_offset") + turn % F.col("per_sequence") * F.col("length")).alias("offset"),
-    )
-    return pieces.drop("sequence_id", "offset").join(placed.hint("shuffle_hash"), PIECE_KEY)
+    is_own = (length == F.col("place_length")) & (turn >= 0) & (turn < F.col("pieces"))
+    sequence_id = F.col("first_sequence") + F.call_function("div", turn, "per_sequence")
+    offset = F.col("first_offset") + turn % F.col("per_sequence") * length
+    placed = F.col("row").withField("sequence_id", sequence_id).withField("offset", offset)
+    return ranked.join(F.broadcast(places), is_own).select(placed.alias("row")).select("row.*")
 
 
 def assemble_sequences(placed: DataFrame) -> DataFrame:
