@@ -122,7 +122,8 @@ def host_reputations(
     size = F.col("alpha") + F.col("beta")
     mean = F.col("alpha") / size
     bound = _lower_bound(mean, size, NormalDist().inv_cdf(confidence))
-    return nodes.select("site", "domain", "suffix", "pages", "bad", mean.alias("bad_rate"), bound.alias("bad_rate_bound"))
+    rates = [mean.alias("bad_rate"), bound.alias("bad_rate_bound")]
+    return nodes.select("site", "domain", "suffix", "pages", "bad", *rates)
 
 
 def _ruling(rule: Column, verdict: Column) -> Column:
@@ -142,7 +143,8 @@ def _ancestors(site: Column, suffixes: Collection[str]) -> dict[str, Column]:
     for labels in (3, 2, 1):
         ending = F.substring_index(site, ".", -labels)
         is_suffix = ending.isin([name for name in sorted(suffixes) if name.count(".") == labels - 1]) | (labels == 1)
-        suffix, domain = suffix.when(is_suffix, ending), domain.when(is_suffix, F.substring_index(site, ".", -labels - 1))
+        suffix = suffix.when(is_suffix, ending)
+        domain = domain.when(is_suffix, F.substring_index(site, ".", -labels - 1))
     return {"domain": domain, "suffix": suffix}
 
 

@@ -77,7 +77,8 @@ def scan_licenses(documents: DataFrame, phrases: Mapping[str, str] = NOTICE_PHRA
             notices[text].append((first - words.bounds[text], phrase, sorted(labels), value))
         licenses = [sorted({label for _, _, labels, _ in found for label in labels}) for found in notices]
         scores = [max((value for *_, value in found), default=0.0) for found in notices]
-        columns = [words.counts, pa.array(notices, pa.list_(_NOTICE)), pa.array(licenses, pa.list_(pa.string())), scores]
+        lists = pa.array(notices, pa.list_(_NOTICE)), pa.array(licenses, pa.list_(pa.string()))
+        columns = [words.counts, *lists, scores]
         return pa.StructArray.from_arrays(columns, ["n_words", "notices", "licenses", "score"])
 
     return with_fields(documents, per_text(scan, _SCAN))

@@ -88,5 +88,6 @@ def text_features(texts: pa.Array) -> np.ndarray:
     }
     for kind, characters in _CHARACTER_KINDS.items():
         is_of_kind = np.frombuffer(words.source.translate(bytes(chr(code) in characters for code in range(256))), bool)
-        features[kind] = np.diff(np.flatnonzero(is_of_kind).searchsorted(words.text_bounds)) / np.diff(words.text_bounds)
+        found = np.diff(np.flatnonzero(is_of_kind).searchsorted(words.text_bounds))
+        features[kind] = found / np.diff(words.text_bounds)
     return np.column_stack([features[name] for name in FEATURES])

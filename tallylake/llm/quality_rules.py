@@ -116,7 +116,8 @@ def _repeat_words(words: Column) -> Column:
     """Sorting the runs of three words puts equal ones side by side. Runs are compared by a 64-bit hash."""
 
     def run_at(start: Column) -> Column:
-        return F.struct(F.xxhash64(words[start], words[start + 1], words[start + 2]).alias("hash"), start.alias("start"))
+        run = F.xxhash64(words[start], words[start + 1], words[start + 2])
+        return F.struct(run.alias("hash"), start.alias("start"))
 
     def covered(runs: Column) -> Column:
         def has_twin(run: Column, rank: Column) -> Column:

@@ -2,12 +2,12 @@
 
 import itertools
 import random
-from pathlib import Path
 
 import duckdb
 import numpy as np
 import pytest
 
+from tallylake.definitions import sql_for
 from tallylake.llm import queries
 from tallylake.llm.count_tree import Box, SetList, count_vectors
 from tallylake.llm.inputs import load
@@ -20,7 +20,7 @@ from tests.support import assert_same_rows
 def all_pairs(data_dir):
     with duckdb.connect() as connection:
         connection.read_parquet(input_path(data_dir, "documents")).create_view("documents")
-        return connection.sql((Path(queries.__file__).parent / "sql" / "near_duplicates.sql").read_text()).to_arrow_table()
+        return connection.sql(sql_for(queries.near_duplicates)).to_arrow_table()
 
 
 def set_list(sets):
@@ -51,7 +51,8 @@ def test_the_tree_loses_no_pair(min_percent):
     pairs = itertools.combinations(enumerate(sets), 2)
     expected = [(i, j) for (i, one), (j, other) in pairs if 100 * len(one & other) >= min_percent * len(one | other)]
     everyone = np.arange(len(sets))
-    assert sorted(pair for ends in set_list(sets).links(everyone, everyone, min_percent) for pair in zip(*ends)) == expected
+    links = set_list(sets).links(everyone, everyone, min_percent)
+    assert sorted(pair for ends in links for pair in zip(*ends)) == expected
 
 
 def test_the_bound_alone_rules_out_unrelated_sets():

@@ -37,7 +37,7 @@ def test_expressions_are_evaluated_by_precedence(expression, labels, restrictive
     assert evaluate(list(read_tokens(expression.encode()))) == (set(labels.split()), restrictiveness)
 
 
-@pytest.mark.parametrize("tokens", ["", "mit or", "and mit", "( mit", "mit )", "( )", "a b", "a ) or ( b", "a with ( b or c )"])
+@pytest.mark.parametrize("tokens", ["", "a or", "and a", "( a", "a )", "( )", "a b", "a ) or ( b", "a with ( b or c )"])
 def test_bad_syntax_is_refused(tokens):
     with pytest.raises(ValueError):
         evaluate(tokens.split())
@@ -54,7 +54,8 @@ def test_base_findings_equal_a_plain_search(spark, small_dir, tmp_path):
     texts = [*planted, *ODD_TEXTS, *(row["text"] for row in read_input(small_dir, "documents"))]
     found = tuples(queries.license_findings(spark, write_corpus(tmp_path, documents=enumerate(texts))))
     assert_same_rows([row[:6] for row in found], [(number, *base_findings(text)) for number, text in enumerate(texts)])
-    assert all(set(base.split(",")) <= {"", *labels.split(",")} and 0 <= score <= 1 for *_, base, labels, score in found)
+    for *_, base_labels, labels, score in found:
+        assert set(base_labels.split(",")) <= {"", *labels.split(",")} and 0 <= score <= 1
 
 
 def test_tags_and_notices_together_give_labels_and_the_strictest_score(spark):

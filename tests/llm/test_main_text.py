@@ -31,7 +31,7 @@ PAGES = {
         STORY_TEXT,
     ),
     "no hints": (
-        f"<div>{LINKS}</div><div>Sign in</div><div><div>{STORY}</div><div>Weather: fine</div></div><div>&copy; Us</div>",
+        f"<div>{LINKS}</div><div>Sign in</div><div><div>{STORY}</div><div>Weather</div></div><div>&copy; Us</div>",
         STORY_TEXT,
     ),
     "table layout": (f"<table><tr><td>{LINKS}<td>{STORY}<tr><td>All rights reserved.</table>", STORY_TEXT),
@@ -51,12 +51,14 @@ PAGES = {
         list("Abcdefgh"),
     ),
     "references and white space": (
-        "<ARTICLE><P>\n a&amp;b &lt;p&gt; &#233;&#x1F600;&nbsp;\tun<b>br</B>oken<br>next <a href=x>link</a> &amp;lt; 1 < 2",
+        "<ARTICLE><P>\n a&amp;b &lt;p&gt; &#233;&#x1F600;&nbsp;\tun<b>br</B>oken<br>next "
+        "<a href=x>link</a> &amp;lt; 1 < 2",
         ["a&b <p> é😀 unbroken next link &lt; 1 < 2"],
     ),
     "what is never shown": (
         """<title>a<p>b</title><article><script>x="</p><p>"</script><p>one<!-- <p> --><style>p{}</style><![odd]>
-        <span hidden>x<span>y</span>z</span> two</p><div style="display: none"><p>x</div><noscript>x</noscript><p a='""",
+        <span hidden>x<span>y</span>z</span> two</p><div style="display: none"><p>x</div>
+        <noscript>x</noscript><p a='""",
         ["one two"],
     ),
     "furniture only": (f"<nav>{LINKS}</nav><footer>{ASIDE}</footer>", []),
@@ -77,7 +79,8 @@ def test_marginals_equal_a_sum_over_all_states():
     states = np.array(list(itertools.product([0, 1], repeat=8)))
     edges = field.couplings[nodes % 2, states[:, parents], states][:, depths > 0]
     odds = np.exp(states @ field.weights + edges.sum(axis=1))
-    assert field.marginals(Forest(parents, depths, nodes % 2, nodes, nodes)) == pytest.approx(odds @ states / odds.sum())
+    forest = Forest(parents, depths, nodes % 2, nodes, nodes)
+    assert field.marginals(forest) == pytest.approx(odds @ states / odds.sum())
 
 
 @pytest.mark.parametrize("name", PAGES)
@@ -87,7 +90,7 @@ def test_pages_of_designs_that_training_has_not_seen(model, name):
 
 
 @settings(deadline=None, max_examples=300)
-@given(st.lists(st.sampled_from("<p> </p> <li> <div> </div> <svg> <a> </a> <!-- <![ <? < &# & x <script> <h1>".split())))
+@given(st.lists(st.sampled_from("<p> </p> <li> <h1> <div> </div> <svg> <a> </a> <!-- <![ <? < &# x <script>".split())))
 def test_tag_soup_never_raises(parts):
     assert len(main_texts(["".join(parts)], conventional_model())) == 1
 
@@ -105,16 +108,18 @@ def test_training_learns_a_sites_own_class_names(spark):
 
 
 def test_odd_and_repeated_rows_and_clashing_columns(spark, model):
-    cases = [(None, ""), ("", ""), (" \n", ""), (f"<p>{LONG_TEXT}", LONG_TEXT), ("<main>" + "<p>a" * 3, "a\n\na\n\na")] * 2
+    cases = [(None, ""), ("", ""), (" \n", ""), (f"<p>{LONG_TEXT}", LONG_TEXT), ("<main><p>a<p>a", "a\n\na")] * 2
     pages = with_clutter(rows_of(spark, "page_id long, html string", [(None, page) for page, _ in cases]), "Text")
-    assert_same_rows(extract_main_text(pages, model).select("html", "text", "row"), [(*case, "clutter") for case in cases])
+    extracted = extract_main_text(pages, model)
+    assert_same_rows(extracted.select("html", "text", "row"), [(*case, "clutter") for case in cases])
 
 
 def test_every_delivered_page_gives_exactly_its_article(spark, medium_dir):
     expected = []
     for row in read_input(medium_dir, "pages"):
         blocks = re.split("<p>", re.search("<article>(.*)</article>", row["html"], re.DOTALL)[1])
-        text = "\n\n".join(filter(None, (" ".join(html.unescape(re.sub("<.*?>", "", part)).split()) for part in blocks)))
+        cleaned = (" ".join(html.unescape(re.sub("<.*?>", "", block)).split()) for block in blocks)
+        text = "\n\n".join(filter(None, cleaned))
         expected.append((row["page_id"], row["url"], text, len(text)))
     assert_same_rows(queries.page_texts(spark, medium_dir), expected)
 

@@ -48,7 +48,8 @@ def test_bad_documents_are_found_among_the_held_out_ones(spark, medium_dir):
 def test_nothing_is_learned_from_held_out_labels(spark, tmp_path, query, unlearned):
     held_out = [number for number in range(100) if zlib.crc32(str(number).encode()) % 4 == 2]
     texts = [(number, prose(number) + " grawlix!!" * 9 * (number % 2)) for number in held_out]
-    data_dir = write_corpus(tmp_path, documents=texts, labels=[(number, 1 - number % 2, number % 2) for number in held_out])
+    labels = [(number, 1 - number % 2, number % 2) for number in held_out]
+    data_dir = write_corpus(tmp_path, documents=texts, labels=labels)
     assert set(tuples(query(spark, data_dir), "held_out", "score", "predicted")) == {(True, unlearned, 0)}
 
 
@@ -58,7 +59,8 @@ def test_odd_and_repeated_rows_get_a_score_that_depends_on_their_text_alone(spar
     model = fit_quality_model(with_clutter(training, "values"), labels)
     rows = rows_of(spark, "doc_id long, text string", [(None, text) for text in ODD_TEXTS * 2])
     alone = [model.probabilities(text_features(pa.array([text or ""])))[0] for text in ODD_TEXTS]
-    assert_same_rows(score_quality(with_clutter(rows, "Score"), model).select("text", "score"), [*zip(ODD_TEXTS, alone)] * 2)
+    scored = score_quality(with_clutter(rows, "Score"), model)
+    assert_same_rows(scored.select("text", "score"), [*zip(ODD_TEXTS, alone)] * 2)
     assert all(0 <= score <= 1 for score in alone)
 
 

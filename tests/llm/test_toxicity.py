@@ -8,7 +8,17 @@ from hypothesis import strategies as st
 from tallylake.llm import queries
 from tallylake.llm.segments import maximal_segments
 from tallylake.llm.toxicity import fit_toxicity_model, score_toxicity
-from tests.llm.support import LONG_TEXT, ODD_TEXTS, by_id, documents, f1_score, prose, rows_of, with_clutter, write_corpus
+from tests.llm.support import (
+    LONG_TEXT,
+    ODD_TEXTS,
+    by_id,
+    documents,
+    f1_score,
+    prose,
+    rows_of,
+    with_clutter,
+    write_corpus,
+)
 from tests.support import read_input, tuples
 
 # Made-up words that stand in for insults.
