@@ -2,7 +2,7 @@
 with published as (
     select day, usd_rate from adopted_rates
     union all
-    select rate_date, usd_rate from ingest_rate_responses anti join adopted_rates on day = ingest_rate_responses.rate_date
+    select rate_date, usd_rate from ingest_rate_responses as loaded anti join adopted_rates on day = loaded.rate_date
 ),
 records as (
     select 'transaction' as source, txn_id as record_id, event_date, amount_eur, amount_usd from fact_transactions

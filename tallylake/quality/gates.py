@@ -96,7 +96,8 @@ def evaluate(checks: Sequence[Check], tables: Mapping[TableSpec, DataFrame]) ->
     for check in checks:
         if check.violations is not None:
             rolled_up = [rollup.table for rollup in check.rollups]
-            violations = check.violations(*((tallies if table in rolled_up else tables)[table] for table in check.reads))
+            inputs = [tallies[table] if table in rolled_up else tables[table] for table in check.reads]
+            violations = check.violations(*inputs)
             failures = total("failures") if "failures" in violations.columns else F.count("*")
             results.append(violations.agg(F.array(_result(check, failures)).alias("results")))
     return union_all(results).select(F.inline("results"))
@@ -128,7 +129,7 @@ def _tally(rows: DataFrame, rollup: Rollup, checks: Mapping[str, Check]) -> Data
 
 
 def _fused_results(tallies: DataFrame, checks: Mapping[str, Check]) -> DataFrame:
-    counts = {name: total(name) if check.bad_value is None else F.count_distinct(name) for name, check in checks.items()}
+    counts = {name: (total if check.bad_value is None else F.count_distinct)(name) for name, check in checks.items()}
     return tallies.agg(F.array(*(_result(checks[name], count) for name, count in counts.items())).alias("results"))
 
 

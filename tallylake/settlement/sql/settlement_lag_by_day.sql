@@ -3,8 +3,8 @@ with payments as (
     select
         event_date,
         ledger_eur,
-        ledger_eur - coalesce(sum(amount_eur), 0) as unpaid,
-        sum(amount_eur) filter (settlement_date > event_date + 3) as paid_late,
+        ledger_eur - coalesce(sum(amount), 0) as unpaid,
+        sum(amount) filter (settlement_date > event_date + 3) as paid_late,
         max(settlement_date) - event_date as days
     from ledger left join typed_settlement_lines using (payment_id)
     group by payment_id, event_date, ledger_eur

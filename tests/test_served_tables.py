@@ -87,7 +87,7 @@ def test_a_failed_check_or_a_dead_write_leaves_the_last_good_build(site, monkeyp
     assert losses(site.lake) == [10, 10]
 
     with monkeypatch.context() as patch, pytest.raises(Exception, match="made-up crash"):
-        patch.setattr(gold, "daily_fraud", lambda fact: fact.selectExpr("date(raise_error('made-up crash')) event_date"))
+        patch.setattr(gold, "daily_fraud", lambda fact: fact.selectExpr("int(raise_error('made-up crash')) txn_count"))
         rebuild(site.lake, "dead", raw=gift)
     assert served(site.lake) == good and site.lake.served_build() == "first"
 
@@ -106,7 +106,7 @@ def test_after_a_refresh_risk_and_finance_see_the_same_loss(site, tmp_path):
 
 def test_late_verdicts_reach_every_report_despite_a_crash_and_outlive_a_rebuild(site, tmp_path, monkeypatch):
     verdicts = [
-        {"label_id": row, "source_sha256": "f1", "source_row": row, "is_fraud": row == 3, "labeled_at": at("2025-02-01")}
+        dict(label_id=row, source_sha256="f1", source_row=row, is_fraud=row == 3, labeled_at=at("2025-02-01"))
         for row in (1, 3)
     ]
     merge = ["merge-labels", write_parquet(tmp_path / "labels", "label_updates", verdicts)]
@@ -161,6 +161,7 @@ def test_a_purge_leaves_no_trace_of_expired_days_and_equals_a_fresh_build(site):
 def test_the_delivered_tables_are_purged_up_to_the_fifteenth(spark, small_dir):
     sizes = {name: rest for name, *rest in tuples(queries.retention_purge(spark, small_dir))}
     stays = "filter (event_date >= '2025-01-15' or event_date is null)"
-    (fact,) = tuples(select_from(small_dir, "fact_transactions", f"count(*), count(*) {stays}, sum(amount_eur) {stays}"))
+    figures = f"count(*), count(*) {stays}, sum(amount_eur) {stays}"
+    (fact,) = tuples(select_from(small_dir, "fact_transactions", figures))
     assert len(sizes) == 12 and sizes["bronze.transactions"] == [*fact[:2], None]
     assert sizes["gold.fact_transactions"] == list(fact) and sizes["gold.agg_daily_by_type"][2] == fact[2]

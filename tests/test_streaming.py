@@ -94,7 +94,9 @@ def test_a_payment_that_is_a_year_late_corrects_its_own_hour_and_no_other_day(la
     assert later_day < data_files(lake[cards.MERCHANT_HOURS])
 
 
-@pytest.mark.parametrize("job_name, recomputed", [("merchant-hours", 1), ("card-velocity", 2), ("settlement-matches", 1)])
+@pytest.mark.parametrize(
+    "job_name, recomputed", [("merchant-hours", 1), ("card-velocity", 2), ("settlement-matches", 1)]
+)
 def test_one_late_payment_recomputes_only_its_own_results(lake, monkeypatch, job_name, recomputed):
     deliver(job_name, lake, card_payments=[payment(number, f"2025-01-01T1{number % 4}:00") for number in range(20)])
     offered = []
@@ -105,7 +107,7 @@ def test_one_late_payment_recomputes_only_its_own_results(lake, monkeypatch, job
 
 def test_a_small_batch_of_changes_rewrites_no_customer_and_a_repeated_one_writes_no_file(lake):
     def merge(lsn, customers):
-        changes = [dict(lsn=lsn, op="u", committed_at=at("2025-01-02"), customer_id=f"C{number}") for number in customers]
+        changes = [dict(lsn=lsn, op="u", committed_at=at("2025-01-02"), customer_id=f"C{n}") for n in customers]
         merge_changes(input_rows(lake.spark, "customer_changes", changes), lake, DEVELOPMENT)
         return data_files(lake[CUSTOMERS]), data_files(lake[RECENT_CHANGES])
 

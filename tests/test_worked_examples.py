@@ -76,7 +76,8 @@ def test_one_large_settlement_file_is_read_by_several_tasks(spark, tmp_path):
     (tmp_path / "day.csv").write_bytes("\r\n".join([header, *lines]).encode())
     with spark_settings(spark, {"spark.sql.files.maxPartitionBytes": "8192"}):
         read = read_settlement_files(spark, str(tmp_path))
-        figures = read.selectExpr("*", "spark_partition_id() task").selectExpr("sum(fee_eur)", "count(distinct task) > 3")
+        by_task = read.selectExpr("*", "spark_partition_id() as task")
+        figures = by_task.selectExpr("sum(fee_eur)", "count(distinct task) > 3")
         assert tuples(figures) == [(100, True)]
 
 
@@ -120,7 +121,7 @@ def test_the_backtest_scores_both_rules_in_each_period(run):
 def test_customer_versions_open_on_real_changes_and_end_on_deletes(run):
     feed = [(1, "c", "retail"), (2, "u", "retail"), (3, "u", "fleeting"), (3, "u", "private"), (4, "d", None)]
     changes = [
-        {"lsn": lsn, "op": op, "committed_at": at(f"2025-01-0{day}"), "customer_id": "C1", "row_after": {"segment": name}}
+        dict(lsn=lsn, op=op, committed_at=at(f"2025-01-0{day}"), customer_id="C1", row_after={"segment": name})
         for lsn, (day, op, name) in enumerate([*feed, (5, "u", "private")])
     ]
     assert_same_rows(
@@ -135,9 +136,10 @@ def test_customer_versions_open_on_real_changes_and_end_on_deletes(run):
 
 def test_only_verdicts_known_by_then_count_and_the_last_sixty_days_are_provisional(run):
     thirteenth, fourteenth = {"step": "312", "isfraud": "1"}, {"step": "313", "amount": "3"}
+    blocked = fourteenth | {"isflaggedfraud": "1"}
     verdicts = [label(1, 1, False, "2025-03-15"), label(2, 2, True, "2025-03-14"), label(3, 3, True, "2025-02-01")]
     assert_same_rows(
-        run("provisional_daily_fraud", thirteenth, fourteenth, fourteenth | {"isflaggedfraud": "1"}, label_updates=verdicts),
+        run("provisional_daily_fraud", thirteenth, fourteenth, blocked, label_updates=verdicts),
         [(date(2025, 1, 13), 1, 1, 1, 10, 10, False), (date(2025, 1, 14), 2, 0, 2, 6, 3, True)],
     )
 
@@ -161,7 +163,8 @@ def test_only_large_unflagged_transfers_that_moved_nothing_look_blocked(run):
 
 def test_final_verdicts_are_counted_by_the_whole_weeks_that_they_took(run):
     verdicts = [label(1, 1, False, "2025-01-07"), label(2, 2, False, "2025-01-02"), label(3, 2, True, "2025-03-03")]
-    assert_same_rows(run("label_delay_profile", {}, {}, {}, label_updates=verdicts), [(0, 1, 0, 0, 0), (8, 1, 1, 10, 1)])
+    delays = run("label_delay_profile", {}, {}, {}, label_updates=verdicts)
+    assert_same_rows(delays, [(0, 1, 0, 0, 0), (8, 1, 1, 10, 1)])
 
 
 def test_missing_rows_are_named_at_the_start_in_the_middle_and_at_the_end(run):
@@ -192,7 +195,8 @@ def test_a_revised_rate_changes_its_own_day_and_the_days_that_carry_it(run):
 
 
 def test_each_finding_alerts_once_and_is_never_withdrawn(run):
-    log = [entry("r1", "19T07:31", "success"), entry("r2", "21T06:00", "failed", "model_build", error_message="no rates")]
+    failure = entry("r2", "21T06:00", "failed", "model_build", error_message="no rates")
+    log = [entry("r1", "19T07:31", "success"), failure]
     one_a_day = [{"step": str(24 * day)} for day in range(1, 8)]
     arrived_late = [{"step": "192", "ingested_at": at("2025-01-25")}] * 3
     alerts = run("monitoring_alerts", *one_a_day, *arrived_late, run_log=log, load_manifests=[manifest("f1", 10)])
