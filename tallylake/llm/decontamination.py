@@ -162,12 +162,16 @@ class _ItemIndex:
 
     def _near_windows(self, hashes: np.ndarray) -> Iterator[tuple[int, int, int]]:
         """The item, first word and size of each candidate. It may still reach across two texts."""
-        overlap = max(self._indexes, default=1) - 1
+        overlap, hits = max(self._indexes, default=1) - 1, defaultdict(list)
         for offset in range(0, len(hashes), _STRETCH):
             stretch = hashes[offset : offset + _STRETCH + overlap]
             for size, fingerprints in window_fingerprints(stretch, list(self._indexes)):
-                for window, member in self._indexes[size].search(fingerprints[:_STRETCH]):
-                    yield self._rows_of_size[size][member], offset + window, size
+                windows = self._indexes[size].shares_a_block(fingerprints[:_STRETCH])
+                hits[size].append((offset + windows, fingerprints[windows]))
+        for size, found in hits.items():
+            firsts, fingerprints = map(np.concatenate, zip(*found))
+            for hit, member in self._indexes[size].search(fingerprints):
+                yield self._rows_of_size[size][member], int(firsts[hit]), size
 
     def _near_short_texts(self, hashes: np.ndarray, words: Words) -> Iterator[tuple[int, int, int]]:
         """The same for whole texts that are too short for an item's windows."""

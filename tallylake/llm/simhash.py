@@ -31,31 +31,31 @@ def window_fingerprints(features: np.ndarray, sizes: Sequence[int]) -> Iterator[
     operation then serves all 64, and the counters of each size are those of the size before plus a few votes.
     """
     doubled = [[features]]
-    counters, counted = doubled[0], 1
+    counters, counted = [features.copy()], 1
     for size in itertools.takewhile(lambda size: size <= len(features), sizes):
         while counted < size:
             power = min(size - counted, counted).bit_length() - 1
             while len(doubled) <= power:
                 half = 1 << len(doubled) - 1
-                doubled.append(_add(doubled[-1], half, doubled[-1], half))
+                doubled.append(_add([bits.copy() for bits in doubled[-1]], half, doubled[-1], half))
             counters = _add(counters, counted, doubled[power], 1 << power)
             counted += 1 << power
         yield size, _at_least(counters, size // 2 + 1)
 
 
 def _add(first: Counters, first_size: int, second: Counters, second_size: int) -> Counters:
-    """Add to the counters of each window those of the window that follows it, which must not be larger."""
+    """Add to the counters of each window, in place, those of the window after it, which must not be larger."""
     addends = [bits[first_size:] for bits in second]
-    lowest, *higher = (bits[: len(addends[0])] for bits in first)
-    total, carry = [lowest ^ addends[0]], lowest & addends[0]
-    for bits, addend in itertools.zip_longest(higher, addends[1:]):
-        if addend is None:
-            total.append(bits ^ carry)
-            carry &= bits
-        else:
-            either = bits ^ addend
-            total.append(either ^ carry)
-            carry = bits & addend | either & carry
+    total = [bits[: len(addends[0])] for bits in first]
+    carry, spare = total[0] & addends[0], np.empty_like(total[0])
+    total[0] ^= addends[0]
+    for bits, addend in itertools.zip_longest(total[1:], addends[1:]):
+        np.bitwise_and(bits, carry, out=spare)
+        bits ^= carry
+        if addend is not None:
+            spare |= bits & addend
+            bits ^= addend
+        carry, spare = spare, carry
     return [*total, carry][: (first_size + second_size).bit_length()]
 
 
@@ -95,13 +95,19 @@ class HammingIndex:
         self._members = np.concatenate(members)[order]
         self._keys, self._firsts, self._counts = np.unique(keys[order], return_index=True, return_counts=True)
 
+    def shares_a_block(self, queries: np.ndarray) -> np.ndarray:
+        """The numbers of the queries for which `search` has anything to look up. It finds nothing for the others."""
+        return np.flatnonzero(self._stored_blocks(queries) != 0)
+
     def search(self, queries: np.ndarray) -> set[tuple[int, int]]:
         """The numbers of a query and of a stored fingerprint, for all pairs within the radius."""
-        values = queries.view(np.uint16)
-        flags = self._flags.take(values, mode="wrap").view("<u4") & _OWN_FLAGS
-        hits = np.flatnonzero(flags.view(np.uint8) != 0)
+        values, hits = queries.view(np.uint16), np.flatnonzero(self._stored_blocks(queries).view(np.uint8))
         entries = self._keys.searchsorted(hits % _BLOCKS * _BLOCK_VALUES + values[hits])
         counts = self._counts[entries]
         asked, stored = np.repeat(hits // _BLOCKS, counts), self._members[ranges(self._firsts[entries], counts)]
         is_near = np.bitwise_count(queries[asked] ^ self._fingerprints[stored]) <= self._radius
         return set(zip(asked[is_near].tolist(), stored[is_near].tolist()))
+
+    def _stored_blocks(self, queries: np.ndarray) -> np.ndarray:
+        """For each query, four bytes that tell which of its blocks have an entry."""
+        return self._flags.take(queries.view(np.uint16), mode="wrap").view("<u4") & _OWN_FLAGS
