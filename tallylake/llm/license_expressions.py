@@ -40,9 +40,9 @@ def restrictiveness(label: str) -> float:
     return RESTRICTIVENESS[max(families, key=len)] if families else UNKNOWN
 
 
-def read_tokens(text: bytes, start: int = 0) -> Iterator[str]:
-    """The lower-cased tokens of the expression that begins at `start`. It ends with the line, or where prose begins."""
-    is_complete, depth = False, 0
+def read_tokens(text: bytes) -> Iterator[str]:
+    """The lower-cased tokens of the expression that opens a text. It ends with the line, or where prose begins."""
+    start, is_complete, depth = 0, False, 0
     while match := _TOKEN.match(text, start):
         token, start = match[1].decode().lower(), match.end()
         if is_complete and token not in _PRECEDENCE and not (token == ")" and depth):

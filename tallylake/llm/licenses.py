@@ -1,6 +1,5 @@
 """Scanning texts for licence notices and SPDX tags, with one Aho-Corasick pass for all phrases."""
 
-import re
 from collections.abc import Iterator, Mapping
 
 import ahocorasick
@@ -38,7 +37,6 @@ NOTICE_PHRASES = BASE_PHRASES | {
 TAG = "spdx license identifier"
 UNREADABLE_TAG = "unreadable-spdx"
 
-_AFTER_TAG = re.compile(rb"[ \t:=\"']*")
 _NOTICE = pa.struct(
     {"word": pa.int64(), "phrase": pa.string(), "labels": pa.list_(pa.string()), "restrictiveness": pa.float64()}
 )
@@ -72,8 +70,10 @@ def scan_licenses(documents: DataFrame, phrases: Mapping[str, str] = NOTICE_PHRA
     def scan(texts: pa.Array) -> pa.Array:
         words = Words.split(texts, NOT_ALPHANUMERIC)
         notices = [[] for _ in range(len(texts))]
-        for text, first, last, phrase in sorted(_matches(automaton, words)):
-            labels, value = _tag_terms(words.source, words.ends[last]) if phrase == TAG else terms[phrase]
+        matches = sorted(_matches(automaton, words))
+        tagged = _tag_terms(words, [(first, last) for _, first, last, phrase in matches if phrase == TAG])
+        for text, first, _, phrase in matches:
+            labels, value = next(tagged) if phrase == TAG else terms[phrase]
             notices[text].append((first - words.bounds[text], phrase, sorted(labels), value))
         licenses = [sorted({label for _, _, labels, _ in found for label in labels}) for found in notices]
         scores = [max((value for *_, value in found), default=0.0) for found in notices]
@@ -101,8 +101,11 @@ def _matches(automaton: ahocorasick.Automaton, words: Words) -> Iterator[tuple[i
             yield text, after - length, after - 1, phrase
 
 
-def _tag_terms(source: bytes, tag_end: int) -> Terms:
-    try:
-        return evaluate(list(read_tokens(source, _AFTER_TAG.match(source, tag_end).end())))
-    except ValueError:
-        return Terms(frozenset([UNREADABLE_TAG]), UNKNOWN)
+def _tag_terms(words: Words, tags: list[tuple[int, int]]) -> Iterator[Terms]:
+    """The terms after each tag, given by its first and last word. No expression reaches past the next tag."""
+    limits = [*(words.starts[first] for first, _ in tags[1:]), None]
+    for (_, last), limit in zip(tags, limits):
+        try:
+            yield evaluate(list(read_tokens(words.source[words.ends[last] : limit].lstrip(b" \t:=\"'"))))
+        except ValueError:
+            yield Terms(frozenset([UNREADABLE_TAG]), UNKNOWN)

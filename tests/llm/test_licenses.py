@@ -63,6 +63,7 @@ def test_tags_and_notices_together_give_labels_and_the_strictest_score(spark):
         "/* SPDX-License-Identifier: (GPL-2.0-only OR MIT) */": (["gpl-2", "mit"], 0.1),
         "é SPDX-License-Identifier: MIT\nAll rights reserved.": (["all-rights-reserved", "mit"], 1.0),
         "spdx-license-identifier:": (["unreadable-spdx"], 0.7),
+        "SPDX-License-Identifier:MIT OR " * 20_000 + "ISC": (["isc", "mit", "unreadable-spdx"], 0.7),
         "MIT is no notice by itself": ([], 0.0),
     }
     assert tuples(scan_licenses(documents(spark, cases)).orderBy("doc_id"), "licenses", "score") == list(cases.values())
