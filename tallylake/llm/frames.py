@@ -85,6 +85,17 @@ def one_row_per_id(documents: DataFrame) -> DataFrame:
     return join_ids(named, repeated, "left_anti").union(chosen.toDF("doc_id", "row").select("row.*"))
 
 
+def bounded_sample(rows: DataFrame, ticket: Column, max_rows: int) -> DataFrame:
+    """The `max_rows` rows with the lowest `ticket`, a 64-bit hash, or all if there are fewer.
+
+    A plain top-k would send that many rows from every task to one. So the rows are counted first, and only those
+    compete whose ticket is low enough to stand a chance.
+    """
+    share = (max_rows + 6 * max_rows**0.5 + 20) / max(rows.count(), 1)
+    highest = min(int((2 * share - 1) * 2**63), 2**63 - 1)
+    return stage(rows.where(ticket <= highest).orderBy(ticket).limit(max_rows), "sample")
+
+
 def labelled_sample(documents: DataFrame, labels: DataFrame, max_rows: int) -> DataFrame:
     """The `text` and `label` of at most `max_rows` labelled documents, chosen by a hash of their text.
 
@@ -97,5 +108,5 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, max_rows: int) -> D
     verdicts = labels.where(F.col("label").isin(0, 1)).groupBy("doc_id").agg(F.avg("label").alias("label"))
     labelled = texts.select("doc_id", F.xxhash64("text").alias("digest")).join(verdicts, "doc_id")
     distinct = labelled.groupBy("digest").agg(F.min("doc_id").alias("doc_id"), F.avg("label").alias("label"))
-    chosen = stage(distinct.where(F.col("label").isin(0, 1)).orderBy("digest").limit(max_rows), "labels")
+    chosen = bounded_sample(stage(distinct.where(F.col("label").isin(0, 1)), "labels"), F.col("digest"), max_rows)
     return texts.join(F.broadcast(chosen), "doc_id").select("text", F.col("label").cast("int"))

@@ -70,6 +70,11 @@ def test_ids_are_broadcast_only_while_they_are_few(spark, as_on_a_cluster, monke
     assert join in capsys.readouterr().out and values(rest, "text") == ["b"]
 
 
+def test_a_bounded_sample_equals_a_plain_top_k(spark):
+    rows, ticket = spark.range(100_000), F.xxhash64("id")
+    assert_same_rows(frames.bounded_sample(rows, ticket, 50), tuples(rows.orderBy(ticket).limit(50)))
+
+
 def test_a_training_sample_is_bounded_and_holds_each_clearly_labelled_text_once(spark):
     rows = documents(spark, ["copy", "copy", "disputed", "disputed", None, "undecided", "unlabelled", "twice"])
     verdicts = [(0, 1), (1, 1), (2, 0), (3, 1), (4, 0), (5, None), (7, 1), (7, 1), (99, 1), (None, 1)]
