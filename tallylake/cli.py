@@ -33,7 +33,7 @@ from tallylake.plans.build import bronze_sources, inventory, publish_build
 from tallylake.plans.daily import DailyInputs, DailyRun
 from tallylake.plans.refresh import refresh_days, restate_labels
 from tallylake.plans.repair import repair_conversions
-from tallylake.plans.retention import purge_expired
+from tallylake.plans.retention import retire_expired
 from tallylake.profiling.files import profile_files
 from tallylake.quality.suites import gold_checks, silver_checks
 from tallylake.reports.access import ROLE_VIEWS, sql_as_role
@@ -45,7 +45,7 @@ from tallylake.settings import DEVELOPMENT, Settings
 from tallylake.settlement.files import load_settlement_files
 from tallylake.settlement.reconcile import BREAKS, reconcile
 from tallylake.sources.csv_exports import write_csv
-from tallylake.sources.inputs import read_as
+from tallylake.sources.inputs import from_records, read_as
 from tallylake.sources.lake import Lake
 from tallylake.sources.landing import Landing
 from tallylake.sources.scratch import stage, tidy_scratch
@@ -137,10 +137,11 @@ class Commands:
             logger.info("%d days of %s were converted again", len(days), table)
         return True
 
-    def purge(self) -> bool:
-        """Erase the transactions that are past their retention period from every layer. This cannot be undone."""
-        days = purge_expired(self.lake, self.settings, self.args.as_of, self.args.years)
-        logger.info("%d days were erased", len(days))
+    def retire(self) -> bool:
+        """Retire the transactions that are past their retention period, and list the folders for you to delete."""
+        folders = retire_expired(self.lake, self.settings, self.args.as_of, self.args.years)
+        logger.info("%d folders are to be deleted, in the order given", len(folders))
+        self._deliver(from_records(self.spark, [{"folder": folder} for folder in folders], "folder string"))
         return True
 
     def monitor(self) -> bool:
@@ -207,7 +208,7 @@ _MASKING = (
     Commands.daily_run,
     Commands.build,
     Commands.refresh,
-    Commands.purge,
+    Commands.retire,
     Commands.merge_customers,
     Commands.stream,
 )
@@ -264,7 +265,7 @@ def build_parser() -> ArgumentParser:
     command(Commands.merge_labels, lake, output)("path", help="the verdicts")
     command(Commands.merge_customers, lake)("path", help="the changes")
 
-    option = command(Commands.purge, lake)
+    option = command(Commands.retire, lake, output)
     option("--as-of", required=True, help="day from which the retention period counts back", **day)
     option("--years", type=int, default=5, help="the retention period")
 

@@ -61,7 +61,7 @@ def merge_changes(changes: DataFrame, lake: Lake, settings: Settings) -> None:
     else:
         newest = latest_per_key(recent.unionByName(news), ["customer_key"], _CHANGE_ORDER)
         lake[CUSTOMERS].merge(newest, ["customer_key"], newest_by=_CHANGE_ORDER)
-        lake[RECENT_CHANGES].erase()
+        lake[RECENT_CHANGES].overwrite(lake[RECENT_CHANGES].no_rows())
 
 
 def current_customers(lake: Lake) -> DataFrame:

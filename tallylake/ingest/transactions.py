@@ -146,12 +146,11 @@ def adopt_transactions(raw: DataFrame, lake: Lake, settings: Settings) -> None:
     _store_manifests(per_file, lake)
 
 
-def erase_days(days: Sequence[date], lake: Lake) -> None:
-    """Take some days out of bronze, and out of its manifests' `day_rows`. Their files still count as loaded."""
+def stop_expecting(days: Sequence[date], lake: Lake) -> None:
+    """Take some days out of the manifests' `day_rows`, so that they may leave bronze. Their files stay loaded."""
     remaining = F.filter("day_rows", lambda day: day["event_date"].isNull() | ~day["event_date"].isin(list(days)))
     shortened = manifests(lake).where(F.size(remaining) < F.size("day_rows")).withColumn("day_rows", remaining)
     _store_manifests(shortened, lake)
-    lake[BRONZE].erase(days)
 
 
 def withdraw_file(source_sha256: str, lake: Lake) -> bool:

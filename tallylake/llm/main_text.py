@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallylake.llm.dom import Node
-from tallylake.llm.frames import per_text, readable, with_fields
+from tallylake.llm.frames import bounded_sample, per_text, readable, with_fields
 from tallylake.llm.page_features import as_forest, conventional_model, parse_page
 from tallylake.llm.tree_model import TreeModel
 
@@ -26,9 +26,10 @@ def fit_content_model(labelled: DataFrame, max_pages: int = 300, max_page_chars:
     a null are ignored, and so are pages that do not show most of their supposed main text.
     """
     short = labelled.where(F.length("html") + F.length("main_text") <= max_page_chars)
-    sample = short.select(readable("html"), readable("main_text")).orderBy(F.xxhash64("html", "main_text"))
+    examples = short.select(readable("html"), readable("main_text"))
+    sample = bounded_sample(examples, F.xxhash64("html", "main_text"), max_pages)
     pages, labels = [], []
-    for html, main_text in sample.take(max_pages):
+    for html, main_text in sample.collect():
         page = parse_page(html)
         if aligned := _align(page, " ".join(main_text.split())):
             pages.append(page)

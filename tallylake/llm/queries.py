@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallylake.llm.additive_model import AdditiveModel
 from tallylake.llm.decontamination import contamination_report
-from tallylake.llm.frames import join_ids
+from tallylake.llm.frames import bounded_sample, join_ids
 from tallylake.llm.host_reputation import UrlRule, judge_urls, url_path
 from tallylake.llm.inputs import is_held_out, load, training_labels
 from tallylake.llm.jaccard_join import similarity_classes
@@ -116,9 +116,9 @@ def quality_model(spark: SparkSession, data_dir: str) -> AdditiveModel:
 def content_model(spark: SparkSession, data_dir: str) -> TreeModel:
     """The main-text model of a data folder, learned from some of the pages that show one of its documents."""
     pages = load(spark, data_dir, "pages").withColumn("doc_id", _shown_document()).dropna(subset="doc_id")
-    sample = stage(pages.orderBy(F.xxhash64("page_id")).limit(TRAINING_PAGES), "pages")
-    shown = join_ids(load(spark, data_dir, "documents"), sample, "left_semi")
-    return fit_content_model(sample.join(shown.withColumnRenamed("text", "main_text"), "doc_id"), TRAINING_PAGES)
+    sample = bounded_sample(pages, F.xxhash64("page_id"), TRAINING_PAGES)
+    shown = join_ids(load(spark, data_dir, "documents"), sample, "left_semi").withColumnRenamed("text", "main_text")
+    return fit_content_model(stage(sample.join(shown, "doc_id"), "pages"), TRAINING_PAGES)
 
 
 def tokenizer_file(folder: str | None = None) -> str:

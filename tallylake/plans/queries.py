@@ -14,13 +14,13 @@ from tallylake.plans.daily import DailyRun
 from tallylake.plans.environments import read_across, set_up_environments
 from tallylake.plans.refresh import last_refreshes, refresh_days, restate_labels
 from tallylake.plans.repair import repair_conversions
-from tallylake.plans.retention import purge_expired
+from tallylake.plans.retention import retire_expired
 from tallylake.reports.restatement import changed_figures, served_figures
 from tallylake.session import run_together
 from tallylake.settings import DEVELOPMENT
 from tallylake.sources.inputs import load
 from tallylake.sources.lake import Lake
-from tallylake.sources.scratch import stage
+from tallylake.sources.scratch import remove_own, stage
 from tallylake.streaming.cards import CLEAN_PAYMENTS, clean_payments
 from tallylake.warehouse.queries import silver_fx_rates
 from tallylake.warehouse.tables import ALL_TABLES, DAILY_BY_TYPE, FACT, FX_RATES, REPORT_TABLES
@@ -104,7 +104,8 @@ def retention_purge(spark: SparkSession, data_dir: str) -> DataFrame:
     build.publish_build("rebuild", {**sources, BRONZE: loaded_rows(lake)}, lake, DEVELOPMENT)
     layers = (BRONZE, *ALL_TABLES)
     before = stage(build.inventory(lake, layers).select("table_name", F.col("row_count").alias("rows_before")), "sizes")
-    purge_expired(lake, DEVELOPMENT, as_of=date(2030, 1, 15))
+    for folder in retire_expired(lake, DEVELOPMENT, as_of=date(2030, 1, 15)):
+        remove_own(spark, folder)
     return before.join(build.inventory(lake, layers), "table_name")
 
 

@@ -73,7 +73,7 @@ def revising(days: Days, lake: Lake) -> Iterator[None]:
     yield
     if due := {*days, *left_stale}:
         _rewrite_reports(list(due), lake)
-        stale.erase()
+        stale.overwrite(stale.no_rows())
 
 
 def _rewrite_reports(days: Days, lake: Lake) -> None:

@@ -1,44 +1,61 @@
-"""Taking transactions out of every layer once they are older than the bank may keep them."""
+"""Retiring transactions from every layer once they are older than the bank may keep them.
 
-from datetime import date
+The library deletes nothing from a lake that it was given. It separates the expired rows from the others and
+names their folders, and whoever owns the storage removes these.
+"""
+
+from datetime import date, timedelta
 
 from pyspark.sql import functions as F
 
 from tallylake.fraud.labels import LABELED
 from tallylake.functions.outcomes import is_true
-from tallylake.ingest.transactions import BRONZE, erase_days, loaded_rows
-from tallylake.plans.refresh import revising
+from tallylake.ingest.transactions import BRONZE, loaded_rows, stop_expecting
 from tallylake.settings import Settings
+from tallylake.sources.filesystem import Location
 from tallylake.sources.lake import Lake
+from tallylake.sources.scratch import stage
 from tallylake.streaming.transactions import LIVE_FACT
-from tallylake.warehouse import gold, silver
-from tallylake.warehouse.tables import ALL_TABLES, CUSTOMER_MAP, DIM_DATE, FACT, TRANSACTIONS
+from tallylake.warehouse import gold, silver, tables
+
+_BY_DAY = (tables.DAILY_BY_TYPE, tables.DAILY_FRAUD, LABELED, LIVE_FACT, tables.FACT, tables.TRANSACTIONS, BRONZE)
 
-_DERIVED_BY_DAY = (TRANSACTIONS, FACT, LABELED, LIVE_FACT)
 
+def retire_expired(lake: Lake, settings: Settings, as_of: date, years: int = 5) -> list[str]:
+    """Retire the days whose date plus `years` lies before `as_of`, and return the folders that are then to go.
 
-def purge_expired(lake: Lake, settings: Settings, as_of: date, years: int = 5) -> list[date]:
-    """Erase the days whose date plus `years` lies before `as_of`, and return them. Rows without a date stay.
+    Only what mixes these days with others is rewritten: the calendar, a partly expired week, the customer
+    lookup and the manifests. Rows without a date stay. Once the folders are removed, the warehouse equals a
+    fresh build from the remaining rows, and no earlier build or copy for recovery holds an expired row or ID.
 
-    The warehouse then equals a fresh build from the remaining rows, yet no other day is rewritten. The lookup
-    loses the customers that only these days needed, and the build before the served one is erased whole.
-    Bronze goes last, so a purge that died finds the same days again.
+    Bronze comes last in the list, so if removing them in order is interrupted, the next call finds the rest.
     """
     if years < 1:
         raise ValueError("Transactions must be kept for at least one year")
     lake = lake.pinned()
+    served = [lake[spec] for spec in (*tables.ALL_TABLES, LABELED, LIVE_FACT)]
+    for table in served:
+        table.recover()
     has_expired = is_true(F.add_months("event_date", 12 * years) < as_of)
-    found = (lake[spec].partitions_of(lake[spec].read().where(has_expired)) for spec in (BRONZE, *_DERIVED_BY_DAY))
-    days = sorted(set().union(*found))
+    days = sorted({day for spec in _BY_DAY for day in lake[spec].partitions_of(lake[spec].read().where(has_expired))})
     if not days:
         return []
 
-    with revising(days, lake):
-        for spec in _DERIVED_BY_DAY:
-            lake[spec].erase(days)
-    lake[DIM_DATE].replace(gold.dim_date(lake[TRANSACTIONS].read()))
-    lake[CUSTOMER_MAP].replace(silver.customer_map(loaded_rows(lake, verify=False).where(~has_expired), settings))
-    for spec in ALL_TABLES:
-        lake.draft()[spec].erase()
-    erase_days(days, lake)
-    return days
+    weeks = {day - timedelta(days=day.weekday()) for day in days}
+    last_week = lake[tables.FACT].read_partitions(max(weeks) + timedelta(days=weekday) for weekday in range(7))
+    recounted = stage(gold.rule_performance(last_week.where(~has_expired)), "weeks")
+    weekly = lake[tables.RULE_PERFORMANCE]
+    weekly.replace_partitions(recounted)
+    lake[tables.DIM_DATE].replace(gold.dim_date(lake[tables.TRANSACTIONS].read().where(~has_expired)))
+    remaining = loaded_rows(lake, verify=False).where(~has_expired)
+    lake[tables.CUSTOMER_MAP].replace(silver.customer_map(remaining, settings))
+    stop_expecting(days, lake)
+
+    earlier_build = [lake.draft()[spec] for spec in tables.ALL_TABLES]
+    copies = [table.swap_path for table in served + earlier_build] + [table.path for table in earlier_build]
+    return [
+        *(folder for folder in copies if Location(lake.spark, folder).exists()),
+        *weekly.folders_of(sorted(weeks - set(weekly.partitions_of(recounted)))),
+        *lake[tables.SUSPICIOUS].folders_of(day + timedelta(days=1) for day in days),
+        *(folder for spec in _BY_DAY for folder in lake[spec].folders_of(days)),
+    ]

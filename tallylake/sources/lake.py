@@ -9,7 +9,6 @@ import re
 import secrets
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, replace
-from functools import partial
 from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -18,7 +17,6 @@ from pyspark.sql.types import StructType
 
 from tallylake.operators.ranking import latest_per_key
 from tallylake.operators.reshape import is_among, with_keys_in, without_keys_in
-from tallylake.session import run_together
 from tallylake.sources.filesystem import PARQUET_OPTIONS, Location
 from tallylake.sources.scratch import new_folder, stage
 
@@ -59,7 +57,7 @@ class Table:
         self.spec = spec
         self.path = path
         self.schema = StructType.fromDDL(spec.columns)
-        self._swap_path = f"{path}.swap"
+        self.swap_path = f"{path}.swap"
 
     def exists(self) -> bool:
         """Whether the table has been written."""
@@ -73,7 +71,16 @@ class Table:
 
     def read_partitions(self, values: Iterable) -> DataFrame:
         """The rows of some days or buckets. The other folders are not even listed."""
-        return self._scan(self._stored_folders(values))
+        return self._scan(self.folders_of(values))
+
+    def no_rows(self) -> DataFrame:
+        """An empty DataFrame with the table's columns."""
+        return self.spark.createDataFrame([], self.schema).limit(0)
+
+    def folders_of(self, values: Iterable) -> list[str]:
+        """The folders of those of some days or buckets that are stored."""
+        root = Location(self.spark, self.path)
+        return [f"{self.path}/{name}" for name in map(self._folder_name, values) if root.holds(name)]
 
     def partitions_of(self, rows: DataFrame) -> list:
         """The days or buckets in which rows would be stored: one value for each top-level folder."""
@@ -109,14 +116,11 @@ class Table:
 
     def replace_named(self, values: Iterable, rows: DataFrame, clustered: bool = False) -> None:
         """Replace the named partitions, in which all the rows must fall. Those that get no row are emptied."""
-        before = {folder: Location(self.spark, folder).names() for folder in self._stored_folders(values)}
+        before = {folder: Location(self.spark, folder).names() for folder in self.folders_of(values)}
         self.replace_partitions(rows, clustered)
-        self._empty([folder for folder, names in before.items() if Location(self.spark, folder).names() == names])
-
-    def erase(self, values: Iterable | None = None) -> None:
-        """Leave no row of some partitions, or of the whole table, in storage; not even in the copy for recovery."""
-        self.recover()
-        self._empty([self._swap_path, *([self.path] if values is None else self._stored_folders(values))])
+        for folder, names in before.items():
+            if Location(self.spark, folder).names() == names:
+                self.no_rows().drop(*self.spec.partition_by).write.parquet(folder, mode="overwrite")
 
     def append(self, rows: DataFrame) -> None:
         """Add rows in new files."""
@@ -143,7 +147,7 @@ class Table:
         self.recover()
         rows = stage(rows.to(self.schema), "upsert")
         touched = self.partitions_of(rows)
-        if folders := self._stored_folders(touched):
+        if folders := self.folders_of(touched):
             known = stage(with_keys_in(self._scan(folders), rows, keys), "known")
             changed = self.partitions_of(with_keys_in(known, rows.exceptAll(known), keys))
             is_rewritten = is_among(self.spec.partition_by[0], changed)
@@ -164,7 +168,7 @@ class Table:
         changes = changes.to(self.schema).persist()
         try:
             touched = self.partitions_of(changes)
-            if folders := self._stored_folders(touched):
+            if folders := self.folders_of(touched):
                 stored = self._scan(folders)
                 if newest_by:
                     merged = latest_per_key(stored.unionByName(changes), keys, newest_by)
@@ -196,26 +200,17 @@ class Table:
                 self._mark(due).rename_to("_APPLIED")
 
     def _prepare_swap(self, rows: DataFrame, due: str) -> None:
-        rows.to(self.schema).write.options(**PARQUET_OPTIONS).parquet(self._swap_path, mode="overwrite")
+        rows.to(self.schema).write.options(**PARQUET_OPTIONS).parquet(self.swap_path, mode="overwrite")
         self._mark(due).touch()
 
     def _prepared_rows(self) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(self._swap_path)
+        return self.spark.read.schema(self.schema).parquet(self.swap_path)
 
     def _mark(self, name: str) -> Location:
-        return Location(self.spark, f"{self._swap_path}/{name}")
-
-    def _write_whole(self, rows: DataFrame, clustered: bool = False, folder: str | None = None) -> None:
-        writer = self._writer(rows, clustered).options(path=folder or self.path, partitionOverwriteMode="static")
-        writer.mode("overwrite").save()
-
-    def _empty(self, folders: Sequence[str]) -> None:
-        stored = [folder for folder in folders if Location(self.spark, folder).exists()]
-        run_together(self.spark, [partial(self._write_whole, self._scan([]), True, folder) for folder in stored])
+        return Location(self.spark, f"{self.swap_path}/{name}")
 
-    def _stored_folders(self, values: Iterable) -> list[str]:
-        root = Location(self.spark, self.path)
-        return [f"{self.path}/{name}" for name in map(self._folder_name, values) if root.holds(name)]
+    def _write_whole(self, rows: DataFrame, clustered: bool = False) -> None:
+        self._writer(rows, clustered).mode("overwrite").option("partitionOverwriteMode", "static").save()
 
     def _folder_name(self, value: object) -> str:
         text = _NULL_PARTITION if value is None else str(value)
@@ -225,7 +220,7 @@ class Table:
 
     def _scan(self, folders: Sequence[str]) -> DataFrame:
         if not folders:
-            return self.spark.createDataFrame([], self.schema).limit(0)
+            return self.no_rows()
         reader = self.spark.read.schema(self.schema).option("basePath", self.path)
         return reader.parquet(*folders).select(*self.schema.names)
 

@@ -14,13 +14,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallylake.sources.filesystem import PARQUET_OPTIONS, Location
 
-_own_folders: ContextVar[list[str]] = ContextVar("own_folders")
+_own_folders: set[str] = set()
+_to_tidy: ContextVar[list[str]] = ContextVar("to_tidy")
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
     """A path that nothing else uses and that every executor can reach."""
     folder = f"{_shared_root(spark).rstrip('/')}/tallylake-{label}-{uuid.uuid4().hex}"
-    _own_folders.get([]).append(folder)
+    _own_folders.add(folder)
+    _to_tidy.get([]).append(folder)
     return folder
 
 
@@ -44,13 +46,22 @@ def tidy_scratch(spark: SparkSession) -> Iterator[None]:
     the block starts with `run_together` are part of it; those of other threads are not.
     """
     made = []
-    outer = _own_folders.set(made)
+    outer = _to_tidy.set(made)
     try:
         yield
     finally:
-        _own_folders.reset(outer)
+        _to_tidy.reset(outer)
         for folder in made:
-            Location(spark, folder).remove()
+            remove_own(spark, folder)
+
+
+def remove_own(spark: SparkSession, path: str) -> None:
+    """Remove a folder that `new_folder` made up in this run, or a part of one. Any other path is refused."""
+    steps = path.split("/")
+    if ".." in steps or _own_folders.isdisjoint("/".join(steps[:depth]) for depth in range(1, len(steps) + 1)):
+        raise PermissionError(f"{path} was not made by this run")
+    Location(spark, path).remove()
+    _own_folders.discard(path)
 
 
 def _shared_root(spark: SparkSession) -> str:

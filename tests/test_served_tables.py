@@ -3,7 +3,7 @@
 from datetime import date
 from decimal import Decimal
 from pathlib import Path
-from shutil import copytree
+from shutil import copytree, rmtree
 
 import pyarrow.parquet as pq
 import pytest
@@ -14,7 +14,7 @@ from tallylake.operations.alerts import ALERTS
 from tallylake.operations.history import CHECK_RESULTS
 from tallylake.plans import queries, refresh
 from tallylake.plans.build import bronze_sources, publish_build
-from tallylake.plans.retention import purge_expired
+from tallylake.plans.retention import retire_expired
 from tallylake.quality.suites import gold_checks
 from tallylake.reports.serving import REPORTS, Request
 from tallylake.settings import DEVELOPMENT
@@ -142,16 +142,20 @@ def test_a_late_rate_reaches_the_fact_the_reports_and_the_streamed_tables(site,
     assert served(site.lake) == repaired
 
 
-def test_a_purge_leaves_no_trace_of_expired_days_and_equals_a_fresh_build(site):
+def test_deleting_the_retired_folders_leaves_no_trace_and_equals_a_fresh_build(site, capsys):
     adopt_transactions(raw_rows(site.lake.spark, {"source_sha256": "f2", "step": "undated"}), site.lake, DEVELOPMENT)
     rebuild(site.lake, "second")
-    assert site.command("purge", "--as-of", "2030-01-02") == 0
+    assert site.command("retire", "--as-of", "2030-01-02") == 0
+    assert "bronze/transactions/event_date=2025-01-01" in capsys.readouterr().out
+    assert site.lake[BRONZE].read().count() == 5
+    for folder in retire_expired(site.lake, DEVELOPMENT, date(2030, 1, 2)):
+        rmtree(folder)
 
     assert sorted(values(loaded_rows(site.lake), "step")) == ["25", "49", "undated"]
     files = stored_files(site.lake)
     assert not any("Cgone" in repr(pq.ParquetFile(file).read().to_pylist()) for file in files)
     assert not any("event_date=2025-01-01" in file.parts for file in files)
-    assert purge_expired(site.lake, DEVELOPMENT, date(2030, 1, 2)) == [] and stored_files(site.lake) == files
+    assert retire_expired(site.lake, DEVELOPMENT, date(2030, 1, 2)) == [] and stored_files(site.lake) == files
     assert site.command("monitor") == 0 and site.lake[ALERTS].read().isEmpty()
     purged = served(site.lake)
     rebuild(site.lake, "third")

@@ -12,7 +12,7 @@ from tallylake.sources.csv_exports import export_csv
 from tallylake.sources.filesystem import Location
 from tallylake.sources.inputs import from_records
 from tallylake.sources.lake import Lake, Table, TableSpec
-from tallylake.sources.scratch import new_folder, stage, tidy_scratch
+from tallylake.sources.scratch import new_folder, remove_own, stage, tidy_scratch
 from tests.support import assert_same_rows, data_files
 
 NOTES = TableSpec("test.notes", "id int, day date, version int", partition_by=("day",))
@@ -136,6 +136,16 @@ def test_tidying_removes_only_what_was_made_inside_the_block(spark):
     assert kept.count() == 3 and not Location(spark, passing_file).exists()
 
 
+def test_only_this_runs_own_folders_can_be_removed(spark, tmp_path):
+    own = new_folder(spark, "rows")
+    for path in (str(tmp_path), f"{own}/..", f"{own}-other", own.rpartition("/")[0]):
+        with pytest.raises(PermissionError):
+            remove_own(spark, path)
+    Location(spark, f"{own}/part").make_folder()
+    remove_own(spark, f"{own}/part")
+    assert Location(spark, own).names() == []
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         new_folder(stand_in_session("yarn", {}), "rows")

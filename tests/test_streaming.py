@@ -114,7 +114,7 @@ def test_a_small_batch_of_changes_rewrites_no_customer_and_a_repeated_one_writes
     (merged, _), after_two = merge(1, range(20)), merge(3, range(2))
     assert after_two[0] == merged and after_two == merge(3, range(2)) == merge(2, range(2))
     assert sorted(values(current_customers(lake), "last_lsn")) == [1] * 18 + [3] * 2
-    assert not merge(2, range(9))[1]
+    assert merge(2, range(9))[0] != merged and lake[RECENT_CHANGES].read().isEmpty()
     assert sorted(values(current_customers(lake), "last_lsn")) == [1] * 11 + [2] * 7 + [3] * 2
 
 
