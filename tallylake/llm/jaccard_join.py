@@ -8,7 +8,9 @@ would be searched by every set, so the sets are first dealt into small blocks in
 3. The shared shingles of the others are put in one order, rare ones first. Two similar sets must meet in a
    shingle that both have near their front (prefix filtering), so a set joins the blocks of its front only.
    Boilerplate comes last, and never gathers documents that have more in common with others than that.
-4. A large block, such as a third of the corpus in near copies, is cut into tiles that many tasks join.
+4. A large block is cut into tiles that many tasks join.
+5. A hot group of near copies, which may be a third of the corpus, is joined with all others but not with
+   itself, where its counts alone prove that every two of its members link.
 
 No pair of documents ever becomes a row. A tile returns each set's number of links and a spanning forest.
 Shingles are compared by 64-bit hashes, and whole sets by 128-bit ones.
@@ -19,10 +21,11 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallylake.llm.count_tree import SetList
+from tallylake.functions.money import or_zero
+from tallylake.llm.count_tree import SetList, can_link
 from tallylake.llm.frames import MAX_BROADCAST_IDS, join_ids, one_row_per_id, per_text, readable, slices
 from tallylake.llm.words import Words, distinct_within
 from tallylake.operators.graph import connected_components
@@ -34,10 +37,12 @@ from tallylake.sources.scratch import stage
 _TILE_WEIGHT = 500_000
 _SET_WEIGHT = 250
 _BLOCK = ["level", "first_holder"]
+# A block is part of a set's nucleus if it holds at least this share of the set.
+_NUCLEUS_SHARE = 0.1
 
 
 def similarity_classes(
-    documents: DataFrame, shingle_words: int = 5, min_percent: int = 80, min_tile_sets: int = 64
+    documents: DataFrame, shingle_words: int = 5, min_percent: int = 80, min_tile_sets: int = 64, hot_sets: int = 1_000
 ) -> DataFrame:
     """One row per document (`doc_id`, `text`), with `n_shingles`, `component_id` and `n_links`.
 
@@ -48,7 +53,8 @@ def similarity_classes(
 
     Texts of any length are used whole. A null or blank one has no shingles and no links. Rows without an ID are
     left out, and rows that share one count as one document, with the greatest of their texts. Other columns
-    are not read. No rows give no rows. `min_tile_sets` says how finely blocks may be cut, and changes no result.
+    are not read. No rows give no rows. `min_tile_sets` says how finely blocks may be cut, and `hot_sets` from how
+    many different texts a group is hot. Neither changes a result.
     """
     if not 0 < min_percent <= 100:
         raise ValueError("min_percent must be from 1 to 100")
@@ -61,8 +67,10 @@ def similarity_classes(
     suspects = distinct.join(private, "doc_id", "left").fillna({"private": 0})
     suspects = suspects.where(100 * (F.col("n_shingles") - F.col("private")) >= min_percent * F.col("n_shingles"))
     sets = stage(_shingle_lists(join_ids(texts, suspects, "left_semi"), shingle_words), "sets")
-    entries = _front_blocks(sets, distinct.drop("digest"), min_percent)
-    forest = stage(_join_tiles(_tiles(entries, sets, min_tile_sets), min_percent), "forest")
+    entries = _with_cliques(_front_blocks(sets, distinct.drop("digest"), min_percent), hot_sets)
+    forest = _join_tiles(_tiles(entries, sets, min_tile_sets), min_percent)
+    stars = entries.where(F.col("rank") == 1).select("doc_id", "clique", "clique_links").dropna()
+    forest = stage(forest.union(stars), "forest")
 
     linked = forest.groupBy("doc_id").agg(F.sum("links").alias("links")).join(_components(forest), "doc_id")
     classes = distinct.join(linked, "doc_id", "left").select(
@@ -141,9 +149,33 @@ def _front_blocks(sets: DataFrame, sizes: DataFrame, min_percent: int) -> DataFr
     passed = F.sum("count").over(in_order) - F.col("count")
     onward = F.sum("count").over(Window.partitionBy("doc_id")) - passed
     entries = skew_join(held, widths, _BLOCK, ["doc_id"]).join(sizes, "doc_id")
-    entries = entries.withColumns({"onward": onward, "rank": F.row_number().over(in_order)})
+    entries = entries.withColumn("block", F.xxhash64(*_BLOCK)).withColumns(
+        {"onward": onward, "rank": F.row_number().over(in_order), "nucleus": _nucleus(min_percent)}
+    )
     front = entries.where(100 * F.col("onward") >= min_percent * F.col("n_shingles"))
-    return stage(front.select("doc_id", "n_shingles", "copies", "rank", F.xxhash64(*_BLOCK).alias("block")), "entries")
+    return stage(front.select("doc_id", "n_shingles", "copies", "rank", "block", "nucleus"), "entries")
+
+
+def _nucleus(min_percent: int) -> Column:
+    """A hash of the blocks that make up most of a set, or null unless the set is very close to their union.
+
+    Two sets that hold a and b of the same w shingles share at least a + b - w. The test for a link is linear
+    in overlap and sizes. So if each of them passes it against its own like, they pass it together.
+    """
+    whole_set = Window.partitionBy("doc_id")
+    is_part = F.col("count") >= _NUCLEUS_SHARE * F.col("n_shingles")
+    least_overlap = F.sum(F.when(is_part, 2 * F.col("count") - F.col("width"))).over(whole_set)
+    is_close = can_link(least_overlap, F.col("n_shingles"), F.col("n_shingles"), min_percent)
+    return F.when(is_close, F.bit_xor(F.when(is_part, F.col("block"))).over(whole_set))
+
+
+def _with_cliques(entries: DataFrame, hot_sets: int) -> DataFrame:
+    """Give the sets around a hot nucleus their smallest ID as `clique`, and their links there as `clique_links`."""
+    groups = entries.where((F.col("rank") == 1) & F.col("nucleus").isNotNull()).groupBy("nucleus")
+    groups = groups.agg(F.count("*").alias("sets"), F.min("doc_id").alias("clique"), F.sum("copies").alias("documents"))
+    hot = stage(groups.where(F.col("sets") >= hot_sets).drop("sets"), "cliques")
+    marked = skew_join(entries, hot, ["nucleus"], ["doc_id"], "left", table_rows=hot.count())
+    return marked.withColumn("clique_links", F.col("documents") - F.col("copies")).drop("nucleus", "documents")
 
 
 def _shared_shingles(sets: DataFrame) -> DataFrame:
@@ -161,28 +193,47 @@ def _shared_shingles(sets: DataFrame) -> DataFrame:
     return described.where(F.col("holders") > 1).withColumn("level", F.ceil(F.log2("holders")))
 
 
-def _tiles(entries: DataFrame, sets: DataFrame, min_tile_sets: int) -> DataFrame:
-    """Cut each block into tiles, and repeat each set for every `cell`: a pair of its own tile and another.
+def _tile_counts(entries: DataFrame, min_tile_sets: int) -> DataFrame:
+    """For each block with pairs to compare, its `tiles`. Its `main_clique` fills those after the `loose_tiles`.
 
     A block is cut if it is too large for a task's memory, or if its pairs are more than a task's share of all.
     """
-    members, weight = F.count("*"), F.sum(F.col("n_shingles") + _SET_WEIGHT).cast("double")
-    blocks = entries.groupBy("block").agg(members.alias("members"), weight.alias("weight")).where(F.col("members") > 1)
-    work = F.col("members") * F.col("weight")
+    members, weight = F.col("members"), F.col("weight")
+    parts = entries.groupBy("block", "clique").agg(
+        F.count("*").alias("members"), F.sum(F.col("n_shingles") + _SET_WEIGHT).cast("double").alias("weight")
+    )
+    main = F.max(F.when(F.col("clique").isNotNull(), F.struct(members, weight, "clique"))).alias("main")
+    blocks = parts.groupBy("block").agg(F.sum(members).alias("members"), F.sum(weight).alias("weight"), main)
+    work = (members - or_zero("main.members")) * weight
+    blocks = blocks.where((members > 1) & (work > 0))
     (all_work,) = blocks.agg(F.sum(work)).first()
     for_balance = 2 * F.sqrt(shuffle_tasks(entries.sparkSession) * work / (all_work or 1.0))
-    for_memory = F.least(F.col("weight") / _TILE_WEIGHT, F.col("members") / 2)
-    tiles = F.ceil(F.greatest(for_memory, F.least(for_balance, F.col("members") / min_tile_sets)))
+    for_memory = F.least(weight / _TILE_WEIGHT, members / 2)
+    wanted = F.greatest(for_memory, F.least(for_balance, members / min_tile_sets))
+    clique_share = or_zero("main.weight") / weight
+    loose = F.ceil(wanted * (1 - clique_share))
+    tiles = loose + F.ceil(wanted * clique_share)
+    return blocks.select("block", "main.clique", loose, tiles).toDF("block", "main_clique", "loose_tiles", "tiles")
 
-    entries = skew_join(entries, blocks.select("block", tiles.alias("tiles")), ["block"], ["doc_id"])
+
+def _tiles(entries: DataFrame, sets: DataFrame, min_tile_sets: int) -> DataFrame:
+    """Repeat each set for every `cell` of its blocks: a pair of its own tile and another, of which one is loose."""
+    entries = skew_join(entries, _tile_counts(entries, min_tile_sets), ["block"], ["doc_id"])
+    loose, tiles, ticket = F.col("loose_tiles"), F.col("tiles"), F.xxhash64("doc_id")
+    is_in_main = F.col("clique") == F.col("main_clique")
+    tile = F.when(is_in_main, loose + F.pmod(ticket, tiles - loose)).otherwise(F.pmod(ticket, loose)).alias("tile")
+    partners = F.when(is_in_main, loose).otherwise(tiles).alias("partners")
+    # The pairs of a clique are counted already, as if it were the first of their blocks.
+    clique = F.array_compact(F.array(F.when(F.col("clique").isNotNull(), F.xxhash64("clique"))))
     before = Window.partitionBy("doc_id").orderBy("rank").rowsBetween(Window.unboundedPreceding, -1)
-    entries = stage(entries.withColumn("earlier_blocks", F.collect_list("block").over(before)), "entries")
+    earlier = F.concat(clique, F.collect_list("block").over(before)).alias("earlier_blocks")
+    entries = stage(entries.select("doc_id", "copies", "block", "tiles", tile, partners, earlier), "entries")
+
     (numbers,) = entries.agg(F.sum(len(entries.columns) + F.size("earlier_blocks"))).first()
     placed = sets.join(F.broadcast(entries) if (numbers or 0) <= MAX_BROADCAST_IDS else entries, "doc_id")
-    placed = placed.withColumn("tile", F.pmod(F.xxhash64("doc_id"), F.col("tiles")))
-    repeated = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
-    cell = F.least("tile", "other") * F.col("tiles") + F.greatest("tile", "other")
-    return repeated.withColumn("cell", cell).drop("n_shingles", "rank", "tiles")
+    repeated = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("partners") - 1)))
+    cell = F.least("tile", "other") * tiles + F.greatest("tile", "other")
+    return repeated.withColumn("cell", cell).drop("tiles", "partners")
 
 
 def _join_tiles(tiles: DataFrame, min_percent: int) -> DataFrame:

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from tallylake.definitions import sql_for
-from tallylake.llm import queries
+from tallylake.llm import jaccard_join, queries
 from tallylake.llm.count_tree import Box, SetList, count_vectors
 from tallylake.llm.inputs import load
 from tallylake.llm.jaccard_join import drop_near_duplicates, similarity_classes
@@ -66,9 +66,29 @@ def test_delivered_documents_equal_all_pairs(spark, medium_dir):
     assert_same_rows(queries.near_duplicates(spark, medium_dir), all_pairs(medium_dir))
 
 
-def test_tangled_and_odd_texts_equal_all_pairs_when_blocks_are_cut_into_tiles(spark, tmp_path, as_on_a_cluster):
+@pytest.mark.parametrize("hot_sets", [2, 1_000])
+def test_tangled_and_odd_texts_equal_all_pairs_when_cut_into_tiles(spark, tmp_path, as_on_a_cluster, hot_sets):
     data_dir = write_corpus(tmp_path, documents=enumerate(tangled_texts(), start=-100))
-    assert_same_rows(similarity_classes(load(spark, data_dir, "documents"), min_tile_sets=8), all_pairs(data_dir))
+    classes = similarity_classes(load(spark, data_dir, "documents"), min_tile_sets=8, hot_sets=hot_sets)
+    assert_same_rows(classes, all_pairs(data_dir))
+
+
+def test_a_hot_group_meets_its_outsiders_but_not_itself_and_loses_no_link(spark, tmp_path, monkeypatch):
+    template, footer = prose("template", 140), prose("footer", 60)
+    group = [f"ticket{number} {edited(template, number % 140)} {footer}" for number in range(300)]
+    outsiders = [f"{edited(template, *range(number, 140, 35))} {footer}" for number in range(5)]
+    unrelated = [f"{prose(seed)} {footer}" for seed in range(300)]
+    data_dir = write_corpus(tmp_path, documents=enumerate([*group, *group[:9], *outsiders, *unrelated]))
+    join_tiles, sent = jaccard_join._join_tiles, []
+
+    def counting(tiles, min_percent):
+        sent.append(tiles.count())
+        return join_tiles(tiles, min_percent)
+
+    monkeypatch.setattr(jaccard_join, "_join_tiles", counting)
+    classes = similarity_classes(load(spark, data_dir, "documents"), min_tile_sets=8, hot_sets=100)
+    assert_same_rows(classes, all_pairs(data_dir))
+    assert sent[0] < 2 * len(group)
 
 
 def test_shingle_length_and_threshold_are_parameters(spark):
