@@ -17,7 +17,7 @@ from tallylake.reports.access import sql_as_role
 from tallylake.reports.serving import REPORTS
 from tallylake.settlement.reconcile import BREAKS
 from tallylake.streaming.cards import CLEAN_PAYMENTS
-from tallylake.warehouse.tables import DAILY_BY_TYPE
+from tallylake.warehouse.tables import DAILY_BY_TYPE, FACT
 from tests.installation import Site
 from tests.support import at, csv_line, input_rows, raw_records, sha256, tuples, values, write_parquet
 
@@ -76,7 +76,8 @@ def test_labels_and_customer_changes_are_merged(site, tmp_path):
     for _ in range(2):
         assert site.command("merge-labels", write_parquet(tmp_path / "labels", "label_updates", [label])) == 0
         assert site.command("merge-customers", write_parquet(tmp_path / "changes", "customer_changes", [change])) == 0
-    assert values(site.lake[LABELED].read(), "is_fraud") == [True, True]
+    assert values(site.lake[FACT].read(), "is_fraud") == [True, True]
+    assert tuples(site.lake[LABELED].read(), "label_id", "first_is_fraud", "is_fraud") == [(1, False, True)]
     assert values(current_customers(site.lake), "last_lsn") == [9]
 
 
