@@ -16,7 +16,7 @@ from tallylake.operators.ranking import latest_per_key
 from tallylake.operators.reshape import union_all
 from tallylake.operators.skew import MAX_BROADCAST_ROWS, SALT, HotKeys, skew_join
 from tallylake.session import shuffle_tasks
-from tallylake.sources.scratch import stage
+from tallylake.sources.scratch import stage, stage_in_turn
 
 _STEPS_BETWEEN_STAGES = 5
 _RESTART = ""
@@ -31,12 +31,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
     pass's input, until no edge is left. It loses a steady share of its nodes, so a chain of n takes
     about log n passes.
     """
-    remaining = stage(_undirected(edges), "edges")
+    stage_edges = stage_in_turn("edges")
+    remaining = stage_edges(_undirected(edges))
     passes = []
     while (hubs := HotKeys.measure(_both_ways(remaining), ["src"])).row_count:
         leaders = stage(_choose_leaders(remaining, pass_no=len(passes)), "leaders")
         passes.append((leaders, hubs))
-        remaining = stage(_merge_followers(remaining, leaders, hubs), "edges")
+        remaining = stage_edges(_merge_followers(remaining, leaders, hubs))
 
     labels = remaining.toDF("node", "component")
     for leaders, hubs in reversed(passes):
@@ -91,14 +92,15 @@ def earliest_arrivals(edges: DataFrame, starts: DataFrame) -> DataFrame:
     links = edges.where(F.col("src") != F.col("dst")).select("src", "dst", F.col("time").alias("departs")).distinct()
     links = stage(links.withColumns({"arrives": F.col("departs"), "length": F.lit(1).cast("long")}), "links")
     first = starts.select(F.col("dst").alias("src"), F.lit(1).cast("long").alias("hops"), "time")
-    visits = stage(_unbeaten(first.withColumn("is_new", F.lit(True))), "visits")
+    stage_visits = stage_in_turn("visits")
+    visits = stage_visits(_unbeaten(first.withColumn("is_new", F.lit(True))))
     shortcuts = _shortcuts(links)
     with _adjacency(links) as links_from:
         while not (frontier := visits.where("is_new")).isEmpty():
             trips = union_all([links_from(frontier), visits.join(next(shortcuts), "src")])
             taken = trips.where(F.col("departs") >= F.col("time"))
             offers = taken.select("dst", F.col("hops") + F.col("length"), "arrives", F.lit(True))
-            visits = stage(_unbeaten(visits.withColumn("is_new", F.lit(False)).union(offers)), "visits")
+            visits = stage_visits(_unbeaten(visits.withColumn("is_new", F.lit(False)).union(offers)))
     return visits.groupBy("src").agg(F.min("time"), F.min("hops").cast("int")).toDF("node", "time", "hops")
 
 
@@ -122,11 +124,11 @@ def _shortcuts(links: DataFrame) -> Iterator[DataFrame]:
     onward = skew_join(links, last_departures, ["dst"], ["src"]).where(F.col("last_departure") >= F.col("arrives"))
     onward = stage(onward.withColumns({"landmark": F.xxhash64("src"), "is_open": F.lit(True)}), "links")
     hubs = HotKeys.measure(onward, ["dst"])
-    rated = onward.withColumn("reach", F.lit(0))
+    rated, stage_paths = onward.withColumn("reach", F.lit(0)), stage_in_turn("shortcuts")
     while True:
-        paths = stage(latest_per_key(rated, ["src"], ["reach", "departs", "dst"]).select(*_PATH), "shortcuts")
+        paths = stage_paths(latest_per_key(rated, ["src"], ["reach", "departs", "dst"]).select(*_PATH))
         while (ends := HotKeys.measure(paths.where("is_open"), ["dst"])).row_count:
-            paths = stage(_doubled(paths, ends), "shortcuts")
+            paths = stage_paths(_doubled(paths, ends))
             yield paths
         if not hubs.row_count:
             yield from itertools.repeat(paths)
@@ -167,11 +169,12 @@ def personalised_page_rank(edges: DataFrame, nodes: DataFrame, damping: float, s
     restarts = _spread(from_seeds).toDF("dst", "share").withColumn("src", restart)
 
     scores = edges.sparkSession.range(1).select(restart.alias("src"), F.lit(1.0).alias("score"))
+    stage_scores = stage_in_turn("scores")
     with _adjacency(stage(moves.unionByName(restarts), "moves")) as edges_from:
         for step in range(1, steps + 1):
             scores = _spread(edges_from(scores))
             if step % _STEPS_BETWEEN_STAGES == 0 or step == steps:
-                scores = stage(scores, "scores")
+                scores = stage_scores(scores)
 
     restarted = scores.where(F.col("src") == restart).agg(F.sum("score")).first()[0] or 0.0
     walked = nodes.join(scores.toDF("node", "score"), "node", "left").fillna({"score": 0.0})

@@ -5,7 +5,7 @@ It can hold real customer IDs, so protect that folder like the bronze layer.
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from pathlib import Path
@@ -32,10 +32,24 @@ def stage(rows: DataFrame, label: str) -> DataFrame:
     This cuts the lineage in a way that outlives any executor. Later steps also gain column pruning,
     and the optimizer learns the true size when it chooses a join.
     """
-    spark = rows.sparkSession
-    folder = new_folder(spark, label)
-    rows.write.options(**PARQUET_OPTIONS).parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return _stored(rows, new_folder(rows.sparkSession, label))
+
+
+def stage_in_turn(label: str) -> Callable[[DataFrame], DataFrame]:
+    """A `stage` for the state of a loop, which needs room for two passes however many it takes.
+
+    Once a call has stored its rows, it removes those of the call before. Nothing may read these any more.
+    """
+    folders = []
+
+    def stage_next(rows: DataFrame) -> DataFrame:
+        folders.append(new_folder(rows.sparkSession, label))
+        stored = _stored(rows, folders[-1])
+        while len(folders) > 1:
+            remove_own(rows.sparkSession, folders.pop(0))
+        return stored
+
+    return stage_next
 
 
 @contextmanager
@@ -64,6 +78,11 @@ def remove_own(spark: SparkSession, path: str) -> None:
     _own_folders.discard(path)
 
 
+def _stored(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.options(**PARQUET_OPTIONS).parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()

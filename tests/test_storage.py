@@ -12,7 +12,7 @@ from tallylake.sources.csv_exports import export_csv
 from tallylake.sources.filesystem import Location
 from tallylake.sources.inputs import from_records
 from tallylake.sources.lake import Lake, Table, TableSpec
-from tallylake.sources.scratch import new_folder, remove_own, stage, tidy_scratch
+from tallylake.sources.scratch import new_folder, remove_own, stage, stage_in_turn, tidy_scratch
 from tests.support import assert_same_rows, data_files
 
 NOTES = TableSpec("test.notes", "id int, day date, version int", partition_by=("day",))
@@ -136,6 +136,15 @@ def test_tidying_removes_only_what_was_made_inside_the_block(spark):
     assert kept.count() == 3 and not Location(spark, passing_file).exists()
 
 
+def test_a_loop_keeps_only_its_latest_state(spark):
+    stage_next, state, files = stage_in_turn("state"), spark.range(1, numPartitions=1), []
+    for _ in range(3):
+        state = stage_next(state.selectExpr("id + 1 as id"))
+        files += state.inputFiles()
+    assert_same_rows(state, [(3,)])
+    assert [Location(spark, file).exists() for file in files] == [False, False, True]
+
+
 def test_only_this_runs_own_folders_can_be_removed(spark, tmp_path):
     own = new_folder(spark, "rows")
     for path in (str(tmp_path), f"{own}/..", f"{own}-other", own.rpartition("/")[0]):
