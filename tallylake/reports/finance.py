@@ -9,13 +9,29 @@ from tallylake.functions.dates import ALL_DAYS, DateRange, month_label
 from tallylake.functions.money import MONEY_TOTAL, convert, in_millions, or_zero, total
 from tallylake.operators.reshape import aggregate_subsets
 from tallylake.settings import TXN_TYPES
+from tallylake.warehouse.gold import is_lost
 
 MEASURES = ("eur_m", "usd_m", "count")
 
 
 def kpis(daily_by_type: DataFrame, daily_fraud: DataFrame, ranges: Mapping[str, DateRange]) -> DataFrame:
     """The headline totals, one row for each named range of days, all 0 if the range is empty."""
+    losses = daily_fraud.select("event_date", "fraud_value_lost_eur")
+    return _range_totals(daily_by_type.unionByName(losses, allowMissingColumns=True), ranges)
+
+
+def kpis_from_fact(fact: DataFrame, ranges: Mapping[str, DateRange]) -> DataFrame:
+    """The same as `kpis` in one scan of the fact, for when its daily reports are not stored."""
+    daily = fact.groupBy("event_date").agg(
+        F.count("*").alias("txn_count"),
+        F.sum("amount_eur").alias("txn_value_eur"),
+        F.sum("amount_usd").alias("txn_value_usd"),
+        total("amount_eur", where=is_lost()).alias("fraud_value_lost_eur"),
+    )
+    return _range_totals(daily, ranges)
+
 
+def _range_totals(daily: DataFrame, ranges: Mapping[str, DateRange]) -> DataFrame:
     def figures(inside: Column) -> list[Column]:
         return [
             total("txn_count", inside).alias("txn_count"),
@@ -24,8 +40,6 @@ def kpis(daily_by_type: DataFrame, daily_fraud: DataFrame, ranges: Mapping[str,
             total("fraud_value_lost_eur", inside).cast(MONEY_TOTAL).alias("lost_eur"),
         ]
 
-    losses = daily_fraud.select("event_date", "fraud_value_lost_eur")
-    daily = daily_by_type.unionByName(losses, allowMissingColumns=True)
     return aggregate_subsets(daily, {name: days.holds() for name, days in ranges.items()}, "date_range", figures)
 
 

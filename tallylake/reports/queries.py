@@ -54,8 +54,7 @@ def morning_review_list(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def finance_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, value in EUR and USD, and fraud value lost, for each headline range."""
-    by_type, fraud = warehouse.agg_daily_by_type(spark, data_dir), warehouse.agg_daily_fraud(spark, data_dir)
-    return finance.kpis(by_type, fraud, HEADLINE_RANGES)
+    return finance.kpis_from_fact(warehouse.fact_transactions(spark, data_dir), HEADLINE_RANGES)
 
 
 def daily_volume(spark: SparkSession, data_dir: str) -> DataFrame:

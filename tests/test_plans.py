@@ -89,8 +89,8 @@ def test_no_rows_are_paired_with_all_others_or_sent_through_python(all_plans, na
     assert not re.search("Cartesian|NestedLoop|Python|Arrow|Pandas", all_plans(name))
 
 
-@pytest.mark.parametrize("name", ["silver_quality_gate", "gold_quality_gate"])
-def test_a_gate_parses_the_raw_rows_once(all_plans, name):
+@pytest.mark.parametrize("name", ["silver_quality_gate", "gold_quality_gate", "finance_kpis"])
+def test_the_raw_rows_are_parsed_once(all_plans, name):
     assert len(re.findall(r"ReadSchema: .*\b(step|amount):string", all_plans(name))) == 1
 
 
