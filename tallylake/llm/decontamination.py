@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallylake.llm.frames import join_ids, per_text, readable, slices
+from tallylake.llm.frames import Batches, join_ids, map_texts, per_text, readable
 from tallylake.llm.simhash import HammingIndex, fingerprint, window_fingerprints
 from tallylake.llm.words import Words, distinct_within, run_hashes
 from tallylake.operators.skew import skew_join
@@ -114,14 +114,13 @@ def _weighted_items(benchmark: DataFrame, shingle_words: int) -> DataFrame:
 
 
 def _search_block(texts: DataFrame, items: pa.Table, search: LeakSearch) -> DataFrame:
-    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def scan(batches: Batches) -> Batches:
         index = _ItemIndex(items, search)
         for batch in batches:
-            for part in slices(batch["text"]):
-                matches = index.matches(batch["doc_id"][part].to_pylist(), Words.normalised(batch["text"][part]))
-                yield pa.RecordBatch.from_struct_array(pa.array(matches, _MATCH))
+            matches = index.matches(batch["doc_id"].to_pylist(), Words.normalised(batch["text"]))
+            yield pa.RecordBatch.from_struct_array(pa.array(matches, _MATCH))
 
-    return stage(texts.mapInArrow(scan, "doc_id long, item_id long, start long, end long, similarity double"), "leaks")
+    return stage(map_texts(texts, scan, "doc_id long, item_id long, start long, end long, similarity double"), "leaks")
 
 
 class _ItemIndex:

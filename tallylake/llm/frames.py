@@ -5,15 +5,19 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallylake.sources.scratch import stage
 
 # A million 8-byte IDs make a hash table of about 30 MB.
 MAX_BROADCAST_IDS = 1_000_000
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = "4m"
 _SLICE_BYTES = 1 << 20
 
+Batches = Iterator[pa.RecordBatch]
+
 
 def spare_name(rows: DataFrame, stem: str) -> str:
     """A name for a working column that none of the rows' own columns has."""
@@ -58,9 +62,28 @@ def per_text(compute: Callable[[pa.Array], pa.Array], returns: str, column: str
     def compute_batch(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([compute(texts[part]) for part in slices(texts)])
 
+    _keep_batches_small(SparkSession.active())
     return F.arrow_udf(compute_batch, returns)(readable(column))
 
 
+def map_texts(
+    rows: DataFrame, compute: Callable[[Batches], Batches], returns: str, max_bytes: int = _SLICE_BYTES
+) -> DataFrame:
+    """`mapInArrow` over batches of whole rows that each hold about `max_bytes` of `text`, which must not be null."""
+
+    def compute_sliced(batches: Batches) -> Batches:
+        return compute(batch[part] for batch in batches for part in slices(batch["text"], max_bytes))
+
+    _keep_batches_small(rows.sparkSession)
+    return rows.mapInArrow(compute_sliced, returns)
+
+
+def _keep_batches_small(spark: SparkSession) -> None:
+    """A task holds several copies of a batch outside its heap, so Spark's 64 MB is lowered unless a size is set."""
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, _BATCH_BYTES)
+
+
 def join_ids(documents: DataFrame, ids: DataFrame, how: str) -> DataFrame:
     """Keep (`left_semi`) or drop (`left_anti`) the documents whose `doc_id` is in `ids`.
 

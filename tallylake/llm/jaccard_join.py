@@ -16,8 +16,6 @@ No pair of documents ever becomes a row. A tile returns each set's number of lin
 Shingles are compared by 64-bit hashes, and whole sets by 128-bit ones.
 """
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 import xxhash
@@ -26,7 +24,7 @@ from pyspark.sql import functions as F
 
 from tallylake.functions.money import or_zero
 from tallylake.llm.count_tree import SetList, can_link
-from tallylake.llm.frames import MAX_BROADCAST_IDS, join_ids, one_row_per_id, per_text, readable, slices
+from tallylake.llm.frames import MAX_BROADCAST_IDS, Batches, join_ids, map_texts, one_row_per_id, per_text, readable
 from tallylake.llm.words import Words, distinct_within
 from tallylake.operators.graph import connected_components
 from tallylake.operators.skew import HotKeys, skew_join
@@ -122,15 +120,14 @@ def _private_shingles(texts: DataFrame, shingle_words: int, share: float) -> Dat
     """
     highest = np.uint64(min(int(share * 2**64), 2**64 - 1))
 
-    def postings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def postings(batches: Batches) -> Batches:
         for batch in batches:
-            for part in slices(batch["text"]):
-                shingles, bounds = _shingle_sets(batch["text"][part], shingle_words)
-                counted = np.flatnonzero(shingles <= highest)
-                holders = np.repeat(batch["doc_id"][part].to_numpy(), np.diff(counted.searchsorted(bounds)))
-                yield pa.record_batch({"shingle": shingles[counted].view(np.int64), "doc_id": holders})
+            shingles, bounds = _shingle_sets(batch["text"], shingle_words)
+            counted = np.flatnonzero(shingles <= highest)
+            holders = np.repeat(batch["doc_id"].to_numpy(), np.diff(counted.searchsorted(bounds)))
+            yield pa.record_batch({"shingle": shingles[counted].view(np.int64), "doc_id": holders})
 
-    held = texts.mapInArrow(postings, "shingle long, doc_id long")
+    held = map_texts(texts, postings, "shingle long, doc_id long")
     holders = held.groupBy("shingle").agg(F.count("*").alias("holders"), F.min("doc_id").alias("doc_id"))
     return holders.where(F.col("holders") == 1).groupBy("doc_id").agg(F.count("*").alias("private"))
 

@@ -6,6 +6,7 @@ borders of partitions. The pieces of each length are then numbered, and take the
 
 from collections import Counter
 from collections.abc import Iterator
+from itertools import islice
 from pathlib import Path
 
 import numpy as np
@@ -14,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallylake.llm.bin_completion import Plan, bin_completion
-from tallylake.llm.frames import one_row_per_id, readable, slices
+from tallylake.llm.frames import Batches, map_texts, one_row_per_id, readable
 from tallylake.llm.tokens import BatchEncoder
 from tallylake.llm.words import bounds_of, ranges
 from tallylake.session import shuffle_tasks
@@ -24,6 +25,8 @@ from tallylake.sources.scratch import stage
 PIECE_KEY = ["doc_id", "piece"]
 _LANE = ["length", "lane"]
 _LANES_PER_TASK = 8
+# So many batches of about a megabyte are encoded together, since most of their words are then repeats.
+_BATCHES_AT_ONCE = 24
 _PLACES = "place_length long, first_rank long, pieces long, per_sequence long, first_sequence long, first_offset long"
 
 
@@ -39,16 +42,15 @@ def cut_into_pieces(documents: DataFrame, tokenizer_file: str, max_tokens: int =
     """
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def cut(batches: Batches) -> Batches:
         encoder = None
-        for batch in batches:
+        while group := list(islice(batches, _BATCHES_AT_ONCE)):
             encoder = encoder or BatchEncoder(definition)
-            parts = list(slices(batch["text"]))
-            for part, ids in zip(parts, encoder.encode([batch["text"][part] for part in parts])):
-                yield _pieces(batch["doc_id"][part], ids, max_tokens, end_id)
+            for batch, ids in zip(group, encoder.encode([batch["text"] for batch in group])):
+                yield _pieces(batch["doc_id"], ids, max_tokens, end_id)
 
     texts = one_row_per_id(documents.select(F.col("doc_id").cast("long"), readable()))
-    return texts.mapInArrow(cut, "doc_id long, piece int, start long, length long, token_ids binary")
+    return map_texts(texts, cut, "doc_id long, piece int, start long, length long, token_ids binary")
 
 
 def place_pieces(pieces: DataFrame, max_tokens: int = 2048) -> DataFrame:

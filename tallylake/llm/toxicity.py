@@ -7,7 +7,6 @@ law (Karlin and Altschul, 1990), which tells how surprising one is in a text of
 """
 
 import math
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallylake.llm.additive_model import sigmoid
-from tallylake.llm.frames import labelled_sample, per_text, slices, spare_name, with_fields
+from tallylake.llm.frames import Batches, labelled_sample, map_texts, per_text, spare_name, with_fields
 from tallylake.llm.segments import maximal_segments
 from tallylake.llm.words import Words, bounds_of, distinct_within
 from tallylake.sources.scratch import stage
@@ -172,19 +171,18 @@ def _sure_log_odds(toxic, clean, toxic_share: float, log):
     return log(toxic / clean * (1 - toxic_share) / toxic_share) - _STANDARD_ERRORS * (1 / toxic + 1 / clean) ** 0.5
 
 
-def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _count_tokens(batches: Batches) -> Batches:
     for batch in batches:
-        for part in slices(batch["text"], max_bytes=4 << 20):
-            words, labels = Words.normalised(batch["text"][part]), batch["label"][part].to_numpy()
-            for tokens in _token_forms(words):
-                held, bounds = distinct_within(tokens, words.bounds)
-                codes, distinct = pd.factorize(held)
-                toxic = np.bincount(codes[np.repeat(labels == 1, np.diff(bounds))], minlength=len(distinct))
-                yield pa.record_batch({"token": distinct, "toxic": toxic, "clean": np.bincount(codes) - toxic})
+        words, labels = Words.normalised(batch["text"]), batch["label"].to_numpy()
+        for tokens in _token_forms(words):
+            held, bounds = distinct_within(tokens, words.bounds)
+            codes, distinct = pd.factorize(held)
+            toxic = np.bincount(codes[np.repeat(labels == 1, np.diff(bounds))], minlength=len(distinct))
+            yield pa.record_batch({"token": distinct, "toxic": toxic, "clean": np.bincount(codes) - toxic})
 
 
 def _learn_lexicon(sample: DataFrame, max_tokens: int) -> Lexicon:
-    partial = sample.mapInArrow(_count_tokens, "token long, toxic long, clean long")
+    partial = map_texts(sample, _count_tokens, "token long, toxic long, clean long", max_bytes=8 << 20)
     counts = stage(partial.groupBy("token").sum("toxic", "clean").toDF(*partial.columns), "tokens")
     all_toxic, all_clean = (1 + (total or 0) for total in counts.groupBy().sum("toxic", "clean").first())
     share = all_toxic / (all_toxic + all_clean)
@@ -198,13 +196,12 @@ def _learn_lexicon(sample: DataFrame, max_tokens: int) -> Lexicon:
 
 
 def _scan_left_out(sample: DataFrame, lexicon: Lexicon) -> DataFrame:
-    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def scan(batches: Batches) -> Batches:
         for batch in batches:
-            for part in slices(batch["text"]):
-                scans = lexicon.scan(batch["text"][part], batch["label"][part].to_numpy())
-                yield pa.RecordBatch.from_struct_array(scans).append_column("label", batch["label"][part])
+            scans = lexicon.scan(batch["text"], batch["label"].to_numpy())
+            yield pa.RecordBatch.from_struct_array(scans).append_column("label", batch["label"])
 
-    return sample.mapInArrow(scan, f"{_SCAN}, label int")
+    return map_texts(sample, scan, f"{_SCAN}, label int")
 
 
 def _fit_chance_law(clean_scans: DataFrame) -> ChanceLaw:

@@ -50,6 +50,19 @@ def test_slices_cover_a_batch_in_order():
     assert len(parts) > 1 and sum(parts, []) == texts.to_pylist()
 
 
+@pytest.mark.parametrize("chosen, rows_per_batch", [(None, 5), ("64m", 10)])
+def test_texts_reach_python_in_small_batches_unless_a_size_is_set(spark, chosen, rows_per_batch):
+    def count_rows(batches):
+        return (pa.record_batch({"size": [len(batch)]}) for batch in batches)
+
+    session = spark.newSession()
+    if chosen:
+        session.conf.set(frames.BATCH_BYTES_SETTING, chosen)
+    texts = session.range(10, numPartitions=1).select(F.repeat(F.col("id").cast("string"), 1_000_000).alias("text"))
+    sizes = values(frames.map_texts(texts, count_rows, "size long", max_bytes=1 << 30), "size")
+    assert (max(sizes), sum(sizes)) == (rows_per_batch, 10)
+
+
 def test_bytes_that_are_not_utf8_become_replacement_characters(spark):
     assert tuples(spark.sql("select cast(x'61ff' as string) as text").select(frames.readable())) == [("a\ufffd",)]
 
