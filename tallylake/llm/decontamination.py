@@ -42,7 +42,7 @@ class LeakSearch:
         block_words: A benchmark with more words is searched in blocks of about this size, one scan each.
     """
 
-    radius: int = 7
+    radius: int = 9
     shingle_words: int = 5
     min_similarity: float = 0.8
     block_words: int = 250_000

@@ -1,5 +1,7 @@
 """Fingerprints and the Hamming index against brute force, and the search on planted benchmark items."""
 
+import random
+
 import numpy as np
 import pytest
 
@@ -55,6 +57,30 @@ def test_copies_and_near_copies_are_found_with_their_place_and_clean_texts_are_n
     assert_same_rows(leaks, [(number, *place) for number, place in enumerate(places)])
 
 
+def best_similarity(text, item):
+    def shingles(words):
+        return set(zip(*(words[skipped:] for skipped in range(5))))
+
+    words, size, wanted = text.split(), len(item.split()), shingles(item.split())
+    windows = (shingles(words[first : first + size]) for first in range(len(words) - size + 1))
+    return max(len(window & wanted) / len(window | wanted) for window in windows)
+
+
+def test_nearly_all_edited_items_that_a_comparison_of_every_window_finds_are_found(spark):
+    pick = random.Random(0)
+    items, planted = [prose(f"item {size}", size) for size in range(20, 120)], []
+    for number, item in enumerate(items):
+        words = item.split()
+        place = pick.randrange(len(words))
+        changed = [words[:place] + new + words[place + 1 :] for new in (["other"], [], ["other", words[place]])]
+        for variant in [*changed, words[: -pick.randint(1, len(words) // 8)]]:
+            planted.append((f"{prose(len(planted), 9)} {' '.join(variant)} {prose(number, 15)}", number))
+    expected = {(doc_id, n) for doc_id, (text, n) in enumerate(planted) if best_similarity(text, items[n]) >= 0.8}
+    leaks = find_leaks(documents(spark, [text for text, _ in planted]), benchmark(spark, items))
+    found = set(tuples(leaks, "doc_id", "item_id"))
+    assert found <= expected and len(found) >= 0.95 * len(expected) > 250
+
+
 def test_an_item_is_found_at_every_offset_across_the_seams_of_the_scan(spark):
     texts = documents(spark, [f"{'pad ' * (number % 7)}{ITEMS[1]}" for number in range(500)]).coalesce(1)
     assert find_leaks(texts, benchmark(spark, ITEMS)).where("similarity = 1").count() == 500
