@@ -65,7 +65,7 @@ def tidy_scratch(spark: SparkSession) -> Iterator[None]:
         yield
     finally:
         _to_tidy.reset(outer)
-        for folder in made:
+        for folder in _own_folders.intersection(made):
             remove_own(spark, folder)
 
 

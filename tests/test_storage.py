@@ -136,13 +136,15 @@ def test_tidying_removes_only_what_was_made_inside_the_block(spark):
     assert kept.count() == 3 and not Location(spark, passing_file).exists()
 
 
-def test_a_loop_keeps_only_its_latest_state(spark):
+def test_a_loop_keeps_only_its_latest_state_and_tidying_removes_that(spark):
     stage_next, state, files = stage_in_turn("state"), spark.range(1, numPartitions=1), []
-    for _ in range(3):
-        state = stage_next(state.selectExpr("id + 1 as id"))
-        files += state.inputFiles()
-    assert_same_rows(state, [(3,)])
-    assert [Location(spark, file).exists() for file in files] == [False, False, True]
+    with tidy_scratch(spark):
+        for _ in range(3):
+            state = stage_next(state.selectExpr("id + 1 as id"))
+            files += state.inputFiles()
+        assert_same_rows(state, [(3,)])
+        assert [Location(spark, file).exists() for file in files] == [False, False, True]
+    assert not Location(spark, files[-1]).exists()
 
 
 def test_only_this_runs_own_folders_can_be_removed(spark, tmp_path):
