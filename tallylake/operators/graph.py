@@ -7,6 +7,7 @@ join, and progress is written to scratch space so that plans stay short and a lo
 import itertools
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from functools import partial
 
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
@@ -15,9 +16,10 @@ from pyspark.sql import functions as F
 from tallylake.operators.ranking import latest_per_key
 from tallylake.operators.reshape import union_all
 from tallylake.operators.skew import MAX_BROADCAST_ROWS, SALT, HotKeys, skew_join
-from tallylake.session import shuffle_tasks
+from tallylake.session import run_together, shuffle_tasks
 from tallylake.sources.scratch import stage, stage_in_turn
 
+_STEPS_TO_LEADER = 2
 _STEPS_BETWEEN_STAGES = 5
 _RESTART = ""
 _PATH = ("src", "dst", "departs", "arrives", "length", "landmark", "is_open")
@@ -26,22 +28,22 @@ _PATH = ("src", "dst", "departs", "arrives", "length", "landmark", "is_open")
 def connected_components(edges: DataFrame) -> DataFrame:
     """Give every `node` that has an edge to another node a `component`, the ID of one of its members.
 
-    Uses randomised contraction (Bögeholz, Brand and Todor, 2020). In each pass every node joins the
-    member of its neighbourhood that has the smallest hash, and the graph of those leaders is the next
-    pass's input, until no edge is left. It loses a steady share of its nodes, so a chain of n takes
-    about log n passes.
+    Uses randomised contraction (Bögeholz, Brand and Todor, 2020). In each pass every node joins a leader
+    nearby, and the graph of those leaders is the next pass's input, until no edge is left. A pass merges
+    a star whole and leaves under a third of a chain, so n nodes take about log n passes.
     """
     stage_edges = stage_in_turn("edges")
     remaining = stage_edges(_undirected(edges))
     passes = []
     while (hubs := HotKeys.measure(_both_ways(remaining), ["src"])).row_count:
-        leaders = stage(_choose_leaders(remaining, pass_no=len(passes)), "leaders")
+        leaders = stage(_choose_leaders(remaining, hubs, pass_no=len(passes)), "leaders")
         passes.append((leaders, hubs))
         remaining = stage_edges(_merge_followers(remaining, leaders, hubs))
 
     labels = remaining.toDF("node", "component")
     for leaders, hubs in reversed(passes):
-        followed = _look_up(leaders, labels.toDF("leader", "component"), hubs)
+        by_leader = labels.toDF("leader", "component")
+        followed = skew_join(leaders, by_leader, ["leader"], ["node"], "left", table_rows=hubs.row_count)
         labels = followed.select("node", F.coalesce("component", "leader").alias("component"))
     return labels
 
@@ -56,14 +58,18 @@ def _both_ways(edges: DataFrame) -> DataFrame:
     return edges.select(F.inline(F.array(F.struct("src", "dst"), back)))
 
 
-def _choose_leaders(edges: DataFrame, pass_no: int) -> DataFrame:
-    """In every second pass no node may lead itself, which merges all spokes of a hub at once."""
+def _choose_leaders(edges: DataFrame, hubs: HotKeys, pass_no: int) -> DataFrame:
+    """Every node points at its neighbour with the smallest hash, and follows these pointers for a few steps.
 
-    def ticket(end: str) -> Column:
-        return F.struct(F.xxhash64(F.lit(pass_no), end).alias("hash"), F.col(end).alias("node"))
-
-    offer = ticket("dst") if pass_no % 2 else F.least(ticket("src"), ticket("dst"))
-    return _both_ways(edges).groupBy("src").agg(F.min(offer)["node"]).toDF("node", "leader")
+    They soon lead to two nodes that point at each other, and the smaller of those leads all who get there.
+    Each step is a join on a node's own neighbour, so only the `hubs` of the edges can be hot in it.
+    """
+    ticket = F.struct(F.xxhash64(F.lit(str(pass_no)), "dst").alias("hash"), "dst")
+    pointers = _both_ways(edges).dropna().groupBy("src").agg(F.min(ticket)["dst"]).toDF("node", "next")
+    leaders = pointers.select("node", F.least("node", "next").alias("leader"))
+    for _ in range(_STEPS_TO_LEADER):
+        leaders = _look_up(pointers, leaders.toDF("next", "leader"), hubs).select("node", "leader")
+    return leaders
 
 
 def _merge_followers(edges: DataFrame, leaders: DataFrame, hubs: HotKeys) -> DataFrame:
@@ -87,20 +93,22 @@ def earliest_arrivals(edges: DataFrame, starts: DataFrame) -> DataFrame:
 
     A node keeps only the visits that no other beats in both time and hops. Each pass extends the new visits
     by every edge, which makes the result exact and ends the search, also on cycles. It also extends all
-    visits by `_shortcuts`, so that a long trail needs far fewer passes than it has hops.
+    visits by `_shortcuts`, so that a long trail needs far fewer passes than it has hops. These do not depend
+    on the visits, so those of the next pass are worked out alongside.
     """
     links = edges.where(F.col("src") != F.col("dst")).select("src", "dst", F.col("time").alias("departs")).distinct()
     links = stage(links.withColumns({"arrives": F.col("departs"), "length": F.lit(1).cast("long")}), "links")
     first = starts.select(F.col("dst").alias("src"), F.lit(1).cast("long").alias("hops"), "time")
     stage_visits = stage_in_turn("visits")
     visits = stage_visits(_unbeaten(first.withColumn("is_new", F.lit(True))))
-    shortcuts = _shortcuts(links)
+    shortcuts, paths = _shortcuts(links), links.limit(0)
     with _adjacency(links) as links_from:
         while not (frontier := visits.where("is_new")).isEmpty():
-            trips = union_all([links_from(frontier), visits.join(next(shortcuts), "src")])
+            trips = union_all([links_from(frontier), visits.join(paths, "src")])
             taken = trips.where(F.col("departs") >= F.col("time"))
             offers = taken.select("dst", F.col("hops") + F.col("length"), "arrives", F.lit(True))
-            visits = stage_visits(_unbeaten(visits.withColumn("is_new", F.lit(False)).union(offers)))
+            extend = partial(stage_visits, _unbeaten(visits.withColumn("is_new", F.lit(False)).union(offers)))
+            visits, paths = run_together(edges.sparkSession, [extend, partial(next, shortcuts)])
     return visits.groupBy("src").agg(F.min("time"), F.min("hops").cast("int")).toDF("node", "time", "hops")
 
 
@@ -118,15 +126,16 @@ def _shortcuts(links: DataFrame) -> Iterator[DataFrame]:
 
     Every node picks one link that leads on, and paths then double until none can grow. After that they start
     again from single links, each node now picking the one behind which the longest path was found. A choice
-    that led into a side branch is so corrected.
+    that led into a side branch is so corrected. Each result can still be read while the next is made.
     """
     last_departures = links.groupBy("src").agg(F.max("departs")).toDF("dst", "last_departure")
     onward = skew_join(links, last_departures, ["dst"], ["src"]).where(F.col("last_departure") >= F.col("arrives"))
     onward = stage(onward.withColumns({"landmark": F.xxhash64("src"), "is_open": F.lit(True)}), "links")
     hubs = HotKeys.measure(onward, ["dst"])
-    rated, stage_paths = onward.withColumn("reach", F.lit(0)), stage_in_turn("shortcuts")
+    rated = onward.withColumn("reach", F.lit(0))
+    stage_picks, stage_paths = stage_in_turn("picks"), stage_in_turn("shortcuts", kept=2)
     while True:
-        paths = stage_paths(latest_per_key(rated, ["src"], ["reach", "departs", "dst"]).select(*_PATH))
+        paths = stage_picks(latest_per_key(rated, ["src"], ["reach", "departs", "dst"]).select(*_PATH))
         while (ends := HotKeys.measure(paths.where("is_open"), ["dst"])).row_count:
             paths = stage_paths(_doubled(paths, ends))
             yield paths

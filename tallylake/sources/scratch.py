@@ -35,17 +35,17 @@ def stage(rows: DataFrame, label: str) -> DataFrame:
     return _stored(rows, new_folder(rows.sparkSession, label))
 
 
-def stage_in_turn(label: str) -> Callable[[DataFrame], DataFrame]:
-    """A `stage` for the state of a loop, which needs room for two passes however many it takes.
+def stage_in_turn(label: str, kept: int = 1) -> Callable[[DataFrame], DataFrame]:
+    """A `stage` for the state of a loop, which needs the same room however many passes it takes.
 
-    Once a call has stored its rows, it removes those of the call before. Nothing may read these any more.
+    Once a call has stored its rows, it removes those of all but the last `kept` calls. Nothing may read them any more.
     """
     folders = []
 
     def stage_next(rows: DataFrame) -> DataFrame:
         folders.append(new_folder(rows.sparkSession, label))
         stored = _stored(rows, folders[-1])
-        while len(folders) > 1:
+        while len(folders) > kept:
             remove_own(rows.sparkSession, folders.pop(0))
         return stored
 

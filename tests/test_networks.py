@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tallylake.definitions import statement
 from tallylake.fraud import networks, queries
-from tallylake.operators import graph
+from tallylake.operators import graph, skew
 from tallylake.operators.graph import connected_components, earliest_arrivals
 from tests.support import assert_same_rows, raw_rows, run_sql, tuples
 
@@ -119,13 +119,31 @@ def test_risk_scores_equal_twenty_plain_updates(spark, data_dir, transfers):
     assert_same_rows(queries.account_risk_rank(spark, data_dir), expected)
 
 
-def test_chains_of_thousands_of_accounts_are_followed_to_their_ends(spark):
+@pytest.fixture
+def contractions(monkeypatch):
+    passes, merge = [], graph._merge_followers
+    monkeypatch.setattr(graph, "_merge_followers", lambda *state: passes.append(state) or merge(*state))
+    return passes
+
+
+def test_chains_of_thousands_of_accounts_are_followed_to_their_ends_in_few_passes(spark, contractions):
     links = spark.range(10_000).where("id <> 4999").selectExpr("string(id) as src", "string(id + 1) as dst")
     spans = connected_components(links).selectExpr("component", "int(node) as node").groupBy("component")
     assert sorted(tuples(spans.agg(F.min("node"), F.max("node"), F.count("*")).drop("component"))) == [
         (0, 4_999, 5_000),
         (5_000, 10_000, 5_001),
     ]
+    assert len(contractions) <= 8
+
+
+def test_stars_and_pairs_are_merged_in_one_pass_when_nothing_is_broadcast(
+    spark, as_on_a_cluster, monkeypatch, contractions
+):
+    for module in (graph, skew):
+        monkeypatch.setattr(module, "MAX_BROADCAST_ROWS", 0)
+    links = spark.range(1, 400).selectExpr("id as src", "if(id <= 397, 0, -id) as dst")
+    sizes = connected_components(links).groupBy("component").agg(F.min("node"), F.count("*")).drop("component")
+    assert (sorted(tuples(sizes)), len(contractions)) == ([(-399, 2), (-398, 2), (0, 398)], 1)
 
 
 def test_a_longer_trail_that_arrives_earlier_opens_more_transfers(spark):
