@@ -97,14 +97,16 @@ def join_ids(documents: DataFrame, ids: DataFrame, how: str) -> DataFrame:
 def one_row_per_id(documents: DataFrame) -> DataFrame:
     """Make `doc_id` a key, for operators whose results refer to documents by it.
 
-    Rows without an ID are left out. Of the rows that share an ID, one with the greatest `text` stays.
+    Rows without an ID are left out. Of the rows that share an ID, the one with the greatest `text` stays, and
+    among equal texts the one that is greatest when printed whole, so a task that is run again chooses alike.
     Only those rows are shuffled, so a table in good order costs a scan of its IDs.
     """
     named = documents.where(F.col("doc_id").isNotNull())
     repeated = named.groupBy("doc_id").count().where(F.col("count") > 1)
     if repeated.isEmpty():
         return named
-    chosen = join_ids(named, repeated, "left_semi").groupBy("doc_id").agg(F.max_by(F.struct("*"), F.struct("text")))
+    greatest = F.max_by(F.struct("*"), F.struct("text", F.struct("*").cast("string")))
+    chosen = join_ids(named, repeated, "left_semi").groupBy("doc_id").agg(greatest)
     return join_ids(named, repeated, "left_anti").union(chosen.toDF("doc_id", "row").select("row.*"))
 
 

@@ -74,6 +74,13 @@ def test_one_row_stays_for_each_id_with_all_its_columns(spark):
     assert_same_rows(unique.select("doc_id", "text"), [(1, "b"), (2, None), (3, "c")])
 
 
+@pytest.mark.parametrize("sources", ["abc", "cba", "bca"])
+def test_rows_that_tie_in_id_and_text_give_one_winner_in_any_order(spark, sources):
+    rows = rows_of(spark, "doc_id long, text string, source string", [(1, "same", source) for source in sources])
+    with_a_map = rows.withColumn("tags", F.create_map("source", "text"))
+    assert values(frames.one_row_per_id(with_a_map), "source") == ["c"]
+
+
 @pytest.mark.parametrize("limit, join", [(1, "SortMergeJoin"), (2, "BroadcastHashJoin")])
 def test_ids_are_broadcast_only_while_they_are_few(spark, as_on_a_cluster, monkeypatch, capsys, limit, join):
     monkeypatch.setattr(frames, "MAX_BROADCAST_IDS", limit)
