@@ -20,10 +20,12 @@ from tallylake.llm.frames import Batches, join_ids, map_texts, per_text, readabl
 from tallylake.llm.simhash import HammingIndex, fingerprint, window_fingerprints
 from tallylake.llm.words import Words, distinct_within, run_hashes
 from tallylake.operators.skew import skew_join
+from tallylake.session import shuffle_tasks
 from tallylake.sources.scratch import stage
 
 # So many windows are fingerprinted at a time that their counters stay in the processor's cache.
 _STRETCH = 15_000
+_COPIES_PER_LOT = 10_000
 _MATCH = pa.struct(
     dict.fromkeys(["doc_id", "item_id", "start", "end"], pa.int64()) | {"similarity": pa.float64()},
 )
@@ -70,21 +72,21 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, search: LeakSearch =
 def contamination_report(documents: DataFrame, benchmark: DataFrame, search: LeakSearch = LeakSearch()) -> DataFrame:
     """Each row's `doc_id`, whether it is `contaminated`, by which `item_ids`, and their best `similarity` or 0.
 
-    Rows that share an ID, or that lack one, are reported alike: as holding what any of them holds.
+    Rows that share an ID, or that lack one, are reported alike: as holding what any of them holds. They are
+    counted before the join and repeated after it, so even a third of all rows under one ID burden no one task.
     """
     items = F.sort_array(F.collect_set("item_id")).alias("item_ids")
     leaks = find_leaks(documents, benchmark, search).groupBy(F.col("doc_id").alias("leaky_id"))
     summary = leaks.agg(items, F.max("similarity").alias("similarity"))
-    return (
-        documents.select("doc_id")
-        .join(summary, F.col("doc_id").eqNullSafe(F.col("leaky_id")), "left")
-        .select(
-            "doc_id",
-            F.col("similarity").isNotNull().alias("contaminated"),
-            F.coalesce("item_ids", F.array()).alias("item_ids"),
-            F.coalesce("similarity", F.lit(0.0)).alias("similarity"),
-        )
+    ids = documents.select("doc_id").groupBy("doc_id").agg(F.count("*").alias("copies"))
+    report = ids.join(summary, F.col("doc_id").eqNullSafe(F.col("leaky_id")), "left").select(
+        "doc_id",
+        F.col("similarity").isNotNull().alias("contaminated"),
+        F.coalesce("item_ids", F.array()).alias("item_ids"),
+        F.coalesce("similarity", F.lit(0.0)).alias("similarity"),
+        "copies",
     )
+    return _repeated(report)
 
 
 def decontaminate(documents: DataFrame, benchmark: DataFrame, search: LeakSearch = LeakSearch()) -> DataFrame:
@@ -93,6 +95,14 @@ def decontaminate(documents: DataFrame, benchmark: DataFrame, search: LeakSearch
     return join_ids(named, find_leaks(named, benchmark, search), "left_anti")
 
 
+def _repeated(report: DataFrame) -> DataFrame:
+    """Each row as often as its `copies` say. Many copies are made in lots, by different tasks."""
+    lots = report.withColumn("copies", F.explode(F.sequence("copies", F.lit(1), F.lit(-_COPIES_PER_LOT))))
+    in_lot = F.sequence(F.lit(1), F.least("copies", F.lit(_COPIES_PER_LOT)))
+    spread = lots.repartition(shuffle_tasks(report.sparkSession), "doc_id", "copies")
+    return spread.withColumn("copies", F.explode(in_lot)).drop("copies")
+
+
 def _weighted_items(benchmark: DataFrame, shingle_words: int) -> DataFrame:
     """Each distinct item's `item_id`, the hashes of its `words`, and the `weights` of its shingles."""
 

@@ -9,7 +9,7 @@ from tallylake.llm import queries
 from tallylake.llm.decontamination import LeakSearch, contamination_report, decontaminate, find_leaks
 from tallylake.llm.simhash import HammingIndex, window_fingerprints
 from tests.llm.support import LONG_TEXT, ODD_TEXTS, documents, edited, prose, rows_of, with_clutter, write_corpus
-from tests.support import assert_same_rows, read_input, tuples
+from tests.support import assert_same_rows, read_input, tuples, values
 
 ITEMS = [prose("short item", 12), prose("long item", 104), prose("unused item", 30)]
 
@@ -102,6 +102,13 @@ def test_repeated_rows_null_ids_and_clashing_columns(spark):
     assert_same_rows(decontaminate(rows, items), rows.where("doc_id = 2").toArrow())
 
 
+def test_very_many_rows_without_an_id_are_all_reported_by_several_tasks(spark):
+    rows = spark.range(60_001).selectExpr("bigint(null) as doc_id", "'' as text")
+    report = contamination_report(rows, benchmark(spark, ITEMS))
+    sizes = values(report.selectExpr("spark_partition_id() as task").groupBy("task").count(), "count")
+    assert sum(sizes) == 60_001 and len(sizes) > 2
+
+
 def test_the_report_equals_a_search_for_each_delivered_item(spark, medium_dir):
     items = read_input(medium_dir, "benchmark")
     held = {
