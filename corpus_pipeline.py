@@ -1,12 +1,15 @@
 """From raw documents to packed training sequences, in five stages.
 
-    spark-submit corpus_pipeline.py INPUT_FOLDER OUTPUT_FOLDER
+    spark-submit corpus_pipeline.py INPUT_FOLDER OUTPUT_FOLDER [--work-folder FOLDER]
 
 Each stage takes all that the one before it kept. What it returns is written as Parquet and read again, so
 a lost executor costs work of one stage only. The input folder holds `documents`, `labels` and `benchmark`.
+With a work folder, a job that died is started again with the same command and skips the stages it had finished.
 """
 
 import argparse
+from collections.abc import Iterator
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,12 +19,16 @@ from tallylake.llm.frames import keep_where
 from tallylake.llm.inputs import load
 from tallylake.llm.jaccard_join import drop_near_duplicates
 from tallylake.llm.packing import cut_into_pieces, place_pieces
+from tallylake.llm.progress import stored_once, version_of
 from tallylake.llm.quality_classifier import score_quality
 from tallylake.llm.quality_rules import apply_rules
 from tallylake.llm.queries import GOOD_FROM, quality_model, tokenizer_file
 from tallylake.session import start_session
 from tallylake.sources.filesystem import PARQUET_OPTIONS
-from tallylake.sources.scratch import stage, tidy_scratch
+from tallylake.sources.inputs import input_path
+from tallylake.sources.scratch import new_folder, stage, tidy_scratch
+
+INPUTS = ("documents", "labels", "benchmark")
 
 
 def filter_by_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -69,21 +76,36 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Take the documents of a folder through all stages. No documents give no rows."""
+    *_, (_, packed) = run_stages(spark, sf_dir, new_folder(spark, "pipeline"))
+    return packed
+
+
+def run_stages(spark: SparkSession, sf_dir: str, work_folder: str) -> Iterator[tuple[str, DataFrame]]:
+    """The name and the stored result of each stage in turn.
+
+    Results that the work folder holds for the same input files are used again. Changed code or settings are
+    not noticed, so take a new work folder for them.
+    """
+    version = version_of(spark, [input_path(sf_dir, name) for name in INPUTS])
     docs = load(spark, sf_dir, "documents")
     for name, apply in STAGES:
-        docs = stage(apply(spark, docs, sf_dir), name)
-    return docs
+        docs = stored_once(spark, f"{work_folder}/{version}/{name}", partial(apply, spark, docs, sf_dir))
+        yield name, docs
 
 
 def main() -> None:
-    """Run the pipeline, and store its result in a new folder."""
+    """Run the pipeline, print how many rows each stage hands on, and store the result in a new folder."""
     parser = argparse.ArgumentParser(description="Filter, deduplicate, decontaminate and pack a corpus.")
     parser.add_argument("input_folder")
     parser.add_argument("output_folder")
+    parser.add_argument("--work-folder", help="a shared folder that keeps each stage's result for a restart")
     arguments = parser.parse_args()
     spark = start_session("corpus-pipeline")
     with tidy_scratch(spark):
-        run(spark, arguments.input_folder).write.options(**PARQUET_OPTIONS).parquet(arguments.output_folder)
+        work_folder = arguments.work_folder or new_folder(spark, "pipeline")
+        for name, rows in run_stages(spark, arguments.input_folder, work_folder):
+            print(f"{name}: {rows.count():,} rows", flush=True)
+        rows.write.options(**PARQUET_OPTIONS).parquet(arguments.output_folder)
 
 
 if __name__ == "__main__":
