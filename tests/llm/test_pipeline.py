@@ -1,7 +1,11 @@
 """The pipeline on a corpus in which every stage has something of its own to remove."""
 
+import pytest
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 from tallylake.llm.inputs import load
+from tallylake.sources.filesystem import Location
 from tallylake.sources.scratch import stage
 from tests.llm.support import LONG_TEXT, edited, prose, with_clutter, write_corpus
 from tests.support import values
@@ -40,3 +44,31 @@ def test_each_stage_removes_its_own_kind_and_hands_on_all_columns(spark, tmp_pat
 
 def test_no_documents_give_no_rows(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(tmp_path)).isEmpty()
+
+
+def test_a_restart_skips_finished_stages_and_a_changed_input_does_not(spark, tmp_path_factory, monkeypatch):
+    inputs, work_folder = tmp_path_factory.mktemp("inputs"), str(tmp_path_factory.mktemp("work"))
+    calls, scratch_files = [], []
+
+    def first(spark, docs, sf_dir):
+        calls.append("first")
+        kept = stage(docs.where("doc_id > 0"), "kept")
+        scratch_files.extend(kept.inputFiles())
+        return kept
+
+    def second(spark, docs, sf_dir):
+        calls.append("second")
+        return docs.withColumn("text", F.raise_error("made-up outage")) if len(calls) == 2 else docs
+
+    def result():
+        return sorted(values(dict(corpus_pipeline.run_stages(spark, str(inputs), work_folder))["second"], "text"))
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", first), ("second", second)])
+    write_corpus(inputs, documents=list(enumerate("abc")))
+    with pytest.raises(Exception, match="made-up outage"):
+        result()
+    assert result() == result() == ["b", "c"] and calls == ["first", "second", "second"]
+    assert scratch_files and not any(Location(spark, file).exists() for file in scratch_files)
+
+    write_corpus(inputs, documents=list(enumerate("abcd")))
+    assert result() == ["b", "c", "d"]
