@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallylake.fraud import labels
+from tallylake.functions.identity import mask_id
+from tallylake.operators.reshape import without_keys_in
 from tallylake.session import run_together
 from tallylake.settings import Settings
 from tallylake.sources.inputs import from_records
@@ -35,7 +37,7 @@ def refresh_days(raw_batch: DataFrame, fx_rates: DataFrame, lake: Lake, settings
     arrived = gold.fact_transactions(silver.transactions(raw_batch, settings), fx_rates)
     days = lake[FACT].partitions_of(arrived)
     with revising(days, lake):
-        lake[CUSTOMER_MAP].append(silver.customer_map(raw_batch, settings).subtract(lake[CUSTOMER_MAP].read()))
+        lake[CUSTOMER_MAP].append(_new_customers(raw_batch, lake[CUSTOMER_MAP].read(), settings))
         lake[FACT].upsert(labels.with_verdicts(arrived, lake[labels.LABELED].read()), ["txn_id"])
     lake[REFRESHES].append(_day_rows(days, lake).withColumn("refreshed_by", F.lit(batch_no)))
     return days
@@ -76,6 +78,14 @@ def revising(days: Days, lake: Lake) -> Iterator[None]:
         stale.overwrite(stale.no_rows())
 
 
+def _new_customers(raw_batch: DataFrame, customer_map: DataFrame, settings: Settings) -> DataFrame:
+    """The batch's entries that the lookup lacks. Under one salt an ID fixes its key, so only IDs are shuffled."""
+    key = mask_id(F.col("customer_id"), settings.salt)
+    known = customer_map.where(F.col("customer_key").eqNullSafe(key)).select("customer_id").hint("merge")
+    offered = silver.customer_map(raw_batch, settings).select("customer_id")
+    return without_keys_in(offered, known, ["customer_id"]).select(key.alias("customer_key"), "customer_id")
+
+
 def _rewrite_reports(days: Days, lake: Lake) -> None:
     fact = lake[FACT].read_partitions(days)
     weeks = {day - timedelta(days=day.weekday()) for day in days if day}

@@ -15,12 +15,16 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallylake.operators.key_filter import candidates_for
+from tallylake.operators.layout import grouped_for_writing
 from tallylake.operators.ranking import latest_per_key
-from tallylake.operators.reshape import is_among, with_keys_in, without_keys_in
+from tallylake.operators.reshape import is_among, union_all, with_keys_in, without_keys_in
 from tallylake.sources.filesystem import PARQUET_OPTIONS, Location
 from tallylake.sources.scratch import new_folder, stage
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+# By default, JSON cuts times off at the millisecond.
+_EXACT_TIMES = {"timestampFormat": "yyyyMMdd HHmmss.SSSSSSXXXXX", "timestampNTZFormat": "yyyyMMdd HHmmss.SSSSSS"}
 # Marks beside saved rows, which say what these are still to replace.
 _PARTITIONS_DUE, _TABLE_DUE = "_REPLACE_PARTITIONS", "_REPLACE_TABLE"
 
@@ -122,11 +126,11 @@ class Table:
             if Location(self.spark, folder).names() == names:
                 self.no_rows().drop(*self.spec.partition_by).write.parquet(folder, mode="overwrite")
 
-    def append(self, rows: DataFrame) -> None:
+    def append(self, rows: DataFrame, clustered: bool = False) -> None:
         """Add rows in new files."""
         # Hadoop publishes all finished tasks of an attempt number, including those a killed job left behind.
         attempt = {"mapreduce.job.application.attempt.id": 1 + secrets.randbits(30)}
-        self._writer(rows, clustered=False).options(**attempt).mode("append").save()
+        self._writer(rows, clustered).options(**attempt).mode("append").save()
 
     def append_new(self, rows: DataFrame, keys: Sequence[str]) -> list:
         """Add the rows whose key is not stored yet, and return the partitions of all rows offered.
@@ -142,20 +146,30 @@ class Table:
         """Insert or replace rows by key, and return the partitions of all rows offered.
 
         Only a partition in which a stored key changes is rewritten. Elsewhere new keys are appended, and
-        a batch that changes nothing writes nothing.
+        a batch that changes nothing writes nothing. Hashes tell which partitions get only new keys or only
+        rows that they have already. Whole rows are compared in the others alone.
         """
         self.recover()
         rows = stage(rows.to(self.schema), "upsert")
         touched = self.partitions_of(rows)
-        if folders := self.folders_of(touched):
-            known = stage(with_keys_in(self._scan(folders), rows, keys), "known")
-            changed = self.partitions_of(with_keys_in(known, rows.exceptAll(known), keys))
-            is_rewritten = is_among(self.spec.partition_by[0], changed)
+        partition, folders = self.spec.partition_by[0], self.folders_of(touched)
+        stored, additions = self._scan(folders), []
+        overlapping = self._partitions_sharing_keys(rows, stored, keys) if folders else []
+        if overlapping and (differing := self._partitions_lacking_rows(rows, overlapping)):
+            offered = rows.where(is_among(partition, differing))
+            known = stage(with_keys_in(candidates_for(stored, offered, keys), offered, keys), "known")
+            changed = self.partitions_of(with_keys_in(known, offered.exceptAll(known), keys))
+            is_rewritten = is_among(partition, changed)
             if changed:
                 self.merge(rows.where(is_rewritten), keys)
-            rows = without_keys_in(rows.where(~is_rewritten), known, keys)
-        if touched:
-            self.append(rows)
+            rows = rows.where(~is_rewritten)
+            unknown = without_keys_in(offered.where(~is_rewritten), known, keys)
+            additions.append(unknown.hint("rebalance", *self.spec.partition_by))
+        if len(overlapping) < len(touched):
+            all_new = rows.where(~is_among(partition, overlapping))
+            additions.append(grouped_for_writing(all_new, self.spec.partition_by, keys))
+        if additions:
+            self.append(union_all(additions), clustered=True)
         return touched
 
     def merge(self, changes: DataFrame, keys: Sequence[str], newest_by: Sequence[str] = ()) -> None:
@@ -199,6 +213,19 @@ class Table:
                 write(self._prepared_rows())
                 self._mark(due).rename_to("_APPLIED")
 
+    def _partitions_sharing_keys(self, rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> list:
+        """The partitions of the rows whose key may be stored. A collision of hashes only adds one."""
+        key_hash = F.xxhash64(*keys).alias("_hash")
+        offered = rows.select(self.spec.partition_by[0], key_hash)
+        return self.partitions_of(offered.join(stored.select(key_hash).hint("merge"), "_hash", "left_semi"))
+
+    def _partitions_lacking_rows(self, rows: DataFrame, values: Sequence) -> list:
+        """Those of some partitions that do not hold all the rows offered for them, going by each row's SHA-256."""
+        partition = self.spec.partition_by[0]
+        digest = F.unhex(F.sha2(F.to_json(F.struct(*self.schema.names), _EXACT_TIMES), 256)).alias("_digest")
+        offered = rows.where(is_among(partition, values)).select(partition, digest)
+        return self.partitions_of(offered.exceptAll(self.read_partitions(values).select(partition, digest)))
+
     def _prepare_swap(self, rows: DataFrame, due: str) -> None:
         rows.to(self.schema).write.options(**PARQUET_OPTIONS).parquet(self.swap_path, mode="overwrite")
         self._mark(due).touch()

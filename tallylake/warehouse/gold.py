@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tallylake.functions.dates import week_start
 from tallylake.functions.money import convert, percent, total
 from tallylake.functions.outcomes import outcome_counts, outcome_rates, rule_outcome
+from tallylake.operators.key_filter import candidates_for
 from tallylake.operators.ordered import OrderedGroups
 from tallylake.operators.skew import HotKeys, skew_join
 from tallylake.operators.timeseries import date_spine
@@ -139,8 +140,9 @@ def suspicious_transactions(fact: DataFrame, customer_map: DataFrame) -> DataFra
     """Everything that Risk must review, with real IDs, ranked by amount within each review date."""
     due = stage(due_for_review(fact), "due")
     # The lookup is as large as the fact table, so it is first cut down to the parties concerned.
-    parties = due.select(F.explode(F.array("sender_key", "receiver_key")).alias("customer_key")).distinct()
-    known_parties = stage(customer_map.join(parties, "customer_key", "left_semi"), "parties")
+    parties = due.select(F.explode(F.array("sender_key", "receiver_key")).alias("customer_key"))
+    candidates = candidates_for(customer_map, parties, ["customer_key"])
+    known_parties = stage(candidates.join(parties.distinct(), "customer_key", "left_semi"), "parties")
     largest_first = [F.col("amount_eur").isNull(), -F.col("amount_eur"), "txn_id"]
     ranked = OrderedGroups.of(due, ["review_date"], largest_first).numbered("review_rank").rows()
     return unmask_parties(ranked, known_parties).select(
