@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tallylake.fraud import labels
 from tallylake.functions.identity import mask_id
+from tallylake.operators.key_filter import candidates_for
 from tallylake.operators.reshape import without_keys_in
 from tallylake.session import run_together
 from tallylake.settings import Settings
@@ -50,7 +51,9 @@ def restate_labels(label_batch: DataFrame, lake: Lake) -> Days:
     """
     lake = lake.pinned()
     lake[FACT].recover()
-    named = stage(lake[FACT].read().join(labels.verdicts_by_transaction(label_batch), "txn_id", "left_semi"), "named")
+    verdicts = labels.verdicts_by_transaction(label_batch)
+    candidates = candidates_for(lake[FACT].read(), verdicts, ["txn_id"])
+    named = stage(candidates.join(verdicts, "txn_id", "left_semi"), "named")
     labels.track_transactions(named, lake)
     labels.merge_labels(label_batch, lake)
     changes = stage(labels.with_verdicts(named, lake[labels.LABELED].read()).subtract(named), "changes")

@@ -30,6 +30,10 @@ class Location:
         """The names of this folder's entries. There are none if it does not exist."""
         return [entry.getPath().getName() for entry in self._filesystem.listStatus(self._path)] if self.exists() else []
 
+    def sizes(self) -> dict[str, int]:
+        """The bytes in each of this folder's entries, by name."""
+        return {entry.getPath().getName(): entry.getLen() for entry in self._filesystem.listStatus(self._path)}
+
     def count_entries(self) -> int:
         """The number of `names`, without fetching them one by one."""
         return len(self._filesystem.listStatus(self._path)) if self.exists() else 0
@@ -50,3 +54,8 @@ class Location:
         """Give the file another name in its folder."""
         if not self._filesystem.rename(self._path, self._path.getParent().suffix(f"/{name}")):
             raise OSError(f"Could not rename {self.uri} to {name}")
+
+    def move_to(self, target: "Location") -> None:
+        """Move the file to an unused path on the same file system."""
+        if target.exists() or not self._filesystem.rename(self._path, target._path):
+            raise OSError(f"Could not move {self.uri} to {target.uri}")

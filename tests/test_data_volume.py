@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 from tallylake.operators import key_filter, layout
 from tallylake.plans import refresh
 from tallylake.settings import DEVELOPMENT
+from tallylake.sources.filesystem import Location
 from tallylake.sources.inputs import from_records
 from tallylake.sources.lake import TableSpec
 from tallylake.sources.scratch import stage
-from tallylake.warehouse import silver, tables
-from tests.support import assert_same_rows, at, masked, raw_rate_rows, raw_rows, values
+from tallylake.warehouse import gold, silver, tables
+from tests.support import assert_same_rows, at, input_rows, masked, raw_rate_rows, raw_rows, values
 
 ROWS = 60_000
 DAY = date(2025, 1, 1)
@@ -98,3 +99,35 @@ def test_large_tasks_are_split_for_writing_and_scattered_rows_are_gathered(spark
     monkeypatch.setattr(layout, "_MAX_TASK_ROWS", ROWS // 3)
     assert files(spark.range(ROWS, numPartitions=1).withColumn("day", F.lit(1))) == 3
     assert files(spark.range(ROWS, numPartitions=8).withColumn("day", F.col("id") % 10)) == 10
+
+
+def stored_fact(lake):
+    raw, fx_rates = many_raw_rows(lake.spark), silver.fx_rates(raw_rates(lake.spark), DEVELOPMENT)
+    lake[tables.CUSTOMER_MAP].overwrite(silver.customer_map(raw, DEVELOPMENT))
+    fact = gold.fact_transactions(silver.transactions(raw, DEVELOPMENT), fx_rates)
+    return lake[tables.FACT].overwrite(fact, clustered=True)
+
+
+def test_late_verdicts_neither_shuffle_the_fact_nor_write_it_twice(spark, lake, shuffled_per_row):
+    stored_fact(lake)
+    verdict = {"source_sha256": "f1", "is_fraud": True, "labeled_at": at("2025-02-01")}
+    verdicts = [verdict | {"label_id": row, "source_row": row} for row in (1, ROWS - 1)]
+    batch = input_rows(spark, "label_updates", verdicts)
+    assert shuffled_per_row(lambda: refresh.restate_labels(batch, lake)) < 20
+    assert spark.read.parquet(lake[tables.FACT].swap_path).count() == 2
+    assert_same_rows(lake[tables.DAILY_FRAUD].read().select("txn_count", "fraud_count"), [(ROWS // 2, 31)] * 2)
+
+
+def test_a_merge_that_dies_while_moving_files_loses_and_doubles_nothing(lake, monkeypatch):
+    def move_and_die(file, target, move=Location.move_to):
+        move(file, target)
+        raise OSError("made-up crash")
+
+    table, changes = lake[tables.FACT], stored_fact(lake).where("is_fraud").withColumn("txn_type", F.lit("GIFT"))
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="made-up crash"):
+        patch.setattr(Location, "move_to", move_and_die)
+        table.merge(changes, ["txn_id"])
+    expected = [("GIFT", 60), ("PAYMENT", ROWS - 60)]
+    assert_same_rows(table.read().groupBy("txn_type").count(), expected)
+    table.recover()
+    assert_same_rows(lake.spark.read.parquet(table.path).groupBy("txn_type").count(), expected)
