@@ -12,11 +12,12 @@ from tallylake.functions.money import MONEY_TOTAL
 from tallylake.ingest.rates import BRONZE_RATES
 from tallylake.ingest.transactions import BRONZE, loaded_rows, manifests, raw_event_date
 from tallylake.operations.history import CHECK_RESULTS
+from tallylake.operators.layout import grouped_for_writing
 from tallylake.operators.reshape import stack
 from tallylake.quality.gates import Check, evaluate
 from tallylake.session import run_together
 from tallylake.settings import Settings
-from tallylake.sources.inputs import MONEY_COLUMNS, SCHEMAS, from_records, load
+from tallylake.sources.inputs import LINEAGE, MONEY_COLUMNS, SCHEMAS, from_records, load
 from tallylake.sources.lake import Lake, TableSpec
 from tallylake.sources.scratch import stage
 from tallylake.warehouse import gold, silver, tables
@@ -219,11 +220,12 @@ def inventory(lake: Lake, wanted: Sequence[TableSpec] = tables.ALL_TABLES) -> Da
 def _grouped_by_day(raw: DataFrame, settings: Settings) -> DataFrame:
     """Raw rows with few days in each task, so that silver and the fact are written without a shuffle.
 
-    Rows that come with their day are stored that way. Others are shuffled now, before hashes widen them.
+    Rows that come with their day are stored that way. Others are measured, and if their days are
+    scattered they are shuffled now, before hashes widen them.
     """
     if "event_date" in raw.columns:
         return raw
-    return raw.withColumn("event_date", raw_event_date(settings)).hint("rebalance", "event_date")
+    return grouped_for_writing(raw.withColumn("event_date", raw_event_date(settings)), ["event_date"], LINEAGE)
 
 
 def _needed_for(wanted: Collection[TableSpec] | None, all_tiers: list[list[Model]]) -> list[list[Model]]:

@@ -6,8 +6,11 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from tallylake.ingest.rates import BRONZE_RATES
+from tallylake.ingest.transactions import BRONZE
 from tallylake.operators import key_filter, layout
-from tallylake.plans import refresh
+from tallylake.plans import build, refresh
+from tallylake.quality.suites import gold_checks
 from tallylake.settings import DEVELOPMENT
 from tallylake.sources.filesystem import Location
 from tallylake.sources.inputs import from_records
@@ -131,3 +134,11 @@ def test_a_merge_that_dies_while_moving_files_loses_and_doubles_nothing(lake, mo
     assert_same_rows(table.read().groupBy("txn_type").count(), expected)
     table.recover()
     assert_same_rows(lake.spark.read.parquet(table.path).groupBy("txn_type").count(), expected)
+
+
+def test_a_checked_build_does_not_shuffle_raw_rows_that_already_lie_by_day(spark, lake, shuffled_per_row):
+    types = input_rows(spark, "txn_types", [{"txn_type": "PAYMENT"}])
+    sources = {BRONZE: many_raw_rows(spark), BRONZE_RATES: raw_rates(spark), build.TYPE_LIST_INPUT: types}
+    assert shuffled_per_row(lambda: build.publish_build("first", sources, lake, DEVELOPMENT, gold_checks())) < 35
+    assert lake.served_build() == "first"
+    assert [lake[table].read().count() for table in tables.LARGE_TABLES] == [ROWS] * 3
