@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 
 from tallylake.ingest.rates import BRONZE_RATES
 from tallylake.ingest.transactions import BRONZE
-from tallylake.operators import key_filter, layout
+from tallylake.operators import key_filter, layout, skew
 from tallylake.plans import build, refresh
 from tallylake.quality.suites import gold_checks
+from tallylake.reports import access
 from tallylake.settings import DEVELOPMENT
 from tallylake.sources.filesystem import Location
 from tallylake.sources.inputs import from_records
@@ -142,3 +143,23 @@ def test_a_checked_build_does_not_shuffle_raw_rows_that_already_lie_by_day(spark
     assert shuffled_per_row(lambda: build.publish_build("first", sources, lake, DEVELOPMENT, gold_checks())) < 35
     assert lake.served_build() == "first"
     assert [lake[table].read().count() for table in tables.LARGE_TABLES] == [ROWS] * 3
+
+
+def test_the_role_views_shuffle_short_keys(lake, shuffled_per_row):
+    fact, lookup = stored_fact(lake), lake[tables.CUSTOMER_MAP].read()
+    assert shuffled_per_row(lambda: access.publish_role_views(fact, lookup, lake)) < 260
+    served = lake[access.ROLE_VIEWS[access.RISK]].read().select("sender_customer_id", "receiver_id")
+    assert_same_rows(served, [(f"C{row}", f"{'CM'[row % 2]}{row % 5000}") for row in range(ROWS)])
+
+
+@pytest.mark.parametrize("rows_per_task", [2, 500_000])
+def test_unmasking_keeps_keys_of_any_form_apart(spark, as_on_a_cluster, monkeypatch, rows_per_task):
+    monkeypatch.setattr(skew, "_MAX_JOINED_ROWS", rows_per_task)
+    known = ["6a" * 32, "6A" * 32, "j" * 32, " " + "j" * 32, "6a" * 32 + "\n", "", "Ü" * 16]
+    names = {key: f"C{number}" for number, key in enumerate(known)}
+    keys = [*known, None, "M1", masked("unknown"), *[known[0]] * 20]
+    rows = [(masked(str(number)), key, key) for number, key in enumerate(keys)]
+    transactions = spark.createDataFrame(rows, "txn_id string, sender_key string, receiver_key string")
+    lookup = spark.createDataFrame([*names.items(), (None, "nobody")], tables.CUSTOMER_MAP.columns)
+    named = gold.unmask_parties(transactions, lookup).select(*transactions.columns, "sender_customer_id", "receiver_id")
+    assert_same_rows(named, [(txn_id, key, key, names.get(key), names.get(key, key)) for txn_id, key, _ in rows])
