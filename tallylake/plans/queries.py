@@ -15,6 +15,7 @@ from tallylake.plans.environments import read_across, set_up_environments
 from tallylake.plans.refresh import last_refreshes, refresh_days, restate_labels
 from tallylake.plans.repair import repair_conversions
 from tallylake.plans.retention import retire_expired
+from tallylake.quality.checks import possibly_repeated
 from tallylake.reports.restatement import changed_figures, served_figures
 from tallylake.session import run_together
 from tallylake.settings import DEVELOPMENT
@@ -88,12 +89,18 @@ def late_rate_repair(spark: SparkSession, data_dir: str) -> DataFrame:
         shown = ["record_id", "event_date", "amount_eur", "amount_usd"]
         return stack({"transaction": fact.select(*shown), "card": cards.select(*shown)}, "source")
 
-    first = stage(amounts().select("source", "record_id", F.col("amount_usd").alias("first_amount_usd")), "amounts")
+    key = ["source", "record_id"]
+    first = stage(amounts().select(*key, "event_date", F.col("amount_usd").alias("first_amount_usd")), "amounts")
     first_rates = usd_rates()
     load_missing_rates(load(spark, data_dir, "rate_responses"), lake, DEVELOPMENT, end=date(2025, 3, 31))
-    repair_conversions(lake, DEVELOPMENT)
+    rewritten = repair_conversions(lake, DEVELOPMENT)
     is_reconverted = is_among("event_date", [day for day, _ in first_rates ^ usd_rates()]).alias("is_reconverted")
-    repaired = amounts().join(first, ["source", "record_id"], "left")
+    # On a day that was not rewritten, a row with a key of its own would only meet itself in the join.
+    ambiguous = possibly_repeated(first, *key).unionByName(first.where(F.col("record_id").isNull()))
+    days = {*rewritten[FACT.name], *rewritten[CLEAN_PAYMENTS.name], *lake[FACT].partitions_of(ambiguous)}
+    final, may_differ = amounts(), is_among("event_date", list(days))
+    compared = final.where(may_differ).join(first.where(may_differ).drop("event_date").hint("merge"), key, "left")
+    repaired = compared.unionByName(final.where(~may_differ).withColumn("first_amount_usd", F.col("amount_usd")))
     return repaired.select(*repaired.columns[:4], "first_amount_usd", "amount_usd", is_reconverted)
 
 

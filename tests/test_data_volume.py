@@ -9,16 +9,16 @@ from pyspark.sql import functions as F
 from tallylake.ingest.rates import BRONZE_RATES
 from tallylake.ingest.transactions import BRONZE
 from tallylake.operators import key_filter, layout, skew
-from tallylake.plans import build, refresh
+from tallylake.plans import build, queries, refresh
 from tallylake.quality.suites import gold_checks
 from tallylake.reports import access
 from tallylake.settings import DEVELOPMENT
 from tallylake.sources.filesystem import Location
-from tallylake.sources.inputs import from_records
+from tallylake.sources.inputs import from_records, input_path
 from tallylake.sources.lake import TableSpec
 from tallylake.sources.scratch import stage
 from tallylake.warehouse import gold, silver, tables
-from tests.support import assert_same_rows, at, input_rows, masked, raw_rate_rows, raw_rows, values
+from tests.support import assert_same_rows, at, input_rows, masked, raw_rate_rows, raw_rows, values, write_inputs
 
 ROWS = 60_000
 DAY = date(2025, 1, 1)
@@ -163,3 +163,11 @@ def test_unmasking_keeps_keys_of_any_form_apart(spark, as_on_a_cluster, monkeypa
     lookup = spark.createDataFrame([*names.items(), (None, "nobody")], tables.CUSTOMER_MAP.columns)
     named = gold.unmask_parties(transactions, lookup).select(*transactions.columns, "sender_customer_id", "receiver_id")
     assert_same_rows(named, [(txn_id, key, key, names.get(key), names.get(key, key)) for txn_id, key, _ in rows])
+
+
+def test_a_rate_repair_does_not_join_the_days_that_it_left_alone(spark, tmp_path, shuffled_per_row):
+    folder = write_inputs(tmp_path, {"card_payments": [], "rate_responses": []})
+    many_raw_rows(spark).write.parquet(input_path(folder, "raw_transactions"))
+    raw_rates(spark).write.parquet(input_path(folder, "raw_rates"))
+    amounts = queries.late_rate_repair(spark, folder).groupBy("first_amount_usd", "amount_usd", "is_reconverted")
+    assert shuffled_per_row(lambda: assert_same_rows(amounts.count(), [(20, 20, False, ROWS)])) < 5
