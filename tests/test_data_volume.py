@@ -14,7 +14,7 @@ from tallylake.quality.suites import gold_checks
 from tallylake.reports import access
 from tallylake.settings import DEVELOPMENT
 from tallylake.sources.filesystem import Location
-from tallylake.sources.inputs import from_records, input_path
+from tallylake.sources.inputs import MONEY_COLUMNS, from_records, input_path
 from tallylake.sources.lake import TableSpec
 from tallylake.sources.scratch import stage
 from tallylake.warehouse import gold, silver, tables
@@ -139,7 +139,9 @@ def test_a_merge_that_dies_while_moving_files_loses_and_doubles_nothing(lake, mo
 
 def test_a_checked_build_does_not_shuffle_raw_rows_that_already_lie_by_day(spark, lake, shuffled_per_row):
     types = input_rows(spark, "txn_types", [{"txn_type": "PAYMENT"}])
-    sources = {BRONZE: many_raw_rows(spark), BRONZE_RATES: raw_rates(spark), build.TYPE_LIST_INPUT: types}
+    amounts = {name: F.pmod(F.xxhash64("source_row", F.lit(name)), 10**9).cast("string") for name in MONEY_COLUMNS}
+    raw = many_raw_rows(spark).withColumns(amounts)
+    sources = {BRONZE: raw, BRONZE_RATES: raw_rates(spark), build.TYPE_LIST_INPUT: types}
     assert shuffled_per_row(lambda: build.publish_build("first", sources, lake, DEVELOPMENT, gold_checks())) < 35
     assert lake.served_build() == "first"
     assert [lake[table].read().count() for table in tables.LARGE_TABLES] == [ROWS] * 3
